@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import quote
-from wattloom.jobs.parallel import for_each
 from wattloom.keys import BLOCK
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, floating_columns, melt, project
 from wattloom.operators.joins import union_by_name
+from wattloom.parallel import for_each
 from wattloom.plans.clients import aligned_clients
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.prices import POWER_PRICE, hourly_power_prices
@@ -25,6 +25,7 @@ _MEASURES = {READINGS.name: ["target"], ELECTRICITY.name: [POWER_PRICE]}
 
 def clean_tables(data: Deliveries) -> dict[str, DataFrame]:
     """The seven clean tables by name. A source that lacks a required column fails here."""
+    data.prepare(CLIENTS, ELECTRICITY, GAS, OBSERVED, FORECAST)
     return {
         FORECAST.name: clean_weather(data, FORECAST),
         OBSERVED.name: clean_weather(data, OBSERVED),
@@ -48,13 +49,12 @@ def clean_sources(data: Deliveries, output_folder: str) -> DataFrame:
     Returns the saved rows, and the values that are still missing, per kept block and source.
     """
     tables = clean_tables(data)
-    spark = data.blocks.table.sparkSession
 
     def save(name: str) -> DataFrame:
         rows, partition = (tables[name], BLOCK) if name in tables else (repeated_keys(data), None)
-        return SavedTable(spark, f"{output_folder}/{name}", partition).replace(rows)
+        return SavedTable(data.spark, f"{output_folder}/{name}", partition).replace(rows)
 
-    saved = for_each(spark, [*tables, REPEATED_KEYS], save)
+    saved = for_each(data.spark, [*tables, REPEATED_KEYS], save)
     counts = union_by_name(_count_missing(name, saved[name]) for name in tables)
     expected = melt(data.blocks.table, [BLOCK], "source", dict.fromkeys(tables, {}))
     report = expected.join(counts, [BLOCK, "source"], "left")

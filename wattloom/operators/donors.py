@@ -4,38 +4,39 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from wattloom.functions import vectors
 from wattloom.functions.sql import array, literal, quote
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import prefix_columns, project
 from wattloom.operators.spines import extend_spine
 
 
-def donor_fill(
+def pack_with_donors(
     df: DataFrame,
     member: str,
     within: Sequence[str],
+    time: str,
+    columns: Sequence[str],
     donors: Mapping[int, int],
-    measures: Sequence[str],
     may_lend: str = "true",
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Fill each recipient's missing values from its donor's row with the same ``within`` columns.
+    """Pack each member's short series into one row, and fill what a recipient lacks from its donor's.
 
-    ``donors`` maps recipients to donors, both values of ``member``. Only donor rows for which ``may_lend``
-    holds are used. A recipient without a row gets one, and borrowed values are not lent on. The table is
-    read and shuffled once. With ``partition_by``, some of the keys, the next step can reuse that shuffle.
+    Each of ``columns`` holds vectors of measures, and becomes a map from ``time`` to the vectors that are not
+    null. ``donors`` maps recipients to donors, both values of ``member``. Only donor rows for which ``may_lend``
+    holds are used. A recipient without rows gets one, and borrowed values are not lent on. Copies of the donors'
+    rows travel in the shuffle that packing needs anyway.
     """
     own = quote(member)
-    addressees = [
-        own,
-        *(f"if({own} = {literal(d)} AND {may_lend}, {literal(r)}, NULL)" for r, d in donors.items()),
-    ]
-    offers = extend_spine(df, "_to", array(addressees)).where("_to IS NOT NULL")
-    offers = project(offers, [*within, *measures], {member: "_to", "_lent": f"_to <> {own}"})
-    if partition_by:
-        offers = offers.repartition(*partition_by)
-    best = {name: f"min_by({quote(name)}, if({quote(name)} IS NULL, NULL, _lent))" for name in measures}
-    return aggregate(offers, [*within, member], best)
+    lent_to = [f"if({own} = {literal(d)} AND {may_lend}, {literal(r)}, NULL)" for r, d in donors.items() if r != d]
+    offers = extend_spine(df, "_to", array([own, *lent_to])).where("_to IS NOT NULL")
+    offers = project(offers, [*within, time, *columns], {member: "_to", "_lent": f"_to <> {own}"})
+
+    def series(name: str, origin: str) -> str:
+        return vectors.pack(quote(time), quote(name), f"{origin} AND {quote(name)} IS NOT NULL")
+
+    filled = {name: vectors.fill_from(series(name, "NOT _lent"), series(name, "_lent")) for name in columns}
+    return aggregate(offers, [*within, member], filled)
 
 
 def donor_overwrite(

@@ -3,20 +3,28 @@
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattloom.functions.sql import quote
-from wattloom.operators.aggregates import keep_first
-from wattloom.operators.columns import derive
+from wattloom.functions.sql import array, quote, quote_all
+from wattloom.operators.aggregates import aggregate
+from wattloom.operators.columns import derive, project
 
 # The most rows of a narrow table that are copied to every executor; about 100 MB as a hash table.
 BROADCAST_ROWS_SETTING = "spark.wattloom.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+class Slot(NamedTuple):
+    """A column that numbers the few parts of a period from 0, such as the hours of a day."""
+
+    column: str
+    size: int
+
+
 def _broadcast_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
@@ -42,12 +50,13 @@ def pin_if_small(df: DataFrame) -> tuple[DataFrame, float]:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to all ``rows``; nulls where it has none.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
-    shuffle. A lookup that was just aggregated on the keys would be joined in place and prevent that, so its
-    first key is restated, which makes Spark shuffle it anew.
+    Adaptive execution broadcasts the lookup if its measured size is small. Otherwise both sides are sorted, and
+    a hash of the key leads the join keys for two reasons. Spark sorts quickly only on the first key. And a lookup
+    that was just aggregated would be joined in place, which prevents a hot key from being split over tasks.
     """
-    key = quote(keys[0])
-    return rows.join(derive(lookup, {keys[0]: f"greatest({key}, {key})"}), list(keys), "left")
+    digest = {"_digest": f"hash({quote_all(keys)})"}
+    joined = derive(rows, digest).join(derive(lookup, digest), ["_digest", *keys], "left")
+    return project(joined, dict.fromkeys([*rows.columns, *lookup.columns]), {})
 
 
 def shift(df: DataFrame, period: str, lag: int) -> DataFrame:
@@ -56,15 +65,18 @@ def shift(df: DataFrame, period: str, lag: int) -> DataFrame:
 
 
 def attach_lagged(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, lag: int, order_by: str
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, lag: int, slot: Slot, value: str, order_by: str
 ) -> DataFrame:
-    """Add the values that ``history`` holds for the same key exactly ``lag`` periods earlier.
+    """Add the ``value`` that ``history`` holds for the same key and slot exactly ``lag`` periods earlier.
 
     This is a join and not a window, so after a gap no older period stands in. Of repeated history rows the
-    lowest ``order_by`` wins. The history is as large as the rows, and is therefore never broadcast.
+    lowest ``order_by`` wins. A period's slots are pivoted into one row before the shuffle, which shrinks the
+    history to a fraction of the rows.
     """
-    first = keep_first(history, [period, *keys], order_by).drop(order_by)
-    return attach(rows, shift(first, period, lag).hint("merge"), [*keys, period])
+    position, order = quote(slot.column), quote(order_by)
+    firsts = array(f"min_by({quote(value)}, {order}) FILTER (WHERE {position} = {i})" for i in range(slot.size))
+    periods = shift(aggregate(history, [period, *keys], {value: firsts}), period, lag)
+    return derive(attach(rows, periods, [period, *keys]), {value: f"{quote(value)}[{position}]"})
 
 
 def missing_keys(expected: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import quote, quote_all
 from wattloom.functions.times import add_hours
-from wattloom.operators.aggregates import aggregate, keep_first
-from wattloom.operators.columns import derive
+from wattloom.operators.aggregates import aggregate
+from wattloom.operators.columns import derive, project
 
 
 def key_spine(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,19 +26,19 @@ def time_spine(spine: DataFrame, start: str, hours: int, step: str, time: str) -
     return derive(steps, {time: add_hours(start, quote(step))})
 
 
-def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table as it is, but the job that reads it fails, naming the key, if a key is repeated."""
-    picks = {name: f"any_value({quote(name)})" for name in df.columns if name not in keys}
-    message = f"concat('repeated key ', to_json(struct({quote_all(keys)})))"
-    counted = aggregate(df, keys, picks | {"_copies": "count(*)"})
-    return counted.where(f"assert_true(_copies = 1, {message}) IS NULL").drop("_copies")
-
-
 def align_to_spine(df: DataFrame, spine: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Exactly the spine's rows: those that ``df`` lacks are added with nulls, and its others are dropped.
+    """One row per distinct key of the spine: those that ``df`` lacks get nulls, and its others are dropped.
 
-    Of repeated keys the lowest ``order_by`` wins. Without ``order_by`` a repeated key is an error.
+    Of repeated rows in ``df`` the lowest ``order_by`` wins. Without ``order_by``, the job that reads a repeated
+    key fails and names it. Both tables go into one aggregate, so there is a single shuffle and no join.
     """
     keys = spine.columns
-    unique = keep_first(df, keys, order_by).drop(order_by) if order_by else require_unique(df, keys)
-    return spine.join(unique, keys, "left")
+    order = quote(order_by) if order_by else "0"
+    both = derive(df, {"_order": order}).unionByName(derive(spine, {"_wanted": "true"}), allowMissingColumns=True)
+    values = [name for name in df.columns if name not in (*keys, order_by)]
+    picks = {name: f"min_by({quote(name)}, _order)" for name in values}
+    merged = aggregate(both, keys, picks | {"_wanted": "bool_or(_wanted)", "_copies": "count(_order)"})
+    if not order_by:
+        complaint = f"'repeated key ' || to_json(struct({quote_all(keys)}))"
+        merged = merged.where(f"assert_true(_copies < 2, {complaint}) IS NULL")
+    return project(merged.where("_wanted"), [*keys, *values], {})

@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions together, so that small tables do not leave the cluster idle."""
+"""Submitting independent Spark actions together, so that small jobs do not leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_ACTIONS = 8
+
 
 def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
     """The result of ``action`` for every item. If one fails, its error is raised once all have ended."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}

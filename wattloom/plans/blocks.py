@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import is_in
-from wattloom.functions.times import add_hours, hours_between, on_the_hour, start_of_day
+from wattloom.functions.sql import array, is_in
+from wattloom.functions.times import add_hours, on_the_hour, start_of_day
 from wattloom.keys import BLOCK, SEGMENT, SERIES, STEP
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import derive, project
 from wattloom.operators.joins import broadcast_if_bounded, pin_if_small
 from wattloom.operators.spines import extend_spine, time_spine
 from wattloom.settings import HourSpan, Settings
@@ -21,8 +20,8 @@ class Blocks:
 
     Attributes:
         table: One row per block. ``first_time`` is its earliest reading and ``anchor`` the midnight before
-            it. ``clock_hours`` lists the hours of the day that have readings, ``target_steps`` the positions
-            among the forecast hours at which a reading was taken, and ``donors`` the donor counties present.
+            it. ``clock_hours`` lists the hours of the day that have readings, ``target_times`` the forecast
+            hours at which a reading was taken, and ``donors`` the donor counties present.
         count: The number of blocks, or infinity if there are too many to broadcast.
     """
 
@@ -32,23 +31,20 @@ class Blocks:
     @classmethod
     def from_readings(cls, readings: DataFrame, settings: Settings) -> "Blocks":
         """Summarise the readings in one narrow pass."""
-        donor = f"if({is_in('county', settings.county_donors.values())}, county, NULL)"
-        times = project(readings, [BLOCK, "datetime"], {"donor": donor}).distinct()
-        summary = aggregate(
-            times,
-            [BLOCK],
-            {
-                "first_time": "min(datetime)",
-                "anchor": start_of_day("min(datetime)"),
-                "clock_hours": "collect_set(hour(datetime))",
-                "whole_hours": f"collect_set(datetime) FILTER (WHERE {on_the_hour('datetime')})",
-                "donors": "collect_set(donor)",
-            },
-        )
-        horizon = settings.forecast_hours
-        steps = f"transform(whole_hours, time -> {hours_between('anchor', 'time')} - ({horizon.first}))"
-        summary = derive(summary, {"target_steps": f"filter({steps}, step -> step < {len(horizon)})"})
-        return cls(*pin_if_small(summary.drop("whole_hours")))
+        donors = sorted(set(settings.county_donors.values()))
+        presence = {f"has_{i}": f"bool_or(county = {donor})" for i, donor in enumerate(donors)}
+        times = aggregate(readings, [BLOCK, "datetime"], {"n_readings": "count(*)"} | presence)
+        present = array(f"if(bool_or({flag}), {donor}, NULL)" for flag, donor in zip(presence, donors))
+        anchor = start_of_day("min(datetime)")
+        whole_hours = f"collect_set(datetime) FILTER (WHERE {on_the_hour('datetime')})"
+        summary = {
+            "first_time": "min(datetime)",
+            "anchor": anchor,
+            "clock_hours": "collect_set(hour(datetime))",
+            "target_times": f"filter({whole_hours}, time -> time <= {add_hours(anchor, settings.forecast_hours.last)})",
+            "donors": f"array_compact(CAST({present} AS array<bigint>))",
+        }
+        return cls(*pin_if_small(aggregate(times, [BLOCK], summary)))
 
     def only(self, block_ids: Collection[int]) -> "Blocks":
         """The same for some of the blocks."""

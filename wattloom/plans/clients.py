@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import over
 from wattloom.keys import BLOCK, SEGMENT
 from wattloom.operators.aggregates import aggregate, exact_medians, keep_first
 from wattloom.operators.columns import derive, project
@@ -29,7 +28,7 @@ def _snapshots(data: Deliveries) -> DataFrame:
 
 def aligned_clients(data: Deliveries) -> DataFrame:
     """The size of every segment that a block's readings need. Where the block lacks it, defaults apply."""
-    aligned = align_to_spine(_snapshot_rows(data), key_spine(data.kept(READINGS), _SNAPSHOT), LINE_NO)
+    aligned = align_to_spine(_snapshot_rows(data), data.kept(READINGS).select(*_SNAPSHOT), LINE_NO)
     return default_fill(aligned, data.settings.client_defaults, flag="defaulted")
 
 

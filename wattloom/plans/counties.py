@@ -1,64 +1,42 @@
-"""Weather by county: hourly means over the county's grid points, and their daily statistics."""
+"""Weather by county: hourly means over the county's grid points, and their daily statistics.
+
+A large county is averaged piecewise in every task, which leaves one row per hour. Those few rows are then
+packed into one per county and block. Borrowing and statistics work within that row, and the readings are
+joined to it while they are still narrow.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from re import search
 
 from pyspark.sql import DataFrame
 
+from wattloom.functions import vectors
 from wattloom.functions.sql import array, quote
+from wattloom.functions.times import add_hours
 from wattloom.keys import BLOCK, STEP
-from wattloom.operators.aggregates import aggregate, mean_by, statistics
-from wattloom.operators.columns import derive, floating_columns, project, select_matching
-from wattloom.operators.donors import donor_fill
-from wattloom.operators.joins import attach
-from wattloom.operators.spines import key_spine
+from wattloom.operators.aggregates import mean_by
+from wattloom.operators.columns import derive, floating_columns, project
+from wattloom.operators.donors import pack_with_donors
+from wattloom.operators.joins import attach, union_by_name
+from wattloom.operators.spines import extend_spine, key_spine, time_spine
 from wattloom.plans.deliveries import Deliveries
-from wattloom.plans.weather import NOT_AN_ANGLE, delivered_observations, weather_grid
-from wattloom.settings import TARGET_DAY
-from wattloom.sources.schemas import FORECAST, READINGS
+from wattloom.plans.weather import NOT_AN_ANGLE, delivered_observations, hours_of, weather_grid
+from wattloom.sources.schemas import FORECAST, OBSERVED, READINGS, Source
 
 COUNTY_DAY = (BLOCK, "county")
 
-_MEAN_AND_SPREAD = ("mean", "std")
-
-
-def _county_means(points: DataFrame, data: Deliveries) -> DataFrame:
-    """Hourly means per county, with the donors' values wherever their recipients have none.
-
-    A large county is averaged piecewise in every task. What remains is a row per hour, so gathering a
-    county's day afterwards is safe.
-    """
-    measures = floating_columns(points)
-    means = mean_by(points.where("county IS NOT NULL"), [*COUNTY_DAY, STEP], measures)
-    return donor_fill(
-        data.blocks.annotate(means, "donors"),
-        "county",
-        [BLOCK, STEP],
-        data.settings.county_donors,
-        measures,
-        may_lend="array_contains(donors, county)",
-        partition_by=COUNTY_DAY,
-    )
-
-
-def observed_by_county(data: Deliveries, points: DataFrame | None = None) -> DataFrame:
-    """The known county means of the observations, for each clock ``hour`` that has readings.
-
-    ``points`` are the clean observations, if the caller has them at hand.
-    """
-    if points is None:
-        points = delivered_observations(data if data.settings.repair_stations else data.on_land())
-    clock_hour = f"pmod({STEP} + {data.settings.observed_hours.first}, {len(TARGET_DAY)})"
-    means = derive(_county_means(points, data), {"hour": clock_hour}).drop(STEP)
-    return data.blocks.annotate(means, "clock_hours").where("array_contains(clock_hours, hour)").drop("clock_hours")
+_PREFIXES = {OBSERVED: "his_wea_", FORECAST: "for_wea_"}
 
+# Observations are matched to a reading by its clock hour, whatever the day, and forecasts by its exact time.
+_MATCHED_BY = {OBSERVED: "hour", FORECAST: "datetime"}
 
-def forecast_by_county(data: Deliveries, points: DataFrame | None = None) -> DataFrame:
-    """The known county means of the forecasts, for each forecast hour. ``is_target`` marks those with readings.
 
-    ``points`` are the clean forecasts, if the caller has them at hand.
-    """
-    if points is None:
-        points = weather_grid(data.on_land(), FORECAST)
-    means = data.blocks.annotate(_county_means(points, data), "target_steps")
-    return derive(means, {"is_target": f"array_contains(target_steps, {STEP})"}).drop("target_steps")
+def clean_points(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
+    """A feed's clean rows, without those that no county mean could depend on."""
+    if source is FORECAST:
+        return weather_grid(data.on_land(), FORECAST, measures)
+    return delivered_observations(data if data.settings.repair_stations else data.on_land(), measures)
 
 
 def counties_with_readings(data: Deliveries) -> DataFrame:
@@ -66,85 +44,115 @@ def counties_with_readings(data: Deliveries) -> DataFrame:
     return key_spine(data.kept(READINGS), COUNTY_DAY)
 
 
-def county_observed_weather(data: Deliveries) -> DataFrame:
-    """Observed weather for every county and clock hour that a block has readings for."""
-    hourly = observed_by_county(data)
-    spine = counties_with_readings(data).join(data.blocks.lookup(data.blocks.clock_hours(), len(TARGET_DAY)), BLOCK)
-    return spine.join(hourly.hint("merge"), [*COUNTY_DAY, "hour"], "left")
-
-
-def county_forecast_weather(data: Deliveries) -> DataFrame:
-    """The whole forecast horizon for every county that a block has readings for."""
-    horizon = data.settings.forecast_hours
-    hourly = forecast_by_county(data)
-    spine = counties_with_readings(data).join(data.blocks.lookup(data.blocks.hours(horizon), len(horizon)), BLOCK)
-    aligned = spine.join(hourly.hint("merge"), [*COUNTY_DAY, STEP], "left")
-    return project(aligned, [*COUNTY_DAY, "datetime", *floating_columns(hourly)], {})
-
-
-def _observed_statistics(hourly: DataFrame) -> dict[str, str]:
-    return statistics(floating_columns(hourly), _MEAN_AND_SPREAD, prefix="his_wea_")
+@dataclass(frozen=True)
+class CountyWeather:
+    """The weather of every county and block.
 
-
-def _forecast_statistics(hourly: DataFrame) -> dict[str, str]:
-    measures = floating_columns(select_matching(hourly, NOT_AN_ANGLE))
-    at_targets = statistics(measures, _MEAN_AND_SPREAD, prefix="for_wea_half_", where="is_target")
-    return at_targets | statistics(measures, _MEAN_AND_SPREAD, prefix="for_wea_full_")
-
-
-def county_observed_stats(data: Deliveries) -> DataFrame:
-    """Mean and spread of every observed measure over each county's latest day."""
-    hourly = observed_by_county(data)
-    daily = aggregate(hourly, COUNTY_DAY, _observed_statistics(hourly))
-    return counties_with_readings(data).join(daily.hint("merge"), list(COUNTY_DAY), "left")
-
-
-def county_forecast_stats(data: Deliveries) -> DataFrame:
-    """Mean and spread of each county's forecast, over the target hours and over the whole horizon."""
-    hourly = forecast_by_county(data)
-    daily = aggregate(hourly, COUNTY_DAY, _forecast_statistics(hourly))
-    return counties_with_readings(data).join(daily.hint("merge"), list(COUNTY_DAY), "left")
-
-
-def _pack_days(
-    hourly: DataFrame, hour: str, prefix: str, daily: dict[str, str], kind: str
-) -> tuple[DataFrame, dict[str, str]]:
-    """One narrow row per county and block, and the expressions that unpack it for a reading's ``hour``."""
-    measures = floating_columns(hourly)
-    values = array(f"{kind}({quote(name)})" for name in measures)
-    packed = {
-        f"{prefix}hours": f"map_from_entries(collect_list(struct({hour}, {values})))",
-        f"{prefix}day": array(f"{kind}({statistic})" for statistic in daily.values()),
-    }
-    unpacked = {prefix + name: f"{prefix}hour[{i}]" for i, name in enumerate(measures)}
-    unpacked |= {name: f"{prefix}day[{i}]" for i, name in enumerate(daily)}
-    return aggregate(hourly, COUNTY_DAY, packed), unpacked
-
-
-def with_county_weather(
-    readings: DataFrame,
-    data: Deliveries,
-    observed: DataFrame,
-    forecast: DataFrame,
-    *,
-    daily_statistics: bool,
-    kind: str = "double",
-) -> DataFrame:
-    """Add the county's observed weather at a reading's clock ``hour``, and its forecast for the exact time.
-
-    Each county's day travels as one row of arrays, so the readings are shuffled once, while they are still
-    narrow, and widen only after the join. ``kind`` is the type of the new columns.
+    Attributes:
+        days: One row per block and county that has any weather. A column named for each feed maps a clock hour
+            or a time to the vector of that hour's means.
+        measures: The names of each feed's vector elements.
     """
-    observed_days, observed_columns = _pack_days(
-        observed, "hour", "his_wea_", _observed_statistics(observed) if daily_statistics else {}, kind
-    )
-    forecast_days, forecast_columns = _pack_days(
-        forecast, STEP, "for_wea_", _forecast_statistics(forecast) if daily_statistics else {}, kind
-    )
-    days = observed_days.join(forecast_days, list(COUNTY_DAY), "full")
-
-    horizon = data.settings.forecast_hours
-    steps = data.blocks.lookup(data.blocks.hours(horizon), len(horizon))
-    joined = attach(readings.join(steps, [BLOCK, "datetime"], "left"), days, COUNTY_DAY)
-    picked = derive(joined, {"his_wea_hour": "his_wea_hours[hour]", "for_wea_hour": f"for_wea_hours[{STEP}]"})
-    return project(picked, readings.columns, observed_columns | forecast_columns)
+
+    days: DataFrame
+    measures: Mapping[Source, Sequence[str]]
+
+    @classmethod
+    def of(cls, data: Deliveries, *sources: Source) -> "CountyWeather":
+        """The county weather of one feed or both."""
+        data.prepare(*sources)
+        return cls.from_points(data, {source: clean_points(data, source) for source in sources})
+
+    @classmethod
+    def from_points(cls, data: Deliveries, points: Mapping[Source, DataFrame]) -> "CountyWeather":
+        """Average clean weather by county. A county borrows from its donor if that has readings in the block."""
+        measures = {source: floating_columns(rows) for source, rows in points.items()}
+        hourly = union_by_name(
+            project(
+                mean_by(rows.where("county IS NOT NULL"), [*COUNTY_DAY, STEP], measures[source]),
+                [*COUNTY_DAY, STEP],
+                {source.name: array(map(quote, measures[source]))},
+            )
+            for source, rows in points.items()
+        )
+        days = pack_with_donors(
+            data.blocks.annotate(hourly, "donors"),
+            "county",
+            [BLOCK],
+            STEP,
+            [source.name for source in points],
+            data.settings.county_donors,
+            may_lend="array_contains(donors, county)",
+        )
+
+        def by_time(source: Source) -> str:
+            time = add_hours("anchor", f"step + {hours_of(source, data.settings).first}")
+            if source is FORECAST:
+                return f"transform_keys({source.name}, (step, vector) -> {time})"
+            return vectors.at_times(f"transform_keys({source.name}, (step, vector) -> hour({time}))", "clock_hours")
+
+        days = data.blocks.annotate(days, "anchor", "clock_hours", "target_times")
+        return cls(project(days, [*COUNTY_DAY, "target_times"], {s.name: by_time(s) for s in points}), measures)
+
+    def _statistics(self) -> tuple[str, list[str]]:
+        """An expression for the array of all daily statistics, and the names of its elements."""
+        scopes = {
+            "his_wea_": (OBSERVED, OBSERVED.name, ""),
+            "for_wea_half_": (FORECAST, vectors.at_times(FORECAST.name, "target_times"), NOT_AN_ANGLE),
+            "for_wea_full_": (FORECAST, FORECAST.name, NOT_AN_ANGLE),
+        }
+        arrays, names = [], []
+        for prefix, (source, series, pattern) in scopes.items():
+            chosen = {i: name for i, name in enumerate(self.measures.get(source, ())) if search(pattern, name)}
+            if chosen:
+                arrays.append(vectors.means_and_spreads(series, list(chosen)))
+                names += [f"{prefix}{name}_{kind}" for name in chosen.values() for kind in ("mean", "std")]
+        return f"concat({', '.join(arrays)})", names
+
+    def hourly(self, data: Deliveries, source: Source) -> DataFrame:
+        """A feed's means for every county with readings: at the readings' clock hours, or over the horizon."""
+        days = data.blocks.annotate(attach(counties_with_readings(data), self.days, COUNTY_DAY), "anchor", "clock_hours")
+        if source is FORECAST:
+            horizon = data.settings.forecast_hours
+            hours = time_spine(days, add_hours("anchor", horizon.first), len(horizon), STEP, "datetime")
+        else:
+            hours = extend_spine(days, "hour", "clock_hours")
+        keys = [*COUNTY_DAY, _MATCHED_BY[source]]
+        picked = project(hours, keys, {"vector": _vector_for_row(source)})
+        return project(picked, keys, _elements("vector", self.measures[source]))
+
+    def daily(self, data: Deliveries) -> DataFrame:
+        """Mean and spread of every measure, for every county with readings.
+
+        Forecasts are summarised over the hours with readings (``half``) and over the horizon (``full``), and
+        without their wind angles.
+        """
+        statistics, names = self._statistics()
+        summaries = project(self.days, COUNTY_DAY, {"statistics": statistics})
+        return project(attach(counties_with_readings(data), summaries, COUNTY_DAY), COUNTY_DAY, _elements("statistics", names))
+
+    def attach_to(self, readings: DataFrame, *, with_daily: bool, kind: str = "double") -> DataFrame:
+        """Add the county's weather at each reading's time and ``hour``, and if asked its daily statistics.
+
+        ``kind`` is the type of the new columns; casting before the join halves what is shuffled.
+        """
+        statistics, names = self._statistics()
+        series = {
+            source.name: f"transform_values({source.name}, (time, vector) -> CAST(vector AS array<{kind}>))"
+            for source in self.measures
+        }
+        days = project(self.days, COUNTY_DAY, series | {"statistics": f"CAST({statistics} AS array<{kind}>)"})
+        picked = derive(attach(readings, days, COUNTY_DAY), {s.name: _vector_for_row(s) for s in self.measures})
+        columns = {}
+        for source, measures in self.measures.items():
+            columns |= _elements(source.name, [_PREFIXES[source] + name for name in measures])
+        return project(picked, readings.columns, columns | (_elements("statistics", names) if with_daily else {}))
+
+
+def _vector_for_row(source: Source) -> str:
+    # Catalyst would inline a subscript into every measure, and carry the whole map up to the last projection.
+    return f"try_element_at({source.name}, {_MATCHED_BY[source]})"
+
+
+def _elements(vector: str, names: Sequence[str]) -> dict[str, str]:
+    return {name: f"{vector}[{i}]" for i, name in enumerate(names)}

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.sql import is_in
 from wattloom.keys import BLOCK
 from wattloom.operators.columns import nullify_non_finite, require_columns
+from wattloom.parallel import for_each
 from wattloom.plans.blocks import Blocks
 from wattloom.plans.grid import Grid
 from wattloom.settings import Settings
@@ -24,7 +26,10 @@ def exclude_blocks(df: DataFrame, block_ids: Collection[int]) -> DataFrame:
 class Deliveries:
     """All that has been delivered. A feed is opened when a plan first asks for it, by calling ``load``."""
 
-    def __init__(self, load: Callable[[Source], DataFrame], settings: Settings | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, load: Callable[[Source], DataFrame], settings: Settings | None = None
+    ) -> None:
+        self.spark = spark
         self.settings = settings or Settings()
         self._load = cache(load)
         self._wanted_blocks: Collection[int] | None = None
@@ -32,17 +37,19 @@ class Deliveries:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Deliveries":
         """The feeds in a folder that holds ``<name>.parquet`` for each."""
-        return cls(lambda source: spark.read.parquet(f"{folder}/{source.name}.parquet"), settings)
+        return cls(spark, lambda source: spark.read.parquet(f"{folder}/{source.name}.parquet"), settings)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Deliveries":
         """The feeds in a folder that holds ``<name>.csv`` for each."""
-        return cls(lambda source: read_csv(spark, folder, source), settings)
+        return cls(spark, lambda source: read_csv(spark, folder, source), settings)
 
     @classmethod
-    def from_tables(cls, tables: Mapping[Source, DataFrame], settings: Settings | None = None) -> "Deliveries":
+    def from_tables(
+        cls, spark: SparkSession, tables: Mapping[Source, DataFrame], settings: Settings | None = None
+    ) -> "Deliveries":
         """Feeds that are already DataFrames."""
-        return cls(tables.__getitem__, settings)
+        return cls(spark, tables.__getitem__, settings)
 
     def with_tables(self, tables: Mapping[Source, DataFrame]) -> "Deliveries":
         """The same deliveries with some feeds exchanged."""
@@ -67,6 +74,13 @@ class Deliveries:
         narrowed.blocks, narrowed.grid = self.blocks, self.grid.on_land()
         return narrowed
 
+    def prepare(self, *sources: Source) -> "Deliveries":
+        """Open some feeds and find the blocks and the grid, all at once rather than when each is first used."""
+        steps = [lambda: self.blocks, lambda: self.grid, *(partial(self.raw, source) for source in sources)]
+        if not {"blocks", "grid"} <= vars(self).keys():
+            for_each(self.spark, steps, call)
+        return self
+
     def raw(self, source: Source) -> DataFrame:
         """A feed exactly as it is stored. It must have its required columns."""
         table = self._load(source)

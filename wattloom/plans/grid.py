@@ -101,9 +101,9 @@ def point_weights(grid: Grid) -> DataFrame:
     Weights average 1 over the whole grid. A point at sea weighs 0, and without any county all are null.
     """
     sizes = points_per_county(grid)
-    (total,) = aggregate(sizes, [], {"total": "coalesce(sum(n_points * n_points), 0)"}).first()
-    weight = f"float(try_divide(double(coalesce(n_points, 0)) * {grid.size}, {total}))"
-    return project(grid.points.join(grid.lookup(sizes), "county", "left"), grid.points.columns, {"weight": weight})
+    total = aggregate(sizes, [], {"total": "sum(n_points * n_points)"}).scalar()
+    points = grid.points.join(grid.lookup(sizes), "county", "left").withColumn("total", total)
+    return project(points, grid.points.columns, {"weight": f"float(double(coalesce(n_points, 0)) * {grid.size} / total)"})
 
 
 def tile_weights(grid: Grid) -> DataFrame:

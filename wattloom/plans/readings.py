@@ -11,10 +11,10 @@ from wattloom.keys import BLOCK, SERIES
 from wattloom.operators.aggregates import keep_first
 from wattloom.operators.columns import derive, project
 from wattloom.operators.fills import Direction, Fill, complete_series
-from wattloom.operators.joins import attach_lagged
+from wattloom.operators.joins import Slot, attach_lagged
 from wattloom.operators.spines import key_spine
 from wattloom.plans.deliveries import Deliveries
-from wattloom.settings import Settings
+from wattloom.settings import TARGET_DAY, Settings
 from wattloom.sources.schemas import READINGS
 
 SERIES_HOUR = (*SERIES, "hour")
@@ -40,7 +40,7 @@ def with_revealed(rows: DataFrame, history: DataFrame, settings: Settings, value
     ``hour``. Of repeated readings in ``history`` the one with the lowest ``row_id`` counts.
     """
     values = project(with_clock_hour(history), [BLOCK, *SERIES_HOUR, "row_id"], {name: value})
-    return attach_lagged(rows, values, SERIES_HOUR, BLOCK, settings.reveal_lag, "row_id")
+    return attach_lagged(rows, values, SERIES, BLOCK, settings.reveal_lag, Slot("hour", len(TARGET_DAY)), name, "row_id")
 
 
 def with_revealed_target(rows: DataFrame, data: Deliveries) -> DataFrame:

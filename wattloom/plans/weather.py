@@ -14,14 +14,7 @@ from wattloom.functions.sql import is_in, quote
 from wattloom.functions.times import add_hours
 from wattloom.keys import BLOCK, CELL, POINT, STEP, TILE
 from wattloom.operators.aggregates import keep_first
-from wattloom.operators.columns import (
-    derive,
-    drop_columns,
-    floating_columns,
-    project,
-    select_matching,
-    sort_columns,
-)
+from wattloom.operators.columns import derive, drop_columns, floating_columns, project, select_matching, sort_columns
 from wattloom.operators.donors import donor_overwrite
 from wattloom.operators.fills import Direction, complete_series, in_place
 from wattloom.operators.joins import union_by_name
@@ -107,32 +100,35 @@ def usable_rows(data: Deliveries, source: Source) -> DataFrame:
 
     The time is replaced by its position among those hours.
     """
+    data.prepare(source)
     span = hours_of(source, data.settings)
     hours = data.blocks.lookup(data.blocks.hours(span), len(span))
     located = data.grid.locate(with_exact_keys(data.kept(source), source))
     return located.join(hours, [BLOCK, "datetime"]).drop("datetime", "hours_ahead")
 
 
-def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source) -> DataFrame:
+def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures: Sequence[str] | None) -> DataFrame:
     first = _with_shared_measures(keep_first(rows, [BLOCK, *CELL, STEP], LINE_NO).drop(LINE_NO), source)
     if source is OBSERVED and data.settings.repair_stations:
-        return repair_stations(first, data.settings, time=STEP).drop("repaired")
-    return first
+        first = repair_stations(first, data.settings, time=STEP).drop("repaired")
+    return first if measures is None else first.drop(*floating_columns(first, exclude=measures))
 
 
-def delivered_observations(data: Deliveries) -> DataFrame:
+def delivered_observations(data: Deliveries, measures: Sequence[str] | None = None) -> DataFrame:
     """The clean observations that exist. Means and comparisons need no rows for those that do not."""
-    return _first_per_cell(usable_rows(data, OBSERVED), data, OBSERVED)
+    return _first_per_cell(usable_rows(data, OBSERVED), data, OBSERVED, measures)
 
 
-def weather_grid(data: Deliveries, source: Source) -> DataFrame:
+def weather_grid(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
     """One row per block, grid point and hour that the block should hold, partitioned by block and tile.
 
     Gaps in forecasts are filled from the point's nearest hours. Gaps in observations stay null.
+    ``measures`` limits the result to some measures.
     """
     # An empty row at the first hour, which loses to any real one, gives every point a series to complete.
     openers = project(data.blocks.table, [BLOCK], {STEP: "0", LINE_NO: _AFTER_ALL_LINES})
-    rows = _first_per_cell(union_by_name([usable_rows(data, source), data.grid.spread(openers)]), data, source)
+    rows = union_by_name([usable_rows(data, source), data.grid.spread(openers)])
+    rows = _first_per_cell(rows, data, source, measures)
     fills = in_place(floating_columns(rows), Direction.NEAREST if source is FORECAST else Direction.NOWHERE)
     tiles = data.grid.with_tile(rows).repartition(BLOCK, *TILE)
     last_step = len(hours_of(source, data.settings)) - 1

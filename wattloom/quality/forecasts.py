@@ -9,12 +9,12 @@ from wattloom.functions.sql import over
 from wattloom.keys import BLOCK, CELL, STEP
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, melt, project
-from wattloom.plans.counties import COUNTY_DAY, counties_with_readings, forecast_by_county
+from wattloom.plans.counties import COUNTY_DAY, CountyWeather, clean_points, counties_with_readings
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import point_weights
 from wattloom.plans.readings import lagged_targets
 from wattloom.plans.tensors import labelled_blocks
-from wattloom.plans.weather import forecasts_with_outcomes, target_day_hours, with_datetime
+from wattloom.plans.weather import forecasts_with_outcomes, target_day_hours
 from wattloom.sources.schemas import FORECAST
 
 SKY_MEASURES = ("direct_solar_radiation", "cloudcover_total", "cloudcover_low", "cloudcover_mid")
@@ -40,13 +40,14 @@ def forecast_error_by_lead(data: Deliveries, measures: Sequence[str] = SCORED_ME
 
 def forecast_revisions(data: Deliveries, measures: Sequence[str] = SCORED_MEASURES) -> DataFrame:
     """How much each block changes the county forecast of the block right before it, for the hours they share."""
-    needed = forecast_by_county(data).join(counties_with_readings(data), list(COUNTY_DAY), "left_semi")
-    previous = f"lag(struct({', '.join([BLOCK, *measures])})) {over(['county', 'datetime'], BLOCK)}"
-    pairs = derive(with_datetime(needed, data, FORECAST), {"previous": previous})
+    weather = CountyWeather.from_points(data, {FORECAST: clean_points(data, FORECAST, measures)})
+    days = weather.days.join(counties_with_readings(data), list(COUNTY_DAY), "left_semi")
+    days = derive(days, {"previous": f"lag(struct({BLOCK}, {FORECAST.name} AS hours)) {over(['county'], BLOCK)}"})
+    hours = days.where(f"previous.{BLOCK} = {BLOCK} - 1").selectExpr("*", f"explode({FORECAST.name}) AS (time, newer)")
     changes = _errors(
-        pairs.where(f"previous.{BLOCK} = {BLOCK} - 1"),
+        derive(hours, {"older": "previous.hours[time]"}).where("older IS NOT NULL"),
         COUNTY_DAY,
-        {name: f"{name} - previous.{name}" for name in measures},
+        {name: f"newer[{i}] - older[{i}]" for i, name in enumerate(weather.measures[FORECAST])},
     )
     summary = {"n_hours": "count(*)", "mean_change": "avg(error)", "max_abs_change": "max(abs(error))"}
     return aggregate(changes, [*COUNTY_DAY, "measure"], summary)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.calendar import CALENDAR_PARTS, date_parts
 from wattloom.jobs import cleaning
-from wattloom.jobs.training_sets import save_tensor_dataset
+from wattloom.jobs.training_sets import sample_table, save_tensor_dataset
 from wattloom.keys import STEP
 from wattloom.operators.columns import derive
 from wattloom.operators.encoding import learn_vocabulary, one_hot_array, vocabulary_levels
-from wattloom.plans import counties, features, tensors
+from wattloom.plans import features, tensors
+from wattloom.plans.counties import CountyWeather
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import tile_weights
 from wattloom.plans.readings import with_clock_hour
@@ -48,8 +49,7 @@ def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """The observed and the forecast county weather that go with every reading."""
     data = Deliveries.from_parquet(spark, folder)
     readings = with_clock_hour(data.kept(READINGS))
-    observed, forecast = counties.observed_by_county(data), counties.forecast_by_county(data)
-    joined = counties.with_county_weather(readings, data, observed, forecast, daily_statistics=False)
+    joined = CountyWeather.of(data, OBSERVED, FORECAST).attach_to(readings, with_daily=False)
     return joined.drop(*(name for name in readings.columns if name != "row_id"))
 
 
@@ -94,6 +94,6 @@ def grid_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tensor_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and save the network's samples, one per labelled delivery and tile."""
-    data = Deliveries.from_parquet(spark, folder)
-    samples, _ = save_tensor_dataset(tensors.tensor_dataset(data), data, run_folder(spark, "tensor-dataset"))
-    return samples
+    data, output = Deliveries.from_parquet(spark, folder), run_folder(spark, "tensor-dataset")
+    save_tensor_dataset(tensors.tensor_dataset(data), data, output)
+    return sample_table(spark, output).read()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.plans import counties, weather
+from wattloom.plans import weather
+from wattloom.plans.counties import CountyWeather
 from wattloom.plans.deliveries import Deliveries
 from wattloom.quality import stations
 from wattloom.sources.files import run_folder
@@ -54,19 +55,23 @@ def neighbour_filled_observations(spark: SparkSession, folder: str) -> DataFrame
 
 def county_observed_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's mean observations by clock hour."""
-    return counties.county_observed_weather(Deliveries.from_parquet(spark, folder))
+    data = Deliveries.from_parquet(spark, folder)
+    return CountyWeather.of(data, OBSERVED).hourly(data, OBSERVED)
 
 
 def county_forecast_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's mean forecast for every hour of the horizon."""
-    return counties.county_forecast_weather(Deliveries.from_parquet(spark, folder))
+    data = Deliveries.from_parquet(spark, folder)
+    return CountyWeather.of(data, FORECAST).hourly(data, FORECAST)
 
 
 def county_observed_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of each county's latest observed day."""
-    return counties.county_observed_stats(Deliveries.from_parquet(spark, folder))
+    data = Deliveries.from_parquet(spark, folder)
+    return CountyWeather.of(data, OBSERVED).daily(data)
 
 
 def county_forecast_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of each county's forecast, over the target hours and over the horizon."""
-    return counties.county_forecast_stats(Deliveries.from_parquet(spark, folder))
+    data = Deliveries.from_parquet(spark, folder)
+    return CountyWeather.of(data, FORECAST).daily(data)
