@@ -108,7 +108,7 @@ def _weather(source: Source, offsets: range, random: np.random.Generator) -> pd.
     outage = (rows.data_block_id == 3) & (rows.latitude < 57.7) & (rows.longitude < 24.5)
     one_station = (rows.data_block_id == 6) & (rows.offset == -20) & (rows.latitude + rows.longitude > 55)
     rows = rows[~outage & ~one_station & ~((rows.data_block_id == 4) & (rows.offset == -15))]
-    rows = pd.concat([rows, rows[rows.data_block_id == 2].iloc[[30] * 500]], ignore_index=True)
+    rows = pd.concat([rows, rows[rows.data_block_id == 2].iloc[[30] * 5000]], ignore_index=True)
     rows["offset"] += 0.5 * (random.random(len(rows)) < 0.01)
     rows["latitude"] += 2e-6 * random.integers(-1, 2, len(rows))
     rows[source.time_column] = rows["origin_datetime"] = _times(rows)

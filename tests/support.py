@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,22 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the shared session for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the Parquet feeds in a folder."""
     with duckdb.connect() as connection:

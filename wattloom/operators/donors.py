@@ -46,11 +46,12 @@ def donor_overwrite(
     donors: Mapping[tuple, tuple],
     measures: Sequence[str],
     flag: str,
+    may_receive: str = "true",
 ) -> DataFrame:
     """Replace each recipient's values by those that its donor knows for the same ``within`` columns.
 
-    ``donors`` maps recipients to donors, both tuples of values of the ``member`` columns. No rows are added.
-    The column ``flag`` tells whether a donor supplied anything.
+    ``donors`` maps recipients to donors, both tuples of values of the ``member`` columns. No rows are added,
+    and only those for which ``may_receive`` holds are changed. The column ``flag`` tells whether a donor supplied anything.
     """
     keys = [*within, *member]
     if not donors:
@@ -65,7 +66,7 @@ def donor_overwrite(
     offers = project(offers, [*within, *measures], {name: f"_to[{i}]" for i, name in enumerate(member)})
     paired = df.join(prefix_columns(offers, "_lent_", keys), keys, "left")
 
-    lent = {name: quote(f"_lent_{name}") for name in measures}
+    lent = {name: f"if({may_receive}, {quote(f'_lent_{name}')}, NULL)" for name in measures}
     repaired = {name: f"coalesce({lent[name]}, {quote(name)})" for name in measures}
     supplied = f"coalesce({', '.join(lent.values())}) IS NOT NULL"
     return project(paired, [], {name: quote(name) for name in df.columns} | repaired | {flag: supplied})

@@ -6,16 +6,18 @@ then holds one patch of one time and never the whole grid, and results do not de
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import over, quote
+from wattloom.functions.sql import array, over, quote
 from wattloom.keys import CELL
 from wattloom.operators.columns import derive, project
 from wattloom.operators.joins import union_by_name
 from wattloom.operators.spines import extend_spine, key_spine
+from wattloom.sources.files import materialize
 
 FILLED_AT = "filled_at"
 
@@ -38,6 +40,12 @@ class Patches:
             cells = extend_spine(cells, patch, f"sequence({first}, {last})")
         return cells
 
+    def list_for(self, layers: DataFrame) -> DataFrame:
+        """One copy of every row for each patch."""
+        for patch, length in zip(_PATCH, self.shape):
+            layers = extend_spine(layers, patch, f"CAST({array(range(ceil(length / self.size)))} AS array<int>)")
+        return layers
+
     @property
     def is_own(self) -> str:
         """Whether a copy belongs to its patch proper and not to the halo."""
@@ -92,9 +100,10 @@ def _spread_known_values(values: np.ndarray, sweeps: int) -> np.ndarray:
 
 
 def _sweep_patches(
-    cells: DataFrame, layer: Sequence[str], measures: Sequence[str], patches: Patches, sweeps_done: int
+    cells: DataFrame, layers: DataFrame, measures: Sequence[str], patches: Patches, sweeps_done: int
 ) -> DataFrame:
     """Advance every layer by as many sweeps as the halo is wide, and return all of its cells."""
+    layer = layers.columns
     output = project(cells, [*layer, *CELL, *measures, FILLED_AT], {}).schema
     shape, size, halo = np.array(patches.shape), patches.size, patches.halo
 
@@ -104,11 +113,12 @@ def _sweep_patches(
         origin = np.maximum(start - halo, 0) - 1
         extent = np.minimum(stop + halo, shape) + 1 - origin
 
-        given = tuple(patch[name].to_numpy() - offset for name, offset in zip(CELL, origin))
+        rows = patch.filter(patch[FILLED_AT].is_valid())
+        given = tuple(rows[name].to_numpy() - offset for name, offset in zip(CELL, origin))
         values = np.full((*extent, len(measures)), np.nan)
-        values[given] = np.column_stack([patch[name].to_numpy() for name in measures])
+        values[given] = np.column_stack([rows[name].to_numpy() for name in measures])
         filled_at = np.zeros(extent, np.int32)
-        filled_at[given] = patch[FILLED_AT].to_numpy()
+        filled_at[given] = rows[FILLED_AT].to_numpy()
         now = _spread_known_values(values, halo)
         filled_at = np.where(now > 0, now + sweeps_done, filled_at)
 
@@ -121,32 +131,33 @@ def _sweep_patches(
             | {FILLED_AT: filled_at[own]}
         )
 
-    return patches.assign(cells).groupBy(*layer, *_PATCH).applyInArrow(sweep, output.toNullable())
+    # A row without a cell makes sure that every patch is visited, also one in which nothing is known.
+    copies = union_by_name([patches.assign(cells), patches.list_for(layers)])
+    return copies.groupBy(*layer, *_PATCH).applyInArrow(sweep, output.toNullable())
 
 
 def fill_from_neighbours(
-    cells: DataFrame, layer: Sequence[str], measures: Sequence[str], patches: Patches, folder: str
+    cells: DataFrame, layers: DataFrame, measures: Sequence[str], patches: Patches, folder: str
 ) -> DataFrame:
     """Fill nulls from the neighbouring cells, sweep after sweep, until no more can be filled.
 
     In a sweep, each null with known neighbours becomes their mean as it was before the sweep. ``filled_at`` is
-    the last sweep that filled anything in the row, or 0. Every cell of every layer needs a row.
+    the last sweep that filled anything in the row, or 0. ``layers`` lists the keys of the grids to
+    fill, and the result has a row for each of their cells.
 
     A value travels one cell per sweep, so a patch can do as many sweeps on its own as its halo is wide. Each
     such pass is saved under ``folder``, and only the layers that were still changing go into the next one.
     """
-    spark = cells.sparkSession
+    layer = layers.columns
     pending = project(cells, [*layer, *CELL, *measures], {FILLED_AT: "0"})
     settled, sweeps = [], 0
     while True:
-        swept = _sweep_patches(pending, layer, measures, patches, sweeps)
+        swept = _sweep_patches(pending, layers, measures, patches, sweeps)
         sweeps += patches.halo
-        path = f"{folder}/after-{sweeps}-sweeps"
-        swept.write.parquet(path)
-        swept = spark.read.schema(swept.schema).parquet(path)
+        swept = materialize(swept, f"{folder}/after-{sweeps}-sweeps")
 
-        changing = key_spine(swept.where(f"{FILLED_AT} = {sweeps}"), layer)
-        if changing.isEmpty():
+        layers = key_spine(swept.where(f"{FILLED_AT} = {sweeps}"), layer)
+        if layers.isEmpty():
             return union_by_name([*settled, swept])
-        settled.append(swept.join(changing, list(layer), "left_anti"))
-        pending = swept.join(changing, list(layer), "left_semi")
+        settled.append(swept.join(layers, layer, "left_anti"))
+        pending = swept.join(layers, layer, "left_semi")

@@ -91,8 +91,9 @@ def stacked_weather(data: Deliveries) -> DataFrame:
 
 def repair_stations(observations: DataFrame, settings: Settings, time: str = "datetime") -> DataFrame:
     """Overwrite the unreliable stations' unified observations with what their donors saw at the same time."""
-    measures = floating_columns(observations)
-    return donor_overwrite(observations, POINT, [BLOCK, time], settings.station_donors, measures, "repaired")
+    measures, was_delivered = floating_columns(observations), f"{LINE_NO} < {_AFTER_ALL_LINES}"
+    donors = settings.station_donors
+    return donor_overwrite(observations, POINT, [BLOCK, time], donors, measures, "repaired", was_delivered)
 
 
 def usable_rows(data: Deliveries, source: Source) -> DataFrame:
@@ -108,10 +109,11 @@ def usable_rows(data: Deliveries, source: Source) -> DataFrame:
 
 
 def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures: Sequence[str] | None) -> DataFrame:
-    first = _with_shared_measures(keep_first(rows, [BLOCK, *CELL, STEP], LINE_NO).drop(LINE_NO), source)
+    first = _with_shared_measures(keep_first(rows, [BLOCK, *CELL, STEP], LINE_NO), source)
     if source is OBSERVED and data.settings.repair_stations:
         first = repair_stations(first, data.settings, time=STEP).drop("repaired")
-    return first if measures is None else first.drop(*floating_columns(first, exclude=measures))
+    unwanted = [] if measures is None else floating_columns(first, exclude=measures)
+    return first.drop(LINE_NO, *unwanted)
 
 
 def delivered_observations(data: Deliveries, measures: Sequence[str] | None = None) -> DataFrame:

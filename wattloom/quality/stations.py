@@ -7,7 +7,7 @@ from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import melt, project
 from wattloom.operators.neighbours import FILLED_AT, Patches, fill_from_neighbours, with_neighbour_means
 from wattloom.plans.deliveries import Deliveries
-from wattloom.plans.weather import POINT_HOUR, delivered_observations, weather_grid, with_datetime
+from wattloom.plans.weather import POINT_HOUR, delivered_observations, with_datetime
 from wattloom.sources.schemas import OBSERVED
 
 _HOUR = (BLOCK, STEP)
@@ -34,8 +34,10 @@ def neighbour_filled_observations(data: Deliveries, folder: str, patch_size: int
     ``last_round`` is the distance, in grid steps, over which the row's farthest value came. Intermediate
     results go under ``folder``.
     """
+    data.prepare(OBSERVED)
     measures = data.settings.observed_channels
     patches = Patches(data.grid.shape, patch_size, halo)
-    filled = fill_from_neighbours(weather_grid(data, OBSERVED), _HOUR, measures, patches, folder)
+    hours = data.blocks.hours(data.settings.observed_hours).select(*_HOUR)
+    filled = fill_from_neighbours(delivered_observations(data), hours, measures, patches, folder)
     placed = with_datetime(data.grid.with_coordinates(filled), data, OBSERVED)
     return project(placed, [*POINT_HOUR, *measures], {"last_round": FILLED_AT})

@@ -34,7 +34,7 @@ def repair_suspect_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The observations without repeats, with those of the unreliable stations taken from their donors."""
     data = Deliveries.from_parquet(spark, folder)
     observations = weather.first_deliveries(weather.unify(data.table(OBSERVED), OBSERVED))
-    return weather.repair_stations(observations.drop(LINE_NO), data.settings)
+    return weather.repair_stations(observations, data.settings).drop(LINE_NO)
 
 
 def clean_observed_weather(spark: SparkSession, folder: str) -> DataFrame:

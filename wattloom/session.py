@@ -8,6 +8,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip sorting the readings when every partition of a lookup is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One wide plan generates more classes than the default cache holds. These let a stream's batches share them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +28,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wattloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to a new path and read it back. Losing an executor then loses none of it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Folder:
     """A folder on the cluster's file system, which need not exist yet."""
 
