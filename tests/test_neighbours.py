@@ -6,7 +6,7 @@ from tests import brute_force
 from tests.support import assert_same_rows
 from wattloom import Deliveries
 from wattloom.keys import BLOCK, STEP
-from wattloom.operators.neighbours import with_neighbour_means
+from wattloom.operators.neighbours import neighbour_means
 from wattloom.plans.weather import delivered_observations
 from wattloom.quality import stations
 from wattloom.queries.weather import neighbour_filled_observations
@@ -32,5 +32,5 @@ def test_values_travel_across_patches_for_as_many_passes_as_it_takes(spark, odd_
 def test_neighbour_means_reach_across_patches(spark, odd_folder):
     data = Deliveries.from_parquet(spark, odd_folder)
     cells = delivered_observations(data, ["temperature"])
-    small, whole = (with_neighbour_means(cells, [BLOCK, STEP], ["temperature"], data.grid.shape, n) for n in (2, 64))
+    small, whole = (neighbour_means(cells, [BLOCK, STEP], ["temperature"], data.grid.shape, n) for n in (2, 64))
     assert_same_rows(small, whole)

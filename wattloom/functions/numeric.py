@@ -20,6 +20,13 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def count_finite(values: str) -> str:
+    """The number of finite elements in an array. Lambdas are slow, so a complete array is recognised without."""
+    has_no_gap = f"array_contains({values}, float('nan')) <=> false"
+    is_complete = f"{has_no_gap} AND {is_finite(f'array_min({values})')} AND {is_finite(f'array_max({values})')}"
+    return f"if({is_complete}, size({values}), size(filter({values}, value -> {is_finite('value')})))"
+
+
 def tenths(degrees: str) -> str:
     """A coordinate in whole tenths of a degree, so that noisy copies join exactly. Ties go to even."""
     return f"try_cast(rint({degrees} * 10) AS int)"

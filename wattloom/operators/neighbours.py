@@ -52,30 +52,30 @@ class Patches:
         return " AND ".join(f"{patch} = {at} div {self.size}" for patch, at in zip(_PATCH, CELL))
 
 
-def with_neighbour_means(
+def neighbour_means(
     cells: DataFrame, layer: Sequence[str], measures: Sequence[str], shape: tuple[int, int], patch_size: int = 64
 ) -> DataFrame:
-    """Add ``around_<measure>``, the mean of the known values in a cell's up to four neighbours.
+    """One row per cell and measure with its ``value`` and ``around``, the mean of its known neighbours.
 
-    ``layer`` names the columns that tell one grid of values from another. Cells may be missing.
+    ``layer`` names the columns that tell one grid of values from another; cells may be missing from it. A
+    measure is identified by its ``position`` in ``measures``.
     """
     patches = Patches(shape, patch_size, halo=1)
-    adjacent, sides = {}, {}
+    keys = [*layer, *CELL]
+    copies = patches.assign(project(cells, keys, {"_values": array(map(quote, measures))}))
+
+    sides = {}
     for along, across in (CELL, reversed(CELL)):
-        for function, distance in (("lag", -1), ("lead", 1)):
-            side = f"_{function}_{along}"
-            sides[side] = f"{function}(_cell) {over([*layer, *_PATCH, across], along)}"
-            adjacent[side] = f"{side}.{along} = {along} + {distance}"
-
-    copies = patches.assign(cells).repartition(*layer, *_PATCH)
-    packed = derive(copies, {"_cell": f"struct({', '.join(map(quote, [*CELL, *measures]))})"})
-    means = {}
-    for name in measures:
-        values = [f"if({is_next}, {side}.{quote(name)}, NULL)" for side, is_next in adjacent.items()]
-        total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-        count = " + ".join(f"nvl2({value}, 1, 0)" for value in values)
-        means[f"around_{name}"] = f"try_divide({total}, {count})"
-    return project(derive(packed, sides).where(patches.is_own), cells.columns, means)
+        line = over([across, *layer, *_PATCH], along)
+        for function in ("lag", "lead"):
+            is_adjacent = f"abs({function}({along}) {line} - {along}) = 1"
+            sides[f"_{function}_{along}"] = f"if({is_adjacent}, {function}(_values) {line}, NULL)"
+    surrounded = derive(copies.repartition(*layer, *_PATCH), sides).where(patches.is_own)
+
+    total = " + ".join(f"coalesce({side}[position], 0D)" for side in sides)
+    count = " + ".join(f"nvl2({side}[position], 1, 0)" for side in sides)
+    values = surrounded.selectExpr("*", "posexplode(_values) AS (position, value)")
+    return project(values, [*keys, "position", "value"], {"around": f"try_divide({total}, {count})"})
 
 
 def _spread_known_values(values: np.ndarray, sweeps: int) -> np.ndarray:

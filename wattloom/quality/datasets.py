@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wattloom.functions.numeric import finite
-from wattloom.functions.sql import array, literal
+from wattloom.functions.sql import literal
 from wattloom.keys import BLOCK, STEP
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, melt, project
 from wattloom.operators.joins import union_by_name
-from wattloom.operators.profiles import column_ranges, explode_cells
+from wattloom.operators.moments import column_moments
+from wattloom.operators.profiles import column_ranges
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.features import LABEL, value_columns
 from wattloom.plans.grid import point_weights
@@ -30,24 +31,15 @@ def feature_profile(features: DataFrame) -> DataFrame:
 def target_correlations(features: DataFrame, by: str = "is_consumption") -> DataFrame:
     """Pearson's correlation of every feature with the label, within each class of the column ``by``."""
     names = [name for name in value_columns(features) if name not in (LABEL, by)]
-    cells = explode_cells(derive(features, {by: f"int({by})"}), [by, LABEL], names)
-    pairs = project(cells, [by, "position"], {"x": f"nvl2({LABEL}, value, NULL)", "y": f"nvl2(value, {LABEL}, NULL)"})
-    moments = aggregate(
-        pairs,
-        [by, "position"],
-        {
-            "n_pairs": "count(x)",
-            "span": "least(double(max(x)) - min(x), double(max(y)) - min(y))",
-            "correlation": "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
-        },
-    )
+    varies = f"least(max_x - min_x, max_y - min_y) >= {literal(_MIN_SPAN)}"
     return project(
-        moments,
-        [by],
+        column_moments(features, names, against=LABEL, group=by),
+        [],
         {
-            "feature": f"{array(map(literal, names))}[position]",
-            "n_pairs": "n_pairs",
-            "correlation": f"if(span >= {literal(_MIN_SPAN)}, greatest(-1D, least(1D, correlation)), NULL)",
+            by: "int(group)",
+            "feature": "column_name",
+            "n_pairs": "n",
+            "correlation": f"if({varies}, greatest(-1D, least(1D, xy / sqrt(xx * yy))), NULL)",
         },
     )
 

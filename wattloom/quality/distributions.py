@@ -8,7 +8,7 @@ from wattloom.functions.sql import array, literal, quote
 from wattloom.keys import BLOCK, POINT
 from wattloom.models.scaling import capacity_scaled_targets
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import floating_columns, melt
+from wattloom.operators.columns import derive, floating_columns, melt, project
 from wattloom.operators.joins import union_by_name
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.readings import with_clock_hour
@@ -17,19 +17,21 @@ from wattloom.sources.schemas import FORECAST, OBSERVED
 
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# An estimate's rank is off by at most the number of values divided by this.
-_ACCURACY = 4000
+# A KLL sketch of this size is exact up to as many values. Beyond, ranks are off by under 0.04% in 99 of 100 cases.
+_SKETCH_SIZE = 8192
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The number of known values and three quantiles, per key and measure. Only summaries are shuffled."""
+    """The number of known values and three quantiles, per key and measure. Only sketches are shuffled."""
     levels = array(map(literal, _QUANTILES.values()))
     summaries, rows = {}, {}
     for i, name in enumerate(measures):
         summaries[f"n_{i}"] = f"count({quote(name)})"
-        summaries[f"quantiles_{i}"] = f"percentile_approx({quote(name)}, {levels}, {_ACCURACY})"
-        rows[name] = {"n": f"n_{i}"} | {title: f"quantiles_{i}[{j}]" for j, title in enumerate(_QUANTILES)}
-    return melt(aggregate(df, keys, summaries), keys, "measure", rows).where("n > 0")
+        summaries[f"sketch_{i}"] = f"kll_sketch_agg_double({quote(name)}, {_SKETCH_SIZE})"
+        rows[name] = {"n": f"n_{i}", "sketch": f"sketch_{i}"}
+    sketches = melt(aggregate(df, keys, summaries), keys, "measure", rows).where("n > 0")
+    quantiles = derive(sketches, {"quantiles": f"kll_sketch_get_quantile_double(sketch, {levels})"})
+    return project(quantiles, [*keys, "measure", "n"], {name: f"quantiles[{i}]" for i, name in enumerate(_QUANTILES)})
 
 
 def weather_quantiles(data: Deliveries) -> DataFrame:

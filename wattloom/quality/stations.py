@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from wattloom.functions.sql import array, literal
 from wattloom.keys import BLOCK, CELL, POINT, STEP
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import melt, project
-from wattloom.operators.neighbours import FILLED_AT, Patches, fill_from_neighbours, with_neighbour_means
+from wattloom.operators.columns import derive, project
+from wattloom.operators.neighbours import FILLED_AT, Patches, fill_from_neighbours, neighbour_means
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.weather import POINT_HOUR, delivered_observations, with_datetime
 from wattloom.sources.schemas import OBSERVED
@@ -16,16 +17,15 @@ _HOUR = (BLOCK, STEP)
 def suspect_station_scores(data: Deliveries) -> DataFrame:
     """How far each station's observations lie from the mean of its neighbours, per measure."""
     measures = list(dict.fromkeys(["temperature", *data.settings.observed_channels]))
-    cells = project(delivered_observations(data), [*_HOUR, *CELL, *measures], {})
-    compared = with_neighbour_means(cells, _HOUR, measures, data.grid.shape)
-    differences = melt(compared, CELL, "measure", {name: {"difference": f"{name} - around_{name}"} for name in measures})
+    compared = neighbour_means(delivered_observations(data), _HOUR, measures, data.grid.shape)
     scores = {
-        "n_hours": "count(*)",
+        "n_hours": "count(difference)",
         "mean_difference": "avg(difference)",
         "mean_abs_difference": "avg(abs(difference))",
     }
-    scored = aggregate(differences.where("difference IS NOT NULL"), [*CELL, "measure"], scores)
-    return data.grid.with_coordinates(scored).select(*POINT, "measure", *scores)
+    scored = aggregate(derive(compared, {"difference": "value - around"}), [*CELL, "position"], scores)
+    named = derive(scored.where("n_hours > 0"), {"measure": f"{array(map(literal, measures))}[position]"})
+    return data.grid.with_coordinates(named).select(*POINT, "measure", *scores)
 
 
 def neighbour_filled_observations(data: Deliveries, folder: str, patch_size: int = 256, halo: int = 32) -> DataFrame:

@@ -1,11 +1,13 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes anything."""
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RECORDS = "_current"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,26 +58,33 @@ class Folder:
         """The last part of every path that matches a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._child(name))
+    def read_record(self) -> dict | None:
+        """The JSON record that was last published here, with its ``version``, or ``None``."""
+        records = self._matches(f"{_RECORDS}/*.json")
+        if not records:
+            return None
+        stream = self._files.open(records[-1].getPath())
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
+    def require_record(self) -> dict:
+        """The same, but it is an error if there is none."""
+        record = self.read_record()
+        if record is None:
+            raise FileNotFoundError(f"nothing has been saved at {self.path}")
+        return record
+
+    def publish_record(self, record: dict, after: dict | None) -> None:
+        """Publish the JSON record that follows ``after``. It appears whole or not at all."""
+        version = after["version"] + 1 if after else 1
+        name = f"{_RECORDS}/{version:010d}.json"
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(record | {"version": version}).encode())
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else in the meantime")
+            raise FileExistsError(f"{self.path} was written by someone else in the meantime")

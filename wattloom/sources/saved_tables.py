@@ -5,7 +5,6 @@ that it writes. So every write here goes to a new folder, and a small pointer fi
 folders that are current. A job that stops midway leaves the table as it was.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
@@ -15,8 +14,6 @@ from pyspark.sql.types import StructType
 from wattloom.functions.sql import named, quote
 from wattloom.sources.files import Folder
 
-_POINTERS = "_current"
-
 
 class SavedTable:
     """A table under ``path`` with one writer at a time.
@@ -40,13 +37,11 @@ class SavedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._pointer() is not None
+        return self._folder.read_record() is not None
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, when the table is written again."""
-        pointer = self._pointer()
-        if pointer is None:
-            raise FileNotFoundError(f"no table has been saved at {self.path}")
+        pointer = self._folder.require_record()
         schema = StructType.fromJson(pointer["schema"])
         if not pointer["folders"]:
             nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
@@ -80,24 +75,20 @@ class SavedTable:
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        pointer = self._pointer()
+        pointer = self._folder.read_record()
         return self._partition_values(pointer["folders"] if pointer else [])
 
     def superseded_folders(self) -> list[str]:
         """Folders that hold no current rows. Removing them, while nothing writes, is up to the owner."""
-        pointer = self._pointer()
+        pointer = self._folder.read_record()
         current = {name.partition("/")[0] for name in pointer["folders"]} if pointer else set()
         return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in current]
 
     def _partition_values(self, folders: Iterable[str]) -> set[int]:
         return {int(folder.rpartition("=")[2]) for folder in folders} if self._partition_by else set()
 
-    def _pointer(self) -> dict | None:
-        newest = self._folder.last_name(f"{_POINTERS}/*.json")
-        return json.loads(self._folder.read_text(f"{_POINTERS}/{newest}")) if newest else None
-
     def _write(self, rows: DataFrame, keeps: Callable[[str], bool], label: str = "run-") -> list[str]:
-        previous = self._pointer()
+        previous = self._folder.read_record()
         name = f"write={label}{uuid.uuid4().hex}"
         if self._partition_by:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
@@ -116,6 +107,4 @@ class SavedTable:
         return written
 
     def _publish(self, previous: dict | None, schema: StructType, folders: list[str]) -> None:
-        version = previous["version"] + 1 if previous else 1
-        pointer = {"version": version, "schema": schema.jsonValue(), "folders": folders}
-        self._folder.publish_text(f"{_POINTERS}/{version:010d}.json", json.dumps(pointer))
+        self._folder.publish_record({"schema": schema.jsonValue(), "folders": folders}, after=previous)
