@@ -53,9 +53,8 @@ def test_small_key_counts_are_exact(spark, odd_folder):
 def test_large_key_counts_are_close_and_ignore_repeats(spark, odd_folder):
     data = Deliveries.from_parquet(spark, odd_folder)
     constants = [f"0 AS {name}" for name in ("data_block_id", "is_business", "product_type", "is_consumption")]
-    readings = spark.range(200_000).selectExpr(
-        "id AS row_id", "id AS county", "id AS prediction_unit_id", "0D AS target", "localtimestamp() AS datetime", *constants
-    )
+    ids = [f"id AS {name}" for name in ("row_id", "county", "prediction_unit_id")]
+    readings = spark.range(200_000).selectExpr(*ids, *constants, "0D AS target", "DATE '2022-03-20' AS datetime")
 
     def estimate(rows):
         return feeds.approx_key_counts(data.with_tables({READINGS: rows})).where(f"source = '{READINGS.name}'").first()

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from wattloom.functions.sql import array
+
 
 def pack(time: str, vector: str, where: str = "true") -> str:
     """An aggregate that packs a group's rows, of which no two may have the same time."""
@@ -24,10 +26,9 @@ def means_and_spreads(series: str, positions: Sequence[int]) -> str:
 
     Deviations are taken from the finished mean, so a constant series has no spread however large its level.
     """
-    chosen = f"array({', '.join(map(str, positions))})"
-    columns = f"transform({chosen}, i -> array_compact(transform(vectors, vector -> vector[i])))"
+    columns = f"transform({array(positions)}, i -> array_compact(transform(map_values({series}), vector -> vector[i])))"
     mean = "try_divide(total, size(known))"
     squares = f"aggregate(known, 0D, (sum, value) -> sum + pow(value - {mean}, 2))"
-    both = f"array({mean}, if(size(known) > 1, sqrt({squares} / (size(known) - 1)), NULL))"
-    summaries = f"flatten(transform({columns}, known -> aggregate(known, 0D, (sum, value) -> sum + value, total -> {both})))"
-    return f"transform(array(map_values({series})), vectors -> {summaries})[0]"
+    spread = f"if(size(known) > 1, sqrt({squares} / (size(known) - 1)), NULL)"
+    both = f"aggregate(known, 0D, (sum, value) -> sum + value, total -> array({mean}, {spread}))"
+    return f"flatten(transform({columns}, known -> {both}))"

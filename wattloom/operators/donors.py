@@ -51,7 +51,8 @@ def donor_overwrite(
     """Replace each recipient's values by those that its donor knows for the same ``within`` columns.
 
     ``donors`` maps recipients to donors, both tuples of values of the ``member`` columns. No rows are added,
-    and only those for which ``may_receive`` holds are changed. The column ``flag`` tells whether a donor supplied anything.
+    and only those for which ``may_receive`` holds are changed. The column ``flag`` tells whether a donor
+    supplied anything.
     """
     keys = [*within, *member]
     if not donors:

@@ -65,7 +65,15 @@ def shift(df: DataFrame, period: str, lag: int) -> DataFrame:
 
 
 def attach_lagged(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, lag: int, slot: Slot, value: str, order_by: str
+    rows: DataFrame,
+    history: DataFrame,
+    value: str,
+    *,
+    keys: Sequence[str],
+    period: str,
+    lag: int,
+    slot: Slot,
+    order_by: str,
 ) -> DataFrame:
     """Add the ``value`` that ``history`` holds for the same key and slot exactly ``lag`` periods earlier.
 

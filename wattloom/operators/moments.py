@@ -18,7 +18,8 @@ from wattloom.operators.columns import derive, project
 _Summary = dict[str, np.ndarray]
 
 _PRODUCTS = ("xx", "yy", "xy")
-_FIELDS = ("n", "mean_x", "mean_y", "min_x", "max_x", "min_y", "max_y", *_PRODUCTS)
+_COUNTS = ("n_rows", "n")
+_FIELDS = (*_COUNTS, "mean_x", "mean_y", "min_x", "max_x", "min_y", "max_y", *_PRODUCTS)
 
 # Few enough rows for a block of the matrix to stay in the processor's cache.
 _ROWS_AT_ONCE = 512
@@ -27,7 +28,7 @@ _ROWS_AT_ONCE = 512
 def _summarise(x: np.ndarray, y: np.ndarray) -> _Summary:
     """Each column of the matrix ``x`` against the vector ``y``, over the rows in which both are finite."""
     paired = np.isfinite(x) & np.isfinite(y)[:, None]
-    summary, deviations = {"n": paired.sum(0, dtype=float)}, {}
+    summary, deviations = {"n_rows": np.full(x.shape[1], len(x)), "n": paired.sum(0)}, {}
     for side, values in (("x", x), ("y", y[:, None])):
         known = np.where(paired, values, np.nan)
         summary[f"min_{side}"], summary[f"max_{side}"] = np.fmin.reduce(known), np.fmax.reduce(known)
@@ -38,7 +39,7 @@ def _summarise(x: np.ndarray, y: np.ndarray) -> _Summary:
 
 def _merge(old: _Summary, new: _Summary) -> _Summary:
     """The summary of both sets of rows, by the update of Chan, Golub and LeVeque (1979)."""
-    merged = {"n": old["n"] + new["n"]}
+    merged = {count: old[count] + new[count] for count in _COUNTS}
     share = new["n"] / np.maximum(merged["n"], 1)
     gap = {side: new[f"mean_{side}"] - old[f"mean_{side}"] for side in "xy"}
     for side in "xy":
@@ -68,14 +69,14 @@ def column_moments(df: DataFrame, columns: Sequence[str], against: str = "0", gr
     """Summarise each column, ``x``, with the expression ``against``, ``y``, over the rows where both are finite.
 
     ``group`` is a non-null integer expression with few values. There is one row per ``group`` and
-    ``column_name``, with the number of such rows ``n``, the extremes ``min_x`` to ``max_y``, and the sums of
-    products of deviations ``xx``, ``yy`` and ``xy``.
+    ``column_name``, with the number ``n`` of such rows among all ``n_rows``, the extremes ``min_x`` to ``max_y``,
+    and the sums of products of deviations ``xx``, ``yy`` and ``xy``.
     """
     matrix = project(df, [], {"group": f"bigint({group})", "y": f"double({against})", "x": array(map(quote, columns))})
     schema = ", ".join(["group bigint", "position bigint", *(f"{name} double" for name in _FIELDS)])
     keys = ["group", "position"]
     gaps = {f"gap_{s}": f"mean_{s} - try_divide(sum(n * mean_{s}) {over(keys)}, sum(n) {over(keys)})" for s in "xy"}
-    totals = {"n": "bigint(sum(n))"}
+    totals = {count: f"bigint(sum({count}))" for count in _COUNTS}
     totals |= {f"{end}_{side}": f"{end}({end}_{side})" for side in "xy" for end in ("min", "max")}
     totals |= {a + b: f"sum({a}{b} + n * gap_{a} * gap_{b})" for a, b in _PRODUCTS}
     merged = aggregate(derive(matrix.mapInArrow(_summarise_partition, schema), gaps), keys, totals)

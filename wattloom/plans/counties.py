@@ -111,7 +111,8 @@ class CountyWeather:
 
     def hourly(self, data: Deliveries, source: Source) -> DataFrame:
         """A feed's means for every county with readings: at the readings' clock hours, or over the horizon."""
-        days = data.blocks.annotate(attach(counties_with_readings(data), self.days, COUNTY_DAY), "anchor", "clock_hours")
+        needed = attach(counties_with_readings(data), self.days, COUNTY_DAY)
+        days = data.blocks.annotate(needed, "anchor", "clock_hours")
         if source is FORECAST:
             horizon = data.settings.forecast_hours
             hours = time_spine(days, add_hours("anchor", horizon.first), len(horizon), STEP, "datetime")
@@ -129,7 +130,8 @@ class CountyWeather:
         """
         statistics, names = self._statistics()
         summaries = project(self.days, COUNTY_DAY, {"statistics": statistics})
-        return project(attach(counties_with_readings(data), summaries, COUNTY_DAY), COUNTY_DAY, _elements("statistics", names))
+        needed = attach(counties_with_readings(data), summaries, COUNTY_DAY)
+        return project(needed, COUNTY_DAY, _elements("statistics", names))
 
     def attach_to(self, readings: DataFrame, *, with_daily: bool, kind: str = "double") -> DataFrame:
         """Add the county's weather at each reading's time and ``hour``, and if asked its daily statistics.

@@ -103,7 +103,8 @@ def point_weights(grid: Grid) -> DataFrame:
     sizes = points_per_county(grid)
     total = aggregate(sizes, [], {"total": "sum(n_points * n_points)"}).scalar()
     points = grid.points.join(grid.lookup(sizes), "county", "left").withColumn("total", total)
-    return project(points, grid.points.columns, {"weight": f"float(double(coalesce(n_points, 0)) * {grid.size} / total)"})
+    weight = f"float(coalesce(n_points, 0) * {grid.size}D / total)"
+    return project(points, grid.points.columns, {"weight": weight})
 
 
 def tile_weights(grid: Grid) -> DataFrame:

@@ -19,6 +19,7 @@ from wattloom.sources.schemas import READINGS
 
 SERIES_HOUR = (*SERIES, "hour")
 
+_CLOCK_HOUR = Slot("hour", len(TARGET_DAY))
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -40,7 +41,9 @@ def with_revealed(rows: DataFrame, history: DataFrame, settings: Settings, value
     ``hour``. Of repeated readings in ``history`` the one with the lowest ``row_id`` counts.
     """
     values = project(with_clock_hour(history), [BLOCK, *SERIES_HOUR, "row_id"], {name: value})
-    return attach_lagged(rows, values, SERIES, BLOCK, settings.reveal_lag, Slot("hour", len(TARGET_DAY)), name, "row_id")
+    return attach_lagged(
+        rows, values, name, keys=SERIES, period=BLOCK, lag=settings.reveal_lag, slot=_CLOCK_HOUR, order_by="row_id"
+    )
 
 
 def with_revealed_target(rows: DataFrame, data: Deliveries) -> DataFrame:

@@ -33,7 +33,8 @@ def _key_coverage(required: DataFrame, delivered: DataFrame, keys: Sequence[str]
     keys = [BLOCK, *keys]
     both = project(required, keys, {"needed": "true"}).union(project(delivered, keys, {"needed": "false"}))
     flags = aggregate(both, keys, {"is_required": "bool_or(needed)", "is_present": "bool_or(NOT needed)"})
-    return aggregate(flags.where("is_required"), [BLOCK], {"n_required": "count(*)", "n_present": "count_if(is_present)"})
+    counts = {"n_required": "count(*)", "n_present": "count_if(is_present)"}
+    return aggregate(flags.where("is_required"), [BLOCK], counts)
 
 
 def _grid_coverage(data: Deliveries, source: Source) -> DataFrame:
@@ -47,6 +48,7 @@ def _grid_coverage(data: Deliveries, source: Source) -> DataFrame:
 
 def spine_coverage(data: Deliveries) -> DataFrame:
     """The keys that each kept block requires of each source, and how many are present before any filling."""
+    data.prepare(CLIENTS, ELECTRICITY, OBSERVED, FORECAST)
     readings = with_clock_hour(data.kept(READINGS))
     revealed = shift(with_clock_hour(data.raw(READINGS)), BLOCK, data.settings.reveal_lag)
     quotes = derive(data.raw(ELECTRICITY), {"hour": "hour(forecast_date)"})
@@ -83,6 +85,7 @@ def _rejected_rows(data: Deliveries, source: Source) -> DataFrame:
 
 def rejected_weather_rows(data: Deliveries) -> DataFrame:
     """The key of every weather row that cleaning discards, with the first reason that applies."""
+    data.prepare(OBSERVED, FORECAST)
     return union_by_name(_rejected_rows(data, source) for source in (OBSERVED, FORECAST))
 
 

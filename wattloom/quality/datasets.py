@@ -66,6 +66,7 @@ def tensor_profile(data: Deliveries) -> DataFrame:
 
     No tensor is built. Each hour is summarised once, and then counts as often as the samples hold it.
     """
+    data.prepare(OBSERVED, FORECAST)
     settings, labelled = data.settings, labelled_blocks(data)
     windows = {
         name: {"copies": _windows_holding_step(centres, settings)}
@@ -75,9 +76,9 @@ def tensor_profile(data: Deliveries) -> DataFrame:
     forecast = melt(forecast, forecast.columns, "tensor", windows).where("copies > 0")
     observed = to_samples(_hourly_ranges(data, OBSERVED), data, observation_uses(label_hours(data), settings))
 
-    n, n_known, low, high = _value_ranges(project(point_weights(data.grid), [], {"value": "weight"}), []).first()
-    weights = {"n": f"{n}L", "n_known": f"{n_known}L", "low": f"float({literal(low)})", "high": f"float({literal(high)})"}
-    weights = derive(labelled, weights | {"tensor": "'w'", "channel": "0"}).where("n > 0")
+    whole_grid = _value_ranges(project(point_weights(data.grid), [], {"value": "weight"}), [])
+    weights = labelled.withColumn("grid", whole_grid.selectExpr("struct(*)").scalar()).where("grid.n > 0")
+    weights = weights.selectExpr(BLOCK, "grid.*", "'w' AS tensor", "0 AS channel")
 
     return aggregate(
         derive(union_by_name([forecast, observed, weights]), {"copies": "coalesce(copies, 1)"}),

@@ -15,7 +15,7 @@ from wattloom.plans.grid import point_weights
 from wattloom.plans.readings import lagged_targets
 from wattloom.plans.tensors import labelled_blocks
 from wattloom.plans.weather import forecasts_with_outcomes, target_day_hours
-from wattloom.sources.schemas import FORECAST
+from wattloom.sources.schemas import FORECAST, OBSERVED
 
 SKY_MEASURES = ("direct_solar_radiation", "cloudcover_total", "cloudcover_low", "cloudcover_mid")
 SCORED_MEASURES = ("temperature", "dewpoint", *SKY_MEASURES, "windspeed_10m", "total_precipitation")
@@ -29,6 +29,7 @@ def _errors(pairs: DataFrame, keep: Sequence[str], errors: Mapping[str, str]) ->
 
 def forecast_error_by_lead(data: Deliveries, measures: Sequence[str] = SCORED_MEASURES) -> DataFrame:
     """Forecast minus observed weather, by measure and by the hour's position in the forecast, from 1."""
+    data.prepare(OBSERVED, FORECAST)
     pairs = forecasts_with_outcomes(data, data.blocks.hours(data.settings.forecast_hours), measures)
     errors = _errors(
         derive(pairs, {"lead_hour": f"{STEP} + 1"}),
@@ -55,7 +56,7 @@ def forecast_revisions(data: Deliveries, measures: Sequence[str] = SCORED_MEASUR
 
 def weighted_forecast_loss(data: Deliveries, measures: Sequence[str] = SKY_MEASURES) -> DataFrame:
     """The loss of the raw forecast against the tensor labels, weighted by point, per labelled block."""
-    labelled = labelled_blocks(data)
+    labelled = labelled_blocks(data.prepare(OBSERVED, FORECAST))
     pairs = forecasts_with_outcomes(data, target_day_hours(data), measures)
     weights = point_weights(data.grid).where("weight > 0").select(*CELL, "weight")
     errors = _errors(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.calendar import CALENDAR_PARTS, date_parts
 from wattloom.jobs import cleaning
-from wattloom.jobs.training_sets import sample_table, save_tensor_dataset
+from wattloom.jobs.training_sets import sample_table, save_feature_table, save_tensor_dataset
 from wattloom.keys import STEP
 from wattloom.operators.columns import derive
 from wattloom.operators.encoding import learn_vocabulary, one_hot_array, vocabulary_levels
@@ -58,6 +58,11 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_table(Deliveries.from_parquet(spark, folder))
 
 
+def write_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the feature table, and report its size and its missing values."""
+    return save_feature_table(feature_table(spark, folder), run_folder(spark, "feature-table"))
+
+
 def forecast_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Each forecast hour of each tile as a latitude by longitude by channel array."""
     data = Deliveries.from_parquet(spark, folder)

@@ -1,5 +1,7 @@
 WITH categories AS (
-    UNPIVOT (SELECT row_id, weekday, product_type, month, c.hour FROM kept_readings JOIN calendar_features c USING (row_id))
+    UNPIVOT (
+        SELECT row_id, weekday, product_type, month, c.hour FROM kept_readings JOIN calendar_features c USING (row_id)
+    )
     ON weekday, product_type, month, hour INTO NAME feature VALUE level
 ), indicators AS (
     PIVOT (SELECT row_id, feature || '_' || level AS indicator FROM categories)

@@ -5,7 +5,7 @@ SELECT source, line_no, data_block_id,
            WHEN datetime < if(source = 'observed_weather', observed_from, forecast_from) THEN 'too_old'
            WHEN datetime > if(source = 'observed_weather', observed_to, forecast_to) THEN 'too_new'
            WHEN datetime <> date_trunc('hour', datetime) THEN 'off_hour'
-           WHEN row_number() OVER (PARTITION BY source, data_block_id, latitude, longitude, datetime ORDER BY line_no) > 1
+           WHEN line_no > min(line_no) OVER (PARTITION BY source, data_block_id, latitude, longitude, datetime)
                THEN 'repeat'
        END AS reason
 FROM stacked_weather

@@ -19,7 +19,8 @@ class SavedTable:
     """A table under ``path`` with one writer at a time.
 
     With ``partition_by``, an integer column, readers can skip partitions and writers can replace single ones.
-    ``options`` go to the Parquet writer.
+    ``rebalance`` then gathers a small partition into one file and spreads a large one over many tasks, at the
+    price of a shuffle that very wide rows are better off without. ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -27,11 +28,14 @@ class SavedTable:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
+        *,
+        rebalance: bool = True,
         options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._options = dict(options or {})
         self.path = self._folder.path
 
@@ -39,16 +43,17 @@ class SavedTable:
         """Whether any write has been completed."""
         return self._folder.read_record() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid, and unchanged, when the table is written again."""
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. They stay as they are when the table is written again."""
         pointer = self._folder.require_record()
-        schema = StructType.fromJson(pointer["schema"])
-        if not pointer["folders"]:
+        schema, folders = StructType.fromJson(pointer["schema"]), pointer["folders"]
+        if partitions is not None:
+            folders = list(filter(self._holds_any(partitions), folders))
+        if not folders:
             nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-            return self._spark.range(0).selectExpr(*named(nulls))
-        folders = [f"{self.path}/{name}" for name in pointer["folders"]]
-        rows = self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*map(quote, schema.names))
+            return self._spark.range(1).limit(0).selectExpr(*named(nulls))
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*map(quote, schema.names))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
@@ -62,10 +67,8 @@ class SavedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
         """Make ``rows`` the content of the given partitions, and leave the others untouched."""
-        if self._partition_by is None:
-            raise ValueError(f"the table at {self.path} is not partitioned")
-        replaced = tuple(f"/{self._partition_by}={value}" for value in values)
-        self._write(rows, keeps=lambda folder: not folder.endswith(replaced))
+        is_replaced = self._holds_any(values)
+        self._write(rows, keeps=lambda folder: not is_replaced(folder))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> set[int]:
         """Add ``rows`` in place of any that were added under the same ``batch_id``; return their partitions."""
@@ -84,18 +87,21 @@ class SavedTable:
         current = {name.partition("/")[0] for name in pointer["folders"]} if pointer else set()
         return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in current]
 
+    def _holds_any(self, partitions: Iterable[int]) -> Callable[[str], bool]:
+        if self._partition_by is None:
+            raise ValueError(f"the table at {self.path} is not partitioned")
+        endings = tuple(f"/{self._partition_by}={value}" for value in partitions)
+        return lambda folder: folder.endswith(endings)
+
     def _partition_values(self, folders: Iterable[str]) -> set[int]:
         return {int(folder.rpartition("=")[2]) for folder in folders} if self._partition_by else set()
 
     def _write(self, rows: DataFrame, keeps: Callable[[str], bool], label: str = "run-") -> list[str]:
         previous = self._folder.read_record()
         name = f"write={label}{uuid.uuid4().hex}"
-        if self._partition_by:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.options(**self._options).parquet(f"{self.path}/{name}")
+        if self._partition_by and self._rebalance:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.options(**self._options).parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
 
         written = [name]
         if self._partition_by:

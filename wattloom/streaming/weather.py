@@ -30,7 +30,7 @@ class _FirstDeliveries:
     def merge(self, batch: DataFrame) -> set[int]:
         """Merge a batch of the stream, and return the blocks that it touched."""
         touched = block_ids(batch)
-        stored = self.table.read().where(is_in(BLOCK, touched))
+        stored = self.table.read(touched)
         self.table.replace_partitions(first_deliveries(stored.unionByName(batch)), touched)
         return touched
 
@@ -43,7 +43,8 @@ def track_first_forecasts(forecasts: DataFrame, folder: str) -> StreamJob:
 
 def _county_means(observations: DataFrame, grid: Grid) -> DataFrame:
     means = {name: f"avg({quote(name)})" for name in floating_columns(observations, POINT)}
-    return aggregate(grid.on_land().locate(observations), [BLOCK, "county", "datetime"], {"n_points": "count(*)"} | means)
+    located = grid.on_land().locate(observations)
+    return aggregate(located, [BLOCK, "county", "datetime"], {"n_points": "count(*)"} | means)
 
 
 def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> StreamJob:
@@ -54,7 +55,7 @@ def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> St
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = first.merge(batch)
-        means.replace_partitions(_county_means(first.table.read().where(is_in(BLOCK, touched)), grid), touched)
+        means.replace_partitions(_county_means(first.table.read(touched), grid), touched)
 
     return StreamJob(first.stream, apply_batch, means)
 
@@ -68,7 +69,7 @@ class TensorTracker:
 
     def __init__(self, observations: DataFrame, data: Deliveries, folder: str) -> None:
         spark = observations.sparkSession
-        self._data = data
+        self._data = data.prepare(FORECAST)
         self._uses, _ = pin_if_small(observation_uses(label_hours(data), data.settings))
         self._sources: dict[int, set[int]] = {}
         for sample, block in key_spine(self._uses, ["sample_block", BLOCK]).collect():
@@ -85,8 +86,9 @@ class TensorTracker:
     def _rebuild(self, samples: set[int]) -> None:
         if not samples and self.job.table.exists():
             return
-        data = self._data.with_tables({OBSERVED: self._observations.read()})
-        observed = frames(data.only({block for sample in samples for block in self._sources[sample]}), OBSERVED)
+        needed = {block for sample in samples for block in self._sources[sample]}
+        data = self._data.with_tables({OBSERVED: self._observations.read(needed)})
+        observed = frames(data.only(needed), OBSERVED)
         uses = self._uses.where(is_in("sample_block", samples))
         rebuilt = assemble_samples(data, uses, observed, frames(data.only(samples), FORECAST))
         self.job.table.replace_partitions(with_shape_checks(rebuilt, data), samples)
