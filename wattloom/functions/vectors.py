@@ -21,14 +21,18 @@ def at_times(series: str, times: str) -> str:
     return f"map_filter({series}, (time, vector) -> array_contains({times}, time))"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with a name bound to a value, which is then computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def means_and_spreads(series: str, positions: Sequence[int]) -> str:
     """The mean and then the sample standard deviation of each chosen measure's known values, in one array.
 
     Deviations are taken from the finished mean, so a constant series has no spread however large its level.
     """
-    columns = f"transform({array(positions)}, i -> array_compact(transform(map_values({series}), vector -> vector[i])))"
-    mean = "try_divide(total, size(known))"
-    squares = f"aggregate(known, 0D, (sum, value) -> sum + pow(value - {mean}, 2))"
-    spread = f"if(size(known) > 1, sqrt({squares} / (size(known) - 1)), NULL)"
-    both = f"aggregate(known, 0D, (sum, value) -> sum + value, total -> array({mean}, {spread}))"
-    return f"flatten(transform({columns}, known -> {both}))"
+    mean = "try_divide(aggregate(known, 0D, (sum, value) -> sum + value), size(known))"
+    squares = "aggregate(known, 0D, (sum, value) -> sum + pow(value - mean, 2))"
+    both = _let("mean", mean, f"array(mean, if(size(known) > 1, sqrt({squares} / (size(known) - 1)), NULL))")
+    per_measure = _let("known", "array_compact(transform(vectors, vector -> vector[i]))", both)
+    return _let("vectors", f"map_values({series})", f"flatten(transform({array(positions)}, i -> {per_measure}))")
