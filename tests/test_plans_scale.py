@@ -9,7 +9,8 @@ from wattloom import Deliveries
 from wattloom.operators.joins import BROADCAST_ROWS_SETTING
 from wattloom.plans import features, tensors
 from wattloom.plans.readings import lagged_targets
-from wattloom.sources.schemas import FORECAST, READINGS
+from wattloom.sources.corrections import check_lines, valid_lines
+from wattloom.sources.schemas import CORRECTIONS, FORECAST, READINGS
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -44,6 +45,12 @@ def test_forecast_windows_take_two_shuffles_and_read_only_their_channels(data, p
     assert "Not(In(data_block_id" in scan
 
 
+def test_correction_lines_are_parsed_once_and_only_after_they_are_spread(data, plan_of):
+    after_shuffle, before_shuffle = plan_of(valid_lines(check_lines(data.raw(CORRECTIONS)))).split("Exchange")
+    assert after_shuffle.count("RLIKE") == len(READINGS.columns)
+    assert "RLIKE" not in before_shuffle
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, data, plan_of):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_ROWS_SETTING: "5"}):
         assert "Broadcast" not in plan_of(features.feature_table(data)) + plan_of(tensors.tensor_dataset(data))

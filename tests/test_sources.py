@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, rows_of, table
 from wattloom import Deliveries, SavedTable
-from wattloom.operators.columns import MissingColumnsError
+from wattloom.operators.columns import MissingColumnsError, derive
 from wattloom.plans.weather import unify
 from wattloom.sources.csv_files import read_csv, write_csv
 from wattloom.sources.files import shared_folder
@@ -105,6 +105,12 @@ class TestSavedTables:
             SavedTable(spark, str(tmp_path)).read()
 
 
+def test_a_feed_may_hold_its_times_as_text(spark, odd_folder):
+    data = Deliveries.from_parquet(spark, odd_folder)
+    as_text = derive(data.raw(READINGS), {"datetime": "string(datetime)"})
+    assert_same_rows(data.with_tables({READINGS: as_text}).table(READINGS), data.table(READINGS))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -35,19 +35,9 @@ def mean_by(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) -> Data
     return aggregate(df, keys, {name: f"avg({quote(name)})" for name in measures})
 
 
-def statistics(
-    measures: Iterable[str], kinds: Sequence[str], *, prefix: str = "", where: str | None = None
-) -> dict[str, str]:
-    """Aggregates named ``<prefix><measure>_<kind>``, for the kinds mean, std (of a sample), min and max.
-
-    ``where`` limits them to some of the group's rows, so that several scopes can share one pass.
-    """
-    scope = f" FILTER (WHERE {where})" if where else ""
-    return {
-        f"{prefix}{measure}_{kind}": f"{_STATISTICS[kind]}({quote(measure)}){scope}"
-        for measure in measures
-        for kind in kinds
-    }
+def statistics(measures: Iterable[str], kinds: Sequence[str]) -> dict[str, str]:
+    """Aggregates named ``<measure>_<kind>``, for the kinds mean, std (of a sample), min and max."""
+    return {f"{name}_{kind}": f"{_STATISTICS[kind]}({quote(name)})" for name in measures for kind in kinds}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], direct_rows: int = DIRECT_MEDIAN_ROWS) -> dict[str, str]:

@@ -42,6 +42,15 @@ def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return project(df, [], {**{name: quote(name) for name in df.columns}, **expressions})
 
 
+def derive_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add costly new columns so that they are computed here, and only once.
+
+    Catalyst copies an ordinary expression into every filter that uses it, and moves that filter below earlier
+    shuffles. It does not look through a generator.
+    """
+    return df.selectExpr("*", f"inline(array(struct({', '.join(named(expressions))})))")
+
+
 def drop_columns(df: DataFrame, names: Sequence[str], *, missing_ok: bool = False) -> DataFrame:
     """Remove columns. Unlike ``DataFrame.drop``, a misspelt name is an error unless ``missing_ok``."""
     if not missing_ok:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.sql import is_in
 from wattloom.keys import BLOCK
-from wattloom.operators.columns import nullify_non_finite, require_columns
+from wattloom.operators.columns import nullify_non_finite, parse_timestamps, require_columns
 from wattloom.parallel import for_each
 from wattloom.plans.blocks import Blocks
 from wattloom.plans.grid import Grid
@@ -82,10 +82,11 @@ class Deliveries:
         return self
 
     def raw(self, source: Source) -> DataFrame:
-        """A feed exactly as it is stored. It must have its required columns."""
+        """A feed as it is stored, except that times in text are parsed. It must have its required columns."""
         table = self._load(source)
         require_columns(table.columns, source.required, source.name)
-        return table
+        texts = [name for name, kind in table.dtypes if (kind, source.columns.get(name)) == ("string", "timestamp_ntz")]
+        return parse_timestamps(table, texts) if texts else table
 
     def table(self, source: Source) -> DataFrame:
         """All blocks of a feed, with null for every number that is not finite."""
