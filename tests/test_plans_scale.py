@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import session_settings
 from wattloom import Deliveries
-from wattloom.operators.joins import BROADCAST_ROWS_SETTING
+from wattloom.operators.joins import BROADCAST_ROWS_SETTING, attach
 from wattloom.plans import features, tensors
 from wattloom.plans.readings import lagged_targets
 from wattloom.sources.corrections import check_lines, valid_lines
@@ -56,16 +56,26 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, data, plan_of):
         assert "Broadcast" not in plan_of(features.feature_table(data)) + plan_of(tensors.tensor_dataset(data))
 
 
-def test_a_reading_that_makes_up_most_rows_is_split_over_tasks(spark, data, plan_of):
+@pytest.mark.parametrize("build", [lagged_targets, features.feature_table])
+def test_copies_of_one_reading_are_spread_over_tasks_and_all_get_its_values(spark, data, build):
     readings = data.raw(READINGS)
-    hot = readings.where("data_block_id = 5").orderBy("row_id").limit(1).drop("row_id")
-    copies = hot.selectExpr("*", "explode(sequence(1000000L, 1060000L)) AS row_id").repartition(8)
+    original = readings.where("data_block_id = 5 AND is_consumption = 1").orderBy("row_id").limit(1)
+    copies = original.drop("row_id").selectExpr("*", "explode(sequence(1000001L, 1150000L)) AS row_id")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        result = build(data.with_tables({READINGS: readings.unionByName(copies)}))
+        alike = result.where(f"row_id > 1000000 OR row_id = {original.first().row_id}").drop("row_id")
+        tasks = alike.selectExpr("spark_partition_id() AS task", "hash(*) AS content").toPandas()
+    assert (len(tasks), tasks.content.nunique()) == (150_001, 1)
+    assert tasks.task.value_counts(normalize=True).max() < 0.4
+
+
+def test_adaptive_execution_can_split_a_hot_key_of_an_unsalted_lookup(spark, plan_of):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id % 999, 0) AS key")
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with session_settings(spark, NO_AUTOMATIC_BROADCAST | small_limits):
-        lagged = lagged_targets(data.with_tables({READINGS: readings.unionByName(copies)}))
-        assert len(lagged.collect()) == data.kept(READINGS).count() + 60_001
-        assert "skew=true" in plan_of(lagged)
+        joined = attach(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 90_000
+        assert "skew=true" in plan_of(joined)

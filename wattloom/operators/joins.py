@@ -17,6 +17,9 @@ from wattloom.operators.columns import derive, project
 BROADCAST_ROWS_SETTING = "spark.wattloom.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# This many of the hottest keys are salted. Any other holds a negligible share of the rows, and is joined whole.
+_SALTED_KEYS = 10_000
+
 
 class Slot(NamedTuple):
     """A column that numbers the few parts of a period from 0, such as the hours of a day."""
@@ -47,16 +50,48 @@ def pin_if_small(df: DataFrame) -> tuple[DataFrame, float]:
     return df.sparkSession.createDataFrame(table, df.schema), len(rows)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+class Salting(NamedTuple):
+    """How to cut a join's hot keys into pieces.
+
+    Adaptive execution judges skew by compressed bytes. It therefore overlooks millions of near copies, and rows
+    that become wide only after the join. Salting goes by the number of rows.
+
+    Attributes:
+        counted: A table that is cheap to scan and has the same keys as the rows, equally often.
+        row_id: The column by which a key's rows are dealt to its pieces.
+        rows_per_piece: The most rows that one piece should have.
+    """
+
+    counted: DataFrame
+    row_id: str
+    rows_per_piece: int = 10_000
+
+    def apply(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Give every row a ``_salt``, and repeat each lookup row for every salt that its key has."""
+        pieces = aggregate(self.counted, keys, {"_pieces": f"int(ceil(count(*) / {self.rows_per_piece}))"})
+        hottest = pieces.where("_pieces > 1").orderBy("_pieces", *keys, ascending=False).limit(_SALTED_KEYS)
+        hottest = broadcast_if_bounded(hottest, _SALTED_KEYS)
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            return project(side.join(hottest, list(keys), "left"), side.columns, {"_salt": salt})
+
+        dealt = salted(rows, f"coalesce(pmod(hash({quote(self.row_id)}), _pieces), 0)")
+        return dealt, salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salting: Salting | None = None) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to all ``rows``; nulls where it has none.
 
     Adaptive execution broadcasts the lookup if its measured size is small. Otherwise both sides are sorted, and
     a hash of the key leads the join keys for two reasons. Spark sorts quickly only on the first key. And a lookup
     that was just aggregated would be joined in place, which prevents a hot key from being split over tasks.
     """
+    columns = dict.fromkeys([*rows.columns, *lookup.columns])
+    if salting:
+        rows, lookup = salting.apply(rows, lookup, keys)
+        keys = [*keys, "_salt"]
     digest = {"_digest": f"hash({quote_all(keys)})"}
-    joined = derive(rows, digest).join(derive(lookup, digest), ["_digest", *keys], "left")
-    return project(joined, dict.fromkeys([*rows.columns, *lookup.columns]), {})
+    return project(derive(rows, digest).join(derive(lookup, digest), ["_digest", *keys], "left"), columns, {})
 
 
 def shift(df: DataFrame, period: str, lag: int) -> DataFrame:
@@ -74,6 +109,7 @@ def attach_lagged(
     lag: int,
     slot: Slot,
     order_by: str,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Add the ``value`` that ``history`` holds for the same key and slot exactly ``lag`` periods earlier.
 
@@ -84,7 +120,7 @@ def attach_lagged(
     position, order = quote(slot.column), quote(order_by)
     firsts = array(f"min_by({quote(value)}, {order}) FILTER (WHERE {position} = {i})" for i in range(slot.size))
     periods = shift(aggregate(history, [period, *keys], {value: firsts}), period, lag)
-    return derive(attach(rows, periods, [period, *keys]), {value: f"{quote(value)}[{position}]"})
+    return derive(attach(rows, periods, [period, *keys], salting), {value: f"{quote(value)}[{position}]"})
 
 
 def missing_keys(expected: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:

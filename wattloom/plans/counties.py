@@ -133,7 +133,7 @@ class CountyWeather:
         needed = attach(counties_with_readings(data), summaries, COUNTY_DAY)
         return project(needed, COUNTY_DAY, _elements("statistics", names))
 
-    def attach_to(self, readings: DataFrame, *, with_daily: bool, kind: str = "double") -> DataFrame:
+    def attach_to(self, readings: DataFrame, data: Deliveries, *, with_daily: bool, kind: str = "double") -> DataFrame:
         """Add the county's weather at each reading's time and ``hour``, and if asked its daily statistics.
 
         ``kind`` is the type of the new columns; casting before the join halves what is shuffled.
@@ -144,7 +144,8 @@ class CountyWeather:
             for source in self.measures
         }
         days = project(self.days, COUNTY_DAY, series | {"statistics": f"CAST({statistics} AS array<{kind}>)"})
-        picked = derive(attach(readings, days, COUNTY_DAY), {s.name: _vector_for_row(s) for s in self.measures})
+        joined = attach(readings, days, COUNTY_DAY, data.reading_salts)
+        picked = derive(joined, {s.name: _vector_for_row(s) for s in self.measures})
         columns = {}
         for source, measures in self.measures.items():
             columns |= _elements(source.name, [_PREFIXES[source] + name for name in measures])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.sql import is_in
 from wattloom.keys import BLOCK
 from wattloom.operators.columns import nullify_non_finite, parse_timestamps, require_columns
+from wattloom.operators.joins import Salting
 from wattloom.parallel import for_each
 from wattloom.plans.blocks import Blocks
 from wattloom.plans.grid import Grid
@@ -97,6 +98,11 @@ class Deliveries:
         rows = exclude_blocks(self.table(source), self.settings.excluded_blocks)
         return rows if self._wanted_blocks is None else rows.where(is_in(BLOCK, self._wanted_blocks))
 
+    @property
+    def reading_salts(self) -> Salting:
+        """How a join spreads the kept readings of a series or county that has very many."""
+        return Salting(self.kept(READINGS), "row_id")
+
     @cached_property
     def blocks(self) -> Blocks:
         """The kept blocks that have readings."""

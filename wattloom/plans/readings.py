@@ -34,7 +34,7 @@ def with_calendar(readings: DataFrame, settings: Settings, parts: Sequence[str]
     return derive(readings, date_parts("datetime", parts) | cyclic_encodings("datetime", parts) | holiday)
 
 
-def with_revealed(rows: DataFrame, history: DataFrame, settings: Settings, value: str, name: str) -> DataFrame:
+def with_revealed(rows: DataFrame, history: DataFrame, data: Deliveries, value: str, name: str) -> DataFrame:
     """Add, as ``name``, the newest ``value`` that is known when a row has to be forecast.
 
     That is the value of the same series and clock hour ``reveal_lag`` deliveries earlier. ``rows`` need an
@@ -42,13 +42,21 @@ def with_revealed(rows: DataFrame, history: DataFrame, settings: Settings, value
     """
     values = project(with_clock_hour(history), [BLOCK, *SERIES_HOUR, "row_id"], {name: value})
     return attach_lagged(
-        rows, values, name, keys=SERIES, period=BLOCK, lag=settings.reveal_lag, slot=_CLOCK_HOUR, order_by="row_id"
+        rows,
+        values,
+        name,
+        keys=SERIES,
+        period=BLOCK,
+        lag=data.settings.reveal_lag,
+        slot=_CLOCK_HOUR,
+        order_by="row_id",
+        salting=data.reading_salts if "row_id" in rows.columns else None,
     )
 
 
 def with_revealed_target(rows: DataFrame, data: Deliveries) -> DataFrame:
     """Add ``rev_target``. Excluded blocks do serve as its source."""
-    return with_revealed(rows, data.table(READINGS), data.settings, "target", "rev_target")
+    return with_revealed(rows, data.table(READINGS), data, "target", "rev_target")
 
 
 def lagged_targets(data: Deliveries) -> DataFrame:

@@ -49,7 +49,7 @@ def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """The observed and the forecast county weather that go with every reading."""
     data = Deliveries.from_parquet(spark, folder)
     readings = with_clock_hour(data.kept(READINGS))
-    joined = CountyWeather.of(data, OBSERVED, FORECAST).attach_to(readings, with_daily=False)
+    joined = CountyWeather.of(data, OBSERVED, FORECAST).attach_to(readings, data, with_daily=False)
     return joined.drop(*(name for name in readings.columns if name != "row_id"))
 
 

@@ -23,22 +23,25 @@ class _FirstDeliveries:
     """A saved weather feed in the shared form, with only the earliest line of each block, point and time."""
 
     def __init__(self, stream: DataFrame, source: Source, path: str) -> None:
-        self.stream = unify(nullify_non_finite(stream), source)
+        self._source = source
         self.table = SavedTable(stream.sparkSession, path, BLOCK)
-        self.table.create_if_absent(first_deliveries(self.stream).schema)
+        self.table.create_if_absent(first_deliveries(self._unify(stream)).schema)
+
+    def _unify(self, rows: DataFrame) -> DataFrame:
+        return unify(nullify_non_finite(rows), self._source)
 
     def merge(self, batch: DataFrame) -> set[int]:
         """Merge a batch of the stream, and return the blocks that it touched."""
         touched = block_ids(batch)
         stored = self.table.read(touched)
-        self.table.replace_partitions(first_deliveries(stored.unionByName(batch)), touched)
+        self.table.replace_partitions(first_deliveries(stored.unionByName(self._unify(batch))), touched)
         return touched
 
 
 def track_first_forecasts(forecasts: DataFrame, folder: str) -> StreamJob:
     """Keep the unified forecasts free of repeats. An earlier line wins even if it arrives later."""
     first = _FirstDeliveries(forecasts, FORECAST, f"{folder}/first_forecasts")
-    return StreamJob(first.stream, lambda batch, _: first.merge(batch), first.table)
+    return StreamJob(forecasts, lambda batch, _: first.merge(batch), first.table)
 
 
 def _county_means(observations: DataFrame, grid: Grid) -> DataFrame:
@@ -57,7 +60,7 @@ def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> St
         touched = first.merge(batch)
         means.replace_partitions(_county_means(first.table.read(touched), grid), touched)
 
-    return StreamJob(first.stream, apply_batch, means)
+    return StreamJob(observations, apply_batch, means)
 
 
 class TensorTracker:
