@@ -32,9 +32,14 @@ def _broadcast_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
+def fits_broadcast(df: DataFrame, max_rows: float) -> bool:
+    """Whether a narrow table that is known to have at most ``max_rows`` rows may be copied to every executor."""
+    return max_rows <= _broadcast_rows(df)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
     """Broadcast a table that is known to have at most ``max_rows`` rows if that is few, else shuffle it."""
-    return df.hint("broadcast" if max_rows <= _broadcast_rows(df) else "merge")
+    return df.hint("broadcast" if fits_broadcast(df, max_rows) else "merge")
 
 
 def pin_if_small(df: DataFrame) -> tuple[DataFrame, float]:
