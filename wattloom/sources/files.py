@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes anything."""
+"""Small file operations on any file system that Spark can reach. Only a run's own scratch folders are removed."""
 
 import json
 import tempfile
@@ -30,6 +30,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wattloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for an intermediate table, which is removed when the application ends."""
+    folder = Folder(spark, run_folder(spark, purpose))
+    folder.create_until_exit()
+    return f"{folder.path}/rows"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result to a new path and read it back. Losing an executor then loses none of it."""
     df.write.parquet(path)
@@ -50,6 +57,14 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        path = self._hadoop_path(self.path)
+        if self._files.exists(path):
+            raise FileExistsError(f"{self.path} was not made by this run")
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._child(name))
