@@ -73,6 +73,11 @@ class Folder:
         """The last part of every path that matches a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def read_record(self) -> dict | None:
         """The JSON record that was last published here, with its ``version``, or ``None``."""
         records = self._matches(f"{_RECORDS}/*.json")
