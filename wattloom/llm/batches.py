@@ -19,13 +19,13 @@ SLICE_ROWS = 512
 _SLICE_BYTES = 1 << 19
 
 
-def slices(sizes: np.ndarray) -> Iterator[slice]:
+def slices(sizes: np.ndarray, texts_per_row: int = 1) -> Iterator[slice]:
     """Cut rows of the given sizes in bytes into consecutive runs that a kernel can take."""
     totals = bounds_of(sizes)
     start = 0
     while start < len(sizes):
         fitting = int(np.searchsorted(totals, totals[start] + _SLICE_BYTES, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        stop = min(max(fitting, start + 1), start + SLICE_ROWS // texts_per_row)
         yield slice(start, stop)
         start = stop
 

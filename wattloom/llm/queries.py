@@ -7,13 +7,21 @@ text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.sql import is_in
+from wattloom.llm.additive_models import score_texts
+from wattloom.llm.captures import list_archived_pages
 from wattloom.llm.chat import collapse_snapshots
+from wattloom.llm.decontamination import flag_contaminated
 from wattloom.llm.exact_duplicates import find_exact_duplicates
 from wattloom.llm.mixing import mix_sources
+from wattloom.llm.near_duplicates import find_near_duplicates
 from wattloom.llm.personal_data import find_personal_data
+from wattloom.llm.ppm import PpmModel
 from wattloom.llm.quality import QualityModel
 from wattloom.llm.toxicity import ToxicityChain
+from wattloom.llm.unigrams import UnigramModel
+from wattloom.llm.warc_files import read_records, write_archives
 from wattloom.operators.columns import project
+from wattloom.sources.files import scratch_folder
 
 # The categories for which a document is rejected. Spam only informs them.
 REJECTING = ("toxic",)
@@ -36,6 +44,13 @@ def collapsed_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return collapse_snapshots(read_table(spark, folder, "conversations"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and list what the assembled captures hold for each page."""
+    archives = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return list_archived_pages(read_records(spark, archives))
+
+
 def fit_toxicity_chain(spark: SparkSession, folder: str) -> ToxicityChain:
     """The chain over the two kinds of abuse that the labels know: spam, which is low quality, and then toxic."""
     labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
@@ -47,6 +62,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fit_toxicity_chain(spark, folder).score(read_table(spark, folder, "documents"), REJECTING)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark item, if any, of which it holds the closest copy."""
+    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source's share goes with the square root of its size."""
     return mix_sources(read_table(spark, folder, "documents"))
@@ -74,3 +94,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
     scores = QualityModel.fit(docs, read_table(spark, folder, "labels").where(f"NOT {held_out}")).score(docs)
     return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by partial matching and by word counts, with a seventh of the ids held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 7)
+    training = docs.where(f"NOT {held_out}")
+    words = UnigramModel.fit(training)
+    columns = {
+        "held_out": held_out,
+        "n_tokens": "word_length",
+        "n_known": "word_known",
+        "train_tokens": f"{words.tokens}L",
+        "base_score": "word_score",
+        "score": "byte_score",
+        "bits_per_byte": "-byte_score * log2(10) / byte_length",
+    }
+    return project(score_texts(docs, {"word": words, "byte": PpmModel.fit(training)}), ["doc_id"], columns)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of texts whose five-word shingles are at least 0.8 similar."""
+    return find_near_duplicates(read_table(spark, folder, "documents"))
