@@ -1,13 +1,15 @@
-"""Small file operations on any file system that Spark can reach. Only a run's own scratch folders are removed."""
+"""Small file operations on any file system that Spark can reach. A run removes only what it made itself."""
 
 import json
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RECORDS = "_current"
+_KEPT_RECORDS = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +52,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_records: list[str] = []
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -70,13 +73,26 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The last part of every path that matches a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """Every path within the folder that matches a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is not taken."""
-        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
-            raise FileExistsError(f"{self.path}/{name} could not be renamed to {new_name}")
+        """Give a file a new name within the folder, unless someone else has just done so."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        try:
+            is_renamed = self._files.rename(self._child(name), target)
+        except Py4JJavaError:
+            if not self.holds(new_name):
+                raise
+        else:
+            if not (is_renamed or self.holds(new_name)):
+                raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has made in this run."""
+        self._files.delete(self._child(name), True)
 
     def read_record(self) -> dict | None:
         """The JSON record that was last published here, with its ``version``, or ``None``."""
@@ -97,7 +113,10 @@ class Folder:
         return record
 
     def publish_record(self, record: dict, after: dict | None) -> None:
-        """Publish the JSON record that follows ``after``. It appears whole or not at all."""
+        """Publish the JSON record that follows ``after``. It appears whole or not at all.
+
+        Of the records that this object has published, the last few are kept for readers that are just opening one.
+        """
         version = after["version"] + 1 if after else 1
         name = f"{_RECORDS}/{version:010d}.json"
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
@@ -108,3 +127,6 @@ class Folder:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path} was written by someone else in the meantime")
+        self._own_records.append(name)
+        if len(self._own_records) > _KEPT_RECORDS:
+            self.remove(self._own_records.pop(0))

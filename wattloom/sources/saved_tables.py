@@ -1,12 +1,15 @@
-"""Parquet outputs that can be replaced safely.
+"""Parquet outputs that can be replaced safely, and that any Parquet reader can read.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot read from the folder
-that it writes. So every write here goes to a new folder, and a small pointer file, written last, names the
-folders that are current. A job that stops midway leaves the table as it was.
+Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot read from the folder that it
+writes. So a write here first goes to a hidden folder. A small record then commits it, and the old files are swapped
+for the new. A job that stops before the record leaves the table as it was; after it, the next access ends the swap.
+
+Replaced files are deleted only if the same object wrote them, as in the batches of a stream. Those of earlier runs
+are kept under ``_superseded``, where readers do not look.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +17,16 @@ from pyspark.sql.types import StructType
 from wattloom.functions.sql import named, quote
 from wattloom.sources.files import Folder
 
+# Options for rows of a megabyte. Readers decode a whole row group at once, so small groups keep any reader within
+# its memory, whatever its batch size.
+LARGE_ROWS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
+
+_INCOMING = "_incoming"
+_SUPERSEDED = "_superseded"
+
+# A file of the table is named ``[<partition>/]<write><mark><rest of Spark's name>``.
+_MARK = ".part-"
+
 
 class SavedTable:
     """A table under ``path`` with one writer at a time.
@@ -37,80 +50,96 @@ class SavedTable:
         self._partition_by = partition_by
         self._rebalance = rebalance
         self._options = dict(options or {})
+        self._own_files: set[str] = set()
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether any write has been completed."""
+        """Whether any write has been committed."""
         return self._folder.read_record() is not None
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. They stay as they are when the table is written again."""
-        pointer = self._folder.require_record()
-        schema, folders = StructType.fromJson(pointer["schema"]), pointer["folders"]
-        if partitions is not None:
-            folders = list(filter(self._holds_any(partitions), folders))
+        """The current rows, of all partitions or of some. They can be read until their partition is replaced."""
+        commit = self._settle() or self._folder.require_record()
+        schema = StructType.fromJson(commit["schema"])
+        folders = sorted({f"{self.path}/{file}".rpartition("/")[0] for file in self._files(partitions)})
         if not folders:
             nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
             return self._spark.range(1).limit(0).selectExpr(*named(nulls))
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*map(quote, schema.names))
+        reader = self._spark.read.schema(schema).options(basePath=self.path, pathGlobFilter=f"*{_MARK}*")
+        return reader.parquet(*folders).selectExpr(*map(quote, schema.names))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._publish(None, schema, [])
+            self._folder.publish_record({"schema": schema.jsonValue(), "write": "none", "replaces": []}, after=None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as saved."""
-        self._write(rows, keeps=lambda folder: False)
+        self._write(rows, "run")
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
         """Make ``rows`` the content of the given partitions, and leave the others untouched."""
-        is_replaced = self._holds_any(values)
-        self._write(rows, keeps=lambda folder: not is_replaced(folder))
+        self._write(rows, "run", partitions=set(values))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> set[int]:
         """Add ``rows`` in place of any that were added under the same ``batch_id``; return their partitions."""
-        label = f"batch{uuid.uuid4().hex if batch_id is None else batch_id}-"
-        written = self._write(rows, keeps=lambda folder: not folder.startswith(f"write={label}"), label=label)
-        return self._partition_values(written)
+        label = f"batch{uuid.uuid4().hex if batch_id is None else batch_id}"
+        return self._partition_values(self._write(rows, label, replaced=f"{label}-*"))
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        pointer = self._folder.read_record()
-        return self._partition_values(pointer["folders"] if pointer else [])
+        self._settle()
+        return self._partition_values(self._files())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that hold no current rows. Removing them, while nothing writes, is up to the owner."""
-        pointer = self._folder.read_record()
-        current = {name.partition("/")[0] for name in pointer["folders"]} if pointer else set()
-        return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in current]
-
-    def _holds_any(self, partitions: Iterable[int]) -> Callable[[str], bool]:
-        if self._partition_by is None:
+        """What earlier and interrupted runs left behind. Removing it, while nothing writes, is up to the owner."""
+        self._settle()
+        return [f"{self.path}/{name}" for name in self._folder.names(f"{{{_INCOMING},{_SUPERSEDED}}}/*")]
+
+    def _files(self, partitions: Iterable[int] | None = None, write: str = "*") -> list[str]:
+        if partitions is None:
+            folders = ["", "*=*/"]
+        elif self._partition_by is None:
             raise ValueError(f"the table at {self.path} is not partitioned")
-        endings = tuple(f"/{self._partition_by}={value}" for value in partitions)
-        return lambda folder: folder.endswith(endings)
+        else:
+            folders = [f"{self._partition_by}={value}/" for value in partitions]
+        return [file for folder in folders for file in self._folder.names(f"{folder}{write}{_MARK}*")]
+
+    def _partition_values(self, files: Iterable[str]) -> set[int]:
+        return {int(file.partition("/")[0].partition("=")[2]) for file in files} if self._partition_by else set()
 
-    def _partition_values(self, folders: Iterable[str]) -> set[int]:
-        return {int(folder.rpartition("=")[2]) for folder in folders} if self._partition_by else set()
+    def _arrivals(self, write: str) -> dict[str, str]:
+        """The files of a write that are still hidden, each with its name in the table."""
+        hidden = f"{_INCOMING}/{write}/"
+        files = [file for folder in ("", "*=*/") for file in self._folder.names(f"{hidden}{folder}part-*")]
+        return {file: file.removeprefix(hidden).replace("part-", write + _MARK) for file in files}
 
-    def _write(self, rows: DataFrame, keeps: Callable[[str], bool], label: str = "run-") -> list[str]:
-        previous = self._folder.read_record()
-        name = f"write={label}{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, label: str, partitions: set[int] | None = None, replaced: str = "*") -> list[str]:
+        previous, write = self._settle(), f"{label}-{uuid.uuid4().hex}"
         if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.options(**self._options).parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
-
-        written = [name]
-        if self._partition_by:
-            written = [f"{name}/{part}" for part in self._folder.names(f"{name}/{self._partition_by}=*")]
-        if strays := list(filter(keeps, written)):
-            raise ValueError(f"rows were given for partitions that are not being replaced: {strays}")
-        kept = list(filter(keeps, previous["folders"])) if previous else []
-        self._publish(previous, rows.schema, kept + written)
+        rows.write.options(**self._options).parquet(f"{self.path}/{_INCOMING}/{write}", partitionBy=self._partition_by)
+
+        written = list(self._arrivals(write).values())
+        if partitions is not None and (strays := self._partition_values(written) - partitions):
+            raise ValueError(f"rows were given for partitions that are not being replaced: {sorted(strays)}")
+        old = sorted({file.partition(_MARK)[0] for file in self._files(partitions, replaced)})
+        self._folder.publish_record({"schema": rows.schema.jsonValue(), "write": write, "replaces": old}, previous)
+        self._own_files.update(written)
+        self._settle()
+        self._folder.remove(f"{_INCOMING}/{write}")
         return written
 
-    def _publish(self, previous: dict | None, schema: StructType, folders: list[str]) -> None:
-        self._folder.publish_record({"schema": schema.jsonValue(), "folders": folders}, after=previous)
+    def _settle(self) -> dict | None:
+        """Do what is left of the last commit's swap, and return that commit. Repeating this changes nothing."""
+        if commit := self._folder.read_record():
+            for file in (file for old in commit["replaces"] for file in self._folder.names(f"{old}{_MARK}*")):
+                if file in self._own_files:
+                    self._folder.remove(file)
+                    self._own_files.discard(file)
+                else:
+                    self._folder.rename(file, f"{_SUPERSEDED}/{commit['version']}/{file}")
+            for file, name in self._arrivals(commit["write"]).items():
+                self._folder.rename(file, name)
+        return commit
