@@ -7,6 +7,7 @@ from tests import brute_force
 from tests.support import assert_same_rows
 from wattloom import Deliveries
 from wattloom.quality import feeds
+from wattloom.quality.distributions import approx_quantiles
 from wattloom.queries import quality
 from wattloom.sources.schemas import FORECAST, OBSERVED, READINGS
 
@@ -43,6 +44,12 @@ def test_target_quantiles(spark, small_folder):
     assert_quantiles_are_close(estimates, values, ["measure", *keys])
 
 
+def test_quantiles_of_groups_far_larger_than_a_sketch(spark):
+    values = spark.range(0, 600_000, numPartitions=7).selectExpr("id % 2 AS key", "exp(3 * randn(1)) AS value")
+    estimates = approx_quantiles(values, ["key"], ["value"]).toPandas()
+    assert_quantiles_are_close(estimates, values.toPandas().assign(measure="value"), ["key", "measure"])
+
+
 def test_small_key_counts_are_exact(spark, odd_folder):
     exact = brute_force.sql_frame("duplicate_key_report", odd_folder).rename(columns={"n_keys": "approx_keys"})
     exact = exact[exact.source.isin([READINGS.name, OBSERVED.name, FORECAST.name])]

@@ -1,9 +1,5 @@
 """Formulas on a short series that is packed into one value, as a map from time to a vector of measures."""
 
-from collections.abc import Sequence
-
-from wattloom.functions.sql import array
-
 
 def pack(time: str, vector: str, where: str = "true") -> str:
     """An aggregate that packs a group's rows, of which no two may have the same time."""
@@ -19,20 +15,3 @@ def fill_from(series: str, substitute: str) -> str:
 def at_times(series: str, times: str) -> str:
     """The part of a series whose times are in an array."""
     return f"map_filter({series}, (time, vector) -> array_contains({times}, time))"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with a name bound to a value, which is then computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def means_and_spreads(series: str, positions: Sequence[int]) -> str:
-    """The mean and then the sample standard deviation of each chosen measure's known values, in one array.
-
-    Deviations are taken from the finished mean, so a constant series has no spread however large its level.
-    """
-    mean = "try_divide(aggregate(known, 0D, (sum, value) -> sum + value), size(known))"
-    squares = "aggregate(known, 0D, (sum, value) -> sum + pow(value - mean, 2))"
-    both = _let("mean", mean, f"array(mean, if(size(known) > 1, sqrt({squares} / (size(known) - 1)), NULL))")
-    per_measure = _let("known", "array_compact(transform(vectors, vector -> vector[i]))", both)
-    return _let("vectors", f"map_values({series})", f"flatten(transform({array(positions)}, i -> {per_measure}))")

@@ -1,17 +1,16 @@
 """Grouped summaries. All of them combine rows before the shuffle, so a hot key costs one row per task."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.sql import literal, named, quote
+from wattloom.functions.sql import array, literal, named, quote
 
 _STATISTICS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
-# Spark's exact median holds all distinct values in one task, so it is given no more rows than this.
-DIRECT_MEDIAN_ROWS = 200_000
+# A sketch's ranks are off by at most the number of rows over this.
+_SKETCH_ACCURACY = 100_000
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
@@ -40,20 +39,17 @@ def statistics(measures: Iterable[str], kinds: Sequence[str]) -> dict[str, str]:
     return {f"{name}_{kind}": f"{_STATISTICS[kind]}({quote(name)})" for name in measures for kind in kinds}
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], direct_rows: int = DIRECT_MEDIAN_ROWS) -> dict[str, str]:
-    """Aggregates named ``median_<column>`` that give exact medians over all of ``df``, however large.
+def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = _SKETCH_ACCURACY) -> dict[str, str]:
+    """Aggregates named ``median_<column>`` that give exact medians over all of ``df``.
 
-    For a large column a sketch first brackets the middle ranks. Clamping the values to that bracket leaves
-    the median as it is, and leaves about the square root of the values distinct.
+    Spark's exact median holds all distinct values in one task. So one pass of sketches first brackets the middle
+    ranks. Clamping the values to that bracket leaves the median as it is, and hardly any of them distinct.
     """
-    counts = aggregate(df, [], {name: f"count({quote(name)})" for name in columns}).first()
+    margin = min(4 / accuracy, 0.5)
+    shares = array([literal(0.5 - margin), literal(0.5 + margin)])
+    brackets = {name: f"approx_percentile({quote(name)}, {shares}, {accuracy:d})" for name in columns}
     medians = {}
-    for name in columns:
-        value = quote(name)
-        if counts[name] > direct_rows:
-            accuracy = math.isqrt(counts[name])
-            margin = min(4 / accuracy, 0.5)
-            low, high = df.approxQuantile(name, [0.5 - margin, 0.5 + margin], 1 / accuracy)
-            value = f"if({value} IS NULL, NULL, least(greatest({value}, {literal(low)}), {literal(high)}))"
-        medians[f"median_{name}"] = f"median({value})"
+    for name, bracket in aggregate(df, [], brackets).first().asDict().items():
+        value, (low, high) = quote(name), map(literal, bracket or (None, None))
+        medians[f"median_{name}"] = f"median(if({value} IS NULL, NULL, least(greatest({value}, {low}), {high})))"
     return medians

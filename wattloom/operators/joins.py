@@ -1,12 +1,12 @@
 """Lookups that keep every row, and the size checks behind every broadcast."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.functions.sql import array, quote, quote_all
@@ -17,8 +17,9 @@ from wattloom.operators.columns import derive, project
 BROADCAST_ROWS_SETTING = "spark.wattloom.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# This many of the hottest keys are salted. Any other holds a negligible share of the rows, and is joined whole.
-_SALTED_KEYS = 10_000
+# The column that names a row's piece of a salted key, and the most rows that one piece should have.
+PIECE = "_piece"
+_ROWS_PER_PIECE = 10_000
 
 
 class Slot(NamedTuple):
@@ -28,13 +29,14 @@ class Slot(NamedTuple):
     size: int
 
 
-def _broadcast_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame, max_rows: float) -> bool:
     """Whether a narrow table that is known to have at most ``max_rows`` rows may be copied to every executor."""
-    return max_rows <= _broadcast_rows(df)
+    return max_rows <= int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
@@ -42,46 +44,68 @@ def broadcast_if_bounded(df: DataFrame, max_rows: float) -> DataFrame:
     return df.hint("broadcast" if fits_broadcast(df, max_rows) else "merge")
 
 
-def pin_if_small(df: DataFrame) -> tuple[DataFrame, float]:
-    """Compute a table now if it is small enough to broadcast, so that later plans need not repeat the work.
+def pin_if_small(df: DataFrame) -> tuple[DataFrame, int]:
+    """Count a table, and fetch it if it is small enough to broadcast, so that later plans need not repeat the work.
 
-    Returns the table and its number of rows. A larger table is returned whole and lazy, with infinity.
+    Returns the table and its number of rows. A larger table is returned whole and lazy.
     """
-    limit = _broadcast_rows(df)
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        return df, math.inf
+    df.persist()
+    try:
+        if not fits_broadcast(df, count := df.count()):
+            return df, count
+        rows = df.collect() if count else []
+    finally:
+        df.unpersist()
     table = pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(df.schema))
-    return df.sparkSession.createDataFrame(table, df.schema), len(rows)
+    return df.sparkSession.createDataFrame(table, df.schema), count
 
 
 class Salting(NamedTuple):
-    """How to cut a join's hot keys into pieces.
+    """How to cut the hot keys of some rows into pieces, for any number of lookups within one partitioning.
 
     Adaptive execution judges skew by compressed bytes. It therefore overlooks millions of near copies, and rows
     that become wide only after the join. Salting goes by the number of rows.
 
     Attributes:
-        counted: A table that is cheap to scan and has the same keys as the rows, equally often.
+        counted: A table that is cheap to scan and has the same keys and ids as the rows.
+        keys: The keys that all the lookups share. A lookup has only a few rows for each of their values.
         row_id: The column by which a key's rows are dealt to its pieces.
-        rows_per_piece: The most rows that one piece should have.
+        hot: Every key that needs several pieces, with their number.
+        n_hot: The number of those keys. If it is too large for a broadcast, all keys are cut alike.
     """
 
     counted: DataFrame
+    keys: Sequence[str]
     row_id: str
-    rows_per_piece: int = 10_000
-
-    def apply(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Give every row a ``_salt``, and repeat each lookup row for every salt that its key has."""
-        pieces = aggregate(self.counted, keys, {"_pieces": f"int(ceil(count(*) / {self.rows_per_piece}))"})
-        hottest = pieces.where("_pieces > 1").orderBy("_pieces", *keys, ascending=False).limit(_SALTED_KEYS)
-        hottest = broadcast_if_bounded(hottest, _SALTED_KEYS)
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            return project(side.join(hottest, list(keys), "left"), side.columns, {"_salt": salt})
-
-        dealt = salted(rows, f"coalesce(pmod(hash({quote(self.row_id)}), _pieces), 0)")
-        return dealt, salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    hot: DataFrame
+    n_hot: int
+
+    @classmethod
+    def of(cls, counted: DataFrame, keys: Sequence[str], row_id: str) -> "Salting":
+        """Count the rows of every key, once."""
+        pieces = aggregate(counted, keys, {"_pieces": f"int(ceil(count(*) / {_ROWS_PER_PIECE}))"})
+        return cls(counted, keys, row_id, *pin_if_small(pieces.where("_pieces > 1")))
+
+    def _with_piece(self, df: DataFrame, salt: str) -> DataFrame:
+        """``salt`` may use the key's number of ``_pieces``."""
+        if not fits_broadcast(df, self.n_hot):
+            sized = derive(df, {"_pieces": str(shuffle_partitions(df))})
+        elif self.n_hot:
+            sized = df.join(self.hot.hint("broadcast"), list(self.keys), "left").fillna({"_pieces": 1})
+        else:
+            sized, salt = df, "0"
+        piece = f"xxhash64({', '.join(f'bigint({quote(key)})' for key in self.keys)}, _salt)"
+        return project(derive(sized, {"_salt": salt}), df.columns, {PIECE: piece})
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give every row its ``PIECE``. Lookups with this salting then shuffle the rows only once between them."""
+        return rows if PIECE in rows.columns else self._with_piece(rows, f"pmod(hash({quote(self.row_id)}), _pieces)")
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row of a lookup for every piece that its key has."""
+        if fits_broadcast(lookup, self.n_hot):
+            return self._with_piece(lookup, "explode(sequence(0, _pieces - 1))")
+        return lookup.join(self.deal(self.counted).select(*self.keys, PIECE).distinct(), list(self.keys))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salting: Salting | None = None) -> DataFrame:
@@ -92,11 +116,35 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salting: Sal
     that was just aggregated would be joined in place, which prevents a hot key from being split over tasks.
     """
     columns = dict.fromkeys([*rows.columns, *lookup.columns])
-    if salting:
-        rows, lookup = salting.apply(rows, lookup, keys)
-        keys = [*keys, "_salt"]
-    digest = {"_digest": f"hash({quote_all(keys)})"}
-    return project(derive(rows, digest).join(derive(lookup, digest), ["_digest", *keys], "left"), columns, {})
+    if salting is None:
+        digest = {"_digest": f"hash({quote_all(keys)})"}
+        return project(derive(rows, digest).join(derive(lookup, digest), ["_digest", *keys], "left"), columns, {})
+    # Spark would partition by every key that is compared with an equals sign, and so anew for each lookup.
+    theirs = {key: f"_their_{key}" for key in (PIECE, *keys)}
+    same_keys = (f"{quote(key)} {sign} {quote(theirs[key])}" for key in keys for sign in ("<=", ">="))
+    matches = F.expr(" AND ".join([f"{PIECE} = {theirs[PIECE]}", *same_keys]))
+    offered = salting.repeat(lookup).withColumnsRenamed(theirs)
+    return project(salting.deal(rows).join(offered, matches, "left"), columns, {})
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a ``table`` of any size with few rows per key.
+
+    The expression ``spread_by`` deals a key's rows to as many pieces as there are partitions. A row of the table
+    is repeated only for the pieces that occur, so rare keys cost no more than in a plain join.
+    """
+    salted = derive(rows, {"_salt": f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows)})"})
+    pieces = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(pieces, [*keys, "_salt"], how).drop("_salt")
+
+
+def attach_by_size(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: float, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join a table that weighs at most ``max_rows`` narrow rows: by broadcast if that is few, else salted."""
+    if fits_broadcast(table, max_rows):
+        return rows.join(table.hint("broadcast"), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
 
 
 def shift(df: DataFrame, period: str, lag: int) -> DataFrame:

@@ -10,6 +10,7 @@ from wattloom.operators.joins import attach, union_by_name
 from wattloom.operators.snapshots import carry_forward, vanished_keys
 from wattloom.operators.spines import align_to_spine, key_spine
 from wattloom.plans.deliveries import Deliveries
+from wattloom.sources.files import materialize, scratch_folder
 from wattloom.sources.schemas import CLIENTS, LINE_NO, READINGS
 
 SIZES = ("eic_count", "installed_capacity")
@@ -33,8 +34,15 @@ def aligned_clients(data: Deliveries) -> DataFrame:
 
 
 def with_client_size(readings: DataFrame, data: Deliveries) -> DataFrame:
-    """Add the size that ``aligned_clients`` gives each reading's segment."""
-    return default_fill(attach(readings, _snapshots(data), _SNAPSHOT), data.settings.client_defaults)
+    """Add the size that ``aligned_clients`` gives each kept reading's segment."""
+    sized = attach(readings, _snapshots(data), _SNAPSHOT, data.reading_salts)
+    return default_fill(sized, data.settings.client_defaults)
+
+
+def sized_readings(data: Deliveries) -> DataFrame:
+    """The kept readings with their capacity, written to the shared folder for jobs that read them several times."""
+    sized = with_client_size(data.kept(READINGS), data).drop("eic_count", "prediction_unit_id")
+    return materialize(sized, scratch_folder(data.spark, "sized-readings"))
 
 
 def with_capacity_ratios(readings: DataFrame) -> DataFrame:

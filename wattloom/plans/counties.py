@@ -1,8 +1,8 @@
 """Weather by county: hourly means over the county's grid points, and their daily statistics.
 
 A large county is averaged piecewise in every task, which leaves one row per hour. Those few rows are then
-packed into one per county and block. Borrowing and statistics work within that row, and the readings are
-joined to it while they are still narrow.
+packed into one per county and block. Borrowing works within that row, and the readings are joined to it while
+they are still narrow.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from wattloom.functions import vectors
 from wattloom.functions.sql import array, quote
 from wattloom.functions.times import add_hours
 from wattloom.keys import BLOCK, STEP
-from wattloom.operators.aggregates import mean_by
+from wattloom.operators.aggregates import aggregate, mean_by, statistics
 from wattloom.operators.columns import derive, floating_columns, project
 from wattloom.operators.donors import pack_with_donors
 from wattloom.operators.joins import attach, union_by_name
@@ -94,20 +94,29 @@ class CountyWeather:
         days = data.blocks.annotate(days, "anchor", "clock_hours", "target_times")
         return cls(project(days, [*COUNTY_DAY, "target_times"], {s.name: by_time(s) for s in points}), measures)
 
-    def _statistics(self) -> tuple[str, list[str]]:
-        """An expression for the array of all daily statistics, and the names of its elements."""
+    def _with_statistics(self, carried: Mapping[str, str], kind: str) -> tuple[DataFrame, list[str]]:
+        """Each day's ``carried`` expressions and array of ``statistics``, and the names of that array's elements.
+
+        The days are partitioned by block and county already, so unpacking and summarising them takes no shuffle.
+        """
         scopes = {
             "his_wea_": (OBSERVED, OBSERVED.name, ""),
             "for_wea_half_": (FORECAST, vectors.at_times(FORECAST.name, "target_times"), NOT_AN_ANGLE),
             "for_wea_full_": (FORECAST, FORECAST.name, NOT_AN_ANGLE),
         }
-        arrays, names = [], []
+        # What is carried rides along in a day's first hour only.
+        lists, values = {name: f"array({value})" for name, value in carried.items()}, {}
         for prefix, (source, series, pattern) in scopes.items():
-            chosen = {i: name for i, name in enumerate(self.measures.get(source, ())) if search(pattern, name)}
-            if chosen:
-                arrays.append(vectors.means_and_spreads(series, list(chosen)))
-                names += [f"{prefix}{name}_{kind}" for name in chosen.values() for kind in ("mean", "std")]
-        return f"concat({', '.join(arrays)})", names
+            if source in self.measures:
+                lists[prefix] = f"map_values({series})"
+                elements = _elements(prefix, self.measures[source]).items()
+                values |= {prefix + name: value for name, value in elements if search(pattern, name)}
+        zipped = f"inline(arrays_zip({', '.join(lists.values())})) AS ({', '.join(lists)})"
+        hours = project(self.days.selectExpr(*COUNTY_DAY, zipped), [*COUNTY_DAY, *carried], values)
+        summaries = statistics(values, ["mean", "std"])
+        kept = {name: f"any_value({name}, true)" for name in carried}
+        summary = {"statistics": f"CAST({array(summaries.values())} AS array<{kind}>)"}
+        return aggregate(hours, COUNTY_DAY, kept | summary), list(summaries)
 
     def hourly(self, data: Deliveries, source: Source) -> DataFrame:
         """A feed's means for every county with readings: at the readings' clock hours, or over the horizon."""
@@ -128,8 +137,7 @@ class CountyWeather:
         Forecasts are summarised over the hours with readings (``half``) and over the horizon (``full``), and
         without their wind angles.
         """
-        statistics, names = self._statistics()
-        summaries = project(self.days, COUNTY_DAY, {"statistics": statistics})
+        summaries, names = self._with_statistics({}, "double")
         needed = attach(counties_with_readings(data), summaries, COUNTY_DAY)
         return project(needed, COUNTY_DAY, _elements("statistics", names))
 
@@ -138,18 +146,19 @@ class CountyWeather:
 
         ``kind`` is the type of the new columns; casting before the join halves what is shuffled.
         """
-        statistics, names = self._statistics()
         series = {
             source.name: f"transform_values({source.name}, (time, vector) -> CAST(vector AS array<{kind}>))"
             for source in self.measures
         }
-        days = project(self.days, COUNTY_DAY, series | {"statistics": f"CAST({statistics} AS array<{kind}>)"})
+        days, names = project(self.days, COUNTY_DAY, series), []
+        if with_daily:
+            days, names = self._with_statistics(series, kind)
         joined = attach(readings, days, COUNTY_DAY, data.reading_salts)
         picked = derive(joined, {s.name: _vector_for_row(s) for s in self.measures})
         columns = {}
         for source, measures in self.measures.items():
             columns |= _elements(source.name, [_PREFIXES[source] + name for name in measures])
-        return project(picked, readings.columns, columns | (_elements("statistics", names) if with_daily else {}))
+        return project(picked, readings.columns, columns | _elements("statistics", names))
 
 
 def _vector_for_row(source: Source) -> str:

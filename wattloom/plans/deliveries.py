@@ -56,7 +56,7 @@ class Deliveries:
         """The same deliveries with some feeds exchanged."""
         changed = copy(self)
         changed._load = lambda source: tables[source] if source in tables else self._load(source)
-        for source, derived in ((READINGS, "blocks"), (STATIONS, "grid")):
+        for source, derived in ((READINGS, "blocks"), (READINGS, "reading_salts"), (STATIONS, "grid")):
             if source in tables:
                 vars(changed).pop(derived, None)
         return changed
@@ -98,10 +98,10 @@ class Deliveries:
         rows = exclude_blocks(self.table(source), self.settings.excluded_blocks)
         return rows if self._wanted_blocks is None else rows.where(is_in(BLOCK, self._wanted_blocks))
 
-    @property
+    @cached_property
     def reading_salts(self) -> Salting:
-        """How a join spreads the kept readings of a series or county that has very many."""
-        return Salting(self.kept(READINGS), "row_id")
+        """How lookups spread the kept readings of a county that has very many in one block."""
+        return Salting.of(self.kept(READINGS), [BLOCK, "county"], "row_id")
 
     @cached_property
     def blocks(self) -> Blocks:

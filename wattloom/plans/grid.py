@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wattloom.functions.numeric import tenths
-from wattloom.functions.sql import array
+from wattloom.functions.sql import array, is_in
 from wattloom.keys import CELL, POINT, TILE
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
@@ -25,12 +25,12 @@ class Grid:
 
     Attributes:
         points: One row per point with its coordinates, county, position on both axes and tile.
-        shape: The number of latitudes and of longitudes.
-        tile_shape: The same for a full tile. Tiles at the far edges may be smaller.
+        axes: The latitudes and the longitudes, in tenths and ascending.
+        tile_shape: The number of each in a full tile. Tiles at the far edges may be smaller.
     """
 
     points: DataFrame
-    shape: tuple[int, int]
+    axes: tuple[list[int], list[int]]
     tile_shape: tuple[int, int]
 
     @classmethod
@@ -45,7 +45,17 @@ class Grid:
         coordinates = {axis: f"CAST({array(axes[axis])} AS array<int>)[{at}]" for axis, at in zip(POINT, CELL)}
         counties = broadcast_if_bounded(aggregate(listed, POINT, {"county": "min(county)"}), height * width)
         points = derive(cells, coordinates).join(counties, list(POINT), "left")
-        return cls(project(points, [*POINT, "county", *CELL], _tile_of_cell(tile_shape)), (height, width), tile_shape)
+        return cls(project(points, [*POINT, "county", *CELL], _tile_of_cell(tile_shape)), tuple(axes), tile_shape)
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of latitudes and of longitudes."""
+        return len(self.axes[0]), len(self.axes[1])
+
+    @property
+    def holds_row(self) -> str:
+        """The condition that a row's coordinates, in tenths, are on the grid. It takes no join."""
+        return f"({' AND '.join(map(is_in, POINT, self.axes))}) <=> true"
 
     @property
     def size(self) -> int:
@@ -73,17 +83,21 @@ class Grid:
         return df.join(self.lookup(self.points.select(*CELL, *POINT)), list(CELL))
 
     def locate(self, df: DataFrame) -> DataFrame:
-        """The rows whose coordinates, in tenths, are on the grid, with that point's county and position."""
+        """The rows whose coordinates, in tenths, are on the grid, with that point's county and position.
+
+        Remove repeats first: on a large grid this shuffles the rows by their point.
+        """
         return df.join(self.lookup(self.points.drop(*TILE)), list(POINT))
 
     def spread(self, spine: DataFrame) -> DataFrame:
-        """Add the grid's points to a spine as a further axis."""
-        lines = extend_spine(spine, "lat_index", f"sequence(0, {max(self.shape[0] - 1, 0)})")
-        return lines.join(self.lookup(self.points.drop(*TILE)), "lat_index")
+        """Add the grid's coordinates to a spine as two further axes."""
+        for axis, values in zip(POINT, self.axes):
+            spine = extend_spine(spine, axis, f"CAST({array(values)} AS array<int>)")
+        return spine
 
     def on_land(self) -> "Grid":
         """The same grid, but only with the points that have a county."""
-        return Grid(self.points.where("county IS NOT NULL"), self.shape, self.tile_shape)
+        return Grid(self.points.where("county IS NOT NULL"), self.axes, self.tile_shape)
 
 
 def _tile_of_cell(tile_shape: tuple[int, int]) -> dict[str, str]:

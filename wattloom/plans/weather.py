@@ -1,8 +1,8 @@
 """Observed and forecast weather in one shared form, placed on the grid and on each block's hours.
 
 Cleaning takes two shuffles. The first removes repeats and combines them on the way, so a point that is
-delivered millions of times is no hot spot. The second gathers a block's tile, which then has a fixed number of
-rows. Filling gaps, packing frames and stacking samples all run within that one partitioning.
+delivered millions of times is no hot spot; only then are rows joined to the grid. The second gathers a block's tile,
+which has a fixed number of rows. Filling gaps, packing frames and stacking samples all run within that partitioning.
 """
 
 from collections.abc import Sequence
@@ -104,12 +104,12 @@ def usable_rows(data: Deliveries, source: Source) -> DataFrame:
     data.prepare(source)
     span = hours_of(source, data.settings)
     hours = data.blocks.lookup(data.blocks.hours(span), len(span))
-    located = data.grid.locate(with_exact_keys(data.kept(source), source))
-    return located.join(hours, [BLOCK, "datetime"]).drop("datetime", "hours_ahead")
+    on_grid = with_exact_keys(data.kept(source), source).where(data.grid.holds_row)
+    return on_grid.join(hours, [BLOCK, "datetime"]).drop("datetime", "hours_ahead")
 
 
 def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures: Sequence[str] | None) -> DataFrame:
-    first = _with_shared_measures(keep_first(rows, [BLOCK, *CELL, STEP], LINE_NO), source)
+    first = _with_shared_measures(data.grid.locate(keep_first(rows, [BLOCK, *POINT, STEP], LINE_NO)), source)
     if source is OBSERVED and data.settings.repair_stations:
         first = repair_stations(first, data.settings, time=STEP).drop("repaired")
     unwanted = [] if measures is None else floating_columns(first, exclude=measures)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import first_that_applies, is_in
 from wattloom.functions.times import add_hours, on_the_hour
-from wattloom.keys import BLOCK, CELL, POINT, SEGMENT, STEP
+from wattloom.keys import BLOCK, POINT, SEGMENT, STEP
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
-from wattloom.operators.joins import attach, shift, union_by_name
+from wattloom.operators.joins import Salting, attach, shift, union_by_name
 from wattloom.operators.spines import key_spine
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import points_per_county
@@ -39,7 +39,7 @@ def _key_coverage(required: DataFrame, delivered: DataFrame, keys: Sequence[str]
 
 def _grid_coverage(data: Deliveries, source: Source) -> DataFrame:
     """The same for a weather feed, whose required keys can be counted without listing them."""
-    delivered = key_spine(usable_rows(data, source), [BLOCK, *CELL, STEP])
+    delivered = key_spine(usable_rows(data, source), [BLOCK, *POINT, STEP])
     present = aggregate(delivered, [BLOCK], {"n_present": "count(*)"})
     required = data.grid.size * len(hours_of(source, data.settings))
     counts = {"n_required": f"{required}L", "n_present": "coalesce(n_present, 0)"}
@@ -66,14 +66,13 @@ def spine_coverage(data: Deliveries) -> DataFrame:
 def _rejected_rows(data: Deliveries, source: Source) -> DataFrame:
     rows = with_exact_keys(data.raw(source), source).select(LINE_NO, *POINT_HOUR)
     copies = aggregate(rows, POINT_HOUR, {"first_line": f"min({LINE_NO})", "n_copies": "count(*)"})
-    rows = attach(rows, copies.where("n_copies > 1"), POINT_HOUR)
+    rows = attach(rows, copies.where("n_copies > 1"), POINT_HOUR, Salting.of(rows, [BLOCK, *POINT], LINE_NO))
     rows = data.blocks.annotate(rows, "anchor", how="left")
-    rows = rows.join(data.grid.lookup(data.grid.points.select(*POINT, *CELL)), list(POINT), "left")
 
     span = hours_of(source, data.settings)
     faults = {
         "block_not_kept": "anchor IS NULL",
-        "off_grid": "lat_index IS NULL",
+        "off_grid": f"NOT {data.grid.holds_row}",
         "too_old": f"datetime < {add_hours('anchor', span.first)}",
         "too_new": f"datetime > {add_hours('anchor', span.last)}",
         "off_hour": f"NOT {on_the_hour('datetime')}",
