@@ -39,7 +39,7 @@ def test_building_replaces_earlier_output_with_both_training_sets(spark, odd_fol
     report = {row.dataset: row for row in build_training_sets(spark, csv_folder, str(tmp_path)).collect()}
 
     features, samples = (run_sql(STATEMENTS[name], odd_folder) for name in ("feature_table", "tensor_dataset"))
-    assert_same_rows(SavedTable(spark, f"{tmp_path}/features").read(), features)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/features"), features)
     assert_same_rows(SavedTable(spark, f"{tmp_path}/tensors").read(), samples)
     n_missing = sum(column.null_count for column in features.columns)
     assert report["features"][1:] == (len(features), 201 * len(features), n_missing, 0)
@@ -71,8 +71,7 @@ def test_corrections_can_be_merged_in_any_order_and_again(spark, data, odd_folde
     for part in (files.where("file_id < 6"), files.where("file_id >= 5"), files):
         store = CorrectedReadings(spark, str(tmp_path)).start_from(data.raw(READINGS))
         store.apply(part)
-    merged = store.readings.read().drop("received_at", "line_number")
-    assert_same_rows(merged, run_sql(STATEMENTS["upsert_corrected_readings"], odd_folder))
+    assert_same_rows(store.current(), run_sql(STATEMENTS["upsert_corrected_readings"], odd_folder))
     assert_same_rows(store.quarantine.read(), run_sql(STATEMENTS["quarantine_correction_lines"], odd_folder))
 
 
@@ -89,6 +88,17 @@ def test_a_correction_rewrites_only_the_blocks_that_it_touches(spark, tmp_path):
     assert untouched in merged.inputFiles()
 
 
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_a_winning_correction_without_a_unit_id_keeps_the_delivered_one(spark, tmp_path, order):
+    day = datetime(2022, 3, 26)
+    store = CorrectedReadings(spark, str(tmp_path))
+    store.start_from(table(spark, READINGS.schema, [(1, 2, 0, 0, 0, 0, day, 1.0, 9)]))
+    for file_id in order:
+        body = f"{','.join(READINGS.columns)}\n1,2,0,0,0,0,{day},5,{77 if file_id == 1 else ''}"
+        store.apply(table(spark, CORRECTIONS.schema, [(file_id, day, "late.csv", body)]))
+    assert rows_of(store.current(), "prediction_unit_id", "file_id") == [(9, 2)]
+
+
 def test_repeated_keys_are_listed_and_fail_the_strict_report(spark, data, odd_folder):
     expected = brute_force.sql_frame("duplicate_key_report", odd_folder).n_repeated_keys.sum()
     assert len(repeated_keys(data).collect()) == expected

@@ -4,16 +4,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, session_settings, table
 from wattloom import Deliveries, SavedTable
 from wattloom.operators.columns import MissingColumnsError, derive
 from wattloom.plans.weather import unify
 from wattloom.sources.csv_files import read_csv, write_csv
-from wattloom.sources.files import shared_folder
+from wattloom.sources.files import Folder, shared_folder
 from wattloom.sources.schemas import CLIENTS, FORECAST, GAS, READINGS, STATIONS
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -40,6 +41,14 @@ class TestCsv:
         assert first[1:] == (2, 0, 0, 1, date(2022, 1, 1), 9, None)
         assert second[1:] == (2, 0, 0, 1, None, None, 7.5)
 
+    def test_lines_are_numbered_by_file_name_and_position_whatever_the_sizes(self, spark, tmp_path):
+        (folder := tmp_path / "client.csv").mkdir()
+        for name, counties in (("part 1.csv", range(3)), ("part 2.csv", range(3, 500)), ("part 3.csv", range(500, 540))):
+            (folder / name).write_text("\n".join([CLIENT_HEADER, *(f"1,{county},1,1,0,,2" for county in counties)]))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}):
+            numbers, counties = zip(*rows_of(read_csv(spark, str(tmp_path), CLIENTS), "line_no", "county"))
+        assert list(counties) == list(range(540)) and len(set(numbers)) == 540
+
     def test_an_undeclared_weather_column_is_a_further_measure(self, spark, odd_folder, tmp_path):
         renamed = {"forecast_extra": "sunshine", "u_wind_component_10m": "10_metre_u_wind_component"}
         forecasts = Deliveries.from_parquet(spark, odd_folder).raw(FORECAST)
@@ -76,7 +85,38 @@ class TestSavedTables:
         before = saved.read()
         after = saved.replace(before.where("day > 1").selectExpr("day", "value + 1 AS value"))
         assert after.dtypes == before.dtypes == [("day", "bigint"), ("value", "int")]
-        assert (rows_of(after), before.count()) == ([(2, 21), (11, 31)], 3)
+        assert rows_of(after) == [(2, 21), (11, 31)]
+
+    @pytest.mark.parametrize("partition_by", [None, "day"])
+    def test_after_a_rerun_a_plain_read_gives_only_the_current_rows(self, spark, tmp_path, rows, partition_by):
+        for value in (1, 2):
+            SavedTable(spark, str(tmp_path), partition_by).replace(rows((5, value), (value, value)))
+        plain = spark.read.parquet(str(tmp_path))
+        assert (sorted(plain.columns), rows_of(plain, "day", "value")) == (["day", "value"], [(2, 2), (5, 2)])
+        assert pq.read_table(tmp_path).num_rows == 2
+
+    def test_a_later_run_sets_replaced_files_aside_and_deletes_nothing(self, spark, saved, rows, tmp_path):
+        (tmp_path / "day=1" / "notes.txt").write_text("not the table's")
+        later = SavedTable(spark, saved.path, "day")
+        later.replace_partitions(rows((1, 11)), [1])
+        (folder,) = later.superseded_folders()
+        assert [pq.read_table(file)["value"].to_pylist() for file in Path(folder).glob("*/*.parquet")] == [[10]]
+        assert (tmp_path / "day=1" / "notes.txt").exists() and later.read().count() == 3
+
+    def test_storage_stays_bounded_over_many_batches(self, saved, rows, tmp_path):
+        sizes = []
+        for batch in range(20):
+            saved.replace_partitions(rows((1, batch)), [1])
+            sizes.append(len(list(tmp_path.rglob("*"))))
+        assert sizes[-1] == sizes[3] and len(list(tmp_path.rglob("*.parquet"))) == 3
+
+    @pytest.mark.parametrize("renames", [0, 2, 4])
+    def test_a_swap_that_was_interrupted_is_ended_by_the_next_access(self, spark, saved, rows, monkeypatch, renames):
+        permits, rename = iter(range(renames)), Folder.rename
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(Folder, "rename", lambda *arguments: (next(permits), rename(*arguments)))
+            SavedTable(spark, saved.path, "day").replace(rows((1, 0), (3, 0)))
+        assert rows_of(SavedTable(spark, saved.path, "day").read()) == [(1, 0), (3, 0)]
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, saved):
         with pytest.raises(SPARK_ERRORS):
@@ -94,13 +134,12 @@ class TestSavedTables:
             assert saved.append(rows((2, batch_id)), batch_id) == {2}
         assert rows_of(saved.read().where("day = 2")) == [(2, 1), (2, 11), (2, 20)]
 
-    def test_an_empty_table_keeps_its_schema_and_old_files_stay(self, saved, rows):
+    def test_an_empty_table_keeps_its_schema(self, saved, rows):
         emptied = saved.replace(rows())
         assert (emptied.dtypes, emptied.count()) == ([("day", "bigint"), ("value", "int")], 0)
-        assert any(list(Path(folder).glob("day=*/*.parquet")) for folder in saved.superseded_folders())
 
     def test_a_table_that_was_never_completed_does_not_exist(self, spark, tmp_path):
-        (tmp_path / "write=run-interrupted").mkdir()
+        (tmp_path / "_incoming" / "run-interrupted").mkdir(parents=True)
         with pytest.raises(FileNotFoundError):
             SavedTable(spark, str(tmp_path)).read()
 

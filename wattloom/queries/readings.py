@@ -67,4 +67,4 @@ def upsert_corrected_readings(spark: SparkSession, folder: str) -> DataFrame:
     data = Deliveries.from_parquet(spark, folder)
     store = CorrectedReadings(spark, run_folder(spark, "corrected-readings")).start_from(data.raw(READINGS))
     store.apply(data.raw(CORRECTIONS))
-    return store.readings.read().select(*READINGS.columns, "file_id")
+    return store.current()

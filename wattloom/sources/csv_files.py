@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.sql import literal, quote
+from wattloom.functions.sql import array, literal, quote
 from wattloom.operators.columns import project, require_columns
+from wattloom.operators.joins import broadcast_if_bounded
 from wattloom.sources.files import Folder
 from wattloom.sources.schemas import FORECAST, LINE_NO, OBSERVED, Source
 
@@ -15,6 +16,9 @@ _DIALECT = {
 }
 _INTEGER_TYPES = ("int", "bigint")
 
+# The low bits in which ``monotonically_increasing_id`` counts a task's rows.
+_ROW_BITS = 33
+
 
 def _locate(spark: SparkSession, folder: str, source: Source) -> str:
     files = Folder(spark, folder)
@@ -34,12 +38,28 @@ def _whole_number(name: str, kind: str) -> str:
     return f"if(length({text}) > 0, {parsed}, NULL)"
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``line_no`` that ascends with the file's name, the split within the file and the row within the split."""
+    names = sorted(path.rpartition("/")[2] for path in lines.inputFiles())
+    split_bits = 63 - _ROW_BITS - len(names).bit_length()
+    start, length, last = "_metadata.file_block_start", "_metadata.file_block_length", 2**split_bits - 1
+    too_many = "raise_error('a CSV file has too many splits; raise spark.sql.files.maxPartitionBytes')"
+    # Only the last split of a file is shorter than the others.
+    split = f"CASE WHEN {start} + {length} >= _metadata.file_size THEN {last}"
+    split += f" WHEN {start} div {length} < {last} THEN {start} div {length} ELSE {too_many} END"
+    within = f"shiftleft(bigint({split}), {_ROW_BITS}) + monotonically_increasing_id() % {2**_ROW_BITS}"
+    placed = lines.selectExpr("*", "_metadata.file_name AS _file", f"{within} AS _within")
+    ranks = lines.sparkSession.sql(f"SELECT posexplode({array(map(literal, names))}) AS (_rank, _file)")
+    ranked = placed.join(broadcast_if_bounded(ranks, len(names)), "_file", "left")
+    return project(ranked, lines.columns, {LINE_NO: f"shiftleft(bigint(_rank), {split_bits + _ROW_BITS}) + _within"})
+
+
 def read_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """A feed from ``<folder>/<name>.csv``, which is one file or a folder of files with the same header.
 
     Columns are matched by name, in any order. A missing file, a missing required column or a value that
     does not fit its type is an error. Undeclared columns of a weather feed are further measures; those of
-    other feeds are ignored. Lines without a ``line_no`` are numbered in the order of their file.
+    other feeds are ignored. Lines without a ``line_no`` are numbered by file name and then by position.
     """
     path = _locate(spark, folder, source)
     # Only text can hold a line break. The large feeds have none, so their files can be split among tasks.
@@ -55,7 +75,7 @@ def read_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     parsed, columns = dict.fromkeys(names, "string"), {}
     for name, kind in kinds.items():
         if name not in names:
-            columns[name] = "monotonically_increasing_id()"
+            columns[name] = LINE_NO
         elif kind in _INTEGER_TYPES:
             columns[name] = _whole_number(name, kind)
         elif kind == "string":
@@ -65,7 +85,10 @@ def read_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
 
     schema = ", ".join(f"{quote(title)} {parsed[name]}" for title, name in zip(header, names))
     strict = {"mode": "FAILFAST", "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf"}
-    return project(spark.read.schema(schema).options(**options, **strict).csv(path).toDF(*names), [], columns)
+    lines = spark.read.schema(schema).options(**options, **strict).csv(path)
+    if LINE_NO in kinds and LINE_NO not in names:
+        lines, names = _numbered(lines), [*names, LINE_NO]
+    return project(lines.toDF(*names), [], columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -61,6 +61,14 @@ READINGS = Source(
     time_column="datetime",
     export_name="train",
 )
+NEW_READINGS = Source(
+    "new_readings",
+    {name: kind for name, kind in READINGS.columns.items() if name != "target"},
+    time_column="datetime",
+    optional=("prediction_unit_id",),
+    export_name="test",
+    export_headers={"prediction_datetime": "datetime"},
+)
 CLIENTS = Source(
     "client_snapshots",
     {**_DELIVERY, **_SEGMENT, "snapshot_date": "date", **_doubles("eic_count installed_capacity")},
