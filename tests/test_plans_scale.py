@@ -6,9 +6,11 @@ import pytest
 
 from tests.support import session_settings
 from wattloom import Deliveries
-from wattloom.operators.joins import BROADCAST_ROWS_SETTING, attach
+from wattloom.models.baseline import LogLinearBaseline
+from wattloom.operators.joins import BROADCAST_ROWS_SETTING, Salting, attach
 from wattloom.plans import features, tensors
 from wattloom.plans.readings import lagged_targets
+from wattloom.plans.weather import weather_grid
 from wattloom.sources.corrections import check_lines, valid_lines
 from wattloom.sources.schemas import CORRECTIONS, FORECAST, READINGS
 
@@ -56,12 +58,46 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, data, plan_of):
         assert "Broadcast" not in plan_of(features.feature_table(data)) + plan_of(tensors.tensor_dataset(data))
 
 
-@pytest.mark.parametrize("build", [lagged_targets, features.feature_table])
-def test_copies_of_one_reading_are_spread_over_tasks_and_all_get_its_values(spark, data, build):
+def _first_branch(plan: str) -> list[str]:
+    """The operators from the result down to the table on the left of every join."""
+    lines = plan.splitlines()
+    return lines[: next(number for number, line in enumerate(lines) if "FileScan" in line)]
+
+
+def test_the_feature_table_shuffles_its_readings_once_and_counts_them_once(spark, data, plan_of, monkeypatch):
+    counts, count = [], Salting.of
+    monkeypatch.setattr(Salting, "of", lambda *arguments: counts.append(1) or count(*arguments))
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(features.feature_table(data))
+    assert sum("Exchange" in line for line in _first_branch(plan)) == 1
+    assert (len(counts), plan.count(f"{READINGS.name}.parquet")) == (1, 2)
+
+
+def test_the_baseline_never_shuffles_readings_or_counties_by_group_alone(spark, data, plan_of, tmp_path):
+    readings = data.kept(READINGS)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        baseline = LogLinearBaseline.fit(readings, "target", str(tmp_path))
+        plan = plan_of(baseline.transform(readings, "target", "label")) + plan_of(baseline.coefficients())
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_piece", "_their__piece"]
+
+
+def test_a_large_grid_is_joined_only_after_repeats_are_gone(spark, data, plan_of):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_ROWS_SETTING: "5"}):
+        branch = _first_branch(plan_of(weather_grid(data, FORECAST)))
+    (first_rows,) = (number for number, line in enumerate(branch) if "partial_min_by" in line)
+    by_point = [number for number, line in enumerate(branch) if "hashpartitioning(latitude" in line]
+    assert by_point and max(by_point) < first_rows
+
+
+@pytest.mark.parametrize(
+    "build, limit", [(lagged_targets, "1000000"), (lagged_targets, "0"), (features.feature_table, "1000000")]
+)
+def test_copies_of_one_reading_are_spread_over_tasks_and_all_get_its_values(spark, data, build, limit):
     readings = data.raw(READINGS)
     original = readings.where("data_block_id = 5 AND is_consumption = 1").orderBy("row_id").limit(1)
     copies = original.drop("row_id").selectExpr("*", "explode(sequence(1000001L, 1150000L)) AS row_id")
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+    static = {"spark.sql.adaptive.enabled": "false", BROADCAST_ROWS_SETTING: limit}
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | static):
         result = build(data.with_tables({READINGS: readings.unionByName(copies)}))
         alike = result.where(f"row_id > 1000000 OR row_id = {original.first().row_id}").drop("row_id")
         tasks = alike.selectExpr("spark_partition_id() AS task", "hash(*) AS content").toPandas()
