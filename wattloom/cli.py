@@ -5,12 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.jobs.backtest import backtest_transforms
 from wattloom.jobs.cleaning import clean_sources
+from wattloom.jobs.forecasting import forecast_delivery, train_forecaster
 from wattloom.jobs.loading import load_source_files, parse_source_files
 from wattloom.jobs.training_sets import build_training_sets
 from wattloom.queries.catalogue import QUERIES
 from wattloom.session import build_session
+from wattloom.sources.csv_files import read_csv
 from wattloom.sources.saved_tables import SavedTable
+from wattloom.sources.schemas import NEW_READINGS
 
 
 def _clean_source_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -18,7 +22,31 @@ def _clean_source_files(spark: SparkSession, input_folder: str, output_folder: s
     return clean_sources(parse_source_files(spark, input_folder), output_folder)
 
 
-_JOBS = {"build": build_training_sets, "load": load_source_files, "clean": _clean_source_files}
+def _train(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Train a forecaster on the seven CSV sources, and save its vocabulary, label transform and trees."""
+    return train_forecaster(parse_source_files(spark, input_folder), output_folder)
+
+
+def _forecast(spark: SparkSession, input_folder: str, output_folder: str, model: str) -> DataFrame:
+    """Forecast new_readings.csv, which lies beside the seven CSV sources, with a saved forecaster."""
+    new_readings = read_csv(spark, input_folder, NEW_READINGS)
+    return forecast_delivery(parse_source_files(spark, input_folder), new_readings, model, output_folder)
+
+
+def _backtest(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Compare the label transforms on the newest weeks of the seven CSV sources."""
+    forecasts = backtest_transforms(parse_source_files(spark, input_folder), output_folder)
+    return forecasts.select("transform", "mae", "is_best").distinct()
+
+
+_JOBS = {
+    "build": build_training_sets,
+    "load": load_source_files,
+    "clean": _clean_source_files,
+    "train": _train,
+    "forecast": _forecast,
+    "backtest": _backtest,
+}
 
 
 def _summary(function: object) -> str:
@@ -34,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job))
         command.add_argument("input_folder", help="the folder that holds the CSV sources")
         command.add_argument("output_folder", help="the folder under which the tables are saved")
+    commands.choices["forecast"].add_argument("--model", required=True, help="the output folder of 'train'")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet feeds.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("input_folder", help="the folder that holds the Parquet feeds")
@@ -50,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = build_session(options.master)
     if options.command in _JOBS:
-        result = _JOBS[options.command](spark, options.input_folder, options.output_folder)
+        model = [options.model] if "model" in options else []
+        result = _JOBS[options.command](spark, options.input_folder, options.output_folder, *model)
     else:
         result = QUERIES[options.name](spark, options.input_folder)
         if options.save:

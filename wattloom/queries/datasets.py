@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.calendar import CALENDAR_PARTS, date_parts
 from wattloom.jobs import cleaning
+from wattloom.jobs.refresh import CorrectedFeatures
 from wattloom.jobs.training_sets import sample_table, save_feature_table, save_tensor_dataset
 from wattloom.keys import STEP
-from wattloom.operators.columns import derive
-from wattloom.operators.encoding import learn_vocabulary, one_hot_array, vocabulary_levels
+from wattloom.operators.encoding import one_hot_array, vocabulary_levels
 from wattloom.plans import features, tensors
 from wattloom.plans.counties import CountyWeather
 from wattloom.plans.deliveries import Deliveries
@@ -16,7 +15,7 @@ from wattloom.plans.readings import with_clock_hour
 from wattloom.plans.weather import with_datetime
 from wattloom.sources.files import run_folder
 from wattloom.sources.saved_tables import SavedTable
-from wattloom.sources.schemas import FORECAST, OBSERVED, READINGS
+from wattloom.sources.schemas import CORRECTIONS, FORECAST, OBSERVED, READINGS
 
 
 def clean_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,25 +23,18 @@ def clean_sources(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_sources(Deliveries.from_parquet(spark, folder), run_folder(spark, "clean-sources"))
 
 
-def _with_categories(readings: DataFrame) -> DataFrame:
-    return derive(readings, date_parts("datetime", CALENDAR_PARTS))
-
-
-def _learn_categories(data: Deliveries) -> DataFrame:
-    return learn_vocabulary(_with_categories(data.kept(READINGS)), list(data.settings.categories))
-
-
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the levels of the categories, so that later runs can encode alike."""
-    vocabulary = _learn_categories(Deliveries.from_parquet(spark, folder))
+    vocabulary = features.category_vocabulary(Deliveries.from_parquet(spark, folder))
     return SavedTable(spark, run_folder(spark, "vocabulary")).replace(vocabulary)
 
 
 def one_hot_readings(spark: SparkSession, folder: str, vocabulary: DataFrame | None = None) -> DataFrame:
     """Every reading's categories as indicators, by a saved vocabulary or else by one learned on the spot."""
     data = Deliveries.from_parquet(spark, folder)
-    levels = vocabulary_levels(_learn_categories(data) if vocabulary is None else vocabulary)
-    return one_hot_array(_with_categories(data.raw(READINGS)), levels, "indicators").select("row_id", "indicators")
+    levels = vocabulary_levels(features.category_vocabulary(data) if vocabulary is None else vocabulary)
+    encoded = one_hot_array(features.with_categories(data.raw(READINGS)), levels, "indicators")
+    return encoded.select("row_id", "indicators")
 
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +55,12 @@ def write_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return save_feature_table(feature_table(spark, folder), run_folder(spark, "feature-table"))
 
 
+def refresh_corrected_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the feature table, carry all corrections into it, and list every value that changed."""
+    data = Deliveries.from_parquet(spark, folder)
+    return CorrectedFeatures(data, run_folder(spark, "corrected-features")).start().apply(data.raw(CORRECTIONS))
+
+
 def forecast_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Each forecast hour of each tile as a latitude by longitude by channel array."""
     data = Deliveries.from_parquet(spark, folder)
