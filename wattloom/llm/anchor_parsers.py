@@ -116,7 +116,8 @@ def international_phone(text: str, start: int, end: int, floor: int) -> Reading:
 
 def local_phone(text: str, start: int, end: int, floor: int) -> Reading | None:
     """7 to 15 digits without a plus, after a cue."""
-    if (first := _value_after(text, start, end, needs_sign=False)) is None:
+    first = _value_after(text, start, end, needs_sign=False)
+    if first is None or not text.startswith((*_DIGITS, "("), first):
         return None
     last = _last_phone_digit(text, first)
     return Reading(first, last, 7 <= len(_digits(text[first:last])) <= 15)

@@ -6,9 +6,10 @@ names whom, and the records may lie in different files. So the links are followe
 
 from pyspark.sql import DataFrame
 
-from wattloom.llm.tables import Stored, salted_join
+from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
+from wattloom.operators.joins import salted_join
 
 _RESPONSE, _REQUEST, _METADATA = range(3)
 _ROLE = f"""CASE WHEN record_type IN ('response', 'revisit', 'resource') THEN {_RESPONSE}

@@ -5,7 +5,8 @@ time. Rolling hashes of turn prefixes show which logged conversations are the be
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Further columns are ignored.
 
-- Only the order of the turn numbers matters. Null comes last, and ties are ordered by role and a hash of the text.
+- Only the order of the turn numbers matters. Ties are ordered by role and a hash of the text. Turns without a
+  number come last, in a section of their own.
 - Repeated rows count once. Rows without a ``conv_id`` belong to no conversation and are left out.
 - A null role is ``unknown`` and a null text is empty. Texts are compared and rendered whole.
 - An empty table gives an empty result.

@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from wattloom.llm.alignment import Alignment, Scoring
 from wattloom.llm.batches import VALID_TEXT, map_texts, owners_of, sliced, to_lists
 from wattloom.llm.bloom import BloomFilter
-from wattloom.llm.tables import Stored, salted_join
+from wattloom.llm.tables import Stored
 from wattloom.llm.words import WITHOUT_SYMBOLS, Words, ngrams
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
+from wattloom.operators.joins import salted_join
 
 _ROW = "xxhash64(doc_id, text)"
 _LEAK = "row bigint, similarity double, start int, end int"
@@ -39,7 +40,8 @@ class Search(NamedTuple):
         min_similarity: The least similarity of a leak. The default admits half of an item verbatim, or all of it
             with every third word replaced, provided that seeds remain.
         seed_words: The length of a seed.
-        rare_share: A seed is rare if at most this share of the documents holds it, or only one does.
+        rare_share: A seed is rare if at most this share of the documents holds it.
+        rare_documents: It is also rare if at most this many do.
         company: The number of distinct seeds of an item that make it a candidate however common they are.
         template_items: An n-gram in more items than this is the benchmark's template and no seed. Every item
             still keeps this many of its least shared n-grams.
@@ -49,6 +51,7 @@ class Search(NamedTuple):
     min_similarity: float = 0.5
     seed_words: int = 3
     rare_share: float = 1e-4
+    rare_documents: int = 20
     company: int = 3
     template_items: int = 8
     scoring: Scoring = Scoring()
@@ -111,7 +114,7 @@ def _scan(docs: DataFrame, seeds: Stored, search: Search) -> Stored:
 def _candidates(scanned: Stored, seeds: Stored, search: Search) -> Stored:
     """Each ``row`` and ``item`` that are worth aligning, with the ``positions`` of the seeds."""
     held = scanned.rows.selectExpr("explode(array_distinct(grams)) AS gram")
-    most = max(1, int(search.rare_share * scanned.count))
+    most = max(search.rare_documents, int(search.rare_share * scanned.count))
     rarity = aggregate(held, ["gram"], {"is_rare": f"count(*) <= {most}"})
     hits = scanned.rows.selectExpr("row", "inline(arrays_zip(grams, positions)) AS (gram, position)")
     joined = Stored(seeds.rows.join(rarity, "gram"), "rated-seeds").join_to(hits, "gram", "row", "inner")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import literal, over, quote
 from wattloom.llm.batches import TEXT
-from wattloom.llm.tables import Stored, shuffle_partitions
+from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
+from wattloom.operators.joins import shuffle_partitions
 
 _ADDED = ("copy", "shuffle_key")
 

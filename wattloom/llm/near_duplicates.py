@@ -31,9 +31,10 @@ from wattloom.llm.bloom import BloomFilter
 from wattloom.llm.components import connected_components, distinct_links
 from wattloom.llm.exact_duplicates import DIGEST, one_per_text
 from wattloom.llm.probminhash import REGISTERS, probability_jaccard, signatures, weighted_shingles
-from wattloom.llm.tables import Stored, salted_join
+from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
+from wattloom.operators.joins import salted_join
 
 _NODE_BYTES = 16
 _NODE = f"substring({DIGEST}, 1, {_NODE_BYTES})"

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 
 from wattloom.llm.additive_models import AdditiveModel, count_keys
 from wattloom.llm.batches import utf8_bytes
-from wattloom.llm.tables import Stored, salted_join
+from wattloom.llm.tables import Stored
 from wattloom.llm.words import Hashes, octets
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
+from wattloom.operators.joins import salted_join
 
 # UTF-8 never holds this byte. It is the context before a text begins, and the symbol that ends it.
 BOUNDARY = 0xFF

@@ -5,27 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from wattloom.operators.columns import derive
-from wattloom.operators.joins import fits_broadcast
+from wattloom.operators.joins import attach_by_size
 from wattloom.sources.files import materialize, scratch_folder
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a ``table`` of any size with few rows per key.
-
-    The expression ``spread_by`` deals a key's rows to as many pieces as there are partitions. A row of the table
-    is repeated only for the pieces that occur, so rare keys cost no more than in a plain join.
-    """
-    salted = derive(rows, {"_salt": f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows)})"})
-    pieces = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(pieces, [*keys, "_salt"], how).drop("_salt")
-
-
 class Stored:
     """A result that is computed now and written to the shared folder. ``rows`` reads it back."""
 
@@ -51,7 +34,4 @@ class Stored:
 
         ``width`` says how many narrow rows one row of this table weighs.
         """
-        table = self.rows.selectExpr(*columns)
-        if fits_broadcast(table, self.count * width):
-            return rows.join(table.hint("broadcast"), key, how)
-        return salted_join(rows, table, [key], spread_by, how)
+        return attach_by_size(rows, self.rows.selectExpr(*columns), [key], self.count * width, spread_by, how)
