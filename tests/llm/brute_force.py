@@ -28,8 +28,8 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashab
 
 def near_duplicate_classes(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int, frozenset]:
     weights = {doc_id: shingle_weights(text) for doc_id, text in texts.items()}
-    pairs = combinations(texts, 2)
-    return components(texts, ((a, b) for a, b in pairs if probability_jaccard(weights[a], weights[b]) > threshold - 1e-9))
+    similarities = {(a, b): probability_jaccard(weights[a], weights[b]) for a, b in combinations(texts, 2)}
+    return components(texts, (pair for pair, similarity in similarities.items() if similarity > threshold - 1e-9))
 
 
 def smith_waterman(item: Sequence, passage: Sequence, match: int = 2, mismatch: int = 1, gap: int = 1) -> int:

@@ -34,7 +34,7 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Documents from pairs of an id and a text or a list of words, over several partitions and with clashing columns."""
+    """Documents from pairs of an id and a text or a list of words, in several partitions, with clashing columns."""
     texts = [(doc_id, " ".join(text) if isinstance(text, list) else text) for doc_id, text in rows]
     return with_clashing_columns(table(spark, DOCUMENTS, texts).coalesce(3))
 

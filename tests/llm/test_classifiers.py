@@ -14,7 +14,7 @@ from tests.support import rows_of, table
 from wattloom.llm import queries
 from wattloom.llm.logistic import fit_logistic, sigmoid
 from wattloom.llm.quality import Ftrl, QualityModel
-from wattloom.llm.toxicity import Link, ToxicityChain, Training, out_of_fold
+from wattloom.llm.toxicity import Link, Terms, ToxicityChain, Training, out_of_fold
 from wattloom.llm.words import Hashes
 
 ODD_ROWS = [(None, "w1 w2"), (1, None), (2, ""), (3, "w3"), (3, "w3"), (4, prose(1, 200_000, vocabulary=50))]
@@ -60,7 +60,8 @@ class TestQuality:
 
     def test_odd_rows(self, spark):
         docs = documents(spark, ODD_ROWS)
-        labels = table(spark, "doc_id bigint, quality int", [(None, 1), (1, 0), (2, None), (3, 0), (3, 1), (4, 1), (9, 1)])
+        rows = [(None, 1), (1, 0), (2, None), (3, 0), (3, 1), (4, 1), (9, 1)]
+        labels = table(spark, "doc_id bigint, quality int", rows)
         _check_odd_scores(rows_of(QualityModel.fit(docs, with_clashing_columns(labels)).score(docs)))
 
     def test_empty_tables(self, spark):
@@ -84,7 +85,8 @@ class TestToxicity:
         def example(n: int) -> tuple[list[str], tuple]:
             insult, threat = n % 3 == 0, n % 5 == 0
             rude = [f"{n % 19}gob"] * insult + [f"{n % 13}zap"] * threat
-            return prose(n, 20, vocabulary=50) + rude, (n, int(insult), int(threat), int(insult or threat) if n < 30 else None)
+            toxic = int(insult or threat) if n < 30 else None
+            return prose(n, 20, vocabulary=50) + rude, (n, int(insult), int(threat), toxic)
 
         texts, labels = zip(*map(example, range(800)))
         docs, known = documents(spark, list(enumerate(texts))), table(spark, self.LABELS, labels[:600])
@@ -97,7 +99,8 @@ class TestToxicity:
 
     def test_out_of_fold_probabilities_do_not_know_their_own_label(self):
         draw = np.random.default_rng(1)
-        terms = Hashes(np.concatenate([draw.permutation(20_000)[:2000] for _ in range(90)]), 2000 * np.arange(91))
+        hashes = Hashes(np.concatenate([draw.permutation(20_000)[:2000] for _ in range(90)]), 2000 * np.arange(91))
+        terms = Terms(hashes, np.ones_like(hashes.values))
         noise, nothing = draw.integers(2, size=90).astype(float), np.zeros((90, 0))
         remembered = Link.fit(terms, nothing, noise, Training()).predict(terms, nothing)
         assert (remembered.round() == noise).mean() > 0.9
@@ -112,7 +115,8 @@ class TestToxicity:
 
     def test_odd_rows(self, spark):
         docs = documents(spark, ODD_ROWS)
-        rows = [(None, 1, 1, 1), (1, 0, None, 0), (2, None, None, None), (3, 0, None, 1), (3, 1, None, 1), (4, 0, None, 0)]
+        rows = [(None, 1, 1, 1), (1, 0, None, 0), (2, None, None, None)]
+        rows += [(3, 0, None, 1), (3, 1, None, 1), (4, 0, None, 0)]
         chain = ToxicityChain.fit(docs, with_clashing_columns(table(spark, self.LABELS, rows)), self.CATEGORIES)
         _check_odd_scores(rows_of(chain.score(docs), "doc_id", "toxic_probability"))
         unlabelled = chain.drop_rejected(docs, ["threat"])

@@ -38,7 +38,8 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark):
     items = [(number, template + prose(number, draw.randrange(10, 30))) for number in range(12)]
 
     def garbled(words: list[str], share: float) -> list[str]:
-        return [new for word in words for new in (draw.choice([[], ["x"], [word, "x"]]) if draw.random() < share else [word])]
+        edits = (draw.choice([[], ["x"], [word, "x"]]) if draw.random() < share else [word] for word in words)
+        return [new for edit in edits for new in edit]
 
     docs = [(n, prose(100 + n, 20) + garbled(draw.choice(items)[1], n / 100) + prose(200 + n, 20)) for n in range(60)]
     scores = ((n, i, brute_force.smith_waterman(item, words) / 2 / len(item)) for n, words in docs for i, item in items)

@@ -37,7 +37,7 @@ def test_the_parsers_find_exactly_what_the_patterns_do(text):
         ("Thanks @ann_lee!", "Thanks <HANDLE>!"),
         ("IBAN: DE89 3704 0044 0532 0130 00 NOW", "IBAN: <IBAN> NOW"),
         ("Account no. 12-345678 and SSN 000-12-3456", "Account no. <ACCOUNT> and SSN <ACCOUNT>"),
-        ('{"username": "ann.lee", "db_password": "hunter2!"}', '{"username": "<USER_NAME>", "db_password": "<SECRET>"}'),
+        ('{"username": "ann.lee", "db_token": "hunter2!"}', '{"username": "<USER_NAME>", "db_token": "<SECRET>"}'),
     ],
 )
 def test_each_kind_is_masked_within_its_bounds(text, masked):
@@ -90,5 +90,6 @@ def test_the_query_counts_and_digests_what_the_patterns_find(spark, small_folder
     for document in run_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", small_folder).to_pylist():
         spans = brute_force.pattern_spans(document["text"])
         counts, listed = Counter(kind for kind, _, _ in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
-        expected.append((document["doc_id"], *map(counts.__getitem__, brute_force.PATTERNS), sha256(listed.encode()).hexdigest()))
+        digest = sha256(listed.encode()).hexdigest()
+        expected.append((document["doc_id"], *(counts[kind] for kind in brute_force.PATTERNS), digest))
     assert [row[:-1] for row in rows_of(queries.personal_data_spans(spark, small_folder))] == expected

@@ -46,11 +46,22 @@ class Training(NamedTuple):
     penalty: float = 0.05
 
 
-def _terms(texts: pa.Array) -> Hashes:
-    """The distinct lower-case words, runs of symbols and stems of each text, as 32-bit hashes."""
-    words = Words(pc.utf8_lower(texts), WITH_SYMBOLS)
-    distinct, _ = tally(words.hashes(), *map(words.stems, _STEM_LENGTHS))
-    return Hashes(distinct.values.astype(np.int32), distinct.bounds)
+class Terms(NamedTuple):
+    """The distinct terms of some texts as 32-bit hashes, and how often each occurs in its text."""
+
+    hashes: Hashes
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Terms":
+        """A text's terms are its lower-case words, its runs of symbols and the stems of both."""
+        words = Words(pc.utf8_lower(texts), WITH_SYMBOLS)
+        distinct, counts = tally(words.hashes(), *map(words.stems, _STEM_LENGTHS))
+        return cls(Hashes(distinct.values.astype(np.int32), distinct.bounds), counts.astype(np.int32))
+
+    def to_columns(self) -> list[pa.Array]:
+        """A list of hashes and a list of counts for each text."""
+        return [to_lists(values, self.hashes.bounds) for values in (self.hashes.values, self.counts)]
 
 
 def _telling_terms(terms: Hashes, is_example: np.ndarray, is_positive: np.ndarray, most: int) -> np.ndarray:
@@ -70,14 +81,13 @@ def _telling_terms(terms: Hashes, is_example: np.ndarray, is_positive: np.ndarra
     return vocabulary[best[gain[best] >= _SIGNIFICANT]]
 
 
-def _inputs(vocabulary: pd.Index, terms: Hashes, earlier: np.ndarray) -> np.ndarray:
-    """Per text: which terms of the vocabulary it holds, its size, a constant, and the earlier probabilities."""
-    others = np.column_stack([np.log1p(terms.sizes), np.ones(len(earlier)), earlier])
-    inputs = np.zeros((len(earlier), len(vocabulary) + others.shape[1]), np.float32)
-    columns = vocabulary.get_indexer(terms.values)
+def _inputs(vocabulary: pd.Index, terms: Terms, earlier: np.ndarray) -> np.ndarray:
+    """Per text: the logarithm of each vocabulary term's count, a constant, and the earlier probabilities."""
+    inputs = np.zeros((len(earlier), len(vocabulary) + 1 + earlier.shape[1]), np.float32)
+    columns = vocabulary.get_indexer(terms.hashes.values)
     found = np.flatnonzero(columns >= 0)
-    inputs[np.searchsorted(terms.bounds, found, "right") - 1, columns[found]] = 1
-    inputs[:, len(vocabulary) :] = others
+    inputs[np.searchsorted(terms.hashes.bounds, found, "right") - 1, columns[found]] = np.log2(1 + terms.counts[found])
+    inputs[:, len(vocabulary) :] = np.column_stack([np.ones(len(earlier)), earlier])
     return inputs
 
 
@@ -88,21 +98,22 @@ class Link(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, terms: Hashes, earlier: np.ndarray, labels: np.ndarray, training: Training) -> "Link":
+    def fit(cls, terms: Terms, earlier: np.ndarray, labels: np.ndarray, training: Training) -> "Link":
         """Choose terms and weights from the texts whose label is not NaN."""
         is_example = ~np.isnan(labels)
-        vocabulary = pd.Index(_telling_terms(terms, is_example, labels >= 0.5, training.max_terms))
+        vocabulary = pd.Index(_telling_terms(terms.hashes, is_example, labels >= 0.5, training.max_terms))
         inputs = _inputs(vocabulary, terms, earlier)[is_example]
         return cls(vocabulary, fit_logistic(inputs, labels[is_example], training.penalty))
 
-    def predict(self, terms: Hashes, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each text."""
         return sigmoid(np.einsum("ij,j->i", _inputs(self.vocabulary, terms, earlier), self.weights))
 
 
-def out_of_fold(terms: Hashes, earlier: np.ndarray, labels: np.ndarray, training: Training) -> np.ndarray:
+def out_of_fold(terms: Terms, earlier: np.ndarray, labels: np.ndarray, training: Training) -> np.ndarray:
     """Each text's probability by a model that saw neither it nor a copy of it, not even to choose its terms."""
-    folds = np.array([terms.values[terms.span(text)].sum() % training.folds for text in range(len(labels))])
+    hashes = terms.hashes
+    folds = np.array([hashes.values[hashes.span(text)].sum() % training.folds for text in range(len(labels))])
     probabilities = np.zeros(len(labels))
     for fold in range(training.folds):
         link = Link.fit(terms, earlier, np.where(folds == fold, np.nan, labels), training)
@@ -110,16 +121,17 @@ def out_of_fold(terms: Hashes, earlier: np.ndarray, labels: np.ndarray, training
     return probabilities
 
 
-def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> tuple[Hashes, np.ndarray]:
+def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> tuple[Terms, np.ndarray]:
     """The terms of at most ``size`` labelled documents, and a row of labels for each category."""
     means = {f"label_{number}": f"avg(double({quote(name)}))" for number, name in enumerate(categories)}
     known = aggregate(labels.where("doc_id IS NOT NULL"), ["doc_id"], means).dropna("all", subset=list(means))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     labelled = docs.select("doc_id", "text").join(chosen.hint("broadcast"), "doc_id")
     examples = aggregate(labelled, chosen.columns, {"text": f"max({TEXT})"})
-    sample = map_texts(examples, lambda texts: [to_lists(*_terms(texts))], "terms array<int>").toArrow()
-    sample = sample.sort_by("doc_id")
-    return Hashes(*from_lists(sample["terms"])), np.array([sample[name].to_numpy() for name in means])
+    sample = map_texts(examples, lambda texts: Terms.of(texts).to_columns(), "hashes array<int>, counts array<int>")
+    sample = sample.toArrow().sort_by("doc_id")
+    terms = Terms(Hashes(*from_lists(sample["hashes"])), from_lists(sample["counts"])[0])
+    return terms, np.array([sample[name].to_numpy() for name in means])
 
 
 @dataclass(frozen=True)
@@ -140,7 +152,7 @@ class ToxicityChain:
         gives every text 0.5.
         """
         terms, targets = _sample(docs, labels, categories, training.max_examples)
-        links, earlier = [], np.zeros((len(terms.sizes), 0))
+        links, earlier = [], np.zeros((targets.shape[1], 0))
         for own_labels in targets:
             links.append(Link.fit(terms, earlier, own_labels, training))
             if len(links) < len(categories):
