@@ -43,9 +43,11 @@ class TestCsv:
 
     def test_lines_are_numbered_by_file_name_and_position_whatever_the_sizes(self, spark, tmp_path):
         (folder := tmp_path / "client.csv").mkdir()
-        for name, counties in (("part 1.csv", range(3)), ("part 2.csv", range(3, 500)), ("part 3.csv", range(500, 540))):
-            (folder / name).write_text("\n".join([CLIENT_HEADER, *(f"1,{county},1,1,0,,2" for county in counties)]))
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}):
+        for number, counties in enumerate([range(3), range(3, 500), range(500, 540)]):
+            lines = [CLIENT_HEADER, *(f"1,{county},1,1,0,,2" for county in counties)]
+            (folder / f"part {number}.csv").write_text("\n".join(lines))
+        small_splits = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
+        with session_settings(spark, small_splits):
             numbers, counties = zip(*rows_of(read_csv(spark, str(tmp_path), CLIENTS), "line_no", "county"))
         assert list(counties) == list(range(540)) and len(set(numbers)) == 540
 
