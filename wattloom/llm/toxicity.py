@@ -160,7 +160,7 @@ class ToxicityChain:
         return cls(tuple(categories), tuple(links))
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        terms, known = _terms(texts), np.zeros((len(texts), 0))
+        terms, known = Terms.of(texts), np.zeros((len(texts), 0))
         for link in self.links:
             known = np.column_stack([known, link.predict(terms, known)])
         return known
