@@ -28,10 +28,12 @@ def test_the_exact_similarity_matches_its_definition(seed):
     assert probability_jaccard(*sides) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("x, y", [([1, 1, 1], [1, 1, 1]), ([9, 1], [1, 9]), ([1, 2, 30, 4], [5, 2, 3]), ([1] * 900, [1] * 600)])
+@pytest.mark.parametrize(
+    "x, y", [([1, 1, 1], [1, 1, 1]), ([9, 1], [1, 9]), ([1, 2, 30, 4], [5, 2, 3]), ([1] * 900, [1] * 600)]
+)
 def test_registers_agree_as_often_as_the_weighted_sets_are_similar(x, y):
     trials, sizes = 100, [len(x), len(y)]
-    elements = mix(np.concatenate([1000 * trial + np.arange(n, dtype=np.uint64) for trial in range(trials) for n in sizes]))
+    elements = mix(np.uint64([1000 * trial + i for trial in range(trials) for n in sizes for i in range(n)]))
     signed = signatures(Hashes(elements, np.cumsum([0, *sizes * trials])), np.array((x + y) * trials, float))
     expected = brute_force.probability_jaccard(dict(enumerate(x)), dict(enumerate(y)))
     assert (signed[::2] == signed[1::2]).mean() == pytest.approx(expected, abs=0.015)
@@ -67,7 +69,7 @@ def test_classes_match_all_pairs(spark):
     _check_classes(spark, Likeness())
 
 
-def test_classes_stay_the_same_with_crowded_buckets_and_no_broadcasts(spark):
+def test_classes_stay_the_same_with_small_tiles_and_no_broadcasts(spark):
     with without_broadcasts(spark):
         _check_classes(spark, Likeness(tile_rows=3))
 

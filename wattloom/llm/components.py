@@ -6,7 +6,7 @@ from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 
 
-def distinct_links(links: DataFrame) -> DataFrame:
+def _downwards(links: DataFrame) -> DataFrame:
     """Each link once, from its greater ``node`` to the lesser ``other``."""
     ordered = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return ordered.where("node != other").distinct()
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> Stored:
     size, and a hub costs no more than an aggregate and a spread join.
     """
     while True:
-        edges = Stored(distinct_links(links), "links")
+        edges = Stored(_downwards(links), "links")
         roots = _lowest_neighbours(edges.rows)
         onward = roots.join_to(edges.rows, "other", "node", columns=["node AS other", "root"])
         if roots.count == edges.count and onward.where("root IS NOT NULL").isEmpty():

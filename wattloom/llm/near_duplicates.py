@@ -6,31 +6,29 @@ that links connect. Equal texts are one node. Nodes that agree in a whole band o
 No bucket is capped, and none is expanded into all its pairs:
 
 1. Each member is verified against its bucket's pivot, the most central member. That settles groups of copies.
-2. Where a bucket still holds several classes, those outside the pivot's class are compared with the other classes'
-   members by short sketches, in tiles of bounded size. A crowded bucket, as a widely shared passage makes, first
-   loses the members that have too few registers in common with all other classes together to be near any one.
+2. Buckets that still hold several classes are pooled by their pivot's class. Members that have too few registers in
+   common with all other classes together are near none, and leave; that empties the buckets of a shared passage.
+   The remaining members outside the pivot's class are then verified against their whole pool.
 
-Texts are read again, and shuffled, only for the pairs whose sketches agree well enough. With the defaults a pair at
-exactly 0.8 is overlooked less than once in 10,000 times, and a pair at 0.9 less than once in a billion.
+Verification reads only those texts again, in tiles of bounded size, and a tile emits only links that join classes.
+With the defaults a pair at exactly 0.8 is overlooked less than once in 10,000 times, and one at 0.9 hardly ever.
 
 Texts without words are all equal, null among them. In a class the largest ``doc_id`` stays; null is smallest.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.functions.sql import array
-from wattloom.llm.batches import VALID_TEXT, map_texts, matrix_to_lists, slices
+from wattloom.llm.batches import TEXT, VALID_TEXT, map_texts, matrix_to_lists
 from wattloom.llm.bloom import BloomFilter
-from wattloom.llm.components import connected_components, distinct_links
+from wattloom.llm.components import connected_components
 from wattloom.llm.exact_duplicates import DIGEST, one_per_text
-from wattloom.llm.probminhash import REGISTERS, probability_jaccard, signatures, weighted_shingles
+from wattloom.llm.probminhash import REGISTERS, signatures, spanning_links, weighted_shingles
 from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
@@ -51,13 +49,15 @@ class Likeness(NamedTuple):
         threshold: The least similarity of a link.
         shingle_words: The length of a shingle.
         band_registers: The length of a band. Lower it together with the threshold.
-        tile_rows: The number of a bucket's members along one side of a tile.
+        tile_rows: About the most texts along one side of a tile.
+        tile_bytes: About the most bytes of text along one side of a tile.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_registers: int = 5
-    tile_rows: int = 256
+    tile_rows: int = 1024
+    tile_bytes: int = 4 << 20
 
     @property
     def least_agreement(self) -> int:
@@ -76,7 +76,7 @@ class Likeness(NamedTuple):
 
 
 def _sign(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every row's ``doc_id``, its ``node``, which is a digest of the text, its ``registers`` and its ``sketch``."""
+    """Every row's ``doc_id``, ``node`` (a digest of the text), ``bytes``, ``registers`` and ``sketch``."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
         registers = signatures(*weighted_shingles(texts, likeness.shingle_words))
@@ -84,36 +84,39 @@ def _sign(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sketches = np.packbits(planes, axis=1).view(np.int64)
         return [matrix_to_lists(registers.astype(np.int32)), matrix_to_lists(sketches)]
 
-    keyed = docs.selectExpr("doc_id", f"{_NODE} AS node", "text")
+    keyed = docs.selectExpr("doc_id", f"{_NODE} AS node", f"octet_length({TEXT}) AS bytes", "text")
     return Stored(map_texts(keyed, sign, "registers array<int>, sketch array<bigint>"), "signatures").rows
 
 
 def _neighbours(signed: DataFrame, likeness: Likeness) -> Stored:
-    """The nodes that share a bucket with another: ``node``, ``sketch``, ``buckets`` and ``centrality``."""
+    """The nodes that share a bucket with another: ``node``, ``bytes``, ``sketch``, ``buckets`` and ``centrality``."""
     width = likeness.band_registers
     bands = array(
         f"xxhash64({start}, {', '.join(f'registers[{start + i}]' for i in range(width))})"
         for start in range(0, REGISTERS - width + 1, width)
     )
-    members = signed.selectExpr("doc_id", "node", "sketch", "xxhash64(node) AS mark", f"explode({bands}) AS bucket")
+    members = signed.selectExpr("* EXCEPT (registers)", "xxhash64(node) AS mark", f"explode({bands}) AS bucket")
     sizes = aggregate(members, ["bucket"], {"size": "count(*)", "is_shared": "min(mark) != max(mark)"})
     shared = Stored(sizes.where("is_shared").drop("is_shared"), "buckets").join_to(members, "bucket", "doc_id", "inner")
     own = {"sketch": "any_value(sketch)", "buckets": "collect_set(bucket)", "centrality": "avg(size)"}
-    nodes = derive(aggregate(shared, ["node"], own), {"centrality": "centrality * size(buckets)"})
+    nodes = derive(aggregate(shared, ["node", "bytes"], own), {"centrality": "centrality * size(buckets)"})
     return Stored(nodes, "neighbours")
 
 
 def _members(neighbours: Stored) -> DataFrame:
-    """Every ``bucket`` with its ``pivot`` and each of its other members' ``node`` and ``sketch``."""
-    members = neighbours.rows.selectExpr("node", "sketch", "centrality", "explode(buckets) AS bucket")
+    """Every ``bucket`` with its ``pivot`` and each of its other members' ``node``, ``bytes`` and ``sketch``."""
+    members = neighbours.rows.selectExpr("node", "bytes", "sketch", "centrality", "explode(buckets) AS bucket")
     pivots = Stored(aggregate(members, ["bucket"], {"pivot": "max(struct(centrality, node)).node"}), "pivots")
     return pivots.join_to(members.drop("centrality"), "bucket", "node").where("node != pivot")
 
 
-def _pivot_pairs(members: DataFrame, neighbours: Stored, likeness: Likeness) -> DataFrame:
-    """The pairs of a member and its pivot that are worth verifying."""
-    sketched = neighbours.join_to(members, "pivot", "node", columns=["node AS pivot", "sketch AS theirs"], width=3)
-    return sketched.where(likeness.sketches_agree("sketch", "theirs")).selectExpr("node", "pivot AS other")
+def _pools_of_pivots(members: DataFrame, neighbours: Stored, likeness: Likeness) -> DataFrame:
+    """Each pivot as the probe of a pool with those members of its buckets whose sketches agree with its own."""
+    columns = ["node AS pivot", "bytes AS pivot_bytes", "sketch AS pivot_sketch"]
+    close = neighbours.join_to(members, "pivot", "node", columns=columns, width=3)
+    both = "stack(2, node, bytes, false, pivot, pivot_bytes, true) AS (node, bytes, is_probe)"
+    pools = close.where(likeness.sketches_agree("sketch", "pivot_sketch")).selectExpr("pivot AS pool", both)
+    return derive(pools.distinct(), {"class": "node"})
 
 
 def _with_class(rows: DataFrame, classes: Stored, node: str, name: str, spread_by: str) -> DataFrame:
@@ -121,75 +124,55 @@ def _with_class(rows: DataFrame, classes: Stored, node: str, name: str, spread_b
     return derive(joined, {name: f"coalesce({name}, {node})"})
 
 
-def _with_tile_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of buckets that are not settled, with the ``height`` and ``width`` of the bucket in tiles."""
-    sides = {"outsiders": "count_if(is_outsider)", "size": "count(*)"}
-    unsettled = aggregate(members, ["bucket"], sides).where("outsiders > 0 AND size > 1")
-    tiles = unsettled.selectExpr(
-        "bucket", f"ceil(outsiders / {likeness.tile_rows}) AS height", f"ceil(size / {likeness.tile_rows}) AS width"
-    )
-    return Stored(tiles, "unsettled-buckets").join_to(members, "bucket", "node", "inner")
+def _unsettled_pools(members: DataFrame, classes: Stored) -> DataFrame:
+    """The members of buckets with pairs yet to compare. Those outside the pivot's class are the pool's probes."""
+    classed = _with_class(_with_class(members, classes, "node", "class", "bucket"), classes, "pivot", "pool", "node")
+    buckets = aggregate(classed, ["bucket"], {"is_open": "bool_or(class != pool) AND count(*) > 1"}).where("is_open")
+    unsettled = Stored(buckets, "unsettled-buckets").join_to(classed, "bucket", "node", "left_semi")
+    pools = unsettled.selectExpr("pool", "node", "class", "bytes", "class != pool AS is_probe").distinct()
+    return Stored(pools, "unsettled-pools").rows
 
 
-def _thin_out(crowded: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of crowded buckets that share enough registers with such members of other classes."""
-    nodes = crowded.select("node", "class").distinct()
-    registers = signed.select("node", "registers").dropDuplicates(["node"]).join(nodes, "node")
-    values = Stored(registers, "crowded-nodes").rows.selectExpr("node", "class", "posexplode(registers)")
-    values = values.selectExpr("node", "xxhash64(class) AS mark", f"bigint(col) * {REGISTERS} + pos AS value")
+def _thin_out(pools: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that share enough registers with members of other classes to be near one of them."""
+    nodes = Stored(pools.select("node", "class").distinct(), "unsettled-nodes")
+    registers = nodes.join_to(signed, "node", "doc_id", "inner").select("node", "class", "registers").distinct()
+    values = registers.selectExpr("node", "xxhash64(class) AS mark", "posexplode(registers)")
+    values = values.selectExpr("node", "mark", f"bigint(col) * {REGISTERS} + pos AS value")
     holders = aggregate(values, ["value"], {"is_shared": "min(mark) != max(mark)"})
     shared = Stored(holders.where("is_shared"), "shared-registers").join_to(values, "value", "node", "left_semi")
     viable = aggregate(shared, ["node"], {"shared": "count(*)"}).where(f"shared >= {likeness.least_agreement}")
-    return Stored(viable, "viable-nodes").join_to(crowded, "node", "bucket", "left_semi")
-
-
-def _remaining_pairs(members: DataFrame, classes: Stored, signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that share a bucket, are in different classes so far, and are worth verifying."""
-    classed = _with_class(_with_class(members, classes, "node", "class", "bucket"), classes, "pivot", "ruling", "node")
-    unsettled = _with_tile_counts(derive(classed, {"is_outsider": "class != ruling"}), likeness)
-    if not (crowded := unsettled.where("width > 1").drop("height", "width")).isEmpty():
-        thinned = _with_tile_counts(_thin_out(crowded, signed, likeness), likeness)
-        unsettled = unsettled.where("width = 1").unionByName(thinned)
-
-    outsiders = unsettled.where("is_outsider").selectExpr(
-        "bucket", "node", "class", "sketch", "pmod(xxhash64(node), height) AS y", "explode(sequence(0, width - 1)) AS x"
-    )
-    others = unsettled.selectExpr(
-        "bucket",
-        "struct(node, class, sketch, is_outsider) AS other",
-        "pmod(xxhash64(node), width) AS x",
-        "explode(sequence(0, height - 1)) AS y",
-    )
-    is_new = "class != other.class AND (node > other.node OR NOT other.is_outsider)"
-    compared = outsiders.join(others, ["bucket", "y", "x"])
-    agreeing = compared.where(f"{likeness.sketches_agree('sketch', 'other.sketch')} AND {is_new}")
-    return agreeing.selectExpr("node", "other.node AS other")
-
-
-def _verify(candidates: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
-    """The pairs of ``node`` and ``other`` whose texts are really as similar as the threshold."""
-    pairs = Stored(distinct_links(candidates), "candidate-pairs")
-    if not pairs.count:
-        return pairs
-    sides = pairs.rows.selectExpr("array(node, other) AS pair", "explode(array(node, other)) AS node")
-    _, needed = BloomFilter.of(sides, "xxhash64(node)", 2 * pairs.count).split(docs, f"xxhash64({_NODE})")
+    return pools.join(viable, "node", "left_semi")
+
+
+def _tiles(pools: DataFrame, likeness: Likeness) -> DataFrame:
+    """Deal a pool's probes to rows of tiles and all its members to columns, so that each such pair meets in a tile."""
+    load = f"greatest(1 / {likeness.tile_rows}, bytes / {likeness.tile_bytes})"
+    sides = {"height": f"ceil(sum(if(is_probe, {load}, 0)))", "width": f"ceil(sum({load}))", "size": "count(*)"}
+    shapes = Stored(aggregate(pools, ["pool"], sides).where("height > 0 AND size > 1"), "pool-shapes")
+    places = {"row": "pmod(xxhash64(node), height)", "column": "pmod(xxhash64(node), width)"}
+    placed = derive(shapes.join_to(pools, "pool", "node", "inner"), places)
+    down = "sequence(column, column + (height - 1) * width, width)"
+    across = "if(is_probe, sequence(row * width, row * width + width - 1), array())"
+    tiled = derive(placed, {"tile": f"explode(array_union({down}, {across}))"})
+    return tiled.selectExpr("pool", "tile", "node", "class", "is_probe AND tile div width = row AS is_probe")
+
+
+def _verify(pools: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
+    """Links of ``node`` and ``other`` that connect each pool's probes with all members that are similar enough."""
+    pools = Stored(pools, "pools")
+    texts = docs if pools.count else docs.limit(0)
+    _, needed = BloomFilter.of(pools.rows, "xxhash64(node)", pools.count).split(texts, f"xxhash64({_NODE})")
     needed = needed.selectExpr(f"{_NODE} AS node", f"{VALID_TEXT} AS text").dropDuplicates(["node"])
-    both = {"texts": "collect_list(text)", "size": "sum(octet_length(text))"}
-    paired = aggregate(salted_join(sides, needed, ["node"], "pair", "inner"), ["pair"], both)
-
-    def similarities(texts: pa.Array) -> Iterator[float]:
-        shingles, weights = weighted_shingles(texts, likeness.shingle_words)
-        for first in range(0, len(texts), 2):
-            left, right = shingles.span(first), shingles.span(first + 1)
-            yield probability_jaccard(shingles.values[left], weights[left], shingles.values[right], weights[right])
+    tiles = salted_join(_tiles(pools.rows, likeness), needed, ["node"], "tile", "inner")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["size"].to_numpy(), texts_per_row=2)):
-            yield pa.record_batch({"pair": part["pair"], "similarity": list(similarities(part["texts"].flatten()))})
+    def link(tile: pa.Table) -> pa.Table:
+        classes = tile["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+        probes, texts = np.flatnonzero(tile["is_probe"]), tile["text"].combine_chunks()
+        ends = spanning_links(texts, probes, classes, likeness.shingle_words, likeness.threshold)
+        return pa.table({name: tile["node"].take(end) for name, end in zip(("node", "other"), ends.T)})
 
-    scored = paired.mapInArrow(compare, "pair array<binary>, similarity double")
-    linked = scored.where(F.round("similarity", 9) >= likeness.threshold)
-    return Stored(linked.selectExpr("pair[0] AS node", "pair[1] AS other"), "verified-pairs")
+    return Stored(tiles.groupBy("pool", "tile").applyInArrow(link, "node binary, other binary"), "verified-links")
 
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -197,8 +180,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     signed = _sign(docs, likeness)
     neighbours = _neighbours(signed, likeness)
     members = _members(neighbours)
-    classes = connected_components(_verify(_pivot_pairs(members, neighbours, likeness), docs, likeness).rows)
-    further = _verify(_remaining_pairs(members, classes, signed, likeness), docs, likeness)
+    classes = connected_components(_verify(_pools_of_pivots(members, neighbours, likeness), docs, likeness).rows)
+    further = _verify(_thin_out(_unsettled_pools(members, classes), signed, likeness), docs, likeness)
     if further.count:
         classes = connected_components(further.rows.union(classes.rows))
     return _with_class(signed.select("doc_id", "node"), classes, "node", "class", "doc_id")

@@ -1,14 +1,17 @@
 """ProbMinHash signatures (Ertl, 2020) of weighted word shingles, and the similarity that they estimate."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattloom.llm.batches import owners_of
+from wattloom.llm.batches import bounds_of, owners_of, text_slices
 from wattloom.llm.words import AT_WHITESPACE, GOLDEN, Hashes, Words, mix, ngrams, padded, tally
 
 REGISTERS = 128
 
+_ROUNDING = 1e-9
+
 
 def weighted_shingles(texts: pa.Array, length: int) -> tuple[Hashes, np.ndarray]:
     """Each text's distinct runs of ``length`` lower-case words, weighted by one plus the logarithm of their count.
@@ -60,3 +63,34 @@ def probability_jaccard(
     where_y_leads = right_weights.sum() - y.sum() + y.cumsum()
     where_x_leads = left_weights.sum() - x.cumsum()
     return float(np.sum(1 / (where_y_leads / y + where_x_leads / x)))
+
+
+def spanning_links(
+    texts: pa.Array, probes: np.ndarray, classes: np.ndarray, length: int, threshold: float
+) -> np.ndarray:
+    """As few pairs of positions as join each probe's class with that of every text at least as similar as asked.
+
+    If the shared shingles have the shares a and b of two texts' weights, their similarity is at most
+    1 / (1 / a + 1 / b - 1). One pass gives that bound for all texts, and few are left to compare one by one.
+    """
+    parts = [weighted_shingles(texts[part], length) for part in text_slices(texts)]
+    numbers, distinct = pd.factorize(np.concatenate([own.values for own, _ in parts]))
+    shingles = Hashes(numbers, bounds_of(np.concatenate([own.sizes for own, _ in parts])))
+    starts, weights = shingles.bounds[:-1], np.concatenate([own for _, own in parts])
+    shares = weights / np.repeat(np.add.reduceat(weights, starts), shingles.sizes)
+
+    links, classes, probe_shares, least = [], classes.copy(), np.zeros(len(distinct)), threshold - _ROUNDING
+    for probe in probes:
+        own = shingles.span(probe)
+        probe_shares[numbers[own]] = shares[own]
+        met = probe_shares.take(numbers)
+        probe_shares[numbers[own]] = 0
+        a, b = np.add.reduceat(met, starts), np.add.reduceat(shares * (met > 0), starts)
+        for text in np.flatnonzero((a * b > least * (a + b - a * b)) & (classes != classes[probe])):
+            other = shingles.span(text)
+            if classes[text] == classes[probe]:
+                continue
+            if probability_jaccard(numbers[own], shares[own], numbers[other], shares[other]) >= least:
+                classes[classes == classes[text]] = classes[probe]
+                links.append((probe, text))
+    return np.array(links, np.int64).reshape(-1, 2)
