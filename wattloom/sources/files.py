@@ -7,6 +7,9 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# Where a folder keeps what earlier runs wrote and later ones replaced. Parquet readers do not look there.
+SUPERSEDED = "_superseded"
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RECORDS = "_current"
 _KEPT_RECORDS = 3
@@ -52,7 +55,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_records: list[str] = []
+        self._own_records: set[str] = set()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -115,7 +118,8 @@ class Folder:
     def publish_record(self, record: dict, after: dict | None) -> None:
         """Publish the JSON record that follows ``after``. It appears whole or not at all.
 
-        Of the records that this object has published, the last few are kept for readers that are just opening one.
+        The last few records stay, for readers that are just opening one. An older one is deleted if this object
+        published it, and set aside otherwise.
         """
         version = after["version"] + 1 if after else 1
         name = f"{_RECORDS}/{version:010d}.json"
@@ -127,6 +131,10 @@ class Folder:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path} was written by someone else in the meantime")
-        self._own_records.append(name)
-        if len(self._own_records) > _KEPT_RECORDS:
-            self.remove(self._own_records.pop(0))
+        self._own_records.add(name)
+        for old in self.names(f"{_RECORDS}/*.json")[:-_KEPT_RECORDS]:
+            if old in self._own_records:
+                self._own_records.discard(old)
+                self.remove(old)
+            else:
+                self.rename(old, f"{SUPERSEDED}/{old}")

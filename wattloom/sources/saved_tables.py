@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattloom.functions.sql import named, quote
-from wattloom.sources.files import Folder
+from wattloom.sources.files import SUPERSEDED, Folder
 
 # Options for rows of a megabyte. Readers decode a whole row group at once, so small groups keep any reader within
 # its memory, whatever its batch size.
 LARGE_ROWS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
 
 _INCOMING = "_incoming"
-_SUPERSEDED = "_superseded"
 
 # A file of the table is named ``[<partition>/]<write><mark><rest of Spark's name>``.
 _MARK = ".part-"
@@ -95,7 +94,7 @@ class SavedTable:
     def superseded_folders(self) -> list[str]:
         """What earlier and interrupted runs left behind. Removing it, while nothing writes, is up to the owner."""
         self._settle()
-        return [f"{self.path}/{name}" for name in self._folder.names(f"{{{_INCOMING},{_SUPERSEDED}}}/*")]
+        return [f"{self.path}/{name}" for name in self._folder.names(f"{{{_INCOMING},{SUPERSEDED}}}/*")]
 
     def _files(self, partitions: Iterable[int] | None = None, write: str = "*") -> list[str]:
         if partitions is None:
@@ -139,7 +138,7 @@ class SavedTable:
                     self._folder.remove(file)
                     self._own_files.discard(file)
                 else:
-                    self._folder.rename(file, f"{_SUPERSEDED}/{commit['version']}/{file}")
+                    self._folder.rename(file, f"{SUPERSEDED}/{commit['version']}/{file}")
             for file, name in self._arrivals(commit["write"]).items():
                 self._folder.rename(file, name)
         return commit
