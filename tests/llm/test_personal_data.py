@@ -34,6 +34,8 @@ def test_the_parsers_find_exactly_what_the_patterns_do(text):
         ("4111-1111-1111-1111; 4111-1111-1111-1112", "<CARD>; 4111-1111-1111-1112"),
         ("Phone: +1 (555) 010-0199. Tel. 030 1234567.", "Phone: <PHONE>. Tel. <LOCAL_PHONE>."),
         ("See https://ann:pw@host.example/a, or http://host.example/~ann.", "See <URL>, or <URL>."),
+        ("[2001:db8::1] and fe80:0:0:0:a:b:c:d", "[<IPV6>] and <IPV6>"),
+        ("Home:\n12b Old Mill Road, or (7 Elm St.)", "Home:\n<STREET>, or (<STREET>)"),
         ("Thanks @ann_lee!", "Thanks <HANDLE>!"),
         ("IBAN: DE89 3704 0044 0532 0130 00 NOW", "IBAN: <IBAN> NOW"),
         ("Account no. 12-345678 and SSN 000-12-3456", "Account no. <ACCOUNT> and SSN <ACCOUNT>"),
@@ -52,13 +54,16 @@ def test_each_kind_is_masked_within_its_bounds(text, masked):
         "@cache(size) def token(): pass",
         "IBAN DE89 3704 0044 0532 0130 01",
         "password",
+        "At 12:30:45 std::add::face ran down Elm Street and 2 more Road signs.",
     ],
 )
 def test_harmless_text_is_left_alone(text):
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "token=", "http://", "tel ", "iban A", "login:a."])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1", "token=", "http://", "tel ", "iban A", ":1", " Road", "login:a."]
+)
 def test_hostile_text_takes_linear_time(unit):
     start = time.process_time()
     SCANNER.spans(unit * 30_000 + ".1.1.1")

@@ -5,6 +5,7 @@ that it read, or ``None`` if the anchor begins nothing. A span that has the righ
 returned as invalid, so that no part of it is read again.
 """
 
+import ipaddress
 import string
 from collections.abc import Callable
 from typing import NamedTuple
@@ -14,12 +15,15 @@ _ALPHANUMERIC = frozenset(string.ascii_letters) | _DIGITS
 _MAILBOX = _ALPHANUMERIC | frozenset("._%+-")
 _LABEL = _ALPHANUMERIC | {"-"}
 _NAME = _ALPHANUMERIC | {"_"}
+_IPV6 = frozenset(string.hexdigits + ":")
 _PHONE = _DIGITS | frozenset(" ().-")
 _IBAN = frozenset(string.ascii_uppercase) | _DIGITS
 _URL = _ALPHANUMERIC | frozenset("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | frozenset("-._~/+=!@#$%^*?")
 _QUOTES_AND_BLANKS = frozenset("\"' \t")
 
+_LONGEST_STREET = 80
+
 # Parts of a web address that name a person or let one in.
 _PERSONAL_URL_PARTS = ("/~", "/@", "/user/", "/users/", "/profile/", "user=", "email=", "token=", "session=")
 
@@ -97,6 +101,31 @@ def ip_address(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(first, last, all(len(part) <= 3 and int(part) <= 255 for part in parts))
 
 
+def ipv6_address(text: str, start: int, end: int, floor: int) -> Reading:
+    """A well-formed address of at least three groups that stands apart from other words, anchored at a colon."""
+    first, last = _left(text, start, _IPV6, floor), _right(text, start, _IPV6)
+    groups = [group for group in text[first:last].split(":") if group]
+    if len(groups) < 3 or text[first - 1 : first].isalnum() or text[last : last + 1].isalnum():
+        return Reading(first, last, False)
+    try:
+        return Reading(first, last, not ipaddress.IPv6Address(text[first:last]).is_unspecified)
+    except ipaddress.AddressValueError:
+        return Reading(first, last, False)
+
+
+def street_address(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A house number and one to three capitalised words, before the word for a kind of street."""
+    if text[end : end + 1].isalnum():
+        return None
+    words = text[max(floor, start - _LONGEST_STREET) : start].split(" ")[-4:]
+    for length in range(2, len(words) + 1):
+        number, *name = words[-length:]
+        house = number[_left(number, len(number), _ALPHANUMERIC, 0) :]
+        if house[:1].isdigit() and len(house) <= 5 and all(word.isalpha() and word.istitle() for word in name):
+            return Reading(start - len(" ".join([house, *name])), end)
+    return None
+
+
 def card_number(text: str, start: int, end: int, floor: int) -> Reading:
     """13 to 19 digits that pass Luhn's check, with single blanks or hyphens among them."""
     last, _ = _groups(text, start, _DIGITS, " -")

@@ -27,7 +27,7 @@ def find_exact_duplicates(docs: DataFrame, filter_bytes: int = MAX_BYTES) -> Dat
     key = "xxhash64(digest)"
     unique, suspects = BloomFilter.of_repeats(digests.rows, key, digests.count, filter_bytes).split(digests.rows, key)
     groups = aggregate(suspects, ["digest"], {"keep_id": "max(doc_id)", "group_size": "count(*)"})
-    grouped = Stored(groups, "equal-texts").join_to(suspects, "digest", "doc_id")
+    grouped = Stored(groups, "equal-texts").join_to(suspects, "digest", "doc_id", width=2)
     alone = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     return alone.unionByName(grouped).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256"

@@ -46,6 +46,8 @@ RULES = (
     Rule("phone", [f"+{digit}" for digit in string.digits], parsers.international_phone),
     Rule("disguised_email", _cues("[at]", "(at)", " [at] ", " (at) "), parsers.email),
     Rule("local_phone", _cues("tel", "tel.", "telephone", "phone", "mobile", "fax"), parsers.local_phone),
+    Rule("ipv6", ["::", *(f":{digit}" for digit in string.digits)], parsers.ipv6_address),
+    Rule("street", [" Street", " Avenue", " Road", " Lane", " Boulevard", " St.", " Ave."], parsers.street_address),
     Rule("url", _cues("http://", "https://", "ftp://", "sftp://", "ssh://"), parsers.personal_url),
     Rule("handle", ["@"], parsers.handle),
     Rule("iban", _cues("iban"), parsers.iban),

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql import literal, quote
@@ -22,6 +22,7 @@ from wattloom.llm.logistic import fit_logistic, sigmoid
 from wattloom.llm.words import WITH_SYMBOLS, Hashes, Words, tally
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import project
+from wattloom.sources.files import Folder
 
 # Lengths in bytes of the word beginnings that count as terms too. They tie inflected and disguised words together.
 _STEM_LENGTHS = (4, 6)
@@ -159,6 +160,18 @@ class ToxicityChain:
                 earlier = np.column_stack([earlier, out_of_fold(terms, earlier, own_labels, training)])
         return cls(tuple(categories), tuple(links))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the chain in place of an earlier one."""
+        files, links = Folder(spark, folder), [[link.vocabulary.tolist(), link.weights.tolist()] for link in self.links]
+        files.publish_record({"categories": self.categories, "links": links}, after=files.read_record())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityChain":
+        """The chain that was last saved in ``folder``."""
+        saved = Folder(spark, folder).require_record()
+        links = (Link(pd.Index(terms, np.int32), np.array(weights)) for terms, weights in saved["links"])
+        return cls(tuple(saved["categories"]), tuple(links))
+
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
         terms, known = Terms.of(texts), np.zeros((len(texts), 0))
         for link in self.links:
