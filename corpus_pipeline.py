@@ -6,6 +6,8 @@ the last adds ``copy`` and ``shuffle_key``. Null texts count as empty, ids may b
 stays empty. Each operator's own description has the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from wattloom.llm.mixing import mix_sources
 from wattloom.llm.near_duplicates import drop_near_duplicates
 from wattloom.llm.queries import REJECTING, fit_toxicity_chain, read_table
 from wattloom.llm.tables import Stored
+from wattloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = Stored(stage(spark, docs, sf_dir), name).rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input_folder", help="the folder that holds the three Parquet tables")
+    parser.add_argument("output_folder", help="a new folder for the training mix")
+    options = parser.parse_args()
+    run(build_session(), options.input_folder).write.parquet(options.output_folder)
