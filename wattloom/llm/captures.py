@@ -16,16 +16,23 @@ _ROLE = f"""CASE WHEN record_type IN ('response', 'revisit', 'resource') THEN {_
     WHEN record_type = 'request' THEN {_REQUEST} WHEN record_type = 'metadata' THEN {_METADATA} END"""
 
 
+def _key(record_id: str) -> str:
+    """Ids are long and all begin alike, which makes them slow to sort. Their digests stand in for them in shuffles."""
+    return f"unhex(md5({record_id}))"
+
+
 def _capture_ids(outline: DataFrame, max_hops: int) -> DataFrame:
-    """Each ``record_id`` with the ``capture_id`` of the nearest response, or else request, or else its own."""
-    named = outline.selectExpr("record_id", "explode(concurrent_to) AS other")
-    links = named.union(named.select("other", "record_id"))
-    claims = own = outline.selectExpr("record_id", "struct(role, 0 AS hops, record_id AS id) AS claim")
+    """Each record's ``key`` with the ``capture_id`` of the nearest response, or else request, or else its own."""
+    named = outline.selectExpr("key", "explode(concurrent_to) AS other").selectExpr("key", f"{_key('other')} AS other")
+    links = named.union(named.select("other", "key"))
+    claims = own = outline.selectExpr("key", "struct(role, 0 AS hops, record_id AS id) AS claim")
     for _ in range(max_hops):
-        heard = salted_join(links, claims.toDF("other", "claim"), ["other"], "record_id", "inner")
-        passed = heard.selectExpr("record_id", "struct(claim.role, claim.hops + 1 AS hops, claim.id) AS claim")
-        claims = aggregate(own.union(passed), ["record_id"], {"claim": "min(claim)"})
-    return claims.selectExpr("record_id", "claim.id AS capture_id")
+        heard = salted_join(links, claims.toDF("other", "claim"), ["other"], "key", "inner")
+        passed = heard.selectExpr("key", "struct(claim.role, claim.hops + 1 AS hops, claim.id) AS claim")
+        claims = Stored(aggregate(own.union(passed), ["key"], {"claim": "min(claim)"}), "claims").rows
+        if claims.where(f"claim.role != {_RESPONSE}").isEmpty():
+            break
+    return claims.selectExpr("key", "claim.id AS capture_id")
 
 
 def assemble_captures(records: DataFrame, max_hops: int = 2, records_per_row: int = 1000) -> DataFrame:
@@ -43,9 +50,9 @@ def assemble_captures(records: DataFrame, max_hops: int = 2, records_per_row: in
     """
     packed = records.selectExpr("record_id", f"{_ROLE} AS role", "concurrent_to", "struct(*) AS record")
     packed = packed.where("role IS NOT NULL AND record_id IS NOT NULL")
-    light = derive(packed, {"record": f"if(role = {_RESPONSE}, NULL, record)"})
-    outline = Stored(light.dropDuplicates(["record_id"]), "record-links").rows
-    others = outline.where(f"role != {_RESPONSE}").join(_capture_ids(outline, max_hops), "record_id")
+    light = derive(packed, {"key": _key("record_id"), "record": f"if(role = {_RESPONSE}, NULL, record)"})
+    outline = Stored(light.dropDuplicates(["key"]), "record-links").rows
+    others = outline.where(f"role != {_RESPONSE}").join(_capture_ids(outline, max_hops), "key")
     others = Stored(others.select("capture_id", "role", "record"), "linked-records").rows
 
     sizes = aggregate(others, ["capture_id"], {"parts": f"int(ceil(count(*) / {records_per_row:d}))"})
@@ -62,7 +69,8 @@ def assemble_captures(records: DataFrame, max_hops: int = 2, records_per_row: in
         "requests": listed(_REQUEST),
         "metadata": listed(_METADATA),
     }
-    return aggregate(responses.unionByName(others), ["capture_id", "part"], nested)
+    keyed = derive(responses.unionByName(others), {"key": _key("capture_id")})
+    return aggregate(keyed, ["key", "capture_id", "part"], nested).drop("key")
 
 
 def list_archived_pages(records: DataFrame) -> DataFrame:
@@ -77,7 +85,8 @@ def list_archived_pages(records: DataFrame) -> DataFrame:
         "first_line": "if(record_type = 'request', substring_index(http_header, '\\r', 1), NULL)",
     }
     needed = ["record_id", "record_type", "concurrent_to", "refers_to", "target_uri", "payload_bytes", "payload_digest"]
-    captures = assemble_captures(project(records, needed, notes)).where("response IS NOT NULL")
+    headers = Stored(project(records, needed, notes), "record-headers").rows
+    captures = assemble_captures(headers).where("response IS NOT NULL")
     flat = captures.selectExpr(
         *(f"response.{name}" for name in needed),
         "try_cast(array_max(metadata.page_id) AS bigint) AS page_id",
