@@ -16,7 +16,7 @@ from wattloom.functions.sql import array, quote
 from wattloom.functions.times import add_hours
 from wattloom.keys import BLOCK, STEP
 from wattloom.operators.aggregates import aggregate, mean_by, statistics
-from wattloom.operators.columns import derive, floating_columns, project
+from wattloom.operators.columns import derive, derive_once, floating_columns, project
 from wattloom.operators.donors import pack_with_donors
 from wattloom.operators.joins import attach, union_by_name
 from wattloom.operators.spines import extend_spine, key_spine, time_spine
@@ -104,19 +104,28 @@ class CountyWeather:
             "for_wea_half_": (FORECAST, vectors.at_times(FORECAST.name, "target_times"), NOT_AN_ANGLE),
             "for_wea_full_": (FORECAST, FORECAST.name, NOT_AN_ANGLE),
         }
-        # What is carried rides along in a day's first hour only.
-        lists, values = {name: f"array({value})" for name, value in carried.items()}, {}
-        for prefix, (source, series, pattern) in scopes.items():
-            if source in self.measures:
-                lists[prefix] = f"map_values({series})"
-                elements = _elements(prefix, self.measures[source]).items()
-                values |= {prefix + name: value for name, value in elements if search(pattern, name)}
-        zipped = f"inline(arrays_zip({', '.join(lists.values())})) AS ({', '.join(lists)})"
-        hours = project(self.days.selectExpr(*COUNTY_DAY, zipped), [*COUNTY_DAY, *carried], values)
-        summaries = statistics(values, ["mean", "std"])
-        kept = {name: f"any_value({name}, true)" for name in carried}
-        summary = {"statistics": f"CAST({array(summaries.values())} AS array<{kind}>)"}
-        return aggregate(hours, COUNTY_DAY, kept | summary), list(summaries)
+        present = {prefix: scope for prefix, scope in scopes.items() if scope[0] in self.measures}
+        width = max(map(len, self.measures.values()))
+        slots = {
+            prefix + name: number * width + position
+            for number, (prefix, (source, _, pattern)) in enumerate(present.items(), 1)
+            for position, name in enumerate(self.measures[source])
+            if search(pattern, name)
+        }
+        # Scope 0 has no hours. Its single row takes what is carried through the first aggregate.
+        hours = array(["NULL", *(f"map_values({series})" for _, series, _ in present.values())])
+        parts = self.days.selectExpr("*", f"posexplode({hours}) AS (scope, hours)")
+        riders = {name: f"if(scope = 0, {value}, NULL)" for name, value in carried.items()}
+        values = derive(project(parts, [*COUNTY_DAY, "scope", "hours"], riders), {"vector": "explode_outer(hours)"})
+        values = values.selectExpr("*", "posexplode_outer(vector) AS (position, value)")
+        both = {"both": f"CAST(array(avg(value), stddev_samp(value)) AS array<{kind}>)"}
+        cells = aggregate(derive(values, {"slot": f"scope * {width} + position"}), [*COUNTY_DAY, "slot", *riders], both)
+
+        by_slot = {"by_slot": vectors.pack("slot", "both", "slot IS NOT NULL")}
+        days = aggregate(cells, COUNTY_DAY, {name: f"any_value({name}, true)" for name in riders} | by_slot)
+        ordered = f"flatten(transform({array(slots.values())}, slot -> coalesce(by_slot[slot], array(NULL, NULL))))"
+        names = list(statistics(slots, ["mean", "std"]))
+        return derive_once(days, {"statistics": ordered}).drop("by_slot"), names
 
     def hourly(self, data: Deliveries, source: Source) -> DataFrame:
         """A feed's means for every county with readings: at the readings' clock hours, or over the horizon."""
