@@ -4,6 +4,7 @@ The rude words in the small corpora are made up for the tests.
 """
 
 import math
+import os
 import random
 
 import numpy as np
@@ -14,8 +15,7 @@ from tests.support import rows_of, table
 from wattloom.llm import queries
 from wattloom.llm.logistic import fit_logistic, sigmoid
 from wattloom.llm.quality import Ftrl, QualityModel
-from wattloom.llm.toxicity import Link, Terms, ToxicityChain, Training, out_of_fold
-from wattloom.llm.words import Hashes
+from wattloom.llm.toxicity import Sample, ToxicityChain, Training
 
 ODD_ROWS = [(None, "w1 w2"), (1, None), (2, ""), (3, "w3"), (3, "w3"), (4, prose(1, 200_000, vocabulary=50))]
 
@@ -51,9 +51,10 @@ class TestQuality:
         recalls = (held_out.predicted == held_out.quality).groupby(held_out.quality).mean()
         assert len(held_out) > 100 and recalls[1] > 0.98 and recalls[0] > 0.85
 
-    def test_the_model_does_not_depend_on_partitioning(self, spark, tiny_folder):
+    def test_the_model_survives_saving_and_does_not_depend_on_partitioning(self, spark, tiny_folder, tmp_path):
         docs, labels = (queries.read_table(spark, tiny_folder, name) for name in ("documents", "labels"))
-        whole = QualityModel.fit(docs, labels, shard_rows=30)
+        QualityModel.fit(docs, labels, shard_rows=30).save(spark, str(tmp_path))
+        whole = QualityModel.load(spark, str(tmp_path))
         with without_broadcasts(spark):
             dealt = QualityModel.fit(docs.repartition(5), labels.repartition(3), shard_rows=30)
         np.testing.assert_allclose(dealt.weights, whole.weights, atol=1e-6)
@@ -81,7 +82,7 @@ class TestToxicity:
         weights = fit_logistic(inputs, labels, 0.1)
         np.testing.assert_allclose((sigmoid(inputs @ weights) - labels) @ inputs + 0.1 * weights, 0, atol=1e-2)
 
-    def test_a_rarely_labelled_category_learns_through_the_earlier_ones(self, spark):
+    def test_a_rarely_labelled_category_learns_through_the_earlier_ones(self, spark, tmp_path):
         def example(n: int) -> tuple[list[str], tuple]:
             insult, threat = n % 3 == 0, n % 5 == 0
             rude = [f"{n % 19}gob"] * insult + [f"{n % 13}zap"] * threat
@@ -94,20 +95,22 @@ class TestToxicity:
         chain, alone = (ToxicityChain.fit(docs, known, names) for names in (self.CATEGORIES, ["toxic"]))
         new = docs.where("doc_id >= 600")
         assert rows_of(chain.drop_rejected(new, ["toxic"]), "doc_id") == clean
-        assert rows_of(chain.score(new).where("NOT rejected"), "doc_id") == clean
+        chain.save(spark, str(tmp_path))
+        assert rows_of(ToxicityChain.load(spark, str(tmp_path)).score(new).where("NOT rejected"), "doc_id") == clean
         assert alone.drop_rejected(new).count() > 1.3 * len(clean)
 
-    def test_out_of_fold_probabilities_do_not_know_their_own_label(self):
-        draw = np.random.default_rng(1)
-        hashes = Hashes(np.concatenate([draw.permutation(20_000)[:2000] for _ in range(90)]), 2000 * np.arange(91))
-        terms = Terms(hashes, np.ones_like(hashes.values))
-        noise, nothing = draw.integers(2, size=90).astype(float), np.zeros((90, 0))
-        remembered = Link.fit(terms, nothing, noise, Training()).predict(terms, nothing)
-        assert (remembered.round() == noise).mean() > 0.9
-        assert (out_of_fold(terms, nothing, noise, Training()).round() == noise).mean() < 0.65
-
-    def test_held_out_accuracy(self, spark, small_folder):
-        docs, labels = (queries.read_table(spark, f"{small_folder}/../sf0.1", name) for name in ("documents", "labels"))
+    def test_out_of_fold_probabilities_do_not_know_their_own_label(self, spark):
+        noise = np.random.default_rng(1).integers(2, size=90)
+        docs = documents(spark, [(n, prose(n, 2000, vocabulary=20_000)) for n in range(90)])
+        labels = table(spark, self.LABELS, [(n, label, 0, 0) for n, label in enumerate(noise)])
+        remembered = rows_of(ToxicityChain.fit(docs, labels, ["insult"]).score(docs), "doc_id", "rejected")
+        unseen = Sample(docs, labels, self.CATEGORIES, Training()).out_of_fold(np.zeros((90, 0)))
+        assert (np.array(remembered)[:, 1] == noise).mean() > 0.9
+        assert (unseen.round() == noise).mean() < 0.65
+
+    def test_held_out_accuracy(self, spark):
+        folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+        docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
         chain = ToxicityChain.fit(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
         held_out = chain.score(docs, ["toxic"]).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
         rejected = held_out.groupby("toxic").rejected.mean()

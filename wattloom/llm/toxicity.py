@@ -2,11 +2,13 @@
 
 Each category has a linear model, whose inputs are the text's terms and the probabilities of all earlier categories.
 A model is trained on out-of-fold probabilities of the earlier ones, which are as unsure as those that it will meet
-on new text. The chain is fitted on a bounded sample of the labels. Scoring is one scan without a shuffle.
+on new text. The chain is fitted on a bounded sample of the labels: Spark chooses each model's terms, and only those
+are fetched to fit its weights. Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.sql import literal, quote
+from wattloom.functions.sql import array, literal, quote
 from wattloom.llm.batches import TEXT, from_lists, map_texts, matrix_to_lists, text_column, to_lists
 from wattloom.llm.logistic import fit_logistic, sigmoid
+from wattloom.llm.tables import Stored
 from wattloom.llm.words import WITH_SYMBOLS, Hashes, Words, tally
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import project
+from wattloom.operators.columns import derive, project
 from wattloom.sources.files import Folder
 
 # Lengths in bytes of the word beginnings that count as terms too. They tie inflected and disguised words together.
@@ -30,6 +33,8 @@ _STEM_LENGTHS = (4, 6)
 # The G statistic that an unrelated term exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 
+_NO_FOLD = -1
+
 
 class Training(NamedTuple):
     """How a chain is fitted.
@@ -60,28 +65,16 @@ class Terms(NamedTuple):
         distinct, counts = tally(words.hashes(), *map(words.stems, _STEM_LENGTHS))
         return cls(Hashes(distinct.values.astype(np.int32), distinct.bounds), counts.astype(np.int32))
 
+    @classmethod
+    def from_columns(cls, rows: pa.Table | pa.RecordBatch) -> "Terms":
+        """The terms in the lists ``hashes`` and ``counts``."""
+        return cls(Hashes(*from_lists(rows["hashes"])), from_lists(rows["counts"])[0])
+
     def to_columns(self) -> list[pa.Array]:
         """A list of hashes and a list of counts for each text."""
         return [to_lists(values, self.hashes.bounds) for values in (self.hashes.values, self.counts)]
 
 
-def _telling_terms(terms: Hashes, is_example: np.ndarray, is_positive: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose presence differs most between positive and other examples, by the G test."""
-
-    def entropy(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        whole_term, *others = (count * np.log(np.maximum(count, 1)) for count in (whole, part, whole - part))
-        return whole_term - sum(others)
-
-    vocabulary, holders = np.unique(terms.values[np.repeat(is_example, terms.sizes)], return_counts=True)
-    vocabulary, holders = vocabulary[holders > 1], holders[holders > 1]
-    in_positives = np.sort(terms.values[np.repeat(is_positive, terms.sizes)])
-    hits = np.searchsorted(in_positives, vocabulary, "right") - np.searchsorted(in_positives, vocabulary)
-    examples, positives = is_example.sum(), is_positive.sum()
-    gain = 2 * (entropy(positives, examples) - entropy(hits, holders) - entropy(positives - hits, examples - holders))
-    best = np.argsort(-gain, kind="stable")[:most]
-    return vocabulary[best[gain[best] >= _SIGNIFICANT]]
-
-
 def _inputs(vocabulary: pd.Index, terms: Terms, earlier: np.ndarray) -> np.ndarray:
     """Per text: the logarithm of each vocabulary term's count, a constant, and the earlier probabilities."""
     inputs = np.zeros((len(earlier), len(vocabulary) + 1 + earlier.shape[1]), np.float32)
@@ -98,41 +91,84 @@ class Link(NamedTuple):
     vocabulary: pd.Index
     weights: np.ndarray
 
-    @classmethod
-    def fit(cls, terms: Terms, earlier: np.ndarray, labels: np.ndarray, training: Training) -> "Link":
-        """Choose terms and weights from the texts whose label is not NaN."""
-        is_example = ~np.isnan(labels)
-        vocabulary = pd.Index(_telling_terms(terms.hashes, is_example, labels >= 0.5, training.max_terms))
-        inputs = _inputs(vocabulary, terms, earlier)[is_example]
-        return cls(vocabulary, fit_logistic(inputs, labels[is_example], training.penalty))
-
     def predict(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each text."""
         return sigmoid(np.einsum("ij,j->i", _inputs(self.vocabulary, terms, earlier), self.weights))
 
 
-def out_of_fold(terms: Terms, earlier: np.ndarray, labels: np.ndarray, training: Training) -> np.ndarray:
-    """Each text's probability by a model that saw neither it nor a copy of it, not even to choose its terms."""
-    hashes = terms.hashes
-    folds = np.array([hashes.values[hashes.span(text)].sum() % training.folds for text in range(len(labels))])
-    probabilities = np.zeros(len(labels))
-    for fold in range(training.folds):
-        link = Link.fit(terms, earlier, np.where(folds == fold, np.nan, labels), training)
-        probabilities[folds == fold] = link.predict(terms, earlier)[folds == fold]
-    return probabilities
-
-
-def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int) -> tuple[Terms, np.ndarray]:
-    """The terms of at most ``size`` labelled documents, and a row of labels for each category."""
-    means = {f"label_{number}": f"avg(double({quote(name)}))" for number, name in enumerate(categories)}
-    known = aggregate(labels.where("doc_id IS NOT NULL"), ["doc_id"], means).dropna("all", subset=list(means))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
+    """The sampled documents' ``labels`` by category, their terms, and a ``fold`` that copies of a text share."""
+    means = {"labels": array(f"avg(double({quote(name)}))" for name in categories)}
+    known = aggregate(labels.where("doc_id IS NOT NULL"), ["doc_id"], means).where("array_max(labels) IS NOT NULL")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     labelled = docs.select("doc_id", "text").join(chosen.hint("broadcast"), "doc_id")
-    examples = aggregate(labelled, chosen.columns, {"text": f"max({TEXT})"})
-    sample = map_texts(examples, lambda texts: Terms.of(texts).to_columns(), "hashes array<int>, counts array<int>")
-    sample = sample.toArrow().sort_by("doc_id")
-    terms = Terms(Hashes(*from_lists(sample["hashes"])), from_lists(sample["counts"])[0])
-    return terms, np.array([sample[name].to_numpy() for name in means])
+    texts = aggregate(labelled, chosen.columns, {"text": f"max({TEXT})"})
+    folded = derive(texts, {"fold": f"pmod(hash(text), {training.folds})"})
+    split = map_texts(folded, lambda texts: Terms.of(texts).to_columns(), "hashes array<int>, counts array<int>")
+    return Stored(split, "toxicity-examples").rows
+
+
+def _entropy(part: str, whole: str) -> str:
+    """``whole`` times the entropy of dividing it into ``part`` and the rest."""
+    return "({} - {} - {})".format(*(f"({n}) * ln(greatest({n}, 1))" for n in (whole, part, f"{whole} - ({part})")))
+
+
+def _telling_terms(examples: DataFrame, models: Sequence[tuple[int, int]], most: int) -> list[pd.Index]:
+    """For each category and left-out fold, the terms whose presence tells most about the label, by the G test."""
+    counts = {}
+    for i, (category, fold) in enumerate(models):
+        counts[f"holders_{i}"] = f"count_if(fold != {fold} AND labels[{category}] IS NOT NULL)"
+        counts[f"hits_{i}"] = f"count_if(fold != {fold} AND labels[{category}] >= 0.5)"
+    totals = aggregate(examples, [], counts).first()
+
+    def gain(holders: str, hits: str) -> str:
+        without = _entropy(f"{totals[hits]} - {hits}", f"{totals[holders]} - {holders}")
+        return f"2 * ({_entropy(totals[hits], totals[holders])} - {_entropy(hits, holders)} - {without})"
+
+    gains = array(gain(f"holders_{i}", f"hits_{i}") for i in range(len(models)))
+    terms = aggregate(examples.selectExpr("fold", "labels", "explode(hashes) AS term"), ["term"], counts)
+    significant = terms.selectExpr("term", f"posexplode({gains}) AS (model, gain)").where(f"gain >= {_SIGNIFICANT}")
+    ranked = derive(significant, {"rank": "row_number() OVER (PARTITION BY model ORDER BY gain DESC, term)"})
+    best = sorted(ranked.where(f"rank <= {most}").select("term", "model").collect())
+    return [pd.Index([term for term, model in best if model == i], np.int32) for i in range(len(models))]
+
+
+class Sample:
+    """The bounded sample of labelled documents, with only those of their terms that some model weighs."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> None:
+        examples = _examples(docs, labels, categories, training)
+        models = [*product(range(len(categories)), [_NO_FOLD])]
+        models += product(range(len(categories) - 1), range(training.folds))
+        self._vocabularies = dict(zip(models, _telling_terms(examples, models, training.max_terms)))
+        weighed = np.concatenate(list(self._vocabularies.values()))
+
+        def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes, counts = Terms.from_columns(batch)
+                is_weighed = np.isin(hashes.values, weighed)
+                terms = Terms(hashes.where(is_weighed), counts[is_weighed])
+                yield pa.record_batch([*batch.columns[:-2], *terms.to_columns()], batch.column_names)
+
+        rows = examples.mapInArrow(narrow, examples.schema).toArrow().sort_by("doc_id")
+        self.labels = from_lists(rows["labels"])[0].reshape(len(rows), len(categories))
+        self._terms, self._folds, self._training = Terms.from_columns(rows), rows["fold"].to_numpy(), training
+
+    def link(self, earlier: np.ndarray, without_fold: int = _NO_FOLD) -> Link:
+        """Fit the model of the category that follows those whose probabilities are the columns of ``earlier``."""
+        category = earlier.shape[1]
+        vocabulary, labels = self._vocabularies[category, without_fold], self.labels[:, category]
+        is_example = ~np.isnan(labels) & (self._folds != without_fold)
+        inputs = _inputs(vocabulary, self._terms, earlier)[is_example]
+        return Link(vocabulary, fit_logistic(inputs, labels[is_example], self._training.penalty))
+
+    def out_of_fold(self, earlier: np.ndarray) -> np.ndarray:
+        """That category's probability for each text, by a model that saw no copy of it, not even to choose terms."""
+        probabilities = np.zeros(len(earlier))
+        for fold in range(self._training.folds):
+            is_left_out = self._folds == fold
+            probabilities[is_left_out] = self.link(earlier, fold).predict(self._terms, earlier)[is_left_out]
+        return probabilities
 
 
 @dataclass(frozen=True)
@@ -152,12 +188,12 @@ class ToxicityChain:
         labels of one id are averaged, and of several texts the greatest is used. A category without any label
         gives every text 0.5.
         """
-        terms, targets = _sample(docs, labels, categories, training.max_examples)
-        links, earlier = [], np.zeros((targets.shape[1], 0))
-        for own_labels in targets:
-            links.append(Link.fit(terms, earlier, own_labels, training))
-            if len(links) < len(categories):
-                earlier = np.column_stack([earlier, out_of_fold(terms, earlier, own_labels, training)])
+        sample = Sample(docs, labels, categories, training)
+        earlier = np.zeros((len(sample.labels), 0))
+        links = [sample.link(earlier)]
+        while len(links) < len(categories):
+            earlier = np.column_stack([earlier, sample.out_of_fold(earlier)])
+            links.append(sample.link(earlier))
         return cls(tuple(categories), tuple(links))
 
     def save(self, spark: SparkSession, folder: str) -> None:
