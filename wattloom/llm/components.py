@@ -12,22 +12,23 @@ def _downwards(links: DataFrame) -> DataFrame:
     return ordered.where("node != other").distinct()
 
 
-def _lowest_neighbours(links: DataFrame) -> Stored:
-    return Stored(aggregate(links, ["node"], {"root": "min(other)"}), "roots")
+def _lowest_neighbours(links: DataFrame, max_rows: int) -> Stored:
+    return Stored(aggregate(links, ["node"], {"root": "min(other)"}), "roots", max_rows)
 
 
 def connected_components(links: DataFrame) -> Stored:
     """Each ``node`` with the least node of its component as ``root``. Roots themselves have no row.
 
-    ``links`` has the columns ``node`` and ``other``. The number of steps grows with the logarithm of a component's
-    size, and a hub costs no more than an aggregate and a spread join.
+    ``links`` has the columns ``node`` and ``other``. No step adds to their number, the number of steps grows with
+    the logarithm of a component's size, and a hub costs no more than an aggregate and a spread join.
     """
+    max_links = links.count()
     while True:
-        edges = Stored(_downwards(links), "links")
-        roots = _lowest_neighbours(edges.rows)
+        edges = Stored(_downwards(links), "links", max_links)
+        roots = _lowest_neighbours(edges.rows, max_links := edges.count)
         onward = roots.join_to(edges.rows, "other", "node", columns=["node AS other", "root"])
         if roots.count == edges.count and onward.where("root IS NOT NULL").isEmpty():
             return roots
         large_stars = onward.selectExpr("node", "coalesce(root, other) AS other")
-        small_stars = _lowest_neighbours(large_stars).join_to(large_stars, "node", "other")
+        small_stars = _lowest_neighbours(large_stars, max_links).join_to(large_stars, "node", "other")
         links = small_stars.selectExpr("explode(array(node, other)) AS node", "root AS other")

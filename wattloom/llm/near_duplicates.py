@@ -124,34 +124,34 @@ def _with_class(rows: DataFrame, classes: Stored, node: str, name: str, spread_b
     return derive(joined, {name: f"coalesce({name}, {node})"})
 
 
-def _unsettled_pools(members: DataFrame, classes: Stored) -> DataFrame:
+def _unsettled_pools(members: DataFrame, classes: Stored) -> Stored:
     """The members of buckets with pairs yet to compare. Those outside the pivot's class are the pool's probes."""
     classed = _with_class(_with_class(members, classes, "node", "class", "bucket"), classes, "pivot", "pool", "node")
     buckets = aggregate(classed, ["bucket"], {"is_open": "bool_or(class != pool) AND count(*) > 1"}).where("is_open")
     unsettled = Stored(buckets, "unsettled-buckets").join_to(classed, "bucket", "node", "left_semi")
     pools = unsettled.selectExpr("pool", "node", "class", "bytes", "class != pool AS is_probe").distinct()
-    return Stored(pools, "unsettled-pools").rows
+    return Stored(pools, "unsettled-pools")
 
 
-def _thin_out(pools: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+def _thin_out(pools: Stored, signed: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that share enough registers with members of other classes to be near one of them."""
-    nodes = Stored(pools.select("node", "class").distinct(), "unsettled-nodes")
+    nodes = Stored(pools.rows.select("node", "class").distinct(), "unsettled-nodes", pools.count)
     registers = nodes.join_to(signed, "node", "doc_id", "inner").select("node", "class", "registers").distinct()
     values = registers.selectExpr("node", "xxhash64(class) AS mark", "posexplode(registers)")
     values = values.selectExpr("node", "mark", f"bigint(col) * {REGISTERS} + pos AS value")
     holders = aggregate(values, ["value"], {"is_shared": "min(mark) != max(mark)"})
     shared = Stored(holders.where("is_shared"), "shared-registers").join_to(values, "value", "node", "left_semi")
     viable = aggregate(shared, ["node"], {"shared": "count(*)"}).where(f"shared >= {likeness.least_agreement}")
-    return pools.join(viable, "node", "left_semi")
+    return pools.rows.join(viable, "node", "left_semi")
 
 
-def _tiles(pools: DataFrame, likeness: Likeness) -> DataFrame:
+def _tiles(pools: Stored, likeness: Likeness) -> DataFrame:
     """Deal a pool's probes to rows of tiles and all its members to columns, so that each such pair meets in a tile."""
     load = f"greatest(1 / {likeness.tile_rows}, bytes / {likeness.tile_bytes})"
     sides = {"height": f"ceil(sum(if(is_probe, {load}, 0)))", "width": f"ceil(sum({load}))", "size": "count(*)"}
-    shapes = Stored(aggregate(pools, ["pool"], sides).where("height > 0 AND size > 1"), "pool-shapes")
+    shapes = Stored(aggregate(pools.rows, ["pool"], sides).where("height > 0 AND size > 1"), "shapes", pools.count)
     places = {"row": "pmod(xxhash64(node), height)", "column": "pmod(xxhash64(node), width)"}
-    placed = derive(shapes.join_to(pools, "pool", "node", "inner"), places)
+    placed = derive(shapes.join_to(pools.rows, "pool", "node", "inner"), places)
     down = "sequence(column, column + (height - 1) * width, width)"
     across = "if(is_probe, sequence(row * width, row * width + width - 1), array())"
     tiled = derive(placed, {"tile": f"explode(array_union({down}, {across}))"})
@@ -164,7 +164,7 @@ def _verify(pools: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
     texts = docs if pools.count else docs.limit(0)
     _, needed = BloomFilter.of(pools.rows, "xxhash64(node)", pools.count).split(texts, f"xxhash64({_NODE})")
     needed = needed.selectExpr(f"{_NODE} AS node", f"{VALID_TEXT} AS text").dropDuplicates(["node"])
-    tiles = salted_join(_tiles(pools.rows, likeness), needed, ["node"], "tile", "inner")
+    tiles = salted_join(_tiles(pools, likeness), needed, ["node"], "tile", "inner")
 
     def link(tile: pa.Table) -> pa.Table:
         classes = tile["class"].combine_chunks().dictionary_encode().indices.to_numpy()

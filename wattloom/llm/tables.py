@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from wattloom.operators.joins import attach_by_size
 from wattloom.sources.files import materialize, scratch_folder
 
+_ROWS_PER_FILE = 100_000
+
 
 class Stored:
-    """A result that is computed now and written to the shared folder. ``rows`` reads it back."""
+    """A result that is computed now and written to the shared folder. ``rows`` reads it back.
+
+    A narrow aggregate that is known to have at most ``max_rows`` is written by no more tasks than those rows need.
+    """
 
-    def __init__(self, df: DataFrame, purpose: str) -> None:
+    def __init__(self, df: DataFrame, purpose: str, max_rows: int | None = None) -> None:
+        if max_rows is not None:
+            df = df.coalesce(max_rows // _ROWS_PER_FILE + 1)
         self.rows = materialize(df, scratch_folder(df.sparkSession, purpose))
 
     @cached_property
