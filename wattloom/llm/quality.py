@@ -129,6 +129,21 @@ class QualityModel:
         totals[summed["slot"].to_numpy()] = summed["weight"].to_numpy()
         return cls(features, (totals[:size] / max(totals[size], 1)).astype(np.float32))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the weights that are not zero, in place of an earlier model."""
+        files, slots = Folder(spark, folder), np.flatnonzero(self.weights)
+        record = {"features": self.features, "slots": slots.tolist(), "weights": self.weights[slots].tolist()}
+        files.publish_record(record, after=files.read_record())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that was last saved in ``folder``."""
+        saved = Folder(spark, folder).require_record()
+        features = Features(*saved["features"])
+        weights = np.zeros(1 << features.bits, np.float32)
+        weights[saved["slots"]] = saved["weights"]
+        return cls(features, weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row, null and empty texts too: ``doc_id`` and ``score``, the probability of label 1."""
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
