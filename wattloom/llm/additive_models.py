@@ -25,10 +25,10 @@ from wattloom.operators.joins import union_by_name
 # Every text has at least one key, for its end.
 KeysOf = Callable[[pa.Array], Hashes]
 
-FREQUENT_KEYS = 1_000_000
+FREQUENT_KEYS = 500_000
 
 # A task merges and hands over its counts whenever it holds this many.
-_HELD_COUNTS = 2_000_000
+_HELD_COUNTS = 1_000_000
 
 
 def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
