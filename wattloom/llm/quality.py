@@ -122,8 +122,9 @@ class QualityModel:
             weighted = len(rows) * np.append(weights, 1)
             return pa.table({"slot": np.flatnonzero(weighted), "weight": weighted[weighted != 0]})
 
-        shards = derive(examples, {"shard": f"pmod(turn, {targets.count // shard_rows + 1})"}).groupBy("shard")
-        learned = shards.applyInArrow(learn, "slot bigint, weight double")
+        n_shards = targets.count // shard_rows + 1
+        shards = derive(examples, {"shard": f"int(pmod(turn, {n_shards}))"}).repartitionById(n_shards, "shard")
+        learned = shards.groupBy("shard").applyInArrow(learn, "slot bigint, weight double")
         summed = aggregate(learned, ["slot"], {"weight": "sum(weight)"}).toArrow()
         totals = np.zeros(size + 1)
         totals[summed["slot"].to_numpy()] = summed["weight"].to_numpy()
