@@ -73,10 +73,11 @@ def _hashed_turns(turns: DataFrame) -> DataFrame:
 def _maximal(hashed: DataFrame) -> DataFrame:
     """The hash of a prefix rolls on by an exclusive or with the next turn's hash."""
     prefixes = _before_each_turn(hashed, "bit_xor", "^", {f"prefix_{half}": half for half in _HALVES})
-    continued = project(prefixes, [], {half: f"prefix_{half}" for half in _HALVES}).distinct()
+    continued = project(prefixes.where("position > 0"), [], {half: f"prefix_{half}" for half in _HALVES}).distinct()
     whole = aggregate(hashed, ["conv_id"], {half: f"bit_xor({half})" for half in _HALVES} | {"n_turns": "count(*)"})
     distinct = aggregate(whole, _HALVES, {"conv_id": "max(conv_id)", "n_turns": "max(n_turns)", "n_copies": "count(*)"})
-    return distinct.join(continued, _HALVES, "left_anti").drop(*_HALVES)
+    # Stored, as the optimizer would otherwise join before it merges the copies of a common conversation.
+    return Stored(distinct, "conversations").rows.join(continued, _HALVES, "left_anti").drop(*_HALVES)
 
 
 def maximal_conversations(conversations: DataFrame, turns_per_section: int = TURNS_PER_SECTION) -> DataFrame:
