@@ -21,9 +21,11 @@ def finite(value: str) -> str:
 
 
 def count_finite(values: str) -> str:
-    """The number of finite elements in an array. Lambdas are slow, so a complete array is recognised without."""
-    has_no_gap = f"array_contains({values}, float('nan')) <=> false"
-    is_complete = f"{has_no_gap} AND {is_finite(f'array_min({values})')} AND {is_finite(f'array_max({values})')}"
+    """The number of finite elements in an array. Lambdas are slow, so a complete array is recognised without.
+
+    That takes two passes: a search for minus infinity also notices nulls, and the maximum shows NaN and infinity.
+    """
+    is_complete = f"array_contains({values}, float('-inf')) <=> false AND {is_finite(f'array_max({values})')}"
     return f"if({is_complete}, size({values}), size(filter({values}, value -> {is_finite('value')})))"
 
 

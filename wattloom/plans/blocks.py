@@ -22,11 +22,11 @@ class Blocks:
         table: One row per block. ``first_time`` is its earliest reading and ``anchor`` the midnight before
             it. ``clock_hours`` lists the hours of the day that have readings, ``target_times`` the forecast
             hours at which a reading was taken, and ``donors`` the donor counties present.
-        count: The number of blocks, or infinity if there are too many to broadcast.
+        count: The number of blocks.
     """
 
     table: DataFrame
-    count: float
+    count: int
 
     @classmethod
     def from_readings(cls, readings: DataFrame, settings: Settings) -> "Blocks":
