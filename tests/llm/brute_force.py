@@ -41,16 +41,21 @@ def smith_waterman(item: Sequence, passage: Sequence, match: int = 2, mismatch:
     return max(scores.values(), default=0)
 
 
-def ppm_scores(training: Iterable[str | None], texts: Iterable[str | None], order: int) -> list[float]:
+def ppm_scores(
+    training: Iterable[str | None], texts: Iterable[str | None], order: int, *, adapts: bool = False
+) -> list[float]:
     def steps(text: str | None) -> Iterable[tuple[list[bytes], int]]:
         data = b"\xff" * order + (text or "").encode().lower() + b"\xff"
         return (([data[i - depth : i] for depth in range(order, -1, -1)], data[i]) for i in range(order, len(data)))
 
-    trie = defaultdict(Counter)
-    for contexts, symbol in (step for text in training for step in steps(text)):
+    def learn(contexts: list[bytes], symbol: int) -> None:
         for context in contexts:
             trie[context][symbol] += 1
 
+    trie = defaultdict(Counter)
+    for step in (step for text in training for step in steps(text)):
+        learn(*step)
+
     def probability(contexts: list[bytes], symbol: int) -> float:
         escaped, excluded = 1.0, set()
         for context in contexts:
@@ -62,7 +67,13 @@ def ppm_scores(training: Iterable[str | None], texts: Iterable[str | None], orde
             excluded |= offered.keys()
         return escaped / (256 - len(excluded))
 
-    return [sum(math.log10(probability(*step)) for step in steps(text)) for text in texts]
+    def code(contexts: list[bytes], symbol: int) -> float:
+        score = math.log10(probability(contexts, symbol))
+        if adapts:
+            learn(contexts, symbol)
+        return score
+
+    return [sum(code(*step) for step in steps(text)) for text in texts]
 
 
 def _is_card(match: str) -> bool:

@@ -1,6 +1,8 @@
 """Partial matching against a plain trie, and word counts against SQL."""
 
 import math
+import random
+import string
 import zlib
 
 import duckdb
@@ -10,6 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, without_broadcasts
 from tests.support import assert_same_rows, rows_of
 from wattloom.llm import queries, statements
+from wattloom.llm.adaptive_ppm import adaptive_code_lengths
 from wattloom.llm.additive_models import score_texts
 from wattloom.llm.ppm import PpmModel
 from wattloom.llm.unigrams import UnigramModel
@@ -57,6 +60,36 @@ def test_empty_tables(spark):
     assert score_texts(documents(spark, []), {"word": UnigramModel.fit(documents(spark, []))}).isEmpty()
 
 
+class TestAdaptive:
+    NOISE = "".join(random.Random(3).choices(string.printable, k=3000))
+
+    @pytest.mark.parametrize("order", [1, 4, 6])
+    def test_code_lengths_match_a_trie_that_grows_byte_by_byte(self, spark, order):
+        texts = [*TEXTS, self.NOISE]
+        coded = adaptive_code_lengths(documents(spark, list(enumerate(texts))), order)
+        expected = [-math.log2(10) * brute_force.ppm_scores([], [text], order, adapts=True)[0] for text in texts]
+        assert [bits for _, bits in rows_of(coded, "doc_id", "bits")] == pytest.approx(expected)
+
+    def test_by_hand(self, spark):
+        # The first "a" is one of 256 and the second has 1/2 in the empty context. The end escapes from the context
+        # "a" with 1/2, finds nothing left in the empty one, and is one of the other 255.
+        coded = adaptive_code_lengths(documents(spark, [(1, "aa")]), 1)
+        assert coded.first().bits == pytest.approx(math.log2(256 * 2 * 2 * 255))
+
+    def test_repeats_cost_less_than_prose_and_noise_costs_more(self, spark):
+        docs = documents(spark, list(enumerate(["buy now " * 400, prose(1, 600), self.NOISE])))
+        repeats, words, noise = (cost for _, cost in rows_of(adaptive_code_lengths(docs), "doc_id", "bits_per_byte"))
+        assert repeats < 0.1 < words < 4 < noise
+
+    def test_odd_rows(self, spark):
+        rows = [(None, ""), (1, None), (2, "É"), (2, "É"), (3, "b " * 400_000), (4, "b " * 400_000 + "c")]
+        *short, long, longer = rows_of(adaptive_code_lengths(documents(spark, rows)), "doc_id", "byte_length", "bits")
+        accent = pytest.approx(math.log2(256 * 2 * 255 * 2 * 254))
+        assert short == [(None, 1, 8), (1, 1, 8), (2, 3, accent), (2, 3, accent)]
+        assert longer[1] == long[1] + 1 == 800_002 and longer[2] > long[2] + 8
+        assert adaptive_code_lengths(documents(spark, [])).isEmpty()
+
+
 def test_the_query_matches_word_counts_in_sql_and_compresses_held_out_text(spark, small_folder):
     scores = queries.language_model_scores(spark, small_folder).toPandas()
     held_out = [doc_id for doc_id in scores.doc_id if zlib.crc32(str(doc_id).encode()) % 7 == 2]

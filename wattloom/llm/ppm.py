@@ -4,6 +4,7 @@ A byte is predicted from the longest context that has seen it. Each longer conte
 is the number of distinct bytes that it offers (method C). Bytes that a longer context offered are excluded from the
 shorter ones. Below the empty context, all bytes that remain are equally likely. A text's code length in bits is its
 score times -log2(10). Scoring does not update the model, so no document's score depends on another's.
+``adaptive_ppm`` has the form that learns from the text as it codes it.
 
 The trie is a table with one row per context, so it may be larger than any machine. A key packs a byte after its
 context into one integer, oldest byte first.
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wattloom.llm.additive_models import AdditiveModel, count_keys
+from wattloom.llm.additive_models import AdditiveModel, KeysOf, count_keys
 from wattloom.llm.batches import utf8_bytes
 from wattloom.llm.tables import Stored
 from wattloom.llm.words import Hashes, octets
@@ -28,7 +29,7 @@ from wattloom.operators.joins import salted_join
 # UTF-8 never holds this byte. It is the context before a text begins, and the symbol that ends it.
 BOUNDARY = 0xFF
 
-_SYMBOLS = 256
+SYMBOLS = 256
 _MAX_ORDER = 6
 
 
@@ -42,6 +43,13 @@ def _keys(texts: pa.Array, order: int, fold_case: bool) -> Hashes:
     return Hashes(np.delete(keys, between_texts.ravel()), bounds + numbers)
 
 
+def byte_keys(order: int, fold_case: bool) -> KeysOf:
+    """The way to turn texts into keys with contexts of ``order`` bytes."""
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
+    return partial(_keys, order=order, fold_case=fold_case)
+
+
 def _with_contexts(keys: DataFrame, order: int) -> DataFrame:
     """Each key's ``symbol`` with its ``context`` of every ``depth``. A leading 1 tells contexts' lengths apart."""
     depths = derive(keys, {"depth": f"explode(sequence(0, {order}))"})
@@ -61,9 +69,7 @@ class PpmModel(AdditiveModel):
 
         A null text is empty, and repeated texts count each time. Without any text, all bytes are equally likely.
         """
-        if not 1 <= order <= _MAX_ORDER:
-            raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
-        keys_of = partial(_keys, order=order, fold_case=fold_case)
+        keys_of = byte_keys(order, fold_case)
         weight = "log10(count / sum(count + 1) OVER (PARTITION BY shiftright(key, 8)))"
         table = Stored(derive(count_keys(docs, keys_of), {"weight": weight}), "byte-counts")
         return cls(keys_of, table, "weight", order)
@@ -87,5 +93,5 @@ class PpmModel(AdditiveModel):
         path = derive(path, {"own": "get(filter(offered, child -> child.symbol = symbol), 0).count"})
         total = "aggregate(offered, 0L, (total, child) -> total + child.count + 1)"
         chance = f"if(size(offered) = 0, 1, coalesce(own, size(offered)) / {total})"
-        remaining = f"if(depth = 0 AND own IS NULL, {_SYMBOLS} - size(children), 1)"
+        remaining = f"if(depth = 0 AND own IS NULL, {SYMBOLS} - size(children), 1)"
         return path.selectExpr("row", f"times * log10({chance} / {remaining}) AS weight")
