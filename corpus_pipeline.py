@@ -17,6 +17,8 @@ from wattloom.llm.near_duplicates import drop_near_duplicates
 from wattloom.llm.queries import REJECTING, fit_toxicity_chain, read_table
 from wattloom.llm.tables import Stored
 from wattloom.session import build_session
+from wattloom.sources.files import Folder
+from wattloom.sources.saved_tables import SavedTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +63,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def save_stages(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, int]:
+    """Keep every stage's result in a subfolder of its name, and return the numbers of their rows.
+
+    A job that is started again goes on after the last stage that it completed, and does not notice tables that have
+    changed meanwhile. An output folder that was begun with another input folder is refused.
+    """
+    output = Folder(spark, output_folder)
+    if output.read_record() is None:
+        output.publish_record({"input": input_folder}, after=None)
+    if (begun_with := output.require_record().get("input")) != input_folder:
+        raise ValueError(f"{output_folder} holds the stages of {begun_with}")
+    docs, sizes = read_table(spark, input_folder, "documents"), {}
+    for name, stage in STAGES:
+        saved = SavedTable(spark, f"{output.path}/{name}")
+        docs = saved.read() if saved.exists() else saved.replace(stage(spark, docs, input_folder))
+        sizes[name] = docs.count()
+    return sizes
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("input_folder", help="the folder that holds the three Parquet tables")
-    parser.add_argument("output_folder", help="a new folder for the training mix")
+    parser.add_argument("output_folder", help="the folder for the stages, of which mixing holds the training mix")
     options = parser.parse_args()
-    run(build_session(), options.input_folder).write.parquet(options.output_folder)
+    print(save_stages(build_session(), options.input_folder, options.output_folder))
