@@ -6,12 +6,13 @@ time. Rolling hashes of turn prefixes show which logged conversations are the be
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Further columns are ignored.
 
 - Only the order of the turn numbers matters. Ties are ordered by role and a hash of the text. Turns without a
-  number come last, in a section of their own.
+  number come last, in the order of a hash.
 - Repeated rows count once. Rows without a ``conv_id`` belong to no conversation and are left out.
 - A null role is ``unknown`` and a null text is empty. Texts are compared and rendered whole.
 - An empty table gives an empty result.
 
-Windows and lists of turns are cut into sections of turn numbers, so that an endless conversation is spread too.
+Windows and lists of turns are cut into sections of turn numbers, so that an endless conversation is spread too,
+with or without numbers. Only different turns that claim the very same number always stay together.
 """
 
 from collections.abc import Mapping
@@ -21,15 +22,21 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import literal, over
 from wattloom.llm.batches import TEXT
+from wattloom.llm.bloom import BloomFilter
 from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
+from wattloom.operators.joins import attach_by_size
 
 TURNS_PER_SECTION = 1024
 
 _SECTION = ["conv_id", "section"]
+_PART = ["conv_id", "part"]
 _HALVES = ["high", "low"]
-_LAST_TURN = 2**63 - 1
+_CONVERSATION = "xxhash64(conv_id)"
+
+# What stands in for a missing turn number: one of the 2 ** 26 highest.
+_UNNUMBERED = f"{2**63 - 1} - shiftrightunsigned(xxhash64(role, text), 38)"
 
 
 class ChatTemplate(NamedTuple):
@@ -43,12 +50,10 @@ class ChatTemplate(NamedTuple):
 
 def _turns(conversations: DataFrame, turns_per_section: int) -> DataFrame:
     turns = conversations.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id",
-        f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
-        "coalesce(role, 'unknown') AS role",
-        f"{TEXT} AS text",
+        "conv_id", "turn", "coalesce(role, 'unknown') AS role", f"{TEXT} AS text"
     )
-    return derive(turns, {"section": f"turn div {turns_per_section:d}", "digest": "unhex(sha2(text, 256))"})
+    numbered = derive(turns, {"turn": f"coalesce(bigint(turn), {_UNNUMBERED})"})
+    return derive(numbered, {"section": f"turn div {turns_per_section:d}", "digest": "unhex(sha2(text, 256))"})
 
 
 def _before_each_turn(turns: DataFrame, total: str, operator: str, values: Mapping[str, str]) -> DataFrame:
@@ -88,6 +93,13 @@ def maximal_conversations(conversations: DataFrame, turns_per_section: int = TUR
     return _maximal(_hashed_turns(_turns(conversations, turns_per_section)))
 
 
+def _with_part(turns: DataFrame, hashed: DataFrame, turns_per_section: int) -> DataFrame:
+    """Gather sections into parts by the number of turns before them. Only long conversations need looking up."""
+    parts = aggregate(hashed, _SECTION, {"part": f"int(min(position) div {turns_per_section:d})"})
+    later = Stored(parts.where("part > 0"), "later-parts")
+    return attach_by_size(turns, later.rows, _SECTION, later.count, "digest").fillna({"part": 0})
+
+
 def _rendering(template: ChatTemplate) -> dict[str, str]:
     """The text of a list of ``turns``, and the spans of the trained role's texts with their closing marks."""
     before_role, after_role, after_text, trained_role = map(literal, template)
@@ -107,15 +119,17 @@ def _rendering(template: ChatTemplate) -> dict[str, str]:
 def collapse_snapshots(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_section: int = TURNS_PER_SECTION
 ) -> DataFrame:
-    """The maximal conversations as text. The texts are shuffled once; all else works on hashes.
+    """The maximal conversations as text. A Bloom filter keeps the texts of dropped snapshots out of the shuffle.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``, whose starts and
-    exclusive ends count the code points of ``text``. A conversation whose turn numbers span several sections
-    has a row for each, with ``part`` counting from 0. Their texts in that order are its whole rendering.
+    exclusive ends count the code points of ``text``. A conversation of up to ``turns_per_section`` turns is one row,
+    however they are numbered. A longer one goes on in rows of about that many, with ``part`` ascending from 0.
     """
-    turns = _turns(conversations, turns_per_section)
-    hashed = _hashed_turns(turns)
-    parts = derive(hashed.select(*_SECTION).distinct(), {"part": f"row_number() {over(['conv_id'], 'section')} - 1"})
-    listed = aggregate(turns, _SECTION, {"turns": "sort_array(collect_set(struct(turn, role, hex(digest), text)))"})
-    kept = listed.join(parts.join(_maximal(hashed), "conv_id"), _SECTION)
-    return project(kept, ["conv_id", "part", "n_turns", "n_copies"], _rendering(template))
+    logged = conversations.select("conv_id", "turn", "role", "text")
+    hashed = _hashed_turns(_turns(logged, turns_per_section))
+    maximal = Stored(_maximal(hashed), "maximal-conversations")
+    _, wanted = BloomFilter.of(maximal.rows, _CONVERSATION, maximal.count).split(logged, _CONVERSATION)
+    turns = _with_part(_turns(wanted, turns_per_section), hashed, turns_per_section)
+    listed = aggregate(turns, _PART, {"turns": "sort_array(collect_set(struct(turn, role, hex(digest), text)))"})
+    parts = derive(maximal.rows, {"part": f"explode(sequence(0, int(n_turns div {turns_per_section:d})))"})
+    return project(listed.join(parts, _PART), [*_PART, "n_turns", "n_copies"], _rendering(template))
