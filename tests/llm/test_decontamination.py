@@ -50,11 +50,43 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark):
         assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
 
 
+def aligning_everything(docs, items):
+    scores = ((n, i, brute_force.smith_waterman(item, words) / 2 / len(item)) for n, words in docs for i, item in items)
+    return [leak for leak in scores if leak[2] >= 0.5]
+
+
+def test_words_that_many_items_share_lead_to_all_of_them(spark):
+    # The items and their edited copies are made up for the test.
+    passage, opening = prose(2, 60), prose(3, 12)
+    items = [(n, passage + prose(10 + n, 10)) for n in range(9)]
+    items += [(n, opening + prose(10 + n, 18)) for n in range(9, 21)]
+    items += [(n, prose(4, 70)) for n in range(21, 30)]
+    only_the_opening_is_intact = edited(items[9][1], *range(12, 30, 3))
+    docs = list(enumerate([prose(5, 20) + passage + prose(6, 20), only_the_opening_is_intact, prose(4, 60), opening]))
+    expected = aligning_everything(docs, items)
+    assert [leak[0] for leak in expected] == [0] * 9 + [1] + [2] * 9
+    with without_broadcasts(spark):
+        leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+        assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+    assert rows_of(drop_contaminated(documents(spark, docs), benchmark(spark, items)), "doc_id") == [(3,)]
+
+
 def test_a_leak_that_every_document_holds_has_no_rare_seed_and_is_still_found(spark):
     docs = documents(spark, [(n, prose(50 + n, 5) + edited(ITEM, 9, 19)) for n in range(40)])
     assert drop_contaminated(docs, benchmark(spark, [(1, ITEM)])).isEmpty()
 
 
+@pytest.mark.parametrize("own_words", [0, 5])
+def test_a_leak_with_two_seeds_is_found_however_often_it_is_copied(spark, own_words):
+    # The item and its edited copies are made up for the test.
+    items = [(1, ITEM[:15])]
+    docs = [(n, prose(50 + n, own_words) + edited(ITEM[:15], 3, 7, 10, 13)) for n in range(21)] + [(21, ITEM[:15])]
+    expected = aligning_everything(docs, items)
+    assert len(expected) == 22
+    leaks = find_leaks(documents(spark, [*docs, (22, ITEM[:3] + prose(9, 20))]), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     shouted = f"Ünï: “{', '.join(ITEM).upper()}” and on"

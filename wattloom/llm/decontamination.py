@@ -3,6 +3,7 @@
 1. A scan notes where each document holds a word n-gram of the benchmark. A Bloom filter keeps all others out.
 2. These hits are counted over all documents and joined to the items. One seed that is rare in the corpus makes an
    item a candidate for a document. Common seeds do so only in company, which a much-copied leak always has.
+   The hits of a passage that many items share are gathered once, and then handed to each of those items.
 3. Only the candidates' texts are read again. Smith-Waterman alignment of the words around the seeds scores them.
 
 Words are runs of letters and digits in lower case. ``similarity`` is an alignment's score as a share of that of a
@@ -30,6 +31,7 @@ from wattloom.operators.columns import derive
 from wattloom.operators.joins import salted_join
 
 _ROW = "xxhash64(doc_id, text)"
+_ITEMS_PER_ROW = 1000
 _LEAK = "row bigint, similarity double, start int, end int"
 
 
@@ -43,8 +45,6 @@ class Search(NamedTuple):
         rare_share: A seed is rare if at most this share of the documents holds it.
         rare_documents: It is also rare if at most this many do.
         company: The number of distinct seeds of an item that make it a candidate however common they are.
-        template_items: An n-gram in more items than this is the benchmark's template and no seed. Every item
-            still keeps this many of its least shared n-grams.
         scoring: The scores of the alignment.
     """
 
@@ -53,7 +53,6 @@ class Search(NamedTuple):
     rare_share: float = 1e-4
     rare_documents: int = 20
     company: int = 3
-    template_items: int = 8
     scoring: Scoring = Scoring()
 
     def best_alignment(self, item: np.ndarray, words: np.ndarray, seeds: np.ndarray) -> Alignment | None:
@@ -84,16 +83,12 @@ def _items(benchmark: DataFrame, search: Search) -> DataFrame:
     return Stored(map_texts(keyed, split, "words array<bigint>, grams array<bigint>"), "items").rows
 
 
-def _seeds(items: DataFrame, search: Search) -> Stored:
-    """``gram`` and ``item`` of every seed, and the ``company`` that a common seed of that item needs."""
-    distinct = items.selectExpr("item", "array_distinct(grams) AS grams")
-    grams = distinct.selectExpr("item", "explode(grams) AS gram", "size(grams) AS n_grams")
-    holders = aggregate(grams, ["gram"], {"n_items": "count(*)"}).where(f"n_items > {search.template_items}")
-    counted = Stored(holders, "templates").join_to(grams, "gram", "item")
-    ranked = derive(counted, {"rank": "row_number() OVER (PARTITION BY item ORDER BY n_items NULLS FIRST, gram)"})
-    seeds = ranked.where(f"n_items IS NULL OR rank <= {search.template_items}")
-    company = min(search.company, search.template_items)
-    return Stored(seeds.selectExpr("gram", "item", f"least(n_grams, {company}) AS company"), "seeds")
+def _seeds(items: DataFrame, search: Search) -> tuple[Stored, Stored]:
+    """Every ``gram`` with the ``holders``, a key for the set of items that have it, and each ``item`` of those sets."""
+    company = f"least(size(array_distinct(grams)), {search.company}) AS company"
+    grams = items.selectExpr("item", "explode(array_distinct(grams)) AS gram", company)
+    seeds = Stored(aggregate(grams, ["gram"], {"holders": "bit_xor(item)"}), "seeds")
+    return seeds, Stored(seeds.join_to(grams, "gram", "item", "inner").drop("gram").distinct(), "seed-holders")
 
 
 def _scan(docs: DataFrame, seeds: Stored, search: Search) -> Stored:
@@ -111,36 +106,41 @@ def _scan(docs: DataFrame, seeds: Stored, search: Search) -> Stored:
     return Stored(map_texts(keyed, find, "grams array<bigint>, positions array<int>"), "seed-hits")
 
 
-def _candidates(scanned: Stored, seeds: Stored, search: Search) -> Stored:
+def _candidates(scanned: Stored, seeds: Stored, holders: Stored, search: Search) -> Stored:
     """Each ``row`` and ``item`` that are worth aligning, with the ``positions`` of the seeds."""
     held = scanned.rows.selectExpr("explode(array_distinct(grams)) AS gram")
     most = max(search.rare_documents, int(search.rare_share * scanned.count))
     rarity = aggregate(held, ["gram"], {"is_rare": f"count(*) <= {most}"})
     hits = scanned.rows.selectExpr("row", "inline(arrays_zip(grams, positions)) AS (gram, position)")
     joined = Stored(seeds.rows.join(rarity, "gram"), "rated-seeds").join_to(hits, "gram", "row", "inner")
+    found = {"positions": "collect_set(position)", "is_rare": "bool_or(is_rare)", "n_seeds": "size(collect_set(gram))"}
+    shared = Stored(aggregate(joined, ["row", "holders"], found), "shared-seeds").rows
     evidence = {
-        "positions": "sort_array(collect_set(position))",
-        "is_candidate": "bool_or(is_rare) OR size(collect_set(gram)) >= max(company)",
+        "positions": "sort_array(flatten(collect_list(positions)))",
+        "is_candidate": "bool_or(is_rare) OR sum(n_seeds) >= max(company)",
     }
-    pairs = aggregate(joined, ["row", "item"], evidence).where("is_candidate")
-    return Stored(pairs.drop("is_candidate"), "candidates")
+    pairs = aggregate(holders.join_to(shared, "holders", "row", "inner"), ["row", "item"], evidence)
+    return Stored(pairs.where("is_candidate").drop("is_candidate"), "candidates")
 
 
 def _align(docs: DataFrame, candidates: Stored, items: DataFrame, search: Search) -> DataFrame:
     """The candidates that are leaks."""
     worded = salted_join(candidates.rows, items.drop("grams"), ["item"], "row", "inner")
-    wanted = aggregate(worded, ["row"], {"items": "collect_list(struct(item_id, words, positions))"})
+    # A template can pair a document with the whole benchmark, so a long list of items continues in further rows.
+    parts = derive(worded, {"part": f"row_number() OVER (PARTITION BY row ORDER BY item) DIV {_ITEMS_PER_ROW}"})
+    wanted = aggregate(parts, ["row", "part"], {"items": "collect_list(struct(item_id, words, positions))"})
     _, suspects = BloomFilter.of(candidates.rows, "row", candidates.count).split(docs.select("doc_id", "text"), _ROW)
-    passages = suspects.selectExpr("doc_id", f"{_ROW} AS row", f"{VALID_TEXT} AS text").join(wanted, "row")
+    texts = suspects.selectExpr("doc_id", f"{_ROW} AS row", f"{VALID_TEXT} AS text")
+    passages = texts.join(wanted.drop("part"), "row")
     schema = StructType([passages.schema["doc_id"], items.schema["item_id"], *StructType.fromDDL(_LEAK)])
     arrow_schema = to_arrow_schema(schema)
 
     def leaks_in(batch: pa.RecordBatch) -> Iterator[dict]:
         words = _words(batch["text"])
         hashes = words.hashes()
-        for number, document in enumerate(batch.drop_columns("text").to_pylist()):
+        for number, document in enumerate(batch.select(["doc_id", "row"]).to_pylist()):
             own_words = hashes.values[hashes.span(number)].view(np.int64)
-            for item in document.pop("items"):
+            for item in batch["items"][number].as_py():
                 if leak := search.best_alignment(np.array(item["words"]), own_words, np.array(item["positions"])):
                     start, end = words.characters(number, leak.words)
                     similarity = leak.score / (search.scoring.match * len(item["words"]))
@@ -155,9 +155,10 @@ def _align(docs: DataFrame, candidates: Stored, items: DataFrame, search: Search
 def _search(docs: DataFrame, benchmark: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
     """The ids and keys of all rows, and the leaks."""
     items = _items(benchmark, search)
-    seeds = _seeds(items, search)
+    seeds, holders = _seeds(items, search)
     scanned = _scan(docs, seeds, search)
-    return scanned.rows.select("doc_id", "row"), _align(docs, _candidates(scanned, seeds, search), items, search)
+    candidates = _candidates(scanned, seeds, holders, search)
+    return scanned.rows.select("doc_id", "row"), _align(docs, candidates, items, search)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
