@@ -1,10 +1,10 @@
-"""Finding test items in training documents, even after edits, by seeding with rare n-grams and then aligning.
+"""Finding test items in training documents, even after edits, by seeding with n-grams and then aligning.
 
 1. A scan notes where each document holds a word n-gram of the benchmark. A Bloom filter keeps all others out.
-2. These hits are counted over all documents and joined to the items. One seed that is rare in the corpus makes an
-   item a candidate for a document. Common seeds do so only in company, which a much-copied leak always has.
-   The hits of a passage that many items share are gathered once, and then handed to each of those items.
-3. Only the candidates' texts are read again. Smith-Waterman alignment of the words around the seeds scores them.
+2. These hits are joined to the items. One seed makes an item a candidate for a document, however many other items or
+   documents hold it. The hits of a passage that many items share are gathered once, and then handed to each item.
+3. Only the candidates' texts are read again. Smith-Waterman alignment of the words around the seeds scores them,
+   unless too few of the item's words are there to reach the least similarity.
 
 Words are runs of letters and digits in lower case. ``similarity`` is an alignment's score as a share of that of a
 verbatim copy. Null, empty and shorter texts than one seed match nothing, on either side. Ids may be null or repeated.
@@ -42,17 +42,11 @@ class Search(NamedTuple):
         min_similarity: The least similarity of a leak. The default admits half of an item verbatim, or all of it
             with every third word replaced, provided that seeds remain.
         seed_words: The length of a seed.
-        rare_share: A seed is rare if at most this share of the documents holds it.
-        rare_documents: It is also rare if at most this many do.
-        company: The number of distinct seeds of an item that make it a candidate however common they are.
         scoring: The scores of the alignment.
     """
 
     min_similarity: float = 0.5
     seed_words: int = 3
-    rare_share: float = 1e-4
-    rare_documents: int = 20
-    company: int = 3
     scoring: Scoring = Scoring()
 
     def best_alignment(self, item: np.ndarray, words: np.ndarray, seeds: np.ndarray) -> Alignment | None:
@@ -83,10 +77,9 @@ def _items(benchmark: DataFrame, search: Search) -> DataFrame:
     return Stored(map_texts(keyed, split, "words array<bigint>, grams array<bigint>"), "items").rows
 
 
-def _seeds(items: DataFrame, search: Search) -> tuple[Stored, Stored]:
+def _seeds(items: DataFrame) -> tuple[Stored, Stored]:
     """Every ``gram`` with the ``holders``, a key for the set of items that have it, and each ``item`` of those sets."""
-    company = f"least(size(array_distinct(grams)), {search.company}) AS company"
-    grams = items.selectExpr("item", "explode(array_distinct(grams)) AS gram", company)
+    grams = items.selectExpr("item", "explode(array_distinct(grams)) AS gram")
     seeds = Stored(aggregate(grams, ["gram"], {"holders": "bit_xor(item)"}), "seeds")
     return seeds, Stored(seeds.join_to(grams, "gram", "item", "inner").drop("gram").distinct(), "seed-holders")
 
@@ -106,21 +99,14 @@ def _scan(docs: DataFrame, seeds: Stored, search: Search) -> Stored:
     return Stored(map_texts(keyed, find, "grams array<bigint>, positions array<int>"), "seed-hits")
 
 
-def _candidates(scanned: Stored, seeds: Stored, holders: Stored, search: Search) -> Stored:
-    """Each ``row`` and ``item`` that are worth aligning, with the ``positions`` of the seeds."""
-    held = scanned.rows.selectExpr("explode(array_distinct(grams)) AS gram")
-    most = max(search.rare_documents, int(search.rare_share * scanned.count))
-    rarity = aggregate(held, ["gram"], {"is_rare": f"count(*) <= {most}"})
+def _candidates(scanned: Stored, seeds: Stored, holders: Stored) -> Stored:
+    """Each ``row`` and ``item`` that share a seed, with the ``positions`` of the seeds."""
     hits = scanned.rows.selectExpr("row", "inline(arrays_zip(grams, positions)) AS (gram, position)")
-    joined = Stored(seeds.rows.join(rarity, "gram"), "rated-seeds").join_to(hits, "gram", "row", "inner")
-    found = {"positions": "collect_set(position)", "is_rare": "bool_or(is_rare)", "n_seeds": "size(collect_set(gram))"}
-    shared = Stored(aggregate(joined, ["row", "holders"], found), "shared-seeds").rows
-    evidence = {
-        "positions": "sort_array(flatten(collect_list(positions)))",
-        "is_candidate": "bool_or(is_rare) OR sum(n_seeds) >= max(company)",
-    }
-    pairs = aggregate(holders.join_to(shared, "holders", "row", "inner"), ["row", "item"], evidence)
-    return Stored(pairs.where("is_candidate").drop("is_candidate"), "candidates")
+    joined = seeds.join_to(hits, "gram", "row", "inner")
+    shared = Stored(aggregate(joined, ["row", "holders"], {"positions": "collect_set(position)"}), "shared-seeds")
+    pairs = holders.join_to(shared.rows, "holders", "row", "inner")
+    merged = {"positions": "sort_array(flatten(collect_list(positions)))"}
+    return Stored(aggregate(pairs, ["row", "item"], merged), "candidates")
 
 
 def _align(docs: DataFrame, candidates: Stored, items: DataFrame, search: Search) -> DataFrame:
@@ -155,10 +141,9 @@ def _align(docs: DataFrame, candidates: Stored, items: DataFrame, search: Search
 def _search(docs: DataFrame, benchmark: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
     """The ids and keys of all rows, and the leaks."""
     items = _items(benchmark, search)
-    seeds, holders = _seeds(items, search)
+    seeds, holders = _seeds(items)
     scanned = _scan(docs, seeds, search)
-    candidates = _candidates(scanned, seeds, holders, search)
-    return scanned.rows.select("doc_id", "row"), _align(docs, candidates, items, search)
+    return scanned.rows.select("doc_id", "row"), _align(docs, _candidates(scanned, seeds, holders), items, search)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
