@@ -4,6 +4,8 @@ The request, response and metadata of a capture name each other in ``WARC-Concur
 names whom, and the records may lie in different files. So the links are followed both ways, by joins on ids alone.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from wattloom.llm.tables import Stored
@@ -21,28 +23,29 @@ def _key(record_id: str) -> str:
     return f"unhex(md5({record_id}))"
 
 
-def _capture_ids(outline: DataFrame, max_hops: int) -> DataFrame:
+def _capture_ids(outline: DataFrame) -> DataFrame:
     """Each record's ``key`` with the ``capture_id`` of the nearest response, or else request, or else its own."""
     named = outline.selectExpr("key", "explode(concurrent_to) AS other").selectExpr("key", f"{_key('other')} AS other")
     links = named.union(named.select("other", "key"))
     claims = own = outline.selectExpr("key", "struct(role, 0 AS hops, record_id AS id) AS claim")
-    for _ in range(max_hops):
+    for hops in itertools.count(1):
         heard = salted_join(links, claims.toDF("other", "claim"), ["other"], "key", "inner")
         passed = heard.selectExpr("key", "struct(claim.role, claim.hops + 1 AS hops, claim.id) AS claim")
         claims = Stored(aggregate(own.union(passed), ["key"], {"claim": "min(claim)"}), "claims").rows
-        if claims.where(f"claim.role != {_RESPONSE}").isEmpty():
+        # A claim travels one link per pass, so those that have just changed are those that have come this far.
+        if claims.where(f"claim.role != {_RESPONSE}").isEmpty() or claims.where(f"claim.hops = {hops}").isEmpty():
             break
     return claims.selectExpr("key", "claim.id AS capture_id")
 
 
-def assemble_captures(records: DataFrame, max_hops: int = 2, records_per_row: int = 1000) -> DataFrame:
+def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, ``part``, ``response``, and the lists ``requests`` and ``metadata``.
 
     ``records`` has ``record_id``, ``record_type`` and ``concurrent_to``. Each record is nested with all its
     columns, whatever their names, and a response's payload is shuffled once.
 
     - A response, revisit or resource record is a capture. A request or metadata record belongs to the nearest one
-      within ``max_hops`` links; among equally near ones, to the lowest id. Lists are in the order of the ids.
+      over any number of links; among equally near ones, to the lowest id. Lists are in the order of the ids.
     - Records whose response is lost form a capture with a null ``response``.
     - Records with the same id are copies and count once. Those without an id, or of another type, are left out.
     - A capture with more than ``records_per_row`` requests and metadata records continues in rows with a ``part``
@@ -52,7 +55,7 @@ def assemble_captures(records: DataFrame, max_hops: int = 2, records_per_row: in
     packed = packed.where("role IS NOT NULL AND record_id IS NOT NULL")
     light = derive(packed, {"key": _key("record_id"), "record": f"if(role = {_RESPONSE}, NULL, record)"})
     outline = Stored(light.dropDuplicates(["key"]), "record-links").rows
-    others = outline.where(f"role != {_RESPONSE}").join(_capture_ids(outline, max_hops), "key")
+    others = outline.where(f"role != {_RESPONSE}").join(_capture_ids(outline), "key")
     others = Stored(others.select("capture_id", "role", "record"), "linked-records").rows
 
     sizes = aggregate(others, ["capture_id"], {"parts": f"int(ceil(count(*) / {records_per_row:d}))"})
