@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,7 @@ _MAX_CONCURRENT_ACTIONS = 8
 def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
     """The result of ``action`` for every item. If one fails, its error is raised once all have ended."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}

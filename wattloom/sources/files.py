@@ -3,6 +3,9 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,8 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RECORDS = "_current"
 _KEPT_RECORDS = 3
 
+_scoped_folders: ContextVar[list["Folder"]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can read and write.
@@ -36,15 +41,29 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path for an intermediate table, which is removed when the application ends."""
+    """A new path for an intermediate table. It is removed when its ``scratch_scope``, or else the application, ends."""
     folder = Folder(spark, run_folder(spark, purpose))
     folder.create_until_exit()
+    _scoped_folders.get([]).append(folder)
     return f"{folder.path}/rows"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the intermediate tables that were made inside. Write the result elsewhere before then."""
+    folders: list[Folder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove("")
+
+
+def materialize(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write an intermediate result to a new path and read it back. Losing an executor then loses none of it."""
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
