@@ -19,13 +19,13 @@ SLICE_ROWS = 512
 _SLICE_BYTES = 1 << 19
 
 
-def slices(sizes: np.ndarray) -> Iterator[slice]:
+def slices(sizes: np.ndarray, most_bytes: int = _SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut rows of the given sizes in bytes into consecutive runs that a kernel can take."""
     totals = bounds_of(sizes)
     start = 0
     while start < len(sizes):
-        fitting = int(np.searchsorted(totals, totals[start] + _SLICE_BYTES, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        fitting = int(np.searchsorted(totals, totals[start] + most_bytes, "right")) - 1
+        stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)
         start = stop
 
@@ -66,7 +66,7 @@ def text_column(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Colum
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the bounds of each text in it."""
     _, offsets, data = texts.buffers()
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 

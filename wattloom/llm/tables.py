@@ -1,6 +1,6 @@
 """Intermediate tables that outlive executors, and joins against them that no hot key can stall."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,15 @@ class Stored:
     """A result that is computed now and written to the shared folder. ``rows`` reads it back.
 
     A narrow aggregate that is known to have at most ``max_rows`` is written by no more tasks than those rows need.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, df: DataFrame, purpose: str, max_rows: int | None = None) -> None:
+    def __init__(
+        self, df: DataFrame, purpose: str, max_rows: int | None = None, options: Mapping[str, str] | None = None
+    ) -> None:
         if max_rows is not None:
             df = df.coalesce(max_rows // _ROWS_PER_FILE + 1)
-        self.rows = materialize(df, scratch_folder(df.sparkSession, purpose))
+        self.rows = materialize(df, scratch_folder(df.sparkSession, purpose), options)
 
     @cached_property
     def count(self) -> int:
