@@ -18,6 +18,9 @@ _QUERIES = (
     queries.quality_scores,
     queries.language_model_scores,
     queries.near_duplicates,
+    queries.archived_tokens,
+    queries.embedding_clusters,
+    queries.source_divergences,
 )
 
 

@@ -1,22 +1,29 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables, and applies one operator to all rows.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id,
+embedding).
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.sql import is_in
 from wattloom.llm.additive_models import score_texts
 from wattloom.llm.captures import list_archived_pages
 from wattloom.llm.chat import collapse_snapshots
+from wattloom.llm.clustering import Clustering, Clusters
 from wattloom.llm.decontamination import flag_contaminated
+from wattloom.llm.divergence import audit_sources
 from wattloom.llm.exact_duplicates import find_exact_duplicates
 from wattloom.llm.mixing import mix_sources
 from wattloom.llm.near_duplicates import find_near_duplicates
 from wattloom.llm.personal_data import find_personal_data
 from wattloom.llm.ppm import PpmModel
 from wattloom.llm.quality import QualityModel
+from wattloom.llm.token_archives import TokenArchive
+from wattloom.llm.tokenizing import TextEncoder
 from wattloom.llm.toxicity import ToxicityChain
 from wattloom.llm.unigrams import UnigramModel
 from wattloom.llm.warc_files import read_records, write_archives
@@ -116,3 +123,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of texts whose five-word shingles are at least 0.8 similar."""
     return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def archived_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and read back each one's place, length and checksum.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_folder``, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    encoder = TextEncoder(f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs, archive = read_table(spark, folder, "documents"), scratch_folder(spark, "token-archive")
+    restored = TokenArchive.write(docs, archive, encoder, end_id=2).documents(packed=True)
+    return restored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with the nearest of 40 centroids after five iterations, and how tight the clusters are."""
+    how = Clustering(n_clusters=40, dimensions=64, iterations=5, scale=256, seed=2)
+    clusters = Clusters.fit(read_table(spark, folder, "embeddings"), how)
+    totals = {
+        "inertia": "sum(cluster_inertia) OVER ()",
+        "centroid_sha256": "sha2(array_join(CAST(centroid AS array<string>), ','), 256)",
+    }
+    described = clusters.with_clusters(project(clusters.summary(), ["cluster", "cluster_inertia"], totals))
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", *totals)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source's divergence from the others of its language, and its 200 most over-represented terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
