@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """digest document hash row node class bucket kept keep_id score label turn shard key count spans draw copies
-    rate size item _salt a.b""".split()
+    rate size item content _salt a.b""".split()
 
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> list[str]:

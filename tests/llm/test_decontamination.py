@@ -12,7 +12,8 @@ from tests.llm.corpora import documents, edited, prose, with_clashing_columns, w
 from tests.support import rows_of, run_sql, table
 from wattloom.llm import queries
 from wattloom.llm.alignment import Scoring
-from wattloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from wattloom.llm.decontamination import Candidates, Search, drop_contaminated, find_leaks, flag_contaminated
+from wattloom.llm.seeds import seeds_of, weigh_seeds
 
 ITEM = prose(1, 30)
 WORDS = st.lists(st.integers(0, 3), min_size=1, max_size=15)
@@ -23,6 +24,11 @@ def benchmark(spark, rows):
     return with_clashing_columns(table(spark, "item_id bigint, text string", texts))
 
 
+def garbled(words: list[str], share: float, draw: random.Random) -> list[str]:
+    edits = (draw.choice([[], ["x"], [word, "x"]]) if draw.random() < share else [word] for word in words)
+    return [new for edit in edits for new in edit]
+
+
 @settings(deadline=None)
 @given(WORDS, WORDS, st.builds(Scoring, st.integers(1, 3), st.integers(1, 3), st.integers(1, 3)))
 def test_alignment_matches_the_textbook_and_its_span_earns_the_score(item, passage, scoring):
@@ -37,11 +43,8 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark):
     draw, template = random.Random(2), "which of the following is true of".split()
     items = [(number, template + prose(number, draw.randrange(10, 30))) for number in range(12)]
 
-    def garbled(words: list[str], share: float) -> list[str]:
-        edits = (draw.choice([[], ["x"], [word, "x"]]) if draw.random() < share else [word] for word in words)
-        return [new for edit in edits for new in edit]
-
-    docs = [(n, prose(100 + n, 20) + garbled(draw.choice(items)[1], n / 100) + prose(200 + n, 20)) for n in range(60)]
+    copies = [garbled(draw.choice(items)[1], n / 100, draw) for n in range(60)]
+    docs = [(n, prose(100 + n, 20) + copy + prose(200 + n, 20)) for n, copy in enumerate(copies)]
     scores = ((n, i, brute_force.smith_waterman(item, words) / 2 / len(item)) for n, words in docs for i, item in items)
     expected = [leak for leak in scores if leak[2] >= 0.5]
     assert 30 < len(expected) < 60
@@ -76,17 +79,65 @@ def test_a_leak_that_every_document_holds_has_no_rare_seed_and_is_still_found(sp
     assert drop_contaminated(docs, benchmark(spark, [(1, ITEM)])).isEmpty()
 
 
-@pytest.mark.parametrize("own_words", [0, 5])
-def test_a_leak_with_two_seeds_is_found_however_often_it_is_copied(spark, own_words):
+@pytest.mark.parametrize("own_words, search", [(0, Search()), (5, Search(rare_pairs=2))])
+def test_a_leak_with_two_seeds_is_found_however_often_it_is_copied(spark, own_words, search):
     # The item and its edited copies are made up for the test.
     items = [(1, ITEM[:15])]
     docs = [(n, prose(50 + n, own_words) + edited(ITEM[:15], 3, 7, 10, 13)) for n in range(21)] + [(21, ITEM[:15])]
     expected = aligning_everything(docs, items)
     assert len(expected) == 22
-    leaks = find_leaks(documents(spark, [*docs, (22, ITEM[:3] + prose(9, 20))]), benchmark(spark, items))
+    leaks = find_leaks(documents(spark, [*docs, (22, ITEM[:3] + prose(9, 20))]), benchmark(spark, items), search)
     assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.booleans() | st.just(True), min_size=1, max_size=40), st.randoms(use_true_random=False))
+def test_seeds_that_cover_enough_words_are_evidence_enough_however_common_they_are(is_intact, draw):
+    item, least = np.arange(1, len(is_intact) + 1), (len(is_intact) + 1) // 2
+    shapes = Search().shapes(len(item))
+    survives = seeds_of(item, shapes)[0] == seeds_of(item * is_intact, shapes)[0]
+    spans = [(start, *shape) for shape in shapes for start in range(len(item) - shape.length + 1)]
+    covered = {at + i for (at, length, gap), own in zip(spans, survives) if own for i in range(length) if i != gap}
+    frequencies = np.array([draw.choice([0, 99, 999, 9999]) for _ in spans])
+    evidence, needed = weigh_seeds(len(item), shapes, frequencies, frequencies == 0, least)
+    if len(covered) >= least or (frequencies[survives] == 0).any():
+        assert evidence[survives].sum() >= needed > 0
+
+
+@pytest.mark.parametrize("phrase", ["one of the", "which of the following is the best answer to this question"])
+def test_a_stock_phrase_pairs_no_document_with_an_item(spark, phrase):
+    items = [(n, prose(n, 10) + phrase.split() + prose(1000 + n, 10)) for n in range(400)]
+    docs = [(n, prose(2000 + n, 50) + phrase.split() + prose(4000 + n, 50)) for n in range(1000)]
+    candidates = Candidates(documents(spark, [*docs, (1000, items[7][1])]), benchmark(spark, items))
+    assert candidates.pairs.count <= candidates.seeded.count() < 0.003 * len(docs) * len(items)
+    assert rows_of(candidates.leaks(), "similarity") == [(1,)]
+
+
+@pytest.mark.parametrize("search", [Search(), Search(rare_pairs=0)], ids=["rare seeds", "only common seeds"])
+def test_recall_of_edited_copies_in_long_texts(spark, search, record_property):
+    draw, docs, leaks = random.Random(4), [], {0.1: set(), 0.2: set(), 0.3: set()}
+    items = [(number, prose(number, draw.randrange(14, 60))) for number in range(200)]
+    for share, (item_id, item) in ((share, item) for share in leaks for item in items):
+        if brute_force.smith_waterman(item, copy := garbled(item, share, draw)) >= len(item):
+            leaks[share].add((len(docs), item_id))
+        docs.append((len(docs), prose(1000 + len(docs), 300) + copy + prose(2000 + len(docs), 300)))
+    found = set(rows_of(find_leaks(documents(spark, docs), benchmark(spark, items), search), "doc_id", "item_id"))
+    recalls = {share: len(own & found) / len(own) for share, own in leaks.items()}
+    record_property("recalls", recalls)
+    assert min(recalls.values()) > 0.9
+
+
+def test_short_items_unspaced_scripts_and_copies_without_three_words_in_a_row_are_found(spark):
+    # The sentences are made up for the test.
+    chinese, thai = "小明有三个苹果，他又买了五个，现在一共有几个？", "แมวสามตัวกินปลาห้าตัว"
+    items = [(1, chinese), (2, "Purple Elephants"), (3, "supercalifragilistic"), (4, thai), (5, ITEM)]
+    texts = [f"请看题目{chinese}答案是八", "two purple elephants!", "so Supercalifragilistic", f"วันนี้{thai}แล้ว"]
+    texts += [edited(ITEM, *range(2, 30, 3)), chinese.replace("苹果", "香蕉"), "purple rain, elephants", "他有一个问题"]
+    leaks = rows_of(find_leaks(documents(spark, list(enumerate(texts, 1))), benchmark(spark, items)))
+    assert [leak[:2] for leak in leaks] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 1)]
+    assert leaks[0][2:] == (1, 4, 4 + len(chinese) - 1)
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     shouted = f"Ünï: “{', '.join(ITEM).upper()}” and on"
@@ -103,7 +154,8 @@ def test_odd_rows(odd):
     assert [(row[0], row[1:5]) for row in flagged] == [
         (None, clean),
         (None, (True, 3, 2, 0.5)),
-        *zip([1, 2, 3, 4, 5, 5, 5, 6, 7], [clean, clean, copy, copy, clean, copy, copy, clean, clean]),
+        *zip([1, 2, 3, 4, 5, 5, 5, 6], [clean, clean, copy, copy, clean, copy, copy, clean]),
+        (7, (True, 1, 5, 1)),
     ]
     assert flagged[4][5:] == (shouted.index("“") + 1, shouted.index("”"))
 
@@ -112,7 +164,7 @@ def test_dropping_judges_rows_by_their_own_text(odd):
     docs, items, _ = odd
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "row") == [(doc_id, "row") for doc_id in (None, 1, 2, 5, 6, 7)]
+    assert rows_of(kept, "doc_id", "row") == [(doc_id, "row") for doc_id in (None, 1, 2, 5, 6)]
 
 
 def test_empty_tables(spark):

@@ -5,9 +5,11 @@ hashes for that size make it answer "maybe" more often, but never make it miss o
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +66,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _overlay(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
 
 
+def _may_hold(words: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    word, bits = _locate(hashes, len(words.value))
+    return words.value[word] & bits == bits
+
+
 class BloomFilter:
-    """A set of hashes that errs only towards "maybe". A ``key`` is an expression that gives a non-null hash."""
+    """A set of hashes that errs only towards "maybe". A ``key`` is an expression that gives a non-null hash.
+
+    ``may_hold`` is the function to send to tasks. For each hash, it gives false if that is certainly not in the set.
+    """
 
     def __init__(self, words: DataFrame, bits: str, size: int, max_bytes: int) -> None:
         size = min(size, _power_of_two(max_bytes // 16 + 1))
@@ -73,7 +83,7 @@ class BloomFilter:
         merged = aggregate(folded, ["word"], {"bits": f"bit_or({bits})"}).toArrow()
         dense = np.zeros(size, np.int64)
         dense[merged["word"].to_numpy()] = merged["bits"].to_numpy()
-        self._words = words.sparkSession.sparkContext.broadcast(dense)
+        self.may_hold = partial(_may_hold, words.sparkSession.sparkContext.broadcast(dense))
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, count: int, max_bytes: int = MAX_BYTES) -> "BloomFilter":
@@ -93,18 +103,13 @@ class BloomFilter:
         repeats = Stored(dealt.mapInArrow(_merge, _WORDS).where("twice != 0").drop("once"), "repeated-bits")
         return cls(repeats.rows, "twice", min(size, _power_of_two(repeats.count)), max_bytes)
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """For each hash, false if it is certainly not in the set."""
-        words = self._words.value
-        word, bits = _locate(hashes, len(words))
-        return words[word] & bits == bits
-
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is certainly not in the set, and those whose key may be. Neither is shuffled."""
+        probe = self.may_hold
 
         @F.arrow_udf("boolean")
         def may_hold(hashes: pa.Array) -> pa.Array:
-            return pa.array(self.may_hold(hashes.to_numpy()))
+            return pa.array(probe(hashes.to_numpy()))
 
         # Marked so that the optimizer does not copy the probe to the other side of later joins.
         is_suspect = may_hold.asNondeterministic()(F.expr(key))

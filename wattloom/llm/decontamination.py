@@ -1,13 +1,15 @@
-"""Finding test items in training documents, even after edits, by seeding with n-grams and then aligning.
-
-1. A scan notes where each document holds a word n-gram of the benchmark. A Bloom filter keeps all others out.
-2. These hits are joined to the items. One seed makes an item a candidate for a document, however many other items or
-   documents hold it. The hits of a passage that many items share are gathered once, and then handed to each item.
-3. Only the candidates' texts are read again. Smith-Waterman alignment of the words around the seeds scores them,
-   unless too few of the item's words are there to reach the least similarity.
-
-Words are runs of letters and digits in lower case. ``similarity`` is an alignment's score as a share of that of a
-verbatim copy. Null, empty and shorter texts than one seed match nothing, on either side. Ids may be null or repeated.
+"""Finding test items in training documents, even after edits, by seeding with rare n-grams and then aligning.
+
+1. A scan notes which seeds of the benchmark each text holds. A Bloom filter keeps all other n-grams out.
+2. Every seed's distinct texts are counted, and each item weighs its seeds by these counts; see ``seeds``.
+3. The hits are joined to the seeds that carry weight. A text and an item with enough evidence are a candidate.
+4. Only the candidates' texts are read again, and copies once. Smith-Waterman alignment of the words around the seeds
+   scores them, unless too few of the item's words are there to reach the least similarity.
+
+Words are runs of letters and digits in lower case; in scripts without spaces, every character is one. ``similarity``
+is an alignment's score as a share of that of a verbatim copy. Texts of any length are read whole. Null texts and texts
+without words match nothing, on either side. Ids may be null or repeated, and every row is judged by its text. Reports
+ignore further columns, and the filter keeps them. No documents give no rows, and no items leave all documents clean.
 """
 
 import math
@@ -18,21 +20,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.llm.alignment import Alignment, Scoring
-from wattloom.llm.batches import VALID_TEXT, map_texts, owners_of, sliced, to_lists
+from wattloom.llm.batches import TEXT, VALID_TEXT, map_texts, sliced, to_lists
 from wattloom.llm.bloom import BloomFilter
+from wattloom.llm.seeds import Shape, seeds_of, shapes_for, weigh_seeds
 from wattloom.llm.tables import Stored
-from wattloom.llm.words import WITHOUT_SYMBOLS, Words, ngrams
+from wattloom.llm.words import WITHOUT_SYMBOLS, Words
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive
 from wattloom.operators.joins import salted_join
 
-_ROW = "xxhash64(doc_id, text)"
+_CONTENT = f"xxhash64({TEXT})"
 _ITEMS_PER_ROW = 1000
-_LEAK = "row bigint, similarity double, start int, end int"
+_LEAKS = "content bigint, item bigint, similarity double, start int, end int"
 
 
 class Search(NamedTuple):
@@ -40,21 +44,29 @@ class Search(NamedTuple):
 
     Attributes:
         min_similarity: The least similarity of a leak. The default admits half of an item verbatim, or all of it
-            with every third word replaced, provided that seeds remain.
+            with every third word replaced.
         seed_words: The length of a seed.
+        rare_pairs: A seed is rare if the distinct texts that hold it, times the items that do, are at most this many.
         scoring: The scores of the alignment.
     """
 
     min_similarity: float = 0.5
     seed_words: int = 3
+    rare_pairs: int = 50
     scoring: Scoring = Scoring()
 
-    def best_alignment(self, item: np.ndarray, words: np.ndarray, seeds: np.ndarray) -> Alignment | None:
-        """The first best leak of an item among a document's words, around the ascending positions of its seeds."""
-        full_score = self.scoring.match * len(item)
+    def shapes(self, n_words: int) -> list[Shape]:
+        """The shapes of the seeds of an item of that many words."""
+        return shapes_for(n_words, self.seed_words)
+
+    def best_alignment(self, item: np.ndarray, words: np.ndarray) -> Alignment | None:
+        """The first best leak of an item among a document's words, around the seeds that they share."""
+        shapes, full_score = self.shapes(len(item)), self.scoring.match * len(item)
+        hashes, positions = seeds_of(words, shapes)
+        shared = np.unique(positions[np.isin(hashes, seeds_of(item, shapes)[0])])
         reach = len(item) + math.ceil((1 - self.min_similarity) * full_score / self.scoring.gap)
         best = None
-        for cluster in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
+        for cluster in filter(len, np.split(shared, np.flatnonzero(np.diff(shared) > 2 * reach) + 1)):
             start = max(int(cluster[0]) - reach, 0)
             found = self.scoring.align(item, words[start : cluster[-1] + reach], self.min_similarity * full_score)
             if found and (best is None or found.score > best.score):
@@ -63,87 +75,112 @@ class Search(NamedTuple):
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), WITHOUT_SYMBOLS)
+    return Words(pc.utf8_lower(texts), WITHOUT_SYMBOLS, splits_unspaced=True)
 
 
 def _items(benchmark: DataFrame, search: Search) -> DataFrame:
-    """Each distinct item's words and n-grams, under the key ``item``."""
+    """Each distinct text that has any ``words``, with those and its seeds as ``grams``, under the key ``item``."""
 
     def split(texts: pa.Array) -> list[pa.Array]:
         words = _words(texts).hashes()
-        return [to_lists(*words), to_lists(*ngrams(words, search.seed_words))]
+        grams = [seeds_of(own, search.shapes(len(own) or 1))[0] for own in np.split(words.values, words.bounds[1:-1])]
+        return [to_lists(*words), pa.array(grams, pa.list_(pa.int64()))]
 
-    keyed = benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text").distinct()
-    return Stored(map_texts(keyed, split, "words array<bigint>, grams array<bigint>"), "items").rows
+    distinct = benchmark.selectExpr(f"{_CONTENT} AS item", "text").dropDuplicates(["item"])
+    items = map_texts(distinct, split, "words array<bigint>, grams array<bigint>")
+    return Stored(items.where("size(words) > 0"), "items").rows
 
 
-def _seeds(items: DataFrame) -> tuple[Stored, Stored]:
-    """Every ``gram`` with the ``holders``, a key for the set of items that have it, and each ``item`` of those sets."""
-    grams = items.selectExpr("item", "explode(array_distinct(grams)) AS gram")
-    seeds = Stored(aggregate(grams, ["gram"], {"holders": "bit_xor(item)"}), "seeds")
-    return seeds, Stored(seeds.join_to(grams, "gram", "item", "inner").drop("gram").distinct(), "seed-holders")
+def _scan(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Every row's ``doc_id``, the ``content`` key of its text, and the distinct ``grams`` in it that may be seeds."""
+    sizes = items.selectExpr("coalesce(sum(size(grams)), 0)", f"collect_set(least(size(words), {search.seed_words}))")
+    n_seeds, lengths = sizes.first()
+    shapes = [shape for length in lengths or [1] for shape in search.shapes(length)]
+    may_be_seed = BloomFilter.of(items.selectExpr("explode(grams) AS gram"), "gram", n_seeds).may_hold
 
+    def find(texts: pa.Array) -> list[pa.Array]:
+        words = _words(texts).hashes()
+        grams = (shape.of(words) for shape in shapes)
+        return [to_lists(*own.where(may_be_seed(own.values))) for own in grams]
 
-def _scan(docs: DataFrame, seeds: Stored, search: Search) -> Stored:
-    """Every row of the documents, with the ``grams`` that may be seeds and their ``positions`` among its words."""
-    wanted = BloomFilter.of(seeds.rows, "gram", seeds.count)
+    names = [f"grams_{number}" for number in range(len(shapes))]
+    keyed = docs.selectExpr("doc_id", f"{_CONTENT} AS content", "text")
+    found = map_texts(keyed, find, ", ".join(f"{name} array<bigint>" for name in names))
+    grams = f"array_distinct(concat({', '.join(names)})) AS grams"
+    return Stored(found.selectExpr("doc_id", "content", grams), "scanned-texts").rows
 
-    def find(texts: pa.Array) -> list[pa.Array]:
-        grams = ngrams(_words(texts).hashes(), search.seed_words)
-        is_hit = wanted.may_hold(grams.values)
-        hits = grams.where(is_hit)
-        positions = np.flatnonzero(is_hit) - grams.bounds[owners_of(hits.bounds)]
-        return [to_lists(*hits), to_lists(positions.astype(np.int32), hits.bounds)]
-
-    keyed = docs.selectExpr("doc_id", f"{_ROW} AS row", "text")
-    return Stored(map_texts(keyed, find, "grams array<bigint>, positions array<int>"), "seed-hits")
-
-
-def _candidates(scanned: Stored, seeds: Stored, holders: Stored) -> Stored:
-    """Each ``row`` and ``item`` that share a seed, with the ``positions`` of the seeds."""
-    hits = scanned.rows.selectExpr("row", "inline(arrays_zip(grams, positions)) AS (gram, position)")
-    joined = seeds.join_to(hits, "gram", "row", "inner")
-    shared = Stored(aggregate(joined, ["row", "holders"], {"positions": "collect_set(position)"}), "shared-seeds")
-    pairs = holders.join_to(shared.rows, "holders", "row", "inner")
-    merged = {"positions": "sort_array(flatten(collect_list(positions)))"}
-    return Stored(aggregate(pairs, ["row", "item"], merged), "candidates")
-
-
-def _align(docs: DataFrame, candidates: Stored, items: DataFrame, search: Search) -> DataFrame:
-    """The candidates that are leaks."""
-    worded = salted_join(candidates.rows, items.drop("grams"), ["item"], "row", "inner")
-    # A template can pair a document with the whole benchmark, so a long list of items continues in further rows.
-    parts = derive(worded, {"part": f"row_number() OVER (PARTITION BY row ORDER BY item) DIV {_ITEMS_PER_ROW}"})
-    wanted = aggregate(parts, ["row", "part"], {"items": "collect_list(struct(item_id, words, positions))"})
-    _, suspects = BloomFilter.of(candidates.rows, "row", candidates.count).split(docs.select("doc_id", "text"), _ROW)
-    texts = suspects.selectExpr("doc_id", f"{_ROW} AS row", f"{VALID_TEXT} AS text")
-    passages = texts.join(wanted.drop("part"), "row")
-    schema = StructType([passages.schema["doc_id"], items.schema["item_id"], *StructType.fromDDL(_LEAK)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def leaks_in(batch: pa.RecordBatch) -> Iterator[dict]:
-        words = _words(batch["text"])
-        hashes = words.hashes()
-        for number, document in enumerate(batch.select(["doc_id", "row"]).to_pylist()):
-            own_words = hashes.values[hashes.span(number)].view(np.int64)
-            for item in batch["items"][number].as_py():
-                if leak := search.best_alignment(np.array(item["words"]), own_words, np.array(item["positions"])):
-                    start, end = words.characters(number, leak.words)
-                    similarity = leak.score / (search.scoring.match * len(item["words"]))
-                    yield document | {"item_id": item["item_id"], "similarity": similarity, "start": start, "end": end}
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(list(leaks_in(batch)), arrow_schema) for batch in sliced(batches))
-
-    return passages.mapInArrow(align, schema)
-
-
-def _search(docs: DataFrame, benchmark: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
-    """The ids and keys of all rows, and the leaks."""
-    items = _items(benchmark, search)
-    seeds, holders = _seeds(items)
-    scanned = _scan(docs, seeds, search)
-    return scanned.rows.select("doc_id", "row"), _align(docs, _candidates(scanned, seeds, holders), items, search)
+
+def _weighed_seeds(items: DataFrame, hits: DataFrame, search: Search) -> Stored:
+    """Each ``gram`` that some text holds and that gives ``evidence`` for an ``item``, and how much is ``needed``."""
+    seeds = items.selectExpr("item", "size(words) AS n_words", "posexplode(grams) AS (number, gram)")
+    in_items = items.selectExpr("explode(array_distinct(grams)) AS gram", "false AS in_text")
+    holders = in_items.union(hits.selectExpr("gram", "true"))
+    counts = aggregate(holders, ["gram"], {"n_texts": "count_if(in_text)", "n_items": "count_if(NOT in_text)"})
+    counted = Stored(counts.where("n_items > 0"), "seed-counts").join_to(seeds, "gram", "item", "inner")
+    listed = f"struct(number, gram, n_texts, n_texts * n_items <= {search.rare_pairs:d} AS is_rare)"
+    per_item = aggregate(counted, ["item", "n_words"], {"seeds": f"sort_array(collect_list({listed}))"})
+
+    @F.arrow_udf("evidence array<bigint>, needed bigint")
+    def weigh(lengths: pa.Array, frequencies: pa.Array, rarities: pa.Array) -> pa.Array:
+        rows = zip(lengths.to_pylist(), frequencies.to_numpy(False), rarities.to_numpy(False))
+        weights = (weigh_seeds(n, search.shapes(n), *own, math.ceil(search.min_similarity * n)) for n, *own in rows)
+        return pa.array([{"evidence": evidence, "needed": needed} for evidence, needed in weights])
+
+    weighed = per_item.withColumn("weights", weigh("n_words", "seeds.n_texts", "seeds.is_rare"))
+    each = "inline(arrays_zip(seeds, weights.evidence)) AS (seed, evidence)"
+    useful = weighed.selectExpr("item", "weights.needed", each).where("evidence > 0 AND seed.n_texts > 0")
+    return Stored(useful.select("seed.gram", "item", "evidence", "needed"), "seeds")
+
+
+class Candidates:
+    """The pairs of a text and an item that are worth aligning.
+
+    Attributes:
+        rows: The ``doc_id`` of every row of the documents, with the ``content`` key of its text.
+        seeded: One row per text, item and seed that leads from the one to the other.
+        pairs: Each ``content`` and ``item`` whose seeds give enough evidence.
+    """
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> None:
+        self._docs, self._items, self._search = docs, _items(benchmark, search), search
+        scanned = _scan(docs, self._items, search)
+        hits = Stored(scanned.selectExpr("content", "explode(grams) AS gram").distinct(), "seed-hits").rows
+        self.rows = scanned.drop("grams")
+        self.seeded = _weighed_seeds(self._items, hits, search).join_to(hits, "gram", "content", "inner")
+        summed = aggregate(self.seeded, ["content", "item"], {"is_enough": "sum(evidence) >= max(needed)"})
+        self.pairs = Stored(summed.where("is_enough").drop("is_enough"), "candidates")
+
+    def leaks(self) -> DataFrame:
+        """The pairs that align well enough, with their ``similarity``, ``start`` and ``end``."""
+        worded = salted_join(self.pairs.rows, self._items.drop("grams"), ["item"], "content", "inner")
+        # A text may hold the whole benchmark, so a long list of items continues in further rows.
+        parts = derive(worded, {"part": f"row_number() OVER (PARTITION BY content ORDER BY item) DIV {_ITEMS_PER_ROW}"})
+        wanted = aggregate(parts, ["content", "part"], {"items": "collect_list(struct(item, words))"})
+        _, suspects = BloomFilter.of(self.pairs.rows, "content", self.pairs.count).split(self._docs[["text"]], _CONTENT)
+        texts = suspects.selectExpr(f"{_CONTENT} AS content", f"{VALID_TEXT} AS text").dropDuplicates(["content"])
+        search, schema = self._search, to_arrow_schema(StructType.fromDDL(_LEAKS))
+
+        def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.RecordBatch.from_pylist(list(_leaks_in(batch, search)), schema) for batch in sliced(batches))
+
+        return texts.join(wanted, "content").mapInArrow(align, _LEAKS)
+
+
+def _leaks_in(batch: pa.RecordBatch, search: Search) -> Iterator[dict]:
+    words = _words(batch["text"])
+    hashes = words.hashes()
+    for number, content in enumerate(batch["content"].to_pylist()):
+        own_words = hashes.values[hashes.span(number)].view(np.int64)
+        for item in batch["items"][number].as_py():
+            if leak := search.best_alignment(np.array(item["words"]), own_words):
+                start, end = words.characters(number, leak.words)
+                similarity = leak.score / (search.scoring.match * len(item["words"]))
+                yield {"content": content, "item": item["item"], "similarity": similarity, "start": start, "end": end}
+
+
+def _with_item_ids(leaks: DataFrame, benchmark: DataFrame) -> DataFrame:
+    ids = Stored(benchmark.selectExpr(f"{_CONTENT} AS item", "item_id").distinct(), "item-ids")
+    return ids.join_to(Stored(leaks, "leaks").rows, "item", "content", "inner").drop("item")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -152,7 +189,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     The columns are ``doc_id``, ``item_id``, ``similarity``, and the ``start`` and exclusive ``end`` in code points
     of the best passage; among equals, the first. Repeated items count once.
     """
-    return _search(docs, benchmark, search)[1].drop("row")
+    candidates = Candidates(docs, benchmark, search)
+    leaks = Stored(_with_item_ids(candidates.leaks(), benchmark), "named-leaks")
+    found = leaks.join_to(candidates.rows, "content", "doc_id", "inner")
+    return found.select("doc_id", "item_id", "similarity", "start", "end")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -160,10 +200,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
     Among equally close items the largest id is named. A clean document has similarity 0 and nulls for the rest.
     """
-    rows, leaks = _search(docs, benchmark, search)
-    summary = {"n_items": "size(collect_set(struct(item_id)))", "best": "max(struct(similarity, item_id, start, end))"}
-    flagged = Stored(aggregate(leaks, ["row"], summary), "leaks").join_to(rows, "row", "doc_id", width=2)
-    return flagged.selectExpr(
+    candidates = Candidates(docs, benchmark, search)
+    summary = {"n_items": "int(count(*))", "best": "max(struct(similarity, item_id, start, end))"}
+    closest = Stored(aggregate(_with_item_ids(candidates.leaks(), benchmark), ["content"], summary), "closest-leaks")
+    return closest.join_to(candidates.rows, "content", "doc_id", width=2).selectExpr(
         "doc_id",
         "best IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -176,7 +216,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that hold no item, with all their columns. Hardly any but the dropped ones are shuffled."""
-    leaking = Stored(_search(docs, benchmark, search)[1].select("row"), "leaking-rows")
-    clean, suspects = BloomFilter.of(leaking.rows, "row", leaking.count).split(docs, _ROW)
-    cleared = suspects.selectExpr(f"{_ROW} AS row", "struct(*) AS document").join(leaking.rows, "row", "left_anti")
-    return clean.union(cleared.select("document.*"))
+    leaking = Stored(Candidates(docs, benchmark, search).leaks().select("content").distinct(), "leaking-texts")
+    clean, suspects = BloomFilter.of(leaking.rows, "content", leaking.count).split(docs, _CONTENT)
+    packed = suspects.selectExpr(f"{_CONTENT} AS content", "struct(*) AS document")
+    return clean.union(leaking.join_to(packed, "content", "document.doc_id", "left_anti").select("document.*"))

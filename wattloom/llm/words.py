@@ -16,6 +16,13 @@ _BLANK, _LETTER, _SYMBOL = range(3)
 # First bytes and lengths in UTF-8 of U+0080 to U+00BF and U+2000 to U+2FFF: typographic quotes, dashes and signs.
 _WIDE_SYMBOLS = {0xC2: 2, 0xE2: 3}
 
+# First and past-the-last code points of the scripts that are written without spaces: Thai, Lao, Tibetan and Myanmar;
+# Khmer; kana and Han ideographs; their compatibility forms; halfwidth katakana; and the rarer ideographs.
+_UNSPACED = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x323B0)
+
+# The same for the punctuation of those scripts: the ideographic marks, and the fullwidth forms of ASCII's symbols.
+_UNSPACED_SYMBOLS = (0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+
 _OWNER_BITS = (SLICE_ROWS - 1).bit_length()
 
 
@@ -66,16 +73,32 @@ def octets(data: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=1)
 
 
+def _long_characters(data: np.ndarray, ranges: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Where those characters of three or four bytes start and end whose code points lie in the ranges."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = data.take(starts + np.arange(4)[:, None], mode="clip").astype(np.int64)
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
+    is_inside = np.searchsorted(ranges, points, "right") % 2 == 1
+    return starts[is_inside], (starts + 3 + (first >= 0xF0))[is_inside]
+
+
 class Words:
-    """The words of an array of texts. ``starts`` and ``ends`` are positions in the bytes of all the texts."""
+    """The words of an array of texts. ``starts`` and ``ends`` are positions in the bytes of all the texts.
+
+    With ``splits_unspaced``, every character of a script that is written without spaces is a word.
+    """
 
-    def __init__(self, texts: pa.Array, classes: bytes) -> None:
+    def __init__(self, texts: pa.Array, classes: bytes, *, splits_unspaced: bool = False) -> None:
         self._data, self._offsets = utf8_bytes(texts)
         kinds = np.frombuffer(bytearray(self._data).translate(classes), np.uint8)
         for first_byte, length in _WIDE_SYMBOLS.items():
             kinds[np.flatnonzero(self._data == first_byte)[:, None] + np.arange(length)] = classes[ord("-")]
-        is_cut = np.ones(len(kinds) + 1, bool)
-        is_cut[1:-1] = kinds[1:] != kinds[:-1]
+        is_cut = np.zeros(len(kinds) + 1, bool)
+        if splits_unspaced:
+            kinds[_long_characters(self._data, _UNSPACED_SYMBOLS)[0][:, None] + np.arange(3)] = classes[ord("-")]
+            is_cut[np.concatenate(_long_characters(self._data, _UNSPACED))] = True
+        is_cut[1:-1] |= kinds[1:] != kinds[:-1]
         is_cut[self._offsets] = True
         in_word = kinds != _BLANK
         self.starts = np.flatnonzero(is_cut[:-1] & in_word)
@@ -112,12 +135,13 @@ class Words:
         return int(is_character[:start].sum()), int(is_character.sum())
 
 
-def ngrams(words: Hashes, length: int) -> Hashes:
-    """A hash of every run of ``length`` words within a text, in order."""
+def ngrams(words: Hashes, length: int, gap: int | None = None) -> Hashes:
+    """A hash of every run of ``length`` words within a text, in order. An inner word at ``gap`` is ignored."""
     values = words.values.copy()
     for step in range(1, length):
         values *= GOLDEN
-        values[:-step] += words.values[step:]
+        if step != gap:
+            values[:-step] += words.values[step:]
     is_whole = np.arange(length, len(values) + length) <= np.repeat(words.bounds[1:], words.sizes)
     return Hashes(mix(values), words.bounds).where(is_whole)
 
