@@ -1,6 +1,7 @@
 """Near duplicates, against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, without_broadcasts
 from tests.support import rows_of
+from wattloom.llm import pools, queries
 from wattloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
-from wattloom.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from wattloom.llm.probminhash import probability_jaccard, signatures, similarity_of_shared, weighted_shingles
 from wattloom.llm.words import Hashes, mix
 
 LONG = prose(1, 150_000)
@@ -74,6 +76,61 @@ def test_classes_stay_the_same_with_small_tiles_and_no_broadcasts(spark):
         _check_classes(spark, Likeness(tile_rows=3))
 
 
+def _pages_of_a_template(count: int) -> list[list[str]]:
+    draw, template = random.Random(6), prose(20, 200)
+    changes = (draw.sample(range(200), 4) for _ in range(count))
+    return [[f"p{n}x{i}" if i in own else word for i, word in enumerate(template)] for n, own in enumerate(changes)]
+
+
+def _pool_links(spark, texts: list, threshold: float = 0.8, tile_rows: int = 1024) -> list[tuple[int, int]]:
+    """The links within one pool of all the texts. The tiles run here, where a test can watch them."""
+    node = "binary(string(doc_id))"
+    pool = documents(spark, list(enumerate(texts))).selectExpr("1L AS pool", f"{node} node", f"{node} class", "text")
+    rows = pools.posting_tiles(pools.profile_texts(pool, threshold, 5), tile_rows, 1 << 22).toArrow()
+    tiles = rows.select(["key", "low", "high"]).to_pandas().groupby(["key", "low", "high"]).indices.values()
+    links = (link for tile in tiles for link in pools.tile_links(rows.take(tile), threshold).to_pylist())
+    return [(int(link["node"]), int(link["other"])) for link in links]
+
+
+def test_pages_of_one_template_match_all_pairs_with_few_exact_comparisons(spark, monkeypatch):
+    pages, compared = _pages_of_a_template(1500), []
+    shingles = [brute_force.shingle_weights(" ".join(page)) for page in pages]
+    template = brute_force.shingle_weights(" ".join(prose(20, 200)))
+    holds = np.array([[shingle in own for shingle in template] for own in shingles], float)
+    shared = holds @ holds.T
+    classes = brute_force.components(range(1500), np.argwhere(np.triu(shared / (2 * 196 - shared), 1) >= 0.8).tolist())
+    assert 100 < len(set(classes.values())) < 1450
+
+    found = rows_of(find_near_duplicates(documents(spark, list(enumerate(pages)))), "doc_id", "class_id")
+    assert found == [(doc_id, max(ids)) for doc_id, ids in classes.items()]
+    monkeypatch.setattr(pools, "similarity_of_shared", lambda *pair: compared.append(1) or similarity_of_shared(*pair))
+    assert brute_force.components(range(1500), _pool_links(spark, pages)) == classes
+    assert 0 < len(compared) < 2 * len(pages)
+
+
+def test_a_pool_of_texts_with_repeated_shingles_matches_all_pairs(spark):
+    draw, verses = random.Random(7), [prose(30 + number, 6) for number in range(5)]
+    texts = [" ".join(sum(draw.choices(verses, [9, 5, 1, 1, 1], k=draw.randrange(3, 14)), [])) for _ in range(70)]
+    classes = brute_force.near_duplicate_classes(dict(enumerate(texts)), 0.75)
+    assert 10 < len(set(classes.values())) < 60
+    assert brute_force.components(range(70), _pool_links(spark, texts, 0.75, tile_rows=5)) == classes
+
+
+def test_the_query_matches_all_pairs(spark, small_folder):
+    docs = rows_of(queries.read_table(spark, small_folder, "documents"), "doc_id", "text")
+    weights = {doc_id: brute_force.shingle_weights(text) for doc_id, text in docs}
+    keys = {doc_id: set(map(hash, own)) for doc_id, own in weights.items()}
+
+    def is_linked(a: int, b: int) -> bool:
+        x, y = (np.array([weights[own].get(key, 0) for key in weights[a] | weights[b]]) for own in (a, b))
+        return sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in np.flatnonzero(x * y)) > 0.8 - 1e-9
+
+    sharing = ((a, b) for a, b in combinations(keys, 2) if not keys[a].isdisjoint(keys[b]))
+    classes = brute_force.components(keys, (pair for pair in sharing if is_linked(*pair)))
+    found = rows_of(queries.near_duplicates(spark, small_folder))
+    assert found == [(doc_id, max(ids), len(ids), doc_id == max(ids)) for doc_id, ids in classes.items()]
+
+
 def test_odd_rows(spark):
     assert rows_of(find_near_duplicates(documents(spark, ODD_ROWS))) == [
         (None, None, 1, True),

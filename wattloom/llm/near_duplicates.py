@@ -8,12 +8,14 @@ No bucket is capped, and none is expanded into all its pairs:
 1. Each member is verified against its bucket's pivot, the most central member. That settles groups of copies.
 2. Buckets that still hold several classes are pooled by their pivot's class. Members that have too few registers in
    common with all other classes together are near none, and leave; that empties the buckets of a shared passage.
-   The remaining members outside the pivot's class are then verified against their whole pool.
+3. Pools that still share a class are merged, so that every text is in one. An exact join finds their links, through
+   an inverted index with prefix and weight filters; see ``pools``.
 
-Verification reads only those texts again, in tiles of bounded size, and a tile emits only links that join classes.
+Verification reads only those texts again, works in tiles of bounded size, and emits only links that join classes.
 With the defaults a pair at exactly 0.8 is overlooked less than once in 10,000 times, and one at 0.9 hardly ever.
 
-Texts without words are all equal, null among them. In a class the largest ``doc_id`` stays; null is smallest.
+Texts of any length are read whole. Those without words are all equal, null among them.
+In a class the largest ``doc_id`` stays; null is smallest.
 """
 
 import math
@@ -28,6 +30,7 @@ from wattloom.llm.batches import TEXT, VALID_TEXT, map_texts, matrix_to_lists
 from wattloom.llm.bloom import BloomFilter
 from wattloom.llm.components import connected_components
 from wattloom.llm.exact_duplicates import DIGEST, one_per_text
+from wattloom.llm.pools import posting_tiles, profile_texts, tile_links
 from wattloom.llm.probminhash import REGISTERS, signatures, spanning_links, weighted_shingles
 from wattloom.llm.tables import Stored
 from wattloom.operators.aggregates import aggregate
@@ -50,7 +53,7 @@ class Likeness(NamedTuple):
         shingle_words: The length of a shingle.
         band_registers: The length of a band. Lower it together with the threshold.
         tile_rows: About the most texts along one side of a tile.
-        tile_bytes: About the most bytes of text along one side of a tile.
+        tile_bytes: About the most bytes of texts, or of their deviations, along one side of a tile.
     """
 
     threshold: float = 0.8
@@ -125,12 +128,11 @@ def _with_class(rows: DataFrame, classes: Stored, node: str, name: str, spread_b
 
 
 def _unsettled_pools(members: DataFrame, classes: Stored) -> Stored:
-    """The members of buckets with pairs yet to compare. Those outside the pivot's class are the pool's probes."""
+    """The members of buckets with pairs yet to compare, each in the ``pool`` of the bucket's pivot's class."""
     classed = _with_class(_with_class(members, classes, "node", "class", "bucket"), classes, "pivot", "pool", "node")
     buckets = aggregate(classed, ["bucket"], {"is_open": "bool_or(class != pool) AND count(*) > 1"}).where("is_open")
     unsettled = Stored(buckets, "unsettled-buckets").join_to(classed, "bucket", "node", "left_semi")
-    pools = unsettled.selectExpr("pool", "node", "class", "bytes", "class != pool AS is_probe").distinct()
-    return Stored(pools, "unsettled-pools")
+    return Stored(unsettled.select("pool", "node", "class").distinct(), "unsettled-pools")
 
 
 def _thin_out(pools: Stored, signed: DataFrame, likeness: Likeness) -> DataFrame:
@@ -145,26 +147,25 @@ def _thin_out(pools: Stored, signed: DataFrame, likeness: Likeness) -> DataFrame
     return pools.rows.join(viable, "node", "left_semi")
 
 
+def _texts_of(nodes: Stored, docs: DataFrame) -> DataFrame:
+    """The ``text`` of every ``node`` of a table, and of a few others, once each."""
+    texts = docs if nodes.count else docs.limit(0)
+    _, needed = BloomFilter.of(nodes.rows, "xxhash64(node)", nodes.count).split(texts, f"xxhash64({_NODE})")
+    return needed.selectExpr(f"{_NODE} AS node", f"{VALID_TEXT} AS text").dropDuplicates(["node"])
+
+
 def _tiles(pools: Stored, likeness: Likeness) -> DataFrame:
-    """Deal a pool's probes to rows of tiles and all its members to columns, so that each such pair meets in a tile."""
+    """Deal a pool's members to tiles of bounded size, and its probe to all of them."""
     load = f"greatest(1 / {likeness.tile_rows}, bytes / {likeness.tile_bytes})"
-    sides = {"height": f"ceil(sum(if(is_probe, {load}, 0)))", "width": f"ceil(sum({load}))", "size": "count(*)"}
-    shapes = Stored(aggregate(pools.rows, ["pool"], sides).where("height > 0 AND size > 1"), "shapes", pools.count)
-    places = {"row": "pmod(xxhash64(node), height)", "column": "pmod(xxhash64(node), width)"}
-    placed = derive(shapes.join_to(pools.rows, "pool", "node", "inner"), places)
-    down = "sequence(column, column + (height - 1) * width, width)"
-    across = "if(is_probe, sequence(row * width, row * width + width - 1), array())"
-    tiled = derive(placed, {"tile": f"explode(array_union({down}, {across}))"})
-    return tiled.selectExpr("pool", "tile", "node", "class", "is_probe AND tile div width = row AS is_probe")
+    shapes = Stored(aggregate(pools.rows, ["pool"], {"n_tiles": f"ceil(sum({load}))"}), "shapes", pools.count)
+    tile = "explode(if(is_probe, sequence(0, n_tiles - 1), array(pmod(xxhash64(node), n_tiles)))) AS tile"
+    return shapes.join_to(pools.rows, "pool", "node", "inner").selectExpr("pool", tile, "node", "class", "is_probe")
 
 
 def _verify(pools: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
-    """Links of ``node`` and ``other`` that connect each pool's probes with all members that are similar enough."""
+    """Links of ``node`` and ``other`` that connect each pool's probe with all members that are similar enough."""
     pools = Stored(pools, "pools")
-    texts = docs if pools.count else docs.limit(0)
-    _, needed = BloomFilter.of(pools.rows, "xxhash64(node)", pools.count).split(texts, f"xxhash64({_NODE})")
-    needed = needed.selectExpr(f"{_NODE} AS node", f"{VALID_TEXT} AS text").dropDuplicates(["node"])
-    tiles = salted_join(_tiles(pools, likeness), needed, ["node"], "tile", "inner")
+    tiles = salted_join(_tiles(pools, likeness), _texts_of(pools, docs), ["node"], "tile", "inner")
 
     def link(tile: pa.Table) -> pa.Table:
         classes = tile["class"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -175,14 +176,26 @@ def _verify(pools: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
     return Stored(tiles.groupBy("pool", "tile").applyInArrow(link, "node binary, other binary"), "verified-links")
 
 
+def _join_pools(pools: DataFrame, docs: DataFrame, likeness: Likeness) -> Stored:
+    """Links that connect the classes of all similar texts in the same or in overlapping pools."""
+    merged = connected_components(pools.selectExpr("class AS node", "pool AS other"))
+    members = _with_class(pools.select("node", "class").distinct(), merged, "class", "pool", "node")
+    members = Stored(derive(members, {"pool": "xxhash64(pool)"}), "pool-members")
+    texts = members.join_to(_texts_of(members, docs), "node", "node", "inner")
+    profiles = profile_texts(texts, likeness.threshold, likeness.shingle_words)
+    tiles = posting_tiles(profiles, likeness.tile_rows, likeness.tile_bytes).groupBy("key", "low", "high")
+    links = tiles.applyInArrow(lambda tile: tile_links(tile, likeness.threshold), "node binary, other binary")
+    return Stored(links, "further-links")
+
+
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Every row's ``doc_id``, ``node`` and ``class``."""
     signed = _sign(docs, likeness)
     neighbours = _neighbours(signed, likeness)
     members = _members(neighbours)
     classes = connected_components(_verify(_pools_of_pivots(members, neighbours, likeness), docs, likeness).rows)
-    further = _verify(_thin_out(_unsettled_pools(members, classes), signed, likeness), docs, likeness)
-    if further.count:
+    unsettled = Stored(_thin_out(_unsettled_pools(members, classes), signed, likeness), "thinned-pools")
+    if unsettled.count and (further := _join_pools(unsettled.rows, docs, likeness)).count:
         classes = connected_components(further.rows.union(classes.rows))
     return _with_class(signed.select("doc_id", "node"), classes, "node", "class", "doc_id")
 

@@ -10,7 +10,7 @@ from wattloom.llm.words import AT_WHITESPACE, GOLDEN, Hashes, Words, mix, ngrams
 
 REGISTERS = 128
 
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 
 def weighted_shingles(texts: pa.Array, length: int) -> tuple[Hashes, np.ndarray]:
@@ -55,13 +55,20 @@ def probability_jaccard(
 ) -> float:
     """The exact similarity of two weighted sets: the sum over shared i of 1 / sum over j of max(xj / xi, yj / yi).
 
-    With equal weights it is the Jaccard index. In the order of x / y, each inner sum is two running sums.
+    With equal weights it is the Jaccard index.
     """
     _, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    order = np.argsort(left_weights[in_left] / right_weights[in_right])
-    x, y = left_weights[in_left[order]], right_weights[in_right[order]]
-    where_y_leads = right_weights.sum() - y.sum() + y.cumsum()
-    where_x_leads = left_weights.sum() - x.cumsum()
+    return similarity_of_shared(left_weights[in_left], right_weights[in_right], left_weights.sum(), right_weights.sum())
+
+
+def similarity_of_shared(x: np.ndarray, y: np.ndarray, x_total: float, y_total: float) -> float:
+    """The same from the two sets' weights of their shared elements, and their total weights.
+
+    In the order of x / y, each inner sum is two running sums.
+    """
+    order = np.argsort(x / y)
+    x, y = x[order], y[order]
+    where_y_leads, where_x_leads = y_total - y.sum() + y.cumsum(), x_total - x.cumsum()
     return float(np.sum(1 / (where_y_leads / y + where_x_leads / x)))
 
 
@@ -79,7 +86,7 @@ def spanning_links(
     starts, weights = shingles.bounds[:-1], np.concatenate([own for _, own in parts])
     shares = weights / np.repeat(np.add.reduceat(weights, starts), shingles.sizes)
 
-    links, classes, probe_shares, least = [], classes.copy(), np.zeros(len(distinct)), threshold - _ROUNDING
+    links, classes, probe_shares, least = [], classes.copy(), np.zeros(len(distinct)), threshold - ROUNDING
     for probe in probes:
         own = shingles.span(probe)
         probe_shares[numbers[own]] = shares[own]
