@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
+import pyarrow.compute as pc
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, table
-from wattloom import Deliveries, SavedTable, Settings, cli
+from wattloom import Deliveries, SavedFeatures, SavedTable, Settings, cli
 from wattloom.jobs.corrections import CorrectedReadings
 from wattloom.jobs.loading import load_source_files
-from wattloom.jobs.training_sets import build_training_sets
+from wattloom.jobs.training_sets import build_training_sets, extend_training_sets
 from wattloom.operators.columns import MissingColumnsError
 from wattloom.plans.weather import clean_weather
 from wattloom.quality.feeds import RepeatedKeysError, repeated_keys, require_unique_keys
@@ -39,14 +40,21 @@ def test_building_replaces_earlier_output_with_both_training_sets(spark, odd_fol
     report = {row.dataset: row for row in build_training_sets(spark, csv_folder, str(tmp_path)).collect()}
 
     features, samples = (run_sql(STATEMENTS[name], odd_folder) for name in ("feature_table", "tensor_dataset"))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/features"), features)
+    undeclared = pc.equal(features["county"], 40).cast("float")
+    saved = SavedFeatures(spark, str(tmp_path))
+    assert_same_rows(spark.table(saved.table.name), features.append_column("product_type_7", undeclared))
+    assert saved.table.partitions() == set(features["data_block_id"].to_pylist())
     assert_same_rows(SavedTable(spark, f"{tmp_path}/tensors").read(), samples)
     n_missing = sum(column.null_count for column in features.columns)
-    assert report["features"][1:] == (len(features), 201 * len(features), n_missing, 0)
+    assert report["features"][1:] == (len(features), 202 * len(features), n_missing, 0)
     assert report["date"][1:] == (len(samples), len(samples), 0, 1)
     shapes = dict(rows_of(SavedTable(spark, f"{tmp_path}/tensors_report").read(), "dataset", "largest_shape"))
     assert (shapes["x1"], shapes["y"]) == ("[24, 5, 8, 14, 16]", "[24, 8, 14, 7]")
 
+    saved.table.replace_partitions(saved.read([]), [9])
+    assert rows_of(extend_training_sets(spark, csv_folder, str(tmp_path))) == [("features", [9]), ("tensors", [])]
+    assert saved.read().count() == len(features)
+
 
 def test_nothing_is_written_when_a_source_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):

@@ -81,6 +81,32 @@ def test_the_baseline_never_shuffles_readings_or_counties_by_group_alone(spark,
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_piece", "_their__piece"]
 
 
+def test_the_baseline_spreads_hot_keys_by_its_saved_counts_and_starts_no_job(spark, data, tmp_path):
+    readings = data.kept(READINGS).where("data_block_id < 5")
+    original = readings.where("is_consumption = 1").orderBy("row_id").limit(1).drop("row_id", "target")
+    unlabelled = original.selectExpr("*", "double(NULL) AS target", "explode(sequence(1000001L, 1150000L)) AS row_id")
+    skewed = readings.unionByName(unlabelled)
+    unaware = LogLinearBaseline.fit(readings, "target", str(tmp_path))
+    LogLinearBaseline.fit(skewed, "target", str(tmp_path))
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        baseline = LogLinearBaseline.load(spark, str(tmp_path))
+        baseline.reverse(baseline.transform(skewed, "target", "label"), "label", "restored")
+        spark.range(1).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    for model in (baseline, unaware.recounted(skewed)):
+        with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+            copies = model.transform(skewed, "target", "label").where("row_id > 1000000")
+            tasks = copies.selectExpr("spark_partition_id() AS task", "baseline").toPandas()
+        assert (model.n_hot, len(tasks), tasks.baseline.nunique()) == (1, 150_000, 1)
+        assert tasks.task.value_counts(normalize=True).max() < 0.4
+    assert len(tracker.getJobIdsForGroup("planning")) == 1
+
+
 def test_a_large_grid_is_joined_only_after_repeats_are_gone(spark, data, plan_of):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_ROWS_SETTING: "5"}):
         branch = _first_branch(plan_of(weather_grid(data, FORECAST)))

@@ -1,20 +1,18 @@
-"""Reading CSV, and saving tables so that a stop midway does no harm."""
+"""Reading the feeds, and finding the folder that a cluster shares."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, rows_of, session_settings, table
-from wattloom import Deliveries, SavedTable
+from tests.support import assert_same_rows, rows_of, session_settings
+from wattloom import Deliveries
 from wattloom.operators.columns import MissingColumnsError, derive
 from wattloom.plans.weather import unify
 from wattloom.sources.csv_files import read_csv, write_csv
-from wattloom.sources.files import Folder, shared_folder
+from wattloom.sources.files import shared_folder
 from wattloom.sources.schemas import CLIENTS, FORECAST, GAS, READINGS, STATIONS
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -72,80 +70,6 @@ class TestCsv:
             read_csv(spark, str(tmp_path), CLIENTS).collect()
 
 
-class TestSavedTables:
-    @pytest.fixture
-    def rows(self, spark):
-        return lambda *rows: table(spark, "day bigint, value int", rows)
-
-    @pytest.fixture
-    def saved(self, spark, tmp_path, rows):
-        saved = SavedTable(spark, str(tmp_path), "day")
-        saved.replace(rows((1, 10), (2, 20), (11, 30)))
-        return saved
-
-    def test_a_table_can_be_replaced_by_something_derived_from_it(self, saved):
-        before = saved.read()
-        after = saved.replace(before.where("day > 1").selectExpr("day", "value + 1 AS value"))
-        assert after.dtypes == before.dtypes == [("day", "bigint"), ("value", "int")]
-        assert rows_of(after) == [(2, 21), (11, 31)]
-
-    @pytest.mark.parametrize("partition_by", [None, "day"])
-    def test_after_a_rerun_a_plain_read_gives_only_the_current_rows(self, spark, tmp_path, rows, partition_by):
-        for value in (1, 2):
-            SavedTable(spark, str(tmp_path), partition_by).replace(rows((5, value), (value, value)))
-        plain = spark.read.parquet(str(tmp_path))
-        assert (sorted(plain.columns), rows_of(plain, "day", "value")) == (["day", "value"], [(2, 2), (5, 2)])
-        assert pq.read_table(tmp_path).num_rows == 2
-
-    def test_a_later_run_sets_replaced_files_aside_and_deletes_nothing(self, spark, saved, rows, tmp_path):
-        (tmp_path / "day=1" / "notes.txt").write_text("not the table's")
-        later = SavedTable(spark, saved.path, "day")
-        later.replace_partitions(rows((1, 11)), [1])
-        (folder,) = later.superseded_folders()
-        assert [pq.read_table(file)["value"].to_pylist() for file in Path(folder).glob("*/*.parquet")] == [[10]]
-        assert (tmp_path / "day=1" / "notes.txt").exists() and later.read().count() == 3
-
-    def test_storage_stays_bounded_over_many_batches(self, saved, rows, tmp_path):
-        sizes = []
-        for batch in range(20):
-            saved.replace_partitions(rows((1, batch)), [1])
-            sizes.append(len(list(tmp_path.rglob("*"))))
-        assert sizes[-1] == sizes[3] and len(list(tmp_path.rglob("*.parquet"))) == 3
-
-    @pytest.mark.parametrize("renames", [0, 2, 4])
-    def test_a_swap_that_was_interrupted_is_ended_by_the_next_access(self, spark, saved, rows, monkeypatch, renames):
-        permits, rename = iter(range(renames)), Folder.rename
-        with monkeypatch.context() as patch, pytest.raises(StopIteration):
-            patch.setattr(Folder, "rename", lambda *arguments: (next(permits), rename(*arguments)))
-            SavedTable(spark, saved.path, "day").replace(rows((1, 0), (3, 0)))
-        assert rows_of(SavedTable(spark, saved.path, "day").read()) == [(1, 0), (3, 0)]
-
-    def test_a_failed_write_leaves_the_table_as_it_was(self, saved):
-        with pytest.raises(SPARK_ERRORS):
-            saved.replace(saved.read().selectExpr("day", "if(day = 2, raise_error('lost'), value) AS value"))
-        assert rows_of(saved.read()) == [(1, 10), (2, 20), (11, 30)]
-
-    def test_partitions_can_be_replaced_and_emptied(self, saved, rows):
-        saved.replace_partitions(rows((3, 40)), [1, 3])
-        assert (rows_of(saved.read()), saved.partitions()) == ([(2, 20), (3, 40), (11, 30)], {2, 3, 11})
-        with pytest.raises(ValueError, match="not being replaced"):
-            saved.replace_partitions(rows((2, 0)), [3])
-
-    def test_a_batch_that_is_appended_again_counts_once(self, saved, rows):
-        for batch_id in (1, 11, 1):
-            assert saved.append(rows((2, batch_id)), batch_id) == {2}
-        assert rows_of(saved.read().where("day = 2")) == [(2, 1), (2, 11), (2, 20)]
-
-    def test_an_empty_table_keeps_its_schema(self, saved, rows):
-        emptied = saved.replace(rows())
-        assert (emptied.dtypes, emptied.count()) == ([("day", "bigint"), ("value", "int")], 0)
-
-    def test_a_table_that_was_never_completed_does_not_exist(self, spark, tmp_path):
-        (tmp_path / "_incoming" / "run-interrupted").mkdir(parents=True)
-        with pytest.raises(FileNotFoundError):
-            SavedTable(spark, str(tmp_path)).read()
-
-
 def test_a_feed_may_hold_its_times_as_text(spark, odd_folder):
     data = Deliveries.from_parquet(spark, odd_folder)
     as_text = derive(data.raw(READINGS), {"datetime": "string(datetime)"})

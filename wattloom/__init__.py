@@ -4,11 +4,13 @@ import sys
 
 from pyspark import cloudpickle
 
+from wattloom.jobs.saved_features import SavedFeatures
+from wattloom.jobs.saved_samples import SavedSamples
 from wattloom.plans.deliveries import Deliveries
 from wattloom.settings import HourSpan, Settings
 from wattloom.sources.saved_tables import SavedTable
 
-__all__ = ["Deliveries", "HourSpan", "SavedTable", "Settings"]
+__all__ = ["Deliveries", "HourSpan", "SavedFeatures", "SavedSamples", "SavedTable", "Settings"]
 
 # Ship the little Python that runs in tasks with each job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

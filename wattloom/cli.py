@@ -9,7 +9,9 @@ from wattloom.jobs.backtest import backtest_transforms
 from wattloom.jobs.cleaning import clean_sources
 from wattloom.jobs.forecasting import forecast_delivery, train_forecaster
 from wattloom.jobs.loading import load_source_files, parse_source_files
-from wattloom.jobs.training_sets import build_training_sets
+from wattloom.jobs.training_sets import build_training_sets, extend_training_sets
+from wattloom.jobs.weather_forecasting import predict_weather, train_weather_network
+from wattloom.plans.blocks import newest_blocks
 from wattloom.queries.catalogue import QUERIES
 from wattloom.session import build_session
 from wattloom.sources.csv_files import read_csv
@@ -39,13 +41,28 @@ def _backtest(spark: SparkSession, input_folder: str, output_folder: str) -> Dat
     return forecasts.select("transform", "mae", "is_best").distinct()
 
 
+def _train_weather(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Train the weather network on all labelled deliveries of the seven CSV sources, and save it."""
+    train_weather_network(parse_source_files(spark, input_folder), output_folder)
+
+
+def _predict_weather(spark: SparkSession, input_folder: str, output_folder: str, model: str) -> DataFrame:
+    """Predict the weather of the newest week's deliveries with a saved network, by grid point and by reading."""
+    data = parse_source_files(spark, input_folder)
+    newest = newest_blocks(data.blocks.table, data.settings.holdout_blocks)
+    return predict_weather(data.only(newest), model, output_folder)
+
+
 _JOBS = {
     "build": build_training_sets,
+    "extend": extend_training_sets,
     "load": load_source_files,
     "clean": _clean_source_files,
     "train": _train,
     "forecast": _forecast,
     "backtest": _backtest,
+    "train-weather": _train_weather,
+    "predict-weather": _predict_weather,
 }
 
 
@@ -62,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job))
         command.add_argument("input_folder", help="the folder that holds the CSV sources")
         command.add_argument("output_folder", help="the folder under which the tables are saved")
-    commands.choices["forecast"].add_argument("--model", required=True, help="the output folder of 'train'")
+    for name, trainer in (("forecast", "train"), ("predict-weather", "train-weather")):
+        commands.choices[name].add_argument("--model", required=True, help=f"the output folder of '{trainer}'")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet feeds.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("input_folder", help="the folder that holds the Parquet feeds")
@@ -85,4 +103,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = QUERIES[options.name](spark, options.input_folder)
         if options.save:
             result = SavedTable(spark, options.save).replace(result)
-    result.show(options.rows, truncate=40)
+    if result is not None:
+        result.show(options.rows, truncate=40)

@@ -19,7 +19,7 @@ _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # The column that names a row's piece of a salted key, and the most rows that one piece should have.
 PIECE = "_piece"
-_ROWS_PER_PIECE = 10_000
+ROWS_PER_PIECE = 10_000
 
 
 class Slot(NamedTuple):
@@ -83,8 +83,14 @@ class Salting(NamedTuple):
     @classmethod
     def of(cls, counted: DataFrame, keys: Sequence[str], row_id: str) -> "Salting":
         """Count the rows of every key, once."""
-        pieces = aggregate(counted, keys, {"_pieces": f"int(ceil(count(*) / {_ROWS_PER_PIECE}))"})
-        return cls(counted, keys, row_id, *pin_if_small(pieces.where("_pieces > 1")))
+        counts = aggregate(counted, keys, {"_rows": "count(*)"})
+        return cls(counted, keys, row_id, *pin_if_small(cls.hot_keys(counts, keys, "_rows")))
+
+    @staticmethod
+    def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+        """``hot`` for a table that has each key's ``count`` of rows already."""
+        pieces = {"_pieces": f"int(ceil({quote(count)} / {ROWS_PER_PIECE}))"}
+        return project(counts.where(f"{quote(count)} > {ROWS_PER_PIECE}"), keys, pieces)
 
     def _with_piece(self, df: DataFrame, salt: str) -> DataFrame:
         """``salt`` may use the key's number of ``_pieces``."""

@@ -50,6 +50,12 @@ class Blocks:
         """The same for some of the blocks."""
         return Blocks(self.table.where(is_in(BLOCK, block_ids)), min(self.count, len(block_ids)))
 
+    def in_latest_month(self) -> set[int]:
+        """The blocks whose target day lies in the same year and month as the latest target day."""
+        months = dict(self.table.selectExpr(BLOCK, "12 * year(anchor) + month(anchor)").collect())
+        latest = max(months.values(), default=None)
+        return {block for block, month in months.items() if month == latest}
+
     def lookup(self, per_block: DataFrame, rows_each: int = 1) -> DataFrame:
         """Prepare a table with at most ``rows_each`` rows per block for a join: broadcast if that is few."""
         return broadcast_if_bounded(per_block, self.count * rows_each)

@@ -31,6 +31,8 @@ _PREFIXES = {OBSERVED: "his_wea_", FORECAST: "for_wea_"}
 # Observations are matched to a reading by its clock hour, whatever the day, and forecasts by its exact time.
 _MATCHED_BY = {OBSERVED: "hour", FORECAST: "datetime"}
 
+_MAY_LEND = "array_contains(donors, county)"
+
 
 def clean_points(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
     """A feed's clean rows, without those that no county mean could depend on."""
@@ -82,7 +84,7 @@ class CountyWeather:
             STEP,
             [source.name for source in points],
             data.settings.county_donors,
-            may_lend="array_contains(donors, county)",
+            may_lend=_MAY_LEND,
         )
 
         def by_time(source: Source) -> str:
@@ -170,6 +172,22 @@ class CountyWeather:
         return project(picked, readings.columns, columns | _elements("statistics", names))
 
 
+def with_county_means(
+    readings: DataFrame, points: DataFrame, data: Deliveries, measures: Sequence[str], prefix: str
+) -> DataFrame:
+    """Add the means of hourly measures over the points of each reading's county, in its block and at its exact time.
+
+    A county borrows from its donor as it does for the weather feeds.
+    """
+    hourly = mean_by(points.where("county IS NOT NULL"), [*COUNTY_DAY, "datetime"], measures)
+    hourly = project(hourly, [*COUNTY_DAY, "datetime"], {"means": array(map(quote, measures))})
+    lending = data.blocks.annotate(hourly, "donors")
+    days = pack_with_donors(lending, "county", [BLOCK], "datetime", ["means"], data.settings.county_donors, _MAY_LEND)
+    joined = attach(readings, days, COUNTY_DAY, data.reading_salts)
+    picked = derive(joined, {"means": "try_element_at(means, datetime)"})
+    return project(picked, readings.columns, _elements("means", [prefix + name for name in measures]))
+
+
 def _vector_for_row(source: Source) -> str:
     # Catalyst would inline a subscript into every measure, and carry the whole map up to the last projection.
     return f"try_element_at({source.name}, {_MATCHED_BY[source]})"

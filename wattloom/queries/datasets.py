@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.sql import is_in
 from wattloom.jobs import cleaning
 from wattloom.jobs.refresh import CorrectedFeatures
-from wattloom.jobs.training_sets import sample_table, save_feature_table, save_tensor_dataset
-from wattloom.keys import STEP
-from wattloom.operators.encoding import one_hot_array, vocabulary_levels
+from wattloom.jobs.saved_features import SavedFeatures
+from wattloom.jobs.saved_samples import SavedSamples
+from wattloom.keys import BLOCK, STEP
+from wattloom.operators.encoding import declared_levels, one_hot_array, vocabulary_levels
+from wattloom.operators.profiles import column_means, count_values
 from wattloom.plans import features, tensors
+from wattloom.plans.blocks import block_ids
 from wattloom.plans.counties import CountyWeather
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import tile_weights
@@ -51,8 +55,21 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the feature table, and report its size and its missing values."""
-    return save_feature_table(feature_table(spark, folder), run_folder(spark, "feature-table"))
+    """Save the feature table by block, and report its size and its missing values."""
+    data, saved = Deliveries.from_parquet(spark, folder), SavedFeatures(spark, run_folder(spark, "feature-table"))
+    return saved.replace(data, declared_levels(data.settings.categories))
+
+
+def extend_saved_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the features up to the latest month, add that month in a second run, and profile every saved block."""
+    data, output = Deliveries.from_parquet(spark, folder).prepare(), run_folder(spark, "extended-features")
+    SavedFeatures(spark, output).extend(data.only(block_ids(data.blocks.table) - data.blocks.in_latest_month()))
+    SavedFeatures(spark, output).extend(data)
+
+    saved = SavedFeatures(spark, output)
+    profile = column_means(rows := saved.read(), [BLOCK], features.value_columns(rows))
+    is_new = f"{is_in('column_name', saved.newest_indicators())} AS is_new"
+    return profile.selectExpr(BLOCK, "column_name", "position", is_new, "n_rows", "n_missing", "mean_value")
 
 
 def refresh_corrected_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +114,14 @@ def grid_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tensor_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and save the network's samples, one per labelled delivery and tile."""
-    data, output = Deliveries.from_parquet(spark, folder), run_folder(spark, "tensor-dataset")
-    save_tensor_dataset(tensors.tensor_dataset(data), data, output)
-    return sample_table(spark, output).read()
+    data = Deliveries.from_parquet(spark, folder)
+    saved = SavedSamples(data, run_folder(spark, "tensor-dataset"))
+    saved.replace(tensors.tensor_dataset(data))
+    return saved.read()
+
+
+def write_tensor_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the network's samples a few blocks at a time, and count each saved block's values and missing values."""
+    saved = SavedSamples(Deliveries.from_parquet(spark, folder), run_folder(spark, "tensor-dataset"))
+    saved.extend()
+    return count_values(saved.read(), [BLOCK], tensors.TENSORS)

@@ -1,21 +1,14 @@
 """Small file operations on any file system that Spark can reach. A run removes only what it made itself."""
 
-import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-# Where a folder keeps what earlier runs wrote and later ones replaced. Parquet readers do not look there.
-SUPERSEDED = "_superseded"
-
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_RECORDS = "_current"
-_KEPT_RECORDS = 3
 
 _scoped_folders: ContextVar[list["Folder"]] = ContextVar("scoped_folders")
 
@@ -43,7 +36,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for an intermediate table. It is removed when its ``scratch_scope``, or else the application, ends."""
     folder = Folder(spark, run_folder(spark, purpose))
-    folder.create_until_exit()
+    folder.create(until_exit=True)
     _scoped_folders.get([]).append(folder)
     return f"{folder.path}/rows"
 
@@ -58,7 +51,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_folders.reset(outer)
         for folder in folders:
-            folder.remove("")
+            folder.remove()
 
 
 def materialize(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -68,92 +61,65 @@ def materialize(df: DataFrame, path: str, options: Mapping[str, str] | None = No
 
 
 class Folder:
-    """A folder on the cluster's file system, which need not exist yet."""
+    """A folder on the cluster's file system, which need not exist yet. It ``is_own`` if this object made it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
+        self.path, self.is_own = str(path).rstrip("/"), False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_records: set[str] = set()
+        self._files = self._child().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def _child(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._child()).toString()
 
-    def create_until_exit(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        path = self._hadoop_path(self.path)
-        if self._files.exists(path):
+    def create(self, *, until_exit: bool = False) -> None:
+        """Make the folder, which must be new. With ``until_exit`` it is removed when the application ends."""
+        if self.holds():
             raise FileExistsError(f"{self.path} was not made by this run")
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-
-    def holds(self, name: str) -> bool:
-        """Whether a file or folder of that name is there."""
+        self._files.mkdirs(self._child())
+        self.is_own = True
+        if until_exit:
+            self._files.deleteOnExit(self._child())
+
+    def remove(self) -> None:
+        """Delete the folder, which this object must have made."""
+        if not self.is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._child(), True)
+        self._files.cancelDeleteOnExit(self._child())
+
+    def holds(self, name: str = "") -> bool:
+        """Whether a file or folder of that name is there; without a name, whether the folder itself is."""
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """Every path within the folder that matches a glob pattern, sorted."""
-        depth = pattern.count("/") + 1
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
+        depth, matches = pattern.count("/") + 1, self._files.globStatus(self._child(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file a new name within the folder, unless someone else has just done so."""
-        target = self._child(new_name)
-        self._files.mkdirs(target.getParent())
-        try:
-            is_renamed = self._files.rename(self._child(name), target)
-        except Py4JJavaError:
-            if not self.holds(new_name):
-                raise
-        else:
-            if not (is_renamed or self.holds(new_name)):
-                raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
-
-    def remove(self, name: str) -> None:
-        """Delete a file or folder that the caller has made in this run."""
-        self._files.delete(self._child(name), True)
-
-    def read_record(self) -> dict | None:
-        """The JSON record that was last published here, with its ``version``, or ``None``."""
-        records = self._matches(f"{_RECORDS}/*.json")
-        if not records:
-            return None
-        stream = self._files.open(records[-1].getPath())
+        """Give a file a new name within the folder, which this object must have made."""
+        if not (self.is_own and self._files.rename(self._child(name), self._child(new_name))):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which must be new."""
+        stream = self._files.create(self._child(name), False)
         try:
-            return json.loads(stream.readAllBytes())
+            stream.write(text.encode())
         finally:
             stream.close()
 
-    def require_record(self) -> dict:
-        """The same, but it is an error if there is none."""
-        record = self.read_record()
-        if record is None:
-            raise FileNotFoundError(f"nothing has been saved at {self.path}")
-        return record
-
-    def publish_record(self, record: dict, after: dict | None) -> None:
-        """Publish the JSON record that follows ``after``. It appears whole or not at all.
-
-        The last few records stay, for readers that are just opening one. An older one is deleted if this object
-        published it, and set aside otherwise.
-        """
-        version = after["version"] + 1 if after else 1
-        name = f"{_RECORDS}/{version:010d}.json"
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        if not self.holds(name):
+            raise FileNotFoundError(f"{self.path} lacks {name}")
+        stream = self._files.open(self._child(name))
         try:
-            stream.write(json.dumps(record | {"version": version}).encode())
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path} was written by someone else in the meantime")
-        self._own_records.add(name)
-        for old in self.names(f"{_RECORDS}/*.json")[:-_KEPT_RECORDS]:
-            if old in self._own_records:
-                self._own_records.discard(old)
-                self.remove(old)
-            else:
-                self.rename(old, f"{SUPERSEDED}/{old}")

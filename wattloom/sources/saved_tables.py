@@ -1,38 +1,44 @@
-"""Parquet outputs that can be replaced safely, and that any Parquet reader can read.
+"""Parquet outputs that a rerun can replace, whole or by partition, without deleting or moving an earlier run's files.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist, and cannot read from the folder that it
-writes. So a write here first goes to a hidden folder. A small record then commits it, and the old files are swapped
-for the new. A job that stops before the record leaves the table as it was; after it, the next access ends the swap.
-
-Replaced files are deleted only if the same object wrote them, as in the batches of a stream. Those of earlier runs
-are kept under ``_superseded``, where readers do not look.
+Spark writes and commits the rows in a new version folder, and an external table in Spark's catalog is then pointed
+at it: the whole table, or only the partitions that were written. ``spark.table(name)`` therefore gives whole old rows
+or whole new rows, wherever a run stops. A catalog that is behind, or does not outlive its session, catches up when the
+table is next opened.
 """
 
+import hashlib
+import re
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from wattloom.functions.sql import named, quote
-from wattloom.sources.files import SUPERSEDED, Folder
+from wattloom.functions.sql import is_in, literal, quote
+from wattloom.operators.columns import derive
+from wattloom.sources.versions import Version, Versions
 
 # Options for rows of a megabyte. Readers decode a whole row group at once, so small groups keep any reader within
 # its memory, whatever its batch size.
 LARGE_ROWS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
 
-_INCOMING = "_incoming"
+# Parquet readers that take all versions for one table trip over this file, instead of mixing old and new rows.
+_WARNING_FILE = "README.txt"
+_WARNING = "This folder holds several versions of a table. Read it with wattloom.SavedTable or through the catalog.\n"
 
-# A file of the table is named ``[<partition>/]<write><mark><rest of Spark's name>``.
-_MARK = ".part-"
+_COMMENT = "Saved by wattloom"
+_CATALOG_LOCK = threading.RLock()
 
 
 class SavedTable:
-    """A table under ``path`` with one writer at a time.
+    """A table under ``path`` with one writer at a time, known to the catalog as ``name``.
 
     With ``partition_by``, an integer column, readers can skip partitions and writers can replace single ones.
     ``rebalance`` then gathers a small partition into one file and spreads a large one over many tasks, at the
     price of a shuffle that very wide rows are better off without. ``options`` go to the Parquet writer.
+
+    A version is removed when nothing of it is current any more, but only if this object wrote it.
     """
 
     def __init__(
@@ -41,104 +47,184 @@ class SavedTable:
         path: str,
         partition_by: str | None = None,
         *,
+        name: str | None = None,
         rebalance: bool = True,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._partition_by = partition_by
-        self._rebalance = rebalance
-        self._options = dict(options or {})
-        self._own_files: set[str] = set()
-        self.path = self._folder.path
+        self._spark, self._versions = spark, Versions(spark, path)
+        self._partition_by, self._rebalance, self._options = partition_by, rebalance, dict(options or {})
+        self.path, self._uri = self._versions.path, self._versions.uri
+        label = re.sub("[^a-z0-9]+", "_", self._uri.rpartition("/")[2].lower())[:40]
+        self.name = name or f"wattloom_{label}_{hashlib.sha256(self._uri.encode()).hexdigest()[:12]}"
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._folder.read_record() is not None
+        return bool(self._versions.completed())
+
+    @property
+    def versions(self) -> list[Version]:
+        """The versions in force: the last that replaced the whole table, and those that replaced partitions since."""
+        self._versions.newest()
+        completed = self._versions.completed()
+        base = next(i for i in reversed(range(len(completed))) if completed[i].notes["replaces"] is None)
+        return completed[base:]
+
+    @property
+    def properties(self) -> dict:
+        """What writers have saved together with the rows."""
+        return self._versions.newest().notes["properties"]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. They can be read until their partition is replaced."""
-        commit = self._settle() or self._folder.require_record()
-        schema = StructType.fromJson(commit["schema"])
-        folders = sorted({f"{self.path}/{file}".rpartition("/")[0] for file in self._files(partitions)})
-        if not folders:
-            nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-            return self._spark.range(1).limit(0).selectExpr(*named(nulls))
-        reader = self._spark.read.schema(schema).options(basePath=self.path, pathGlobFilter=f"*{_MARK}*")
-        return reader.parquet(*folders).selectExpr(*map(quote, schema.names))
+        """The current rows, of all partitions or of some. The files of the others are not even listed."""
+        with _CATALOG_LOCK:
+            notes = self._publish()
+            rows = self._spark.table(self.name).selectExpr(*map(quote, notes["columns"]))
+        return rows if partitions is None else rows.where(is_in(quote(notes["partition_by"]), partitions))
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return {value for value, (_, folder) in self._last_writes(self.versions).items() if folder}
+
+    def changed_since(self, number: int) -> set[int]:
+        """The partitions that the versions after the given one have written or emptied."""
+        return {value for value, (version, _) in self._last_writes(self.versions).items() if version.number > number}
+
+    def superseded_folders(self) -> list[str]:
+        """What earlier and interrupted runs left behind. Removing it, while nothing writes, is up to the owner."""
+        return [version.path for version in self._superseded()]
+
+    def create_if_absent(self, schema: StructType, **properties: object) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._folder.publish_record({"schema": schema.jsonValue(), "write": "none", "replaces": []}, after=None)
+            self._begin().complete(self._notes(schema, None, {}, properties))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **properties: object) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as saved."""
-        self._write(rows, "run")
+        self._write(rows, self._notes(rows.schema, None, {}, properties))
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
-        """Make ``rows`` the content of the given partitions, and leave the others untouched."""
-        self._write(rows, "run", partitions=set(values))
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int], defaults: Mapping[str, str] | None = None, **properties: object
+    ) -> None:
+        """Make ``rows`` the content of the given partitions, all at once, and leave the others untouched.
+
+        ``rows`` may have further columns. The other partitions read those as their ``defaults``, or else as null.
+        """
+        key, stray = quote(self._partition_by), "raise_error('a row lies in a partition that is not being replaced')"
+        checked = derive(rows, {self._partition_by: f"if({is_in(key, values)}, {key}, {stray})"})
+        self._write(checked, self._notes(rows.schema, sorted(values), defaults or {}, properties))
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has. A run does so in one folder of its own, however often it calls.
+
+        This is Spark's dynamic overwrite, which commits one partition after the other. It suits rows that a stopped
+        job can compute again from other tables.
+        """
+        notes, newest = self._notes(rows.schema, [], {}, {}), self._versions.newest()
+        if newest.is_own and newest.notes["columns"] == notes["columns"]:
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(newest.path, mode="overwrite")
+            self._publish()
+        else:
+            self._write(rows, notes)
+
+    def _notes(self, schema: StructType, replaces: list[int] | None, defaults: Mapping, properties: dict) -> dict:
+        """The description of a version that ``replaces`` some partitions besides those it holds, or else all."""
+        columns = {field.name: field.dataType.simpleString() for field in schema}
+        if replaces is not None:
+            saved = self._versions.newest().notes
+            if not self._partition_by or saved["partition_by"] != self._partition_by:
+                raise ValueError(f"the table at {self.path} is not partitioned by {self._partition_by}")
+            if lacking := saved["columns"].items() - columns.items():
+                raise ValueError(f"the rows lack columns of the table at {self.path}: {sorted(lacking)}")
+            defaults, properties = saved["defaults"] | defaults, saved["properties"] | properties
+        metadata = {name: {"CURRENT_DEFAULT": value} for name, value in defaults.items()}
+        fields = [StructField(field.name, field.dataType, metadata=metadata.get(field.name)) for field in schema]
+        ddl = StructType(fields).toNullable().toDDL()
+        layout = {"columns": columns, "ddl": ddl, "partition_by": self._partition_by}
+        return layout | {"replaces": replaces, "defaults": defaults, "properties": properties}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._partition_by:
+            return rows.write.options(**self._options)
+        arranged = rows.hint("rebalance", self._partition_by) if self._rebalance else rows
+        return arranged.write.options(**self._options).partitionBy(self._partition_by)
+
+    def _begin(self) -> Version:
+        version = self._versions.begin()
+        if version.number > 1 and not self._versions.holds(_WARNING_FILE):
+            self._versions.write_text(_WARNING_FILE, _WARNING)
+        return version
+
+    def _write(self, rows: DataFrame, notes: dict) -> None:
+        version = self._begin()
+        version.describe(notes)
+        marking = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.parquet(version.path, mode="append")
+        with _CATALOG_LOCK:
+            self._publish()
+            for old in self._superseded():
+                if old.is_own:
+                    old.remove()
+
+    def _last_writes(self, versions: list[Version]) -> dict[int, tuple[Version, str | None]]:
+        """For each partition, the version that last wrote it, and its folder unless that left it empty."""
+        writes = {}
+        for version in versions:
+            writes |= {value: (version, None) for value in version.notes["replaces"] or ()}
+            writes |= {int(name.split("=")[1]): (version, f"{version.name}/{name}") for name in version.names("*=*")}
+        return writes
+
+    def _superseded(self) -> list[Version]:
+        versions = self.versions
+        needed = {versions[0], versions[-1], *(version for version, _ in self._last_writes(versions).values())}
+        return [version for version in self._versions.begun() if version not in needed]
+
+    def _publish(self) -> dict:
+        """Point the catalog at the versions in force, unless it does so already. Returns the newest one's notes."""
+        with _CATALOG_LOCK:
+            versions, catalog = self.versions, self._spark.catalog
+            folders = {value: folder for value, (_, folder) in self._last_writes(versions).items() if folder}
+            state = repr([self._uri, versions[-1].name, versions[-1].notes["ddl"], sorted(folders.items())])
+            comment = f"{_COMMENT} ({hashlib.sha256(state.encode()).hexdigest()[:16]})"
+            entry = catalog.getTable(self.name) if catalog.tableExists(self.name) else None
+            if entry and not (entry.tableType == "EXTERNAL" and (entry.description or "").startswith(_COMMENT)):
+                raise ValueError(f"the catalog has another table named {self.name}")
+            if not entry or entry.description != comment:
+                self._register(versions[-1], folders, comment)
+            catalog.refreshTable(self.name)
+            return versions[-1].notes
+
+    def _register(self, newest: Version, folders: Mapping[int, str], comment: str) -> None:
+        """The entry is drafted under another name, so that no reader sees it with only some of its partitions."""
+        sql, draft, key = self._spark.sql, f"{self.name}_{uuid.uuid4().hex[:8]}", newest.notes["partition_by"]
+        layout = f"LOCATION {literal(f'{self._uri}/{newest.name}')}"
+        if key:
+            layout = f"PARTITIONED BY ({quote(key)}) LOCATION {literal(self._uri)}"
+        sql(f"CREATE TABLE {draft} ({newest.notes['ddl']}) USING parquet {layout} COMMENT {literal(comment)}")
+        places = [f"PARTITION ({quote(key)} = {v}) LOCATION {literal(f'{self._uri}/{f}')}" for v, f in folders.items()]
+        if places:
+            sql(f"ALTER TABLE {draft} ADD {' '.join(places)}")
+        sql(f"DROP TABLE IF EXISTS {self.name}")
+        sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+
+
+class SavedLog:
+    """A table that only grows, by numbered entries. Writing an entry again replaces it, so retries add nothing."""
+
+    _ENTRY = "log_entry"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = SavedTable(spark, path, self._ENTRY)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> set[int]:
-        """Add ``rows`` in place of any that were added under the same ``batch_id``; return their partitions."""
-        label = f"batch{uuid.uuid4().hex if batch_id is None else batch_id}"
-        return self._partition_values(self._write(rows, label, replaced=f"{label}-*"))
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start the log empty, unless it exists."""
+        self.table.create_if_absent(StructType([*schema, *StructType.fromDDL(f"{self._ENTRY} int")]))
 
-    def partitions(self) -> set[int]:
-        """The partitions that hold rows."""
-        self._settle()
-        return self._partition_values(self._files())
+    def append(self, rows: DataFrame, entry: int | None = None) -> None:
+        """Add ``rows`` as the given entry, or else as the next one."""
+        entry = max(self.table.partitions(), default=0) + 1 if entry is None else entry
+        self.table.overwrite_partitions(derive(rows, {self._ENTRY: f"{entry:d}"}))
 
-    def superseded_folders(self) -> list[str]:
-        """What earlier and interrupted runs left behind. Removing it, while nothing writes, is up to the owner."""
-        self._settle()
-        return [f"{self.path}/{name}" for name in self._folder.names(f"{{{_INCOMING},{SUPERSEDED}}}/*")]
-
-    def _files(self, partitions: Iterable[int] | None = None, write: str = "*") -> list[str]:
-        if partitions is None:
-            folders = ["", "*=*/"]
-        elif self._partition_by is None:
-            raise ValueError(f"the table at {self.path} is not partitioned")
-        else:
-            folders = [f"{self._partition_by}={value}/" for value in partitions]
-        return [file for folder in folders for file in self._folder.names(f"{folder}{write}{_MARK}*")]
-
-    def _partition_values(self, files: Iterable[str]) -> set[int]:
-        return {int(file.partition("/")[0].partition("=")[2]) for file in files} if self._partition_by else set()
-
-    def _arrivals(self, write: str) -> dict[str, str]:
-        """The files of a write that are still hidden, each with its name in the table."""
-        hidden = f"{_INCOMING}/{write}/"
-        files = [file for folder in ("", "*=*/") for file in self._folder.names(f"{hidden}{folder}part-*")]
-        return {file: file.removeprefix(hidden).replace("part-", write + _MARK) for file in files}
-
-    def _write(self, rows: DataFrame, label: str, partitions: set[int] | None = None, replaced: str = "*") -> list[str]:
-        previous, write = self._settle(), f"{label}-{uuid.uuid4().hex}"
-        if self._partition_by and self._rebalance:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.options(**self._options).parquet(f"{self.path}/{_INCOMING}/{write}", partitionBy=self._partition_by)
-
-        written = list(self._arrivals(write).values())
-        if partitions is not None and (strays := self._partition_values(written) - partitions):
-            raise ValueError(f"rows were given for partitions that are not being replaced: {sorted(strays)}")
-        old = sorted({file.partition(_MARK)[0] for file in self._files(partitions, replaced)})
-        self._folder.publish_record({"schema": rows.schema.jsonValue(), "write": write, "replaces": old}, previous)
-        self._own_files.update(written)
-        self._settle()
-        self._folder.remove(f"{_INCOMING}/{write}")
-        return written
-
-    def _settle(self) -> dict | None:
-        """Do what is left of the last commit's swap, and return that commit. Repeating this changes nothing."""
-        if commit := self._folder.read_record():
-            for file in (file for old in commit["replaces"] for file in self._folder.names(f"{old}{_MARK}*")):
-                if file in self._own_files:
-                    self._folder.remove(file)
-                    self._own_files.discard(file)
-                else:
-                    self._folder.rename(file, f"{SUPERSEDED}/{commit['version']}/{file}")
-            for file, name in self._arrivals(commit["write"]).items():
-                self._folder.rename(file, name)
-        return commit
+    def read(self) -> DataFrame:
+        """The rows of all entries."""
+        return self.table.read().drop(self._ENTRY)

@@ -1,7 +1,7 @@
 """Streams that keep saved tables current as files land.
 
-No row is ever too late, so there are no watermarks. State that grows with the history lives in tables
-partitioned by block, of which a batch rewrites only those it touches. Spark's state store holds only what is
-bounded by the number of blocks or segments. Every step gives the same result when it is repeated, so a batch
-that is replayed after a crash loses and doubles nothing.
+No row is ever too late, so there are no watermarks. What grows with the history is kept by Spark's file sink,
+partitioned by block, and a batch recomputes from there only the blocks that it touches. Spark's state store holds
+only what is bounded by the number of blocks or segments. Every step gives the same result when it is repeated, so a
+batch that is replayed after a crash loses and doubles nothing.
 """

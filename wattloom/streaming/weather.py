@@ -1,66 +1,50 @@
 """Streams of forecasts and observations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import is_in, quote
-from wattloom.jobs.training_sets import sample_table
+from wattloom.functions.sql import quote
+from wattloom.jobs.saved_samples import SavedSamples
 from wattloom.keys import BLOCK, POINT
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import floating_columns, nullify_non_finite
-from wattloom.operators.joins import pin_if_small
-from wattloom.operators.spines import key_spine
 from wattloom.plans.blocks import block_ids
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import Grid
-from wattloom.plans.tensors import assemble_samples, frames, label_hours, observation_uses, with_shape_checks
 from wattloom.plans.weather import first_deliveries, unify
 from wattloom.sources.saved_tables import SavedTable
 from wattloom.sources.schemas import FORECAST, OBSERVED, Source
-from wattloom.streaming.runner import StreamJob
+from wattloom.streaming.runner import History, StreamJob
 
 
-class _FirstDeliveries:
-    """A saved weather feed in the shared form, with only the earliest line of each block, point and time."""
+def _track_by_block(stream: DataFrame, source: Source, path: str, plan: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """Keep what ``plan`` makes, block by block, of the earliest line of each point and time in the shared form."""
+    history, result = History(stream, f"{path}_deliveries"), SavedTable(stream.sparkSession, path, BLOCK)
 
-    def __init__(self, stream: DataFrame, source: Source, path: str) -> None:
-        self._source = source
-        self.table = SavedTable(stream.sparkSession, path, BLOCK)
-        self.table.create_if_absent(first_deliveries(self._unify(stream)).schema)
+    def rows_of(blocks: set[int]) -> DataFrame:
+        return plan(first_deliveries(unify(nullify_non_finite(history.read(blocks)), source)))
 
-    def _unify(self, rows: DataFrame) -> DataFrame:
-        return unify(nullify_non_finite(rows), self._source)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        result.overwrite_partitions(rows_of(block_ids(batch)))
 
-    def merge(self, batch: DataFrame) -> set[int]:
-        """Merge a batch of the stream, and return the blocks that it touched."""
-        touched = block_ids(batch)
-        stored = self.table.read(touched)
-        self.table.replace_partitions(first_deliveries(stored.unionByName(self._unify(batch))), touched)
-        return touched
+    result.create_if_absent(rows_of(set()).schema)
+    return StreamJob(history.arrivals(), apply_batch, result, history)
 
 
 def track_first_forecasts(forecasts: DataFrame, folder: str) -> StreamJob:
     """Keep the unified forecasts free of repeats. An earlier line wins even if it arrives later."""
-    first = _FirstDeliveries(forecasts, FORECAST, f"{folder}/first_forecasts")
-    return StreamJob(forecasts, lambda batch, _: first.merge(batch), first.table)
-
-
-def _county_means(observations: DataFrame, grid: Grid) -> DataFrame:
-    means = {name: f"avg({quote(name)})" for name in floating_columns(observations, POINT)}
-    located = grid.on_land().locate(observations)
-    return aggregate(located, [BLOCK, "county", "datetime"], {"n_points": "count(*)"} | means)
+    return _track_by_block(forecasts, FORECAST, f"{folder}/first_forecasts", lambda first: first)
 
 
 def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> StreamJob:
     """Keep each county's mean observations, for exactly the times that were reported."""
-    first = _FirstDeliveries(observations, OBSERVED, f"{folder}/first_observations")
-    means = SavedTable(observations.sparkSession, f"{folder}/county_weather", BLOCK)
-    means.create_if_absent(_county_means(first.table.read(), grid).schema)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = first.merge(batch)
-        means.replace_partitions(_county_means(first.table.read(touched), grid), touched)
+    def county_means(first: DataFrame) -> DataFrame:
+        means = {name: f"avg({quote(name)})" for name in floating_columns(first, POINT)}
+        return aggregate(grid.on_land().locate(first), [BLOCK, "county", "datetime"], {"n_points": "count(*)"} | means)
 
-    return StreamJob(observations, apply_batch, means)
+    return _track_by_block(observations, OBSERVED, f"{folder}/county_weather", county_means)
 
 
 class TensorTracker:
@@ -71,32 +55,16 @@ class TensorTracker:
     """
 
     def __init__(self, observations: DataFrame, data: Deliveries, folder: str) -> None:
-        spark = observations.sparkSession
-        self._data = data.prepare(FORECAST)
-        self._uses, _ = pin_if_small(observation_uses(label_hours(data), data.settings))
-        self._sources: dict[int, set[int]] = {}
-        for sample, block in key_spine(self._uses, ["sample_block", BLOCK]).collect():
-            self._sources.setdefault(sample, set()).add(block)
-
-        self._observations = SavedTable(spark, f"{folder}/observations", BLOCK)
-        self._observations.create_if_absent(observations.schema)
-        self.job = StreamJob(observations, self._apply_batch, sample_table(spark, folder, by_block=True))
-
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._observations.append(batch, batch_id)
-        self._rebuild({sample for sample, sources in self._sources.items() if sources & arrived})
-
-    def _rebuild(self, samples: set[int]) -> None:
-        if not samples and self.job.table.exists():
-            return
-        needed = {block for sample in samples for block in self._sources[sample]}
-        data = self._data.with_tables({OBSERVED: self._observations.read(needed)})
-        observed = frames(data.only(needed), OBSERVED)
-        uses = self._uses.where(is_in("sample_block", samples))
-        rebuilt = assemble_samples(data, uses, observed, frames(data.only(samples), FORECAST))
-        self.job.table.replace_partitions(with_shape_checks(rebuilt, data), samples)
+        self._samples, self._history = SavedSamples(data, folder), History(observations, f"{folder}/observations")
+        self.job = StreamJob(self._history.arrivals(), self._apply_batch, self._samples.table, self._history)
+
+    def _apply_batch(self, batch: DataFrame, _: int) -> None:
+        self._rebuild(self._samples.drawing_on(block_ids(batch)))
+
+    def _rebuild(self, blocks: set[int]) -> None:
+        self._samples.rebuild(blocks, self._history.read(self._samples.sources_of(blocks)))
 
     def finish(self) -> DataFrame:
         """Add the samples for which no observation ever came, with null labels, and return the dataset."""
-        self._rebuild(set(self._sources) - self.job.table.partitions())
-        return self.job.table.read()
+        self._rebuild(self._samples.missing())
+        return self._samples.read()
