@@ -6,17 +6,22 @@ The rude words in the small corpora are made up for the tests.
 import math
 import os
 import random
+import re
+import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, prose, with_clashing_columns, without_broadcasts
-from tests.support import rows_of, table
+from tests.support import rows_of, session_settings, table
 from wattloom.llm import queries
-from wattloom.llm.logistic import fit_logistic, sigmoid
+from wattloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from wattloom.llm.quality import Ftrl, QualityModel
 from wattloom.llm.toxicity import Sample, ToxicityChain, Training
 
+GOLDEN = 0x9E3779B97F4A7C15
 ODD_ROWS = [(None, "w1 w2"), (1, None), (2, ""), (3, "w3"), (3, "w3"), (4, prose(1, 200_000, vocabulary=50))]
 
 
@@ -26,47 +31,115 @@ def _check_odd_scores(scores: list[tuple]) -> None:
     assert all(0 <= value <= 1 for value in values) and values[1] == values[2] and values[3] == values[4]
 
 
+def mixed(value: int) -> int:
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+@cache
+def word_hash(word: bytes) -> int:
+    pieces = ((word[at : at + 8].rjust(8, b"\0"), len(word) - at) for at in range(0, len(word), 8))
+    return sum(mixed(int.from_bytes(piece, "little") + rest * GOLDEN) for piece, rest in pieces) % 2**64
+
+
+def words_of(text: str | None) -> list[bytes]:
+    letter, blank = "0-9a-z\u00c0-\u1fff\u3000-\U0010ffff", " \t-\r"
+    return [word.encode() for word in re.findall(f"[{letter}]+|[^{letter}{blank}]+", (text or "").lower())]
+
+
+def quality_features(text: str | None) -> list[tuple[int, float]]:
+    words = list(map(word_hash, words_of(text)))
+    counts = Counter(mixed(gram) >> 44 for gram in words + [a * GOLDEN + b for a, b in zip(words, words[1:])])
+    total = max(counts.total(), 1)
+    bins = enumerate([0, int(2 * math.log2(total)), 16 * len(counts) // total])
+    summaries = [(mixed((3 * value + number) * GOLDEN) >> 44, 0.25) for number, value in bins]
+    return [(slot, math.sqrt(count / total)) for slot, count in counts.items()] + summaries
+
+
+def toxicity_terms(text: str | None) -> dict[int, float]:
+    words = words_of(text)
+    stems = [~word_hash(word[:length]) for word in words for length in (4, 6) if len(word) > length]
+    counts = Counter((term + 2**31) % 2**32 - 2**31 for term in [*map(word_hash, words), *stems])
+    return {term: math.log2(1 + count) for term, count in counts.items()}
+
+
+@pytest.fixture(scope="module")
+def quality_scores(spark, small_folder):
+    docs, labels = (queries.read_table(spark, small_folder, name) for name in ("documents", "labels"))
+    return queries.quality_scores(spark, small_folder).join(docs, "doc_id").join(labels, "doc_id", "left").toPandas()
+
+
 class TestQuality:
     def test_updates_match_the_published_algorithm(self):
-        draw, learner = random.Random(1), Ftrl(alpha=0.5, beta=1, l1=0.3, l2=0.2, epochs=1)
-        examples = [({i: draw.random() for i in draw.sample(range(8), 3)}, draw.randrange(2)) for _ in range(40)]
-        z, n = [0.0] * 8, [0.0] * 8
-
-        def weight(i: int) -> float:
-            return 0 if abs(z[i]) <= 0.3 else -(z[i] - math.copysign(0.3, z[i])) / ((1 + math.sqrt(n[i])) / 0.5 + 0.2)
-
-        for x, label in examples:
-            error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in x))) - label
-            for i, value in x.items():
-                g = error * value
-                z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / 0.5 * weight(i)
+        draw, learner = np.random.default_rng(1), Ftrl(alpha=0.5, beta=1, l1=1.5, l2=0.2, rounds=30)
+        inputs, labels = draw.normal(size=(40, 8)), draw.integers(2, size=40)
+        z, n, leaders = [0.0] * 8, [0.0] * 8, [np.zeros(8)]
+
+        def gradient_at(weights: np.ndarray) -> np.ndarray:
+            return (1 / (1 + np.exp(-inputs @ weights)) - labels) @ inputs
+
+        def weight(i: int, l1: float) -> float:
+            return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / ((1 + math.sqrt(n[i])) / 0.5 + 0.2)
+
+        for turn in range(1, 31):
+            turns = range(1, turn + 1)
+            for i, g in enumerate(turn * gradient_at(np.average(leaders[1:] + leaders[-1:], 0, turns))):
+                z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / 0.5 * leaders[-1][i]
                 n[i] += g * g
-        learned = learner.learn([(np.array(list(x)), np.array(list(x.values())), y) for x, y in examples], 8)
-        assert learned.tolist() == pytest.approx(list(map(weight, range(8))))
+            leaders.append([weight(i, 1.5 * sum(turns)) for i in range(8)])
+        learned = learner.learn(gradient_at, 8)
+        assert learned == pytest.approx(np.average(leaders[1:], 0, turns))
         assert 0 < np.count_nonzero(learned) < 8
 
-    def test_held_out_accuracy(self, spark, small_folder):
-        labels = queries.read_table(spark, small_folder, "labels")
-        held_out = queries.quality_scores(spark, small_folder).where("held_out").join(labels, "doc_id").toPandas()
+    def test_held_out_accuracy(self, quality_scores):
+        held_out = quality_scores[quality_scores.held_out & quality_scores.quality.notna()]
         recalls = (held_out.predicted == held_out.quality).groupby(held_out.quality).mean()
         assert len(held_out) > 100 and recalls[1] > 0.98 and recalls[0] > 0.85
 
-    def test_the_model_survives_saving_and_does_not_depend_on_partitioning(self, spark, tiny_folder, tmp_path):
-        docs, labels = (queries.read_table(spark, tiny_folder, name) for name in ("documents", "labels"))
-        QualityModel.fit(docs, labels, shard_rows=30).save(spark, str(tmp_path))
-        whole = QualityModel.load(spark, str(tmp_path))
-        with without_broadcasts(spark):
-            dealt = QualityModel.fit(docs.repartition(5), labels.repartition(3), shard_rows=30)
-        np.testing.assert_allclose(dealt.weights, whole.weights, atol=1e-6)
+    def test_the_query_matches_plain_features_and_dot_products(self, quality_scores):
+        rows = [tuple(map(np.array, zip(*quality_features(text)))) for text in quality_scores.text]
+        held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in quality_scores.doc_id]
+
+        def gradient_at(weights: np.ndarray) -> np.ndarray:
+            gradient = np.zeros(len(weights))
+            for (slots, values), label, is_held_out in zip(rows, quality_scores.quality, held_out):
+                if not (is_held_out or math.isnan(label)):
+                    np.add.at(gradient, slots, (sigmoid(weights[slots] @ values) - label) * values)
+            return gradient
+
+        weights = Ftrl().learn(gradient_at, 2**20)
+        assert quality_scores.held_out.tolist() == held_out
+        expected = [sigmoid(weights[slots] @ values) for slots, values in rows]
+        assert quality_scores.score.tolist() == pytest.approx(expected, abs=1e-3)
+
+    def test_rare_cues_are_learned_alike_by_one_shard_and_by_twenty(self, spark, tmp_path):
+        draw = random.Random(3)
+        labels = [(n, int(draw.random() > 0.3)) for n in range(22_000)]
+        cues = [f"cue{number}" for number in range(600)]
+        rows = [(n, prose(n, 60) if good else prose(n, 58) + draw.choices(cues, k=2)) for n, good in labels]
+        docs, known = documents(spark, rows), table(spark, "doc_id bigint, quality int", labels[:20_000])
+        QualityModel.fit(docs, known).save(spark, str(tmp_path))
+        in_twenty = dict.fromkeys(["spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"], "20")
+        with without_broadcasts(spark), session_settings(spark, in_twenty | {"spark.sql.adaptive.enabled": "false"}):
+            dealt = QualityModel.fit(docs.repartition(5), known.repartition(3), shard_bytes=1_000_000)
+        assert (dealt.weights == QualityModel.load(spark, str(tmp_path)).weights).all()
+
+        is_good = np.array(labels)[20_000:, 1] == 1
+        is_kept = np.array(rows_of(dealt.score(docs.where("doc_id >= 20000"))))[:, 1] >= 0.5
+        assert is_kept[is_good].mean() > 0.95 and is_kept[~is_good].mean() < 0.2
 
     def test_odd_rows(self, spark):
         docs = documents(spark, ODD_ROWS)
         rows = [(None, 1), (1, 0), (2, None), (3, 0), (3, 1), (4, 1), (9, 1)]
         labels = table(spark, "doc_id bigint, quality int", rows)
-        _check_odd_scores(rows_of(QualityModel.fit(docs, with_clashing_columns(labels)).score(docs)))
+        model = QualityModel.fit(docs, with_clashing_columns(labels), learner=Ftrl(rounds=3))
+        _check_odd_scores(rows_of(model.score(docs)))
 
     def test_empty_tables(self, spark):
-        model = QualityModel.fit(documents(spark, []), table(spark, "doc_id bigint, quality int", []))
+        labels = table(spark, "doc_id bigint, quality int", [])
+        model = QualityModel.fit(documents(spark, []), labels, learner=Ftrl(rounds=3))
         assert rows_of(model.score(documents(spark, [(1, "text")]))) == [(1, 0.5)]
         assert model.score(documents(spark, [])).isEmpty()
 
@@ -77,10 +150,36 @@ class TestToxicity:
 
     def test_the_fit_is_a_minimum(self):
         draw = np.random.default_rng(0)
-        inputs = draw.normal(size=(200, 4))
-        labels = (inputs[:, 0] > 0).astype(float)
-        weights = fit_logistic(inputs, labels, 0.1)
-        np.testing.assert_allclose((sigmoid(inputs @ weights) - labels) @ inputs + 0.1 * weights, 0, atol=1e-2)
+        inputs, constant = draw.normal(size=(900, 1500)) * (draw.random((900, 1500)) < 0.02), np.ones((900, 1))
+        labels = (inputs[:, :400].sum(axis=1) > 0).astype(float)
+        rows, columns = np.nonzero(inputs)
+        sparse = SparseRows(np.searchsorted(rows, range(901)), columns, inputs[rows, columns], 1500)
+        weights, intercept = fit_logistic(sparse, constant, labels, 0.3, 0.1)
+        errors = sigmoid(inputs @ weights + intercept) - labels
+        gradient, is_used = errors @ inputs + 0.1 * weights, weights != 0
+        np.testing.assert_allclose(gradient[is_used], -0.3 * np.sign(weights[is_used]), atol=1e-2)
+        assert np.abs(gradient[~is_used]).max() < 0.31 and abs(errors.sum() + 0.1 * intercept[0]) < 1e-2
+        assert 300 < is_used.sum() < 1000
+
+    def test_the_query_matches_a_plain_chain_and_rejects_what_it_was_taught(self, spark, small_folder):
+        chain, expected = queries.fit_toxicity_chain(spark, small_folder), []
+        weights = [dict(zip(link.vocabulary, link.term_weights)) for link in chain.links]
+        for doc_id, text in rows_of(queries.read_table(spark, small_folder, "documents"), "doc_id", "text"):
+            terms, chances = toxicity_terms(text), []
+            for link, own in zip(chain.links, weights):
+                margin = sum(own.get(term, 0) * value for term, value in terms.items())
+                chances.append(sigmoid(margin + link.chain_weights @ [1, *chances]))
+            expected.append((doc_id, chances[-1] > 0.5, *chances))
+        scores = rows_of(queries.toxicity_scores(spark, small_folder))
+        np.testing.assert_allclose(scores, expected, atol=1e-5)
+        taught = rows_of(queries.read_table(spark, small_folder, "labels"), "doc_id", "toxic")
+        assert set(taught) <= {row[:2] for row in scores}
+
+    def test_a_model_may_weigh_thousands_of_terms(self, spark):
+        rows = [(n, prose(n, 10, vocabulary=30) + [f"{n // 2 % 1500:04}"] * (n % 2)) for n in range(9000)]
+        docs, labels = documents(spark, rows), table(spark, self.LABELS, [(n, 0, 0, n % 2) for n in range(6000)])
+        kept = ToxicityChain.fit(docs, labels, ["toxic"]).drop_rejected(docs.where("doc_id >= 6000"))
+        assert rows_of(kept, "doc_id") == [(n,) for n in range(6000, 9000, 2)]
 
     def test_a_rarely_labelled_category_learns_through_the_earlier_ones(self, spark, tmp_path):
         def example(n: int) -> tuple[list[str], tuple]:
@@ -97,7 +196,7 @@ class TestToxicity:
         assert rows_of(chain.drop_rejected(new, ["toxic"]), "doc_id") == clean
         chain.save(spark, str(tmp_path))
         assert rows_of(ToxicityChain.load(spark, str(tmp_path)).score(new).where("NOT rejected"), "doc_id") == clean
-        assert alone.drop_rejected(new).count() > 1.3 * len(clean)
+        assert len(set(rows_of(alone.drop_rejected(new), "doc_id")) - set(clean)) > 0.3 * len(clean)
 
     def test_out_of_fold_probabilities_do_not_know_their_own_label(self, spark):
         noise = np.random.default_rng(1).integers(2, size=90)
@@ -114,7 +213,7 @@ class TestToxicity:
         chain = ToxicityChain.fit(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
         held_out = chain.score(docs, ["toxic"]).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
         rejected = held_out.groupby("toxic").rejected.mean()
-        assert rejected[0] < 0.01 and rejected[1] > 0.8
+        assert rejected[0] < 0.01 and rejected[1] > 0.92
 
     def test_odd_rows(self, spark):
         docs = documents(spark, ODD_ROWS)

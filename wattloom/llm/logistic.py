@@ -1,9 +1,23 @@
-"""Logistic regression on a table that fits in memory."""
+"""Elastic-net logistic regression on a sparse matrix that fits in memory, with any number of columns.
+
+The lasso leaves most weights at zero. So the loss is minimised over a working set of columns, by orthant-wise L-BFGS
+(Andrew and Gao, 2007), and the set grows until no column outside it could lower the loss. The result is the minimum
+over all columns: none is ruled out beforehand.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 50
-_TOLERANCE = 1e-3
+from wattloom.llm.batches import slices
+
+_FIRST_COLUMNS = 128
+_REMEMBERED_STEPS = 10
+
+# A search ends when this many steps together have lowered the loss by less than this share.
+_STALLED_STEPS, _STALLED_SHARE = 10, 1e-4
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -11,26 +25,108 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights that minimise the log loss plus ``penalty / 2`` times their squares, by damped Newton steps."""
+class SparseRows(NamedTuple):
+    """A matrix of ``width`` columns. Row ``i`` has the ``values`` and ``columns`` from ``bounds[i]`` to the next."""
+
+    bounds: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def _parts(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """Some rows at a time, with their sizes and their entries, so that temporary arrays stay small."""
+        sizes = np.diff(self.bounds)
+        for rows in slices(sizes, most_rows=len(sizes)):
+            yield rows, sizes[rows], slice(self.bounds[rows.start], self.bounds[rows.stop])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's dot product with the weights."""
+        products = np.zeros(len(self.bounds) - 1)
+        for rows, sizes, entries in self._parts():
+            terms = np.append(weights.take(self.columns[entries]) * self.values[entries], 0)
+            products[rows] = np.add.reduceat(terms, self.bounds[rows] - entries.start) * (sizes > 0)
+        return products
+
+    def column_sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each column's sum of its values to a power, each times the factor of its row."""
+        sums = np.zeros(self.width)
+        for rows, sizes, entries in self._parts():
+            np.add.at(sums, self.columns[entries], np.repeat(factors[rows], sizes) * self.values[entries] ** power)
+        return sums
+
+    def only(self, is_chosen: np.ndarray) -> "SparseRows":
+        """The matrix of the chosen columns."""
+        entries, chosen = np.flatnonzero(is_chosen[self.columns]), np.flatnonzero(is_chosen)
+        columns = np.searchsorted(chosen, self.columns[entries])
+        return SparseRows(np.searchsorted(entries, self.bounds), columns, self.values[entries], len(chosen))
 
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return (inputs @ weights.astype(inputs.dtype)).astype(float)
 
-    def loss(weights: np.ndarray) -> float:
-        odds = margins(weights)
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + penalty / 2 * weights @ weights
+def _quasi_newton_step(slope: np.ndarray, history: Sequence[tuple], scale: np.ndarray) -> np.ndarray:
+    """The step against a slope that the remembered moves, and the changes of the gradient along them, suggest."""
+    step, shares = -slope, []
+    for move, change in reversed(history):
+        shares.append(move @ step / (move @ change))
+        step = step - shares[-1] * change
+    step = step * scale
+    if history:
+        move, change = history[-1]
+        step *= move @ change / (change * scale @ change)
+    for (move, change), share in zip(history, reversed(shares)):
+        step += (share - change @ step / (move @ change)) * move
+    return step
 
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(_MAX_STEPS):
-        chances = sigmoid(margins(weights))
-        gradient = (chances - labels).astype(inputs.dtype) @ inputs + penalty * weights
-        scaled = inputs * np.sqrt(chances * (1 - chances)).astype(inputs.dtype)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
-        before = loss(weights)
-        while gradient @ step > _TOLERANCE and loss(weights - step) > before:
-            step /= 2
-        weights -= step
-        if gradient @ step <= _TOLERANCE:
+
+def _minimise(smooth: Callable, weights: np.ndarray, lasso: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Minimise ``lasso @ abs(weights)`` plus a strictly convex function that returns its value and gradient."""
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = smooth(weights)
+    losses = [value + lasso @ np.abs(weights)]
+    while len(losses) <= _STALLED_STEPS or losses[-1 - _STALLED_STEPS] - losses[-1] > _STALLED_SHARE * losses[-1]:
+        slope = np.where(weights == 0, gradient - gradient.clip(-lasso, lasso), gradient + lasso * np.sign(weights))
+        orthant = np.sign(np.where(weights == 0, -slope, weights))
+        step = _quasi_newton_step(slope, history, scale)
+        for size in 0.5 ** np.arange(30):
+            trial = np.where((lasso == 0) | ((weights + size * step) * orthant > 0), weights + size * step, 0)
+            value, new_gradient = smooth(trial)
+            if (loss := value + lasso @ np.abs(trial)) < losses[-1]:
+                break
+        else:
             break
+        history.append((trial - weights, new_gradient - gradient))
+        weights, gradient = trial, new_gradient
+        losses.append(loss)
     return weights
+
+
+def fit_logistic(
+    sparse: SparseRows, dense: np.ndarray, labels: np.ndarray, lasso: float, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the sparse and of a few dense columns. Rows whose label is NaN are left out.
+
+    They minimise the log loss, plus ``ridge / 2`` times all their squares, plus ``lasso`` times the sparse ones' sizes.
+    """
+    is_example, targets = 1.0 - np.isnan(labels), np.nan_to_num(labels)
+    squares, dense_squares = sparse.column_sums(is_example, power=2) + 1, is_example @ dense**2 + 1
+    weights, dense_weights, is_working = np.zeros(sparse.width), np.zeros(dense.shape[1]), np.zeros(sparse.width, bool)
+
+    def margins_and_errors(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        margins = working.times(both[: working.width]) + dense @ both[working.width :]
+        return margins, (sigmoid(margins) - targets) * is_example
+
+    def smooth(both: np.ndarray) -> tuple[float, np.ndarray]:
+        margins, errors = margins_and_errors(both)
+        loss = is_example @ (np.logaddexp(0, margins) - targets * margins) + ridge / 2 * both @ both
+        return loss, np.append(working.column_sums(errors), errors @ dense) + ridge * both
+
+    while True:
+        working = sparse.only(is_working)
+        penalties = np.repeat([lasso, 0], [working.width, dense.shape[1]])
+        scale = np.append(squares[is_working], dense_squares) ** -0.5
+        both = _minimise(smooth, np.append(weights[is_working], dense_weights), penalties, scale)
+        weights[is_working], dense_weights = np.split(both, [working.width])
+
+        excess = np.abs(sparse.column_sums(margins_and_errors(both)[1])) - lasso
+        if not len(wanting := np.flatnonzero((excess > 0) & ~is_working)):
+            return weights, dense_weights
+        most_promising = wanting[np.argsort(-(excess[wanting] ** 2) / squares[wanting], kind="stable")]
+        is_working[most_promising[: max(_FIRST_COLUMNS, working.width)]] = True

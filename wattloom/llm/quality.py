@@ -1,11 +1,14 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by follow-the-regularised-leader.
 
-The labelled documents are dealt by a hash to shards of a bounded size. Each shard learns online with per-coordinate
-FTRL-Proximal updates (McMahan et al., 2013), and Spark averages the shards' sparse weights. Every labelled row is
-thus used, and the model does not depend on how the input is partitioned. Only ``text`` enters a score.
+Training goes in rounds. In each, every shard of the labelled documents computes its gradient, Spark adds these up, and
+the one shared FTRL-Proximal state (McMahan et al., 2013) takes the sum. Gradients are added as integers, so the model
+is the same for any number of shards, and an n-gram that no shard sees twice is learned as well as on one machine.
+
+Only ``text`` enters a score. Texts of any length are read whole, and null counts as empty. Further columns of any
+name are ignored. An empty table gives no rows, or a model that scores every text 0.5.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,17 +17,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.llm.batches import VALID_TEXT, map_texts, owners_of, sliced
-from wattloom.llm.logistic import sigmoid
+from wattloom.llm.batches import VALID_TEXT, map_texts, sliced
+from wattloom.llm.logistic import SparseRows, sigmoid
 from wattloom.llm.tables import Stored
 from wattloom.llm.words import GOLDEN, WITH_SYMBOLS, Hashes, Words, mix, ngrams, tally
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import derive
-from wattloom.sources.files import Folder
+from wattloom.sources.files import scratch_scope
+from wattloom.sources.saved_tables import LARGE_ROWS
+from wattloom.sources.versions import Versions
 
 # The value of a feature that describes the whole text. The n-grams together have a length of 1.
 _SUMMARY_VALUE = 0.25
 
+# Gradients are whole multiples of this unit, and travel in this many compressed parts, which are added up apart.
+_GRADIENT_UNIT = 2.0**-20
+_GRADIENT_PARTS = 4
+_GRADIENTS = "part int, sums binary"
+
+# A slice of examples is stored as one row, with these arrays as binary values.
+_PACKED = {"bounds": np.int64, "columns": np.int32, "values": np.float32, "labels": np.float64}
+
 
 class Features(NamedTuple):
     """Lower-case words and runs of symbols, in n-grams of up to ``longest_ngram``, hashed to ``2 ** bits`` slots."""
@@ -32,7 +44,7 @@ class Features(NamedTuple):
     longest_ngram: int = 2
     bits: int = 20
 
-    def of(self, texts: pa.Array) -> tuple[Hashes, np.ndarray]:
+    def of(self, texts: pa.Array) -> SparseRows:
         """The slots of each text and their values: the root of each n-gram's share of the text.
 
         No single n-gram shows that a text is short or repeats itself. So two more slots stand for its binned
@@ -50,35 +62,87 @@ class Features(NamedTuple):
         ends = np.repeat(slots.bounds[1:], width)
         all_slots = np.insert(slots.values, ends, summaries.ravel()).astype(np.int32)
         bounds = slots.bounds + width * np.arange(len(texts) + 1)
-        return Hashes(all_slots, bounds), np.insert(values, ends, _SUMMARY_VALUE).astype(np.float32)
+        return SparseRows(bounds, all_slots, np.insert(values, ends, _SUMMARY_VALUE).astype(np.float32), 1 << self.bits)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> (64 - self.bits)
 
 
 class Ftrl(NamedTuple):
-    """The learning rate ``alpha / (beta + root of summed squared gradients)``, the penalties, and the passes."""
+    """The learning rate ``alpha / (beta + root of summed squared gradients)``, the penalties, and the rounds."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
+    alpha: float = 8.0
+    beta: float = 1.0
+    l1: float = 0.05
     l2: float = 0.01
-    epochs: int = 3
+    rounds: int = 20
 
-    def _weights(self, leader: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        return (leader.clip(-self.l1, self.l1) - leader) / ((self.beta + roots) / self.alpha + self.l2)
+    def learn(self, gradient_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The ``size`` weights that the rounds find for a loss, given its gradient, plus ``l1`` times their sizes.
 
-    def learn(self, examples: Iterable[tuple[np.ndarray, np.ndarray, float]], size: int) -> np.ndarray:
-        """The ``size`` weights after learning from each example's slots, values and label in turn."""
-        leader, roots = np.zeros(size), np.zeros(size)
-        for slots, values, label in list(examples) * self.epochs:
-            own_leader, own_roots = leader.take(slots), roots.take(slots)
-            weights = self._weights(own_leader, own_roots)
-            gradient = (sigmoid(weights @ values) - label) * values
-            grown = np.sqrt(own_roots**2 + gradient**2)
-            leader[slots] = own_leader + gradient - (grown - own_roots) / self.alpha * weights
-            roots[slots] = grown
-        return self._weights(leader, roots)
+        Round t counts t times. The result is the so weighted average of the leaders, and each gradient is taken where
+        that average would next be. This acceleration (Joulani et al., 2020) is why a few rounds are enough.
+        """
+        z, roots, leader, average = np.zeros((4, size))
+        for turn in range(1, self.rounds + 1):
+            total = turn * (turn + 1) / 2
+            gradient = turn * gradient_at(average + turn / total * (leader - average))
+            grown = np.hypot(roots, gradient)
+            z, roots = z + gradient - (grown - roots) / self.alpha * leader, grown
+            leader = (z.clip(-total * self.l1, total * self.l1) - z) / ((self.beta + roots) / self.alpha + self.l2)
+            average = average + turn / total * (leader - average)
+        return average
+
+
+def _packed_examples(docs: DataFrame, labels: DataFrame, features: Features) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+    targets = Stored(aggregate(known, ["doc_id"], {"label": "avg(double(quality))"}), "quality-labels")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            arrays = features.of(batch["text"])._asdict() | {"labels": batch["label"].to_numpy()}
+            packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _PACKED.items()}
+            yield pa.record_batch(packed | {"bytes": [sum(len(value) for (value,) in packed.values())]})
+
+    examples = targets.join_to(docs.select("doc_id", "text"), "doc_id", "text", "inner")
+    schema = ", ".join([*(f"`{name}` binary" for name in _PACKED), "bytes bigint"])
+    rows = examples.selectExpr("label", f"{VALID_TEXT} AS text").mapInArrow(pack, schema)
+    return Stored(rows, "quality-examples", options=LARGE_ROWS | {"compression": "zstd"}).rows
+
+
+def _to_rows(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part, own in enumerate(sums.reshape(_GRADIENT_PARTS, -1)):
+        if own.any():
+            yield pa.record_batch({"part": np.int32([part]), "sums": [pa.compress(own, "zstd", asbytes=True)]})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    sums = np.zeros((_GRADIENT_PARTS, size // _GRADIENT_PARTS), np.int64)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        sums[row["part"]] += np.frombuffer(pa.decompress(row["sums"], sums[0].nbytes, "zstd"), np.int64)
+    return sums.ravel()
+
+
+def _gradient(examples: DataFrame, n_shards: int, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss of all examples. One vector is broadcast and one gathered, whatever their number."""
+    shared, size = examples.sparkSession.sparkContext.broadcast(weights.astype(np.float32)), len(weights)
+
+    def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+            *matrix, labels = (np.frombuffer(row[name][0].as_py(), kind) for name, kind in _PACKED.items())
+            inputs = SparseRows(*matrix, size)
+            errors = np.repeat((sigmoid(inputs.times(shared.value)) - labels) / _GRADIENT_UNIT, np.diff(inputs.bounds))
+            np.add.at(sums, inputs.columns, np.rint(errors * inputs.values).astype(np.int64))
+        return _to_rows(sums)
+
+    partial = examples.coalesce(n_shards).mapInArrow(of_shard, _GRADIENTS)
+    if n_shards > 1:
+        by_part = partial.repartitionById(_GRADIENT_PARTS, "part")
+        partial = by_part.mapInArrow(lambda batches: _to_rows(_added_up(batches, size)), _GRADIENTS)
+    total = _added_up(partial.toArrow().to_batches(), size)
+    shared.destroy()
+    return total * _GRADIENT_UNIT
 
 
 @dataclass(frozen=True)
@@ -95,51 +159,29 @@ class QualityModel:
         labels: DataFrame,
         features: Features = Features(),
         learner: Ftrl = Ftrl(),
-        shard_rows: int = 5000,
+        shard_bytes: int = 128 << 20,
     ) -> "QualityModel":
         """Learn from all documents that ``labels`` gives a ``quality`` of 0 or 1 by ``doc_id``.
 
         Null ids and null labels teach nothing, several labels of one id are averaged, and a repeated document is
-        learned from again. Without any example every score is 0.5. A shard holds about ``shard_rows`` labels.
+        learned from again. A shard holds about ``shard_bytes`` of features, which it streams; that changes no weight.
         """
-        known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-        targets = Stored(aggregate(known, ["doc_id"], {"label": "avg(double(quality))"}), "quality-labels")
-        texts = docs.selectExpr("doc_id", "text")
-        examples = derive(
-            targets.join_to(texts, "doc_id", "text", "inner"),
-            {"text": VALID_TEXT, "turn": "xxhash64(doc_id, text)"},
-        )
-        size = 1 << features.bits
-
-        def learn(shard: pa.Table) -> pa.Table:
-            rows = []
-            for batch in sliced(shard.sort_by("turn").to_batches()):
-                slots, values = features.of(batch["text"])
-                for row, label in enumerate(batch["label"].to_pylist()):
-                    rows.append((slots.values[slots.span(row)], values[slots.span(row)], label))
-            weights = learner.learn(rows, size)
-            # One more slot of weight 1 adds up to the number of examples, by which the others are then divided.
-            weighted = len(rows) * np.append(weights, 1)
-            return pa.table({"slot": np.flatnonzero(weighted), "weight": weighted[weighted != 0]})
-
-        n_shards = targets.count // shard_rows + 1
-        shards = derive(examples, {"shard": f"int(pmod(turn, {n_shards}))"}).repartitionById(n_shards, "shard")
-        learned = shards.groupBy("shard").applyInArrow(learn, "slot bigint, weight double")
-        summed = aggregate(learned, ["slot"], {"weight": "sum(weight)"}).toArrow()
-        totals = np.zeros(size + 1)
-        totals[summed["slot"].to_numpy()] = summed["weight"].to_numpy()
-        return cls(features, (totals[:size] / max(totals[size], 1)).astype(np.float32))
+        with scratch_scope():
+            examples = _packed_examples(docs, labels, features)
+            n_shards = examples.selectExpr(f"coalesce(sum(bytes), 0) DIV {shard_bytes:d} + 1").first()[0]
+            weights = learner.learn(lambda at: _gradient(examples, n_shards, at), 1 << features.bits)
+        return cls(features, weights.astype(np.float32))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the weights that are not zero, in place of an earlier model."""
-        files, slots = Folder(spark, folder), np.flatnonzero(self.weights)
-        record = {"features": self.features, "slots": slots.tolist(), "weights": self.weights[slots].tolist()}
-        files.publish_record(record, after=files.read_record())
+        slots = np.flatnonzero(self.weights)
+        notes = {"features": self.features, "slots": slots.tolist(), "weights": self.weights[slots].tolist()}
+        Versions(spark, folder).begin().complete(notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
         """The model that was last saved in ``folder``."""
-        saved = Folder(spark, folder).require_record()
+        saved = Versions(spark, folder).newest().notes
         features = Features(*saved["features"])
         weights = np.zeros(1 << features.bits, np.float32)
         weights[saved["slots"]] = saved["weights"]
@@ -150,7 +192,6 @@ class QualityModel:
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def dot_products(texts: pa.Array) -> list[np.ndarray]:
-            slots, values = features.of(texts)
-            return [sigmoid(np.bincount(owners_of(slots.bounds), weights.value.take(slots.values) * values))]
+            return [sigmoid(features.of(texts).times(weights.value))]
 
         return map_texts(docs.select("doc_id", "text"), dot_products, "score double")

@@ -2,13 +2,15 @@
 
 Each category has a linear model, whose inputs are the text's terms and the probabilities of all earlier categories.
 A model is trained on out-of-fold probabilities of the earlier ones, which are as unsure as those that it will meet
-on new text. The chain is fitted on a bounded sample of the labels: Spark chooses each model's terms, and only those
-are fetched to fit its weights. Scoring is one scan without a shuffle.
+on new text. The chain is fitted on a bounded sample of the labelled documents, with all their terms; a lasso penalty
+leaves a weight only on those that help. Scoring is one scan without a shuffle.
+
+Texts of any length are read whole, and null counts as empty. Further columns of any name are ignored by ``fit`` and
+``score`` and kept by ``drop_rejected``. An empty table gives no rows, or a chain that gives every text 0.5.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,20 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql import array, literal, quote
-from wattloom.llm.batches import TEXT, from_lists, map_texts, matrix_to_lists, text_column, to_lists
-from wattloom.llm.logistic import fit_logistic, sigmoid
-from wattloom.llm.tables import Stored
+from wattloom.llm.batches import TEXT, bounds_of, from_lists, map_texts, matrix_to_lists, text_column, to_lists
+from wattloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from wattloom.llm.words import WITH_SYMBOLS, Hashes, Words, tally
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
-from wattloom.sources.files import Folder
+from wattloom.sources.versions import Versions
 
 # Lengths in bytes of the word beginnings that count as terms too. They tie inflected and disguised words together.
 _STEM_LENGTHS = (4, 6)
 
-# The G statistic that an unrelated term exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-
 _NO_FOLD = -1
 
 
@@ -41,15 +39,15 @@ class Training(NamedTuple):
 
     Attributes:
         max_examples: The most labelled documents that are used, chosen by a hash of their id.
-        max_terms: The most terms that one model weighs: those most strongly tied to its category.
         folds: The number of folds for the out-of-fold probabilities.
-        penalty: The strength of the ridge penalty.
+        lasso: The penalty on the size of a term's weight.
+        ridge: The penalty on half the square of any weight.
     """
 
     max_examples: int = 8000
-    max_terms: int = 768
     folds: int = 3
-    penalty: float = 0.05
+    lasso: float = 0.3
+    ridge: float = 0.01
 
 
 class Terms(NamedTuple):
@@ -65,35 +63,33 @@ class Terms(NamedTuple):
         distinct, counts = tally(words.hashes(), *map(words.stems, _STEM_LENGTHS))
         return cls(Hashes(distinct.values.astype(np.int32), distinct.bounds), counts.astype(np.int32))
 
-    @classmethod
-    def from_columns(cls, rows: pa.Table | pa.RecordBatch) -> "Terms":
-        """The terms in the lists ``hashes`` and ``counts``."""
-        return cls(Hashes(*from_lists(rows["hashes"])), from_lists(rows["counts"])[0])
-
     def to_columns(self) -> list[pa.Array]:
         """A list of hashes and a list of counts for each text."""
         return [to_lists(values, self.hashes.bounds) for values in (self.hashes.values, self.counts)]
 
 
-def _inputs(vocabulary: pd.Index, terms: Terms, earlier: np.ndarray) -> np.ndarray:
-    """Per text: the logarithm of each vocabulary term's count, a constant, and the earlier probabilities."""
-    inputs = np.zeros((len(earlier), len(vocabulary) + 1 + earlier.shape[1]), np.float32)
-    columns = vocabulary.get_indexer(terms.hashes.values)
-    found = np.flatnonzero(columns >= 0)
-    inputs[np.searchsorted(terms.hashes.bounds, found, "right") - 1, columns[found]] = np.log2(1 + terms.counts[found])
-    inputs[:, len(vocabulary) :] = np.column_stack([np.ones(len(earlier)), earlier])
-    return inputs
+def _values(counts: np.ndarray) -> np.ndarray:
+    """A term enters a model by the logarithm of its count."""
+    return np.log2(1 + counts, dtype=np.float32)
+
+
+def _with_constant(earlier: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(earlier)), earlier])
 
 
 class Link(NamedTuple):
-    """The linear model of one category. Its last weights are those of the earlier categories."""
+    """The linear model of one category: the weights of its terms, and of a constant and the earlier categories."""
 
     vocabulary: pd.Index
-    weights: np.ndarray
+    term_weights: np.ndarray
+    chain_weights: np.ndarray
 
     def predict(self, terms: Terms, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each text."""
-        return sigmoid(np.einsum("ij,j->i", _inputs(self.vocabulary, terms, earlier), self.weights))
+        columns = self.vocabulary.get_indexer(terms.hashes.values)
+        known = Hashes(columns, terms.hashes.bounds).where(columns >= 0)
+        inputs = SparseRows(known.bounds, known.values, _values(terms.counts[columns >= 0]), len(self.vocabulary))
+        return sigmoid(inputs.times(self.term_weights) + (_with_constant(earlier) * self.chain_weights).sum(axis=1))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
@@ -104,70 +100,42 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     labelled = docs.select("doc_id", "text").join(chosen.hint("broadcast"), "doc_id")
     texts = aggregate(labelled, chosen.columns, {"text": f"max({TEXT})"})
     folded = derive(texts, {"fold": f"pmod(hash(text), {training.folds})"})
-    split = map_texts(folded, lambda texts: Terms.of(texts).to_columns(), "hashes array<int>, counts array<int>")
-    return Stored(split, "toxicity-examples").rows
+    return map_texts(folded, lambda texts: Terms.of(texts).to_columns(), "hashes array<int>, counts array<int>")
 
 
-def _entropy(part: str, whole: str) -> str:
-    """``whole`` times the entropy of dividing it into ``part`` and the rest."""
-    return "({} - {} - {})".format(*(f"({n}) * ln(greatest({n}, 1))" for n in (whole, part, f"{whole} - ({part})")))
-
-
-def _telling_terms(examples: DataFrame, models: Sequence[tuple[int, int]], most: int) -> list[pd.Index]:
-    """For each category and left-out fold, the terms whose presence tells most about the label, by the G test."""
-    counts = {}
-    for i, (category, fold) in enumerate(models):
-        counts[f"holders_{i}"] = f"count_if(fold != {fold} AND labels[{category}] IS NOT NULL)"
-        counts[f"hits_{i}"] = f"count_if(fold != {fold} AND labels[{category}] >= 0.5)"
-    totals = aggregate(examples, [], counts).first()
+class Sample:
+    """The bounded sample of labelled documents, as a sparse matrix with a column for every term that occurs."""
 
-    def gain(holders: str, hits: str) -> str:
-        without = _entropy(f"{totals[hits]} - {hits}", f"{totals[holders]} - {holders}")
-        return f"2 * ({_entropy(totals[hits], totals[holders])} - {_entropy(hits, holders)} - {without})"
+    def __init__(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> None:
+        rows = _examples(docs, labels, categories, training).toArrow()
+        order = pc.sort_indices(rows["doc_id"]).to_numpy()
+        self.labels = from_lists(rows["labels"])[0].reshape(len(rows), len(categories))[order]
+        self._folds, self._training = rows["fold"].to_numpy()[order], training
 
-    gains = array(gain(f"holders_{i}", f"hits_{i}") for i in range(len(models)))
-    terms = aggregate(examples.selectExpr("fold", "labels", "explode(hashes) AS term"), ["term"], counts)
-    significant = terms.selectExpr("term", f"posexplode({gains}) AS (model, gain)").where(f"gain >= {_SIGNIFICANT}")
-    ranked = derive(significant, {"rank": "row_number() OVER (PARTITION BY model ORDER BY gain DESC, term)"})
-    best = sorted(ranked.where(f"rank <= {most}").select("term", "model").collect())
-    return [pd.Index([term for term, model in best if model == i], np.int32) for i in range(len(models))]
+        def lists(name: str) -> list[np.ndarray]:
+            return [np.zeros(0, np.int32), *rows[name].to_numpy()[order]]
 
+        self._vocabulary = np.sort(pc.unique(pc.list_flatten(rows["hashes"])).to_numpy())
+        columns = np.concatenate([self._vocabulary.searchsorted(own).astype(np.int32) for own in lists("hashes")])
+        bounds = bounds_of(pc.list_value_length(rows["hashes"]).to_numpy()[order])
+        self._inputs = SparseRows(bounds, columns, _values(np.concatenate(lists("counts"))), len(self._vocabulary))
 
-class Sample:
-    """The bounded sample of labelled documents, with only those of their terms that some model weighs."""
+    def _fit(self, earlier: np.ndarray, without_fold: int) -> tuple[np.ndarray, np.ndarray]:
+        labels = np.where(self._folds == without_fold, np.nan, self.labels[:, earlier.shape[1]])
+        return fit_logistic(self._inputs, _with_constant(earlier), labels, self._training.lasso, self._training.ridge)
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> None:
-        examples = _examples(docs, labels, categories, training)
-        models = [*product(range(len(categories)), [_NO_FOLD])]
-        models += product(range(len(categories) - 1), range(training.folds))
-        self._vocabularies = dict(zip(models, _telling_terms(examples, models, training.max_terms)))
-        weighed = np.concatenate(list(self._vocabularies.values()))
-
-        def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hashes, counts = Terms.from_columns(batch)
-                is_weighed = np.isin(hashes.values, weighed)
-                terms = Terms(hashes.where(is_weighed), counts[is_weighed])
-                yield pa.record_batch([*batch.columns[:-2], *terms.to_columns()], batch.column_names)
-
-        rows = examples.mapInArrow(narrow, examples.schema).toArrow().sort_by("doc_id")
-        self.labels = from_lists(rows["labels"])[0].reshape(len(rows), len(categories))
-        self._terms, self._folds, self._training = Terms.from_columns(rows), rows["fold"].to_numpy(), training
-
-    def link(self, earlier: np.ndarray, without_fold: int = _NO_FOLD) -> Link:
+    def link(self, earlier: np.ndarray) -> Link:
         """Fit the model of the category that follows those whose probabilities are the columns of ``earlier``."""
-        category = earlier.shape[1]
-        vocabulary, labels = self._vocabularies[category, without_fold], self.labels[:, category]
-        is_example = ~np.isnan(labels) & (self._folds != without_fold)
-        inputs = _inputs(vocabulary, self._terms, earlier)[is_example]
-        return Link(vocabulary, fit_logistic(inputs, labels[is_example], self._training.penalty))
+        weights, chain_weights = self._fit(earlier, _NO_FOLD)
+        return Link(pd.Index(self._vocabulary[weights != 0]), weights[weights != 0], chain_weights)
 
     def out_of_fold(self, earlier: np.ndarray) -> np.ndarray:
-        """That category's probability for each text, by a model that saw no copy of it, not even to choose terms."""
+        """That category's probability for each text, by a model that saw no copy of it."""
         probabilities = np.zeros(len(earlier))
         for fold in range(self._training.folds):
-            is_left_out = self._folds == fold
-            probabilities[is_left_out] = self.link(earlier, fold).predict(self._terms, earlier)[is_left_out]
+            weights, chain_weights = self._fit(earlier, fold)
+            chances = sigmoid(self._inputs.times(weights) + _with_constant(earlier) @ chain_weights)
+            probabilities = np.where(self._folds == fold, chances, probabilities)
         return probabilities
 
 
@@ -198,14 +166,14 @@ class ToxicityChain:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the chain in place of an earlier one."""
-        files, links = Folder(spark, folder), [[link.vocabulary.tolist(), link.weights.tolist()] for link in self.links]
-        files.publish_record({"categories": self.categories, "links": links}, after=files.read_record())
+        links = [[part.tolist() for part in link] for link in self.links]
+        Versions(spark, folder).begin().complete({"categories": self.categories, "links": links})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ToxicityChain":
         """The chain that was last saved in ``folder``."""
-        saved = Folder(spark, folder).require_record()
-        links = (Link(pd.Index(terms, np.int32), np.array(weights)) for terms, weights in saved["links"])
+        saved = Versions(spark, folder).newest().notes
+        links = (Link(pd.Index(terms, np.int32), *map(np.array, weights)) for terms, *weights in saved["links"])
         return cls(tuple(saved["categories"]), tuple(links))
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
