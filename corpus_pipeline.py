@@ -2,8 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder with the ``documents``,
 ``labels`` and ``benchmark`` tables. The first four return their input's columns, whatever further ones it has, and
-the last adds ``copy`` and ``shuffle_key``. Null texts count as empty, ids may be null or repeated, and an empty table
-stays empty. Each operator's own description has the details.
+the last adds ``copy`` and ``shuffle_key``. Null texts count as empty, texts of any length are read whole, ids may be
+null or repeated, and an empty table stays empty. Each operator's own description has the details.
 """
 
 import argparse
@@ -15,10 +15,10 @@ from wattloom.llm.exact_duplicates import drop_exact_duplicates
 from wattloom.llm.mixing import mix_sources
 from wattloom.llm.near_duplicates import drop_near_duplicates
 from wattloom.llm.queries import REJECTING, fit_toxicity_chain, read_table
-from wattloom.llm.tables import Stored
 from wattloom.session import build_session
-from wattloom.sources.files import Folder
+from wattloom.sources.files import Folder, materialize, run_folder, scratch_scope
 from wattloom.sources.saved_tables import SavedTable
+from wattloom.sources.versions import Versions
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,28 +56,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    Once it is written, the stage's intermediate tables and the result before it are removed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = Stored(stage(spark, docs, sf_dir), name).rows
+        result = Folder(spark, run_folder(spark, name))
+        result.create(until_exit=True)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), f"{result.path}/rows")
+        if previous:
+            previous.remove()
+        previous = result
     return docs
 
 
 def save_stages(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, int]:
-    """Keep every stage's result in a subfolder of its name, and return the numbers of their rows.
+    """Keep every stage's result as a saved table of its name, and return the numbers of their rows.
 
     A job that is started again goes on after the last stage that it completed, and does not notice tables that have
     changed meanwhile. An output folder that was begun with another input folder is refused.
     """
-    output = Folder(spark, output_folder)
-    if output.read_record() is None:
-        output.publish_record({"input": input_folder}, after=None)
-    if (begun_with := output.require_record().get("input")) != input_folder:
+    origin = Versions(spark, f"{output_folder}/origin")
+    if not origin.completed():
+        origin.begin().complete({"input": input_folder})
+    if (begun_with := origin.newest().notes["input"]) != input_folder:
         raise ValueError(f"{output_folder} holds the stages of {begun_with}")
     docs, sizes = read_table(spark, input_folder, "documents"), {}
     for name, stage in STAGES:
-        saved = SavedTable(spark, f"{output.path}/{name}")
-        docs = saved.read() if saved.exists() else saved.replace(stage(spark, docs, input_folder))
+        saved = SavedTable(spark, f"{output_folder}/{name}")
+        with scratch_scope():
+            docs = saved.read() if saved.exists() else saved.replace(stage(spark, docs, input_folder))
         sizes[name] = docs.count()
     return sizes
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpora import documents
 from tests.support import rows_of
+from wattloom import SavedTable
 from wattloom.llm.cli import main
 
 
@@ -11,8 +12,9 @@ def test_a_rerun_replaces_the_saved_result(spark, tmp_path, capsys):
     documents(spark, [(1, "same"), (2, "same"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     for _ in range(2):
         main(["exact_duplicates", str(tmp_path), f"{tmp_path}/result"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "doc_id", "keep_id") == [(1, 2), (2, 2), (3, 3)]
-    assert capsys.readouterr().out.startswith("3 rows")
+    count, _, folder = capsys.readouterr().out.splitlines()[-1].partition(" rows in ")
+    assert (count, rows_of(spark.read.parquet(folder), "doc_id", "keep_id")) == ("3", [(1, 2), (2, 2), (3, 3)])
+    assert SavedTable(spark, f"{tmp_path}/result").read().count() == 3
 
 
 def test_an_unknown_query_is_refused_with_the_known_ones(capsys):

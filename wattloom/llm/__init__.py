@@ -8,5 +8,6 @@ They take and return DataFrames. A table of documents has ``doc_id`` and ``text`
 - An empty table gives an empty result with the usual columns.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so losing an executor loses none of them. They are
-removed when the application ends; write a result out before then.
+removed when the application ends, or on leaving a ``wattloom.sources.files.scratch_scope`` around the operator; write
+its result out before then.
 """

@@ -34,5 +34,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("output_folder", help="the folder for the result")
         command.set_defaults(query=query)
     options, spark = parser.parse_args(arguments), build_session()
-    saved = SavedTable(spark, options.output_folder).replace(options.query(spark, options.input_folder))
-    print(f"{saved.count()} rows in {options.output_folder}")
+    table = SavedTable(spark, options.output_folder)
+    saved = table.replace(options.query(spark, options.input_folder))
+    print(f"{saved.count()} rows in {table.versions[-1].path}")
