@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scoped_folders: ContextVar[list["Folder"]] = ContextVar("scoped_folders")
+
+class _Scope:
+    """The ``folders`` of the innermost ``scratch_scope``. A model that is sent to tasks takes along an empty one."""
+
+    def __init__(self) -> None:
+        self.folders: ContextVar[list] = ContextVar("folders")
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_scope = _Scope()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +48,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for an intermediate table. It is removed when its ``scratch_scope``, or else the application, ends."""
     folder = Folder(spark, run_folder(spark, purpose))
     folder.create(until_exit=True)
-    _scoped_folders.get([]).append(folder)
+    _scope.folders.get([]).append(folder)
     return f"{folder.path}/rows"
 
 
@@ -45,11 +56,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the intermediate tables that were made inside. Write the result elsewhere before then."""
     folders: list[Folder] = []
-    outer = _scoped_folders.set(folders)
+    outer = _scope.folders.set(folders)
     try:
         yield
     finally:
-        _scoped_folders.reset(outer)
+        _scope.folders.reset(outer)
         for folder in folders:
             folder.remove()
 
