@@ -76,12 +76,25 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     return aggregate(keyed, ["key", "capture_id", "part"], nested).drop("key")
 
 
+def _merge_parts(parts: DataFrame) -> DataFrame:
+    """The row of each response, with the largest ``page_id`` and the first request of all parts of its capture."""
+    further = {"other_page": "max(page_id)", "other_id": "min(request_id)", "line": "min_by(request_line, request_id)"}
+    continued = Stored(aggregate(parts.where("part > 0"), ["capture_id"], further), "continued-captures")
+    joined = continued.join_to(parts.where("record_id IS NOT NULL"), "capture_id", "capture_id", width=4)
+    merged = {
+        "page_id": "greatest(page_id, other_page)",
+        "request_line": "if(request_id IS NULL OR other_id < request_id, line, request_line)",
+    }
+    return derive(joined, merged).drop(*further)
+
+
 def list_archived_pages(records: DataFrame) -> DataFrame:
     """What archives hold for each page, with revisits traced to the response that has their payload.
 
     The columns are ``page_id``, which comes from the capture's metadata record, ``payload_bytes``,
     ``payload_digest``, ``record_type``, ``refers_to``, ``url`` and ``request_line``. A revisit ``refers_to`` the
     page of its response and has that payload's length; both are null if the response is not among the records.
+    A capture is one row, however many records it has, and payloads of any length are measured whole.
     """
     notes = {
         "page_id": "if(record_type = 'metadata', regexp_extract(string(payload), 'page-id: (-?[0-9]+)'), NULL)",
@@ -89,13 +102,15 @@ def list_archived_pages(records: DataFrame) -> DataFrame:
     }
     needed = ["record_id", "record_type", "concurrent_to", "refers_to", "target_uri", "payload_bytes", "payload_digest"]
     headers = Stored(project(records, needed, notes), "record-headers").rows
-    captures = assemble_captures(headers).where("response IS NOT NULL")
-    flat = captures.selectExpr(
+    flat = assemble_captures(headers).selectExpr(
+        "capture_id",
+        "part",
         *(f"response.{name}" for name in needed),
         "try_cast(array_max(metadata.page_id) AS bigint) AS page_id",
+        "get(requests, 0).record_id AS request_id",
         "get(requests, 0).first_line AS request_line",
     )
-    pages = derive(Stored(flat, "captures").rows, {"source": "coalesce(refers_to, record_id)"})
+    pages = derive(_merge_parts(Stored(flat, "captures").rows), {"source": "coalesce(refers_to, record_id)"})
     revisited = pages.where("record_type = 'revisit'").select("source").distinct()
     sources = pages.where("record_type != 'revisit'").join(revisited, "source", "left_semi")
     sources = sources.selectExpr("source", "page_id AS source_page", "payload_bytes AS source_bytes")

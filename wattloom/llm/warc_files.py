@@ -92,6 +92,7 @@ def write_archives(
     ``min_revisit_bytes``, only that of the largest ``page_id`` is stored, and the others become revisits of it.
     Null HTML is empty, a null URL is ``about:blank`` and a null id is the smallest. Repeated rows give records with
     the same ids, which are one capture. Further columns are ignored, and no pages give a folder without records.
+    A payload of any length is one record.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
@@ -108,8 +109,9 @@ def write_archives(
 
     lines = originals.join_to(rows, "digest", "capture", width=2).drop("digest").mapInArrow(encode, "line binary")
     writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", pages_per_file)
-    writer.text(folder, compression="none", lineSep="\0")
     files = Folder(pages.sparkSession, folder)
+    files.create()
+    writer.mode("append").text(folder, compression="none", lineSep="\0")
     for_each(pages.sparkSession, files.names("part-*.txt"), lambda name: files.rename(name, name[:-4] + _SUFFIX))
 
 
