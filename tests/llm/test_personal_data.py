@@ -38,6 +38,11 @@ def test_the_parsers_find_exactly_what_the_patterns_do(text):
         ("Home:\n12b Old Mill Road, or (7 Elm St.)", "Home:\n<STREET>, or (<STREET>)"),
         ("Thanks @ann_lee!", "Thanks <HANDLE>!"),
         ("IBAN: DE89 3704 0044 0532 0130 00 NOW", "IBAN: <IBAN> NOW"),
+        ("Pay DE89370400440532013000, not XDE89370400440532013000", "Pay <IBAN>, not XDE89370400440532013000"),
+        ("aws_secret_access_key = made/up+0123456789", "aws_secret_access_key = <SECRET>"),
+        ("Authorization: Bearer made.up.token", "Authorization: Bearer <AUTHORIZATION>"),
+        ("a\n-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----\nb", "a\n<PRIVATE_KEY>\nb"),
+        ("-----BEGIN PRIVATE KEY-----\nbWFkZSB1\ncA\n[cut]", "<PRIVATE_KEY>\n[cut]"),
         ("Account no. 12-345678 and SSN 000-12-3456", "Account no. <ACCOUNT> and SSN <ACCOUNT>"),
         ('{"username": "ann.lee", "db_token": "hunter2!"}', '{"username": "<USER_NAME>", "db_token": "<SECRET>"}'),
     ],
@@ -54,6 +59,7 @@ def test_each_kind_is_masked_within_its_bounds(text, masked):
         "@cache(size) def token(): pass",
         "IBAN DE89 3704 0044 0532 0130 01",
         "password",
+        "The bearer understands basic thermodynamics. -----BEGIN PUBLIC KEY----- A4 B52",
         "At 12:30:45 std::add::face ran down Elm Street and 2 more Road signs.",
     ],
 )
@@ -62,7 +68,9 @@ def test_harmless_text_is_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["1", "1.", "a@", "+1", "token=", "http://", "tel ", "iban A", ":1", " Road", "login:a."]
+    "unit",
+    ["1", "1.", "a@", "+1", "token=", "http://", "tel ", "iban A", ":1", " Road", "login:a."]
+    + ["DE89 ", "A1", "bearer ", "-----BEGIN PRIVATE KEY-----"],
 )
 def test_hostile_text_takes_linear_time(unit):
     start = time.process_time()

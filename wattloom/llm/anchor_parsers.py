@@ -20,9 +20,16 @@ _PHONE = _DIGITS | frozenset(" ().-")
 _IBAN = frozenset(string.ascii_uppercase) | _DIGITS
 _URL = _ALPHANUMERIC | frozenset("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | frozenset("-._~/+=!@#$%^*?")
+_CREDENTIALS = _ALPHANUMERIC | frozenset("-._~+/=")
+_PEM_BODY = _ALPHANUMERIC | frozenset("+/=\r\n")
 _QUOTES_AND_BLANKS = frozenset("\"' \t")
 
+_IBAN_DIGITS = str.maketrans({character: str(int(character, 36)) for character in _IBAN})
+_PEM_DASHES = "-----"
+
 _LONGEST_STREET = 80
+_LONGEST_HEADER_NAME = 24
+_LONGEST_PEM_LABEL = 48
 
 # Parts of a web address that name a person or let one in.
 _PERSONAL_URL_PARTS = ("/~", "/@", "/user/", "/users/", "/profile/", "user=", "email=", "token=", "session=")
@@ -169,14 +176,14 @@ def personal_url(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
-    """An international bank account number after its cue: the most groups that leave 1 modulo 97."""
-    if (first := _value_after(text, start, end, needs_sign=False)) is None:
+    """An international bank account number, anchored where its check digits begin: the most groups that pass them."""
+    if (first := start - 1) < floor or text[first - 1 : first].isalnum():
         return None
     groups = text[first : _groups(text, first, _IBAN, " ", most=9)[0]].split()
     while groups:
         code = "".join(groups)
         is_shaped = 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit()
-        if is_shaped and int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1:
+        if is_shaped and int((code[4:] + code[:4]).translate(_IBAN_DIGITS)) % 97 == 1:
             return Reading(first, first + len(" ".join(groups)))
         groups.pop()
     return None
@@ -204,3 +211,23 @@ def secret(text: str, start: int, end: int, floor: int) -> Reading | None:
         return None
     last = _left(text, _right(text, first, _SECRET), frozenset("."), first)
     return Reading(first, last, last - first >= 6 and not text[first:last].isalpha())
+
+
+def authorization(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """The credentials after an HTTP scheme such as "Bearer": in an authorization header, or long and with a digit."""
+    if text[start - 1 : start].isalnum():
+        return None
+    last = _left(text, _right(text, end, _CREDENTIALS), frozenset("."), end)
+    in_header = "authorization" in text[max(start - _LONGEST_HEADER_NAME, 0) : start].lower()
+    return Reading(end, last, last - end >= 8 if in_header else last - end >= 20 and bool(_digits(text[end:last])))
+
+
+def private_key(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A key in PEM armour, from its first line to its last. One that is cut off ends with its Base64 lines."""
+    label, dashes, _ = text[end : end + _LONGEST_PEM_LABEL].partition(_PEM_DASHES)
+    if not (dashes and label.isupper() and "PRIVATE KEY" in label):
+        return None
+    body, footer = end + len(label + dashes), f"{dashes}END {label}{dashes}"
+    if (closing := text.find(dashes, body)) >= 0 and text.startswith(footer, closing):
+        return Reading(start, closing + len(footer))
+    return Reading(start, _left(text, _right(text, body, _PEM_BODY), frozenset("\r\n"), body))

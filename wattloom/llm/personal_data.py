@@ -4,7 +4,8 @@ One Aho-Corasick pass over a text finds all anchors: at-signs, schemes, digits a
 outwards from each anchor and check what they find. The work is linear in the text, and nothing is shuffled.
 
 Spans of one kind never overlap: the leftmost wins. Spans of different kinds may. Positions count code points, and
-ends are exclusive. Null and empty texts have no spans, and repeated rows are each reported.
+ends are exclusive. Null and empty texts have no spans, texts of any length are read whole, and repeated rows are each
+reported. Further columns of any name are ignored by the report and kept by masking. An empty table gives no rows.
 """
 
 import string
@@ -39,6 +40,8 @@ def _cues(*words: str) -> list[str]:
     return sorted({spelling for word in words for spelling in (word, word.capitalize(), word.upper())})
 
 
+_KEY_NAMES = [f"{kind}{joint}key" for kind in ("api", "access", "secret", "private") for joint in "_-"]
+
 RULES = (
     Rule("email", ["@"], parsers.email),
     Rule("ip", [f".{digit}" for digit in string.digits], parsers.ip_address),
@@ -50,10 +53,12 @@ RULES = (
     Rule("street", [" Street", " Avenue", " Road", " Lane", " Boulevard", " St.", " Ave."], parsers.street_address),
     Rule("url", _cues("http://", "https://", "ftp://", "sftp://", "ssh://"), parsers.personal_url),
     Rule("handle", ["@"], parsers.handle),
-    Rule("iban", _cues("iban"), parsers.iban),
+    Rule("iban", [letter + digit for letter in string.ascii_uppercase for digit in string.digits], parsers.iban),
     Rule("account", _cues("account", "acct", "customer", "passport", "ssn"), parsers.account_number),
     Rule("user_name", _cues("username", "user_name", "login"), parsers.user_name),
-    Rule("secret", _cues("password", "passwd", "secret", "token", "api_key", "apikey"), parsers.secret),
+    Rule("secret", _cues("password", "passwd", "secret", "token", "apikey", *_KEY_NAMES), parsers.secret),
+    Rule("authorization", _cues("bearer ", "basic "), parsers.authorization),
+    Rule("private_key", ["-----BEGIN "], parsers.private_key),
 )
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
