@@ -93,11 +93,10 @@ def maximal_conversations(conversations: DataFrame, turns_per_section: int = TUR
     return _maximal(_hashed_turns(_turns(conversations, turns_per_section)))
 
 
-def _with_part(turns: DataFrame, hashed: DataFrame, turns_per_section: int) -> DataFrame:
+def _later_parts(hashed: DataFrame, turns_per_section: int) -> Stored:
     """Gather sections into parts by the number of turns before them. Only long conversations need looking up."""
     parts = aggregate(hashed, _SECTION, {"part": f"int(min(position) div {turns_per_section:d})"})
-    later = Stored(parts.where("part > 0"), "later-parts")
-    return attach_by_size(turns, later.rows, _SECTION, later.count, "digest").fillna({"part": 0})
+    return Stored(parts.where("part > 0"), "later-parts")
 
 
 def _rendering(template: ChatTemplate) -> dict[str, str]:
@@ -121,15 +120,19 @@ def collapse_snapshots(
 ) -> DataFrame:
     """The maximal conversations as text. A Bloom filter keeps the texts of dropped snapshots out of the shuffle.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``, whose starts and
-    exclusive ends count the code points of ``text``. A conversation of up to ``turns_per_section`` turns is one row,
-    however they are numbered. A longer one goes on in rows of about that many, with ``part`` ascending from 0.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``, whose starts
+    and exclusive ends count the code points of ``text``. A conversation of up to ``turns_per_section`` turns is one
+    row, however they are numbered. A longer one is ``n_parts`` rows of about that many, with ``part`` ascending from 0.
     """
     logged = conversations.select("conv_id", "turn", "role", "text")
     hashed = _hashed_turns(_turns(logged, turns_per_section))
     maximal = Stored(_maximal(hashed), "maximal-conversations")
     _, wanted = BloomFilter.of(maximal.rows, _CONVERSATION, maximal.count).split(logged, _CONVERSATION)
-    turns = _with_part(_turns(wanted, turns_per_section), hashed, turns_per_section)
+    later = _later_parts(hashed, turns_per_section)
+    turns = attach_by_size(_turns(wanted, turns_per_section), later.rows, _SECTION, later.count, "digest")
+    turns = turns.fillna({"part": 0})
     listed = aggregate(turns, _PART, {"turns": "sort_array(collect_set(struct(turn, role, hex(digest), text)))"})
-    parts = derive(maximal.rows, {"part": f"explode(sequence(0, int(n_turns div {turns_per_section:d})))"})
-    return project(listed.join(parts, _PART), [*_PART, "n_turns", "n_copies"], _rendering(template))
+    long = aggregate(later.rows, ["conv_id"], {"n_parts": "int(count(DISTINCT part)) + 1"})
+    counted = attach_by_size(maximal.rows, long, ["conv_id"], later.count, "conv_id").fillna({"n_parts": 1})
+    parts = derive(counted, {"part": f"explode(sequence(0, int(n_turns div {turns_per_section:d})))"})
+    return project(listed.join(parts, _PART), [*_PART, "n_parts", "n_turns", "n_copies"], _rendering(template))
