@@ -18,6 +18,18 @@ def test_the_query_matches_its_sql(spark, small_folder):
     assert_same_rows(queries.exact_duplicates(spark, small_folder), run_sql(statements.EXACT_DUPLICATES, small_folder))
 
 
+def test_the_query_matches_a_dictionary_of_texts(spark, small_folder):
+    groups = {}
+    for doc_id, text in rows_of(queries.read_table(spark, small_folder, "documents"), "doc_id", "text"):
+        groups.setdefault(text or "", []).append(doc_id)
+    assert max(map(len, groups.values())) > 1
+    assert rows_of(queries.exact_duplicates(spark, small_folder)) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 20])
 def test_odd_rows_get_the_same_verdicts_with_any_filter_size(spark, filter_bytes):
     with without_broadcasts(spark):

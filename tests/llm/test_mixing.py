@@ -2,11 +2,14 @@
 
 import math
 import re
+from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import with_clashing_columns, without_broadcasts
 from tests.support import rows_of, session_settings, table
+from wattloom.llm import queries
 from wattloom.llm.mixing import mix_sources, repetition_rates, replicate
 
 SOURCES = "doc_id bigint, text string, source string"
@@ -36,6 +39,29 @@ def test_counts_follow_the_poisson_distribution(docs):
         assert share == pytest.approx(math.exp(-3.25) * 3.25**count / math.factorial(count), abs=0.02)
 
 
+def spark_hash(*values: int | str) -> int:
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value.encode() if isinstance(value, str) else value.to_bytes(8, "little"), state)
+    return state
+
+
+def test_the_query_inverts_the_poisson_distribution_for_each_document(spark, small_folder):
+    docs = rows_of(queries.read_table(spark, small_folder, "documents"), "doc_id", "text", "source")
+    sizes, expected = Counter(), []
+    for _, text, source in docs:
+        sizes[source] += len(text.encode()) + 1
+    for doc_id, text, source in docs:
+        rate = sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[source])
+        draw, copy = spark_hash(0, doc_id, text), 0
+        left = (spark_hash(draw) >> 11) / 2**53
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            expected.append(((spark_hash(draw, copy) >> 11) / 2**53, doc_id, copy))
+            copy += 1
+    mixed = queries.mixed_sources(spark, small_folder).select("shuffle_key", "doc_id", "copy")
+    assert list(map(tuple, mixed.collect())) == sorted(expected)
+
+
 def test_a_huge_rate_does_not_underflow(spark):
     rates = table(spark, "source string, rate double", [("rare", 10_000.0)])
     copies = replicate(table(spark, SOURCES, [(1, "x", "rare")]), rates).toPandas()["copy"]

@@ -93,7 +93,8 @@ def score_texts(docs: DataFrame, models: Mapping[str, AdditiveModel], frequent_k
 
     ``<name>_length`` is the text's number of keys, ``<name>_known`` the number that the model has seen, and
     ``<name>_score`` the text's log10 probability. A null or empty text has only its end. Repeated rows and ids are
-    scored each on its own. ``frequent_keys`` bounds the broadcast and never changes a result.
+    scored each on its own, and texts of any length whole. Further columns of any name are ignored, and an empty table
+    gives no rows. ``frequent_keys`` bounds the broadcast and never changes a result.
     """
     lookups = [(model.keys_of, model.frequent(frequent_keys)) for model in models.values()]
 

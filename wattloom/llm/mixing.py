@@ -70,7 +70,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Returns the input columns, ``copy`` (from 0) and ``shuffle_key``, which replace input columns of those names.
     The rows are in ascending order of that key, whatever the partitioning. A draw depends on ``seed``, ``doc_id``
-    and ``text``, each of which may be null; repeated rows draw alike. Sources without a rate are left out.
+    and ``text``, each of which may be null or of any length. Repeated rows draw alike, so their copies tie in
+    ``shuffle_key`` and lie side by side. Sources without a rate are left out.
     """
     tables = Stored(_poisson_tables(rates), "poisson-tables")
     steps = tables.rows.selectExpr("avg(size(cumulative))").first()[0] or 0
