@@ -68,8 +68,9 @@ def test_a_table_can_be_replaced_by_something_derived_from_it(saved):
 @pytest.mark.parametrize("partition_by", [None, "day"])
 def test_after_a_rerun_a_plain_read_gives_the_current_rows_or_an_error(spark, tmp_path, rows, partition_by):
     path = f"{tmp_path}/it's 100% odd"
-    for value in (1, 2):
-        (saved := SavedTable(spark, path, partition_by, name="daily_values")).replace(rows((5, value), (value, value)))
+    SavedTable(spark, path, partition_by, name="daily_values").replace(rows((5, 1), (1, 1)))
+    assert rows_of(spark.read.parquet(path), "day", "value") == [(1, 1), (5, 1)] and pq.read_table(path).num_rows == 2
+    (saved := SavedTable(spark, path, partition_by, name="daily_values")).replace(rows((5, 2), (2, 2)))
     for plain in (spark.sql("SELECT * FROM daily_values"), spark.read.parquet(saved.versions[-1].path)):
         assert (sorted(plain.columns), rows_of(plain, "day", "value")) == (["day", "value"], [(2, 2), (5, 2)])
     with pytest.raises(SPARK_ERRORS):
@@ -78,13 +79,13 @@ def test_after_a_rerun_a_plain_read_gives_the_current_rows_or_an_error(spark, tm
         pq.read_table(path)
 
 
-@pytest.mark.parametrize("replaced, new", [(None, [(1, 0), (3, 0)]), ([1, 2, 3], [(1, 0), (3, 0), (11, 30)])])
-def test_a_stop_at_any_step_leaves_whole_old_or_whole_new_rows(spark, tmp_path, rows, replaced, new):
-    outcomes, is_done = [], False
+@pytest.mark.parametrize("partition_by, replaced", [(None, None), ("day", None), ("day", [1, 2, 3])])
+def test_a_stop_at_any_step_leaves_whole_old_or_whole_new_rows(spark, tmp_path, rows, partition_by, replaced):
+    new, outcomes, is_done = [(1, 0), (3, 0), *(OLD[2:] if replaced else [])], [], False
     while not is_done:
         path = f"{tmp_path}/{len(outcomes)}"
-        SavedTable(spark, path, "day").replace(rows(*OLD))
-        later = SavedTable(spark, path, "day")
+        SavedTable(spark, path, partition_by).replace(rows(*OLD))
+        later = SavedTable(spark, path, partition_by)
         with stopping_before(len(outcomes)):
             later.replace_partitions(rows(*new[:2]), replaced) if replaced else later.replace(rows(*new))
             is_done = True
@@ -160,6 +161,12 @@ def test_a_new_column_has_its_default_in_earlier_partitions_and_no_column_can_va
         saved.overwrite_partitions(rows((4, 50)))
 
 
+def test_compacting_gives_one_plain_folder_and_keeps_the_properties(saved, rows):
+    saved.replace_partitions(rows((3, 40)), [1, 3], unit="kWh")
+    assert sorted(pq.read_table(saved.compact())["value"].to_pylist()) == [20, 30, 40]
+    assert (len(saved.versions), saved.properties) == (1, {"unit": "kWh"})
+
+
 def test_an_empty_table_keeps_its_schema(saved, rows):
     emptied = saved.replace(rows())
     assert (emptied.dtypes, emptied.count()) == ([("day", "bigint"), ("value", "int")], 0)

@@ -4,6 +4,9 @@ Spark writes and commits the rows in a new version folder, and an external table
 at it: the whole table, or only the partitions that were written. ``spark.table(name)`` therefore gives whole old rows
 or whole new rows, wherever a run stops. A catalog that is behind, or does not outlive its session, catches up when the
 table is next opened.
+
+As long as it has one version, the table's path is also a plain Parquet folder. From the second on, reading it as one
+is an error.
 """
 
 import hashlib
@@ -64,10 +67,11 @@ class SavedTable:
     @property
     def versions(self) -> list[Version]:
         """The versions in force: the last that replaced the whole table, and those that replaced partitions since."""
-        self._versions.newest()
         completed = self._versions.completed()
-        base = next(i for i in reversed(range(len(completed))) if completed[i].notes["replaces"] is None)
-        return completed[base:]
+        for base in reversed(range(len(completed))):
+            if completed[base].notes["replaces"] is None:
+                return completed[base:]
+        raise FileNotFoundError(f"no table has been saved at {self.path}")
 
     @property
     def properties(self) -> dict:
@@ -127,6 +131,11 @@ class SavedTable:
         else:
             self._write(rows, notes)
 
+    def compact(self) -> str:
+        """Copy the current rows into one plain Parquet folder, for readers without a catalog, and return its path."""
+        self.replace(self.read(), **self.properties)
+        return self.versions[-1].path
+
     def _notes(self, schema: StructType, replaces: list[int] | None, defaults: Mapping, properties: dict) -> dict:
         """The description of a version that ``replaces`` some partitions besides those it holds, or else all."""
         columns = {field.name: field.dataType.simpleString() for field in schema}
@@ -150,10 +159,10 @@ class SavedTable:
         return arranged.write.options(**self._options).partitionBy(self._partition_by)
 
     def _begin(self) -> Version:
-        version = self._versions.begin()
-        if version.number > 1 and not self._versions.holds(_WARNING_FILE):
+        """Spark finds partitions at any depth below a path, but the files of an unpartitioned table only in it."""
+        if self._versions.any_begun() and not self._versions.holds(_WARNING_FILE):
             self._versions.write_text(_WARNING_FILE, _WARNING)
-        return version
+        return self._versions.begin(first_in_place=not self._partition_by)
 
     def _write(self, rows: DataFrame, notes: dict) -> None:
         version = self._begin()
@@ -197,7 +206,7 @@ class SavedTable:
     def _register(self, newest: Version, folders: Mapping[int, str], comment: str) -> None:
         """The entry is drafted under another name, so that no reader sees it with only some of its partitions."""
         sql, draft, key = self._spark.sql, f"{self.name}_{uuid.uuid4().hex[:8]}", newest.notes["partition_by"]
-        layout = f"LOCATION {literal(f'{self._uri}/{newest.name}')}"
+        layout = f"OPTIONS (pathGlobFilter '*.parquet') LOCATION {literal(newest.uri)}"
         if key:
             layout = f"PARTITIONED BY ({quote(key)}) LOCATION {literal(self._uri)}"
         sql(f"CREATE TABLE {draft} ({newest.notes['ddl']}) USING parquet {layout} COMMENT {literal(comment)}")

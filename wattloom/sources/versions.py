@@ -17,10 +17,10 @@ _COMPLETE = "_SUCCESS"
 
 
 class Version(Folder):
-    """One of the numbered folders."""
+    """One of the numbered folders. Number 0 is their parent itself."""
 
     def __init__(self, spark: SparkSession, parent: str, number: int) -> None:
-        self.number, self.name = number, f"{_PREFIX}{number:06d}"
+        self.number, self.name = number, f"{_PREFIX}{number:06d}" if number else ""
         super().__init__(spark, f"{parent}/{self.name}")
 
     @cached_property
@@ -54,20 +54,26 @@ class Versions(Folder):
             self._opened[number] = Version(self._spark, self.path, number)
         return self._opened[number]
 
-    def begin(self) -> Version:
-        """A new, empty version after all others, complete or not."""
-        version = self._open(max(self._numbers(), default=0) + 1)
+    def begin(self, *, first_in_place: bool = False) -> Version:
+        """A new, empty version after all others. With ``first_in_place`` it is the path itself, if that is new."""
+        number = max((begun.number for begun in self.begun()), default=0) + 1
+        version = self._open(0 if first_in_place and not self.holds() else number)
         version.create()
         return version
 
     def begun(self) -> list[Version]:
-        """All versions, oldest first."""
+        """All versions that have a folder of their own, complete or not."""
         self._opened = {number: self._open(number) for number in self._numbers()}
         return list(self._opened.values())
 
+    def any_begun(self) -> bool:
+        """Whether any run has started to save here."""
+        return self.holds(_NOTES) or bool(self._numbers())
+
     def completed(self) -> list[Version]:
         """The versions that were written to their end, oldest first."""
-        return list(map(self._open, self._numbers(f"/{_COMPLETE}")))
+        in_place = [0] if self.holds(_COMPLETE) and self.holds(_NOTES) else []
+        return list(map(self._open, in_place + self._numbers(f"/{_COMPLETE}")))
 
     def newest(self) -> Version:
         """The last version that was completed. It is an error if there is none."""
