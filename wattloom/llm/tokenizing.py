@@ -101,6 +101,7 @@ class TextEncoder:
         return ids, bounds[np.searchsorted(cuts, text_bounds)] // ids.itemsize
 
     def _ask_library(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """One text per call, as the library would spread a longer batch over the cores of other tasks."""
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts
         )
