@@ -1,11 +1,13 @@
 """Running NumPy kernels over whole texts, a small slice of a partition at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,21 @@ SLICE_ROWS = 512
 _SLICE_BYTES = 1 << 19
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped value, even where that value's classes cannot be imported."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size. A plain broadcast would need this package on the executors."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def slices(sizes: np.ndarray, most_bytes: int = _SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut rows of the given sizes in bytes into consecutive runs that a kernel can take."""
     totals = bounds_of(sizes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.numeric import is_finite
-from wattloom.llm.batches import from_lists, matrix_to_lists
+from wattloom.llm.batches import broadcast_object, from_lists, matrix_to_lists
 from wattloom.llm.tables import Stored
 from wattloom.llm.vantage_tree import VantageTree
 from wattloom.operators.aggregates import aggregate
@@ -67,7 +67,7 @@ def _first_centroids(vectors: DataFrame, how: Clustering) -> np.ndarray:
 
 def _moved(vectors: DataFrame, centroids: np.ndarray, how: Clustering) -> np.ndarray:
     """Each centroid at the mean of the vectors nearest to it, rounded down. One without vectors stays."""
-    tree, width = vectors.sparkSession.sparkContext.broadcast(VantageTree(centroids, how.leaf_size)), how.dimensions + 1
+    tree, width = broadcast_object(vectors.sparkSession, VantageTree(centroids, how.leaf_size)), how.dimensions + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(tree.value.centroids), width), np.int64)
@@ -88,7 +88,7 @@ def _moved(vectors: DataFrame, centroids: np.ndarray, how: Clustering) -> np.nda
 def _assign(vectors: DataFrame, centroids: np.ndarray, how: Clustering) -> DataFrame:
     if not len(centroids):
         return vectors.selectExpr("vec_id", "int(NULL) AS cluster", "bigint(NULL) AS distance")
-    tree = vectors.sparkSession.sparkContext.broadcast(VantageTree(centroids, how.leaf_size))
+    tree = broadcast_object(vectors.sparkSession, VantageTree(centroids, how.leaf_size))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

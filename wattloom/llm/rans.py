@@ -14,7 +14,6 @@ A frame is, in little-endian order:
 
 import struct
 import zlib
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -70,10 +69,7 @@ class Codec:
         self._padding = len(frequencies)
         self._frequencies = np.append(frequencies, self._slots).astype(np.uint64)
         self._first_slots = np.append(np.cumsum(frequencies) - frequencies, 0).astype(np.uint64)
-
-    @cached_property
-    def _id_of_slot(self) -> np.ndarray:
-        return np.repeat(np.arange(self._padding, dtype=np.uint32), self._frequencies[:-1].astype(np.int64))
+        self._id_of_slot = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies)
 
     def encode(self, ids: np.ndarray, layout: Layout = Layout()) -> bytes:
         """The frame of any number of ids, each of which must have a frequency."""

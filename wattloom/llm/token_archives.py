@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.llm.batches import VALID_TEXT, bounds_of, slices, to_lists
+from wattloom.llm.batches import VALID_TEXT, bounds_of, broadcast_object, slices, to_lists
 from wattloom.llm.rans import Codec, Layout, normalise
 from wattloom.llm.tables import Stored
 from wattloom.llm.tokenizing import TextEncoder
@@ -31,7 +31,7 @@ _FRAMES, _FREQUENCIES = "frames", "frequencies"
 
 def _tokenize(docs: DataFrame, encoder: TextEncoder, end_id: int, frame_bytes: int) -> DataFrame:
     """One row per frame: its ``offset`` in its ``shard``, its plain ``ids`` and the ``counts`` of those ``seen``."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_object(docs.sparkSession, encoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
@@ -74,7 +74,7 @@ def _sums(pairs: DataFrame) -> np.ndarray:
 
 def _compress(plain: DataFrame, frequencies: np.ndarray, layout: Layout) -> DataFrame:
     shard_starts = bounds_of(_sums(plain.select("shard", "size")))
-    shared = plain.sparkSession.sparkContext.broadcast((Codec(frequencies), shard_starts))
+    shared = broadcast_object(plain.sparkSession, (Codec(frequencies), shard_starts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, starts = shared.value
@@ -94,7 +94,7 @@ class TokenArchive:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         table = spark.read.parquet(f"{folder}/{_FREQUENCIES}")
         self.frames = spark.read.schema(table.schema["id"].metadata[_FRAMES]).parquet(f"{folder}/{_FRAMES}")
-        self._codec = spark.sparkContext.broadcast(Codec(_sums(table.select("id", "frequency"))))
+        self._codec = broadcast_object(spark, Codec(_sums(table.select("id", "frequency"))))
 
     @classmethod
     def write(

@@ -7,7 +7,6 @@ exactly those of the whole text. Every other kind of tokenizer is given the whol
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -59,6 +58,13 @@ def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
 class TextEncoder:
     """A tokenizer file, read where the job is submitted and sent to the tasks with this object.
 
@@ -67,26 +73,15 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_file: str, *, specials_as_text: bool = False, cached_pieces: int = 650_000) -> None:
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._specials_as_text, self._cached_pieces = specials_as_text, cached_pieces
-        self._by_pieces = _merges_within_words(json.loads(self._definition))
+        self._by_pieces = _merges_within_words(json.loads(definition))
         self._cache: dict[bytes, bytes] = {}
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = self._specials_as_text
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for."""
-        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        lengths |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
-        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self._by_pieces:
@@ -102,6 +97,8 @@ class TextEncoder:
 
     def _ask_library(self, texts: Sequence[str]) -> list[np.ndarray]:
         """One text per call, as the library would spread a longer batch over the cores of other tasks."""
+        # The library does not pickle this setting.
+        self._tokenizer.encode_special_tokens = self._specials_as_text
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts
         )
