@@ -12,7 +12,7 @@ The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Fu
 - An empty table gives an empty result.
 
 Windows and lists of turns are cut into sections of turn numbers, so that an endless conversation is spread too,
-with or without numbers. Only different turns that claim the very same number always stay together.
+with or without numbers. A section that repeated numbers overfill is cut again, by number, role and hash of the text.
 """
 
 from collections.abc import Mapping
@@ -31,6 +31,7 @@ from wattloom.operators.joins import attach_by_size
 TURNS_PER_SECTION = 1024
 
 _SECTION = ["conv_id", "section"]
+_TIE = ["conv_id", "turn", "role"]
 _PART = ["conv_id", "part"]
 _HALVES = ["high", "low"]
 _CONVERSATION = "xxhash64(conv_id)"
@@ -56,6 +57,22 @@ def _turns(conversations: DataFrame, turns_per_section: int) -> DataFrame:
     return derive(numbered, {"section": f"turn div {turns_per_section:d}", "digest": "unhex(sha2(text, 256))"})
 
 
+def _crowded_ties(distinct: DataFrame, turns_per_section: int) -> Stored:
+    """Every number and role of the sections with too many turns, and the ``n_pieces`` that its turns need."""
+    sizes = aggregate(distinct, _SECTION, {"size": "count(*)"})
+    overfull = Stored(sizes.where(f"size > {turns_per_section:d}"), "overfull-sections")
+    inside = attach_by_size(distinct, overfull.rows, _SECTION, overfull.count, "digest", "left_semi")
+    return Stored(aggregate(inside, _TIE, {"n_pieces": f"ceil(count(*) / {turns_per_section:d})"}), "crowded-ties")
+
+
+def _cut_again(turns: DataFrame, crowded: Stored) -> DataFrame:
+    """Make a section of each piece of a crowded tie. Pieces are ranges of digests, so the turns keep their order."""
+    piece = "shiftright(bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) * n_pieces, 32) AS piece"
+    counted = attach_by_size(turns, crowded.rows, _TIE, crowded.count, "digest")
+    section = f"struct(section, nvl2(n_pieces, struct(turn, role, {piece}), NULL) AS tie)"
+    return derive(counted, {"section": section}).drop("n_pieces")
+
+
 def _before_each_turn(turns: DataFrame, total: str, operator: str, values: Mapping[str, str]) -> DataFrame:
     """Add running totals over a conversation's earlier turns: those of its own section, and of earlier sections."""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -67,12 +84,13 @@ def _before_each_turn(turns: DataFrame, total: str, operator: str, values: Mappi
     return derive(turns.join(carried, _SECTION), running)
 
 
-def _hashed_turns(turns: DataFrame) -> DataFrame:
-    """The distinct turns without their texts, each with a 128-bit hash of its position and content."""
-    distinct = Stored(turns.drop("text").distinct(), "turns").rows
-    numbered = _before_each_turn(distinct, "sum", "+", {"position": "1"})
+def _hashed_turns(conversations: DataFrame, turns_per_section: int) -> tuple[DataFrame, Stored]:
+    """The distinct turns without texts, each with a 128-bit hash of its position and content; and the crowded ties."""
+    distinct = Stored(_turns(conversations, turns_per_section).drop("text").distinct(), "turns").rows
+    crowded = _crowded_ties(distinct, turns_per_section)
+    numbered = _before_each_turn(_cut_again(distinct, crowded), "sum", "+", {"position": "1"})
     hashes = {half: f"xxhash64({literal(half)}, position, role, digest)" for half in _HALVES}
-    return Stored(derive(numbered, hashes), "turn-hashes").rows
+    return Stored(derive(numbered, hashes), "turn-hashes").rows, crowded
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
@@ -90,7 +108,7 @@ def maximal_conversations(conversations: DataFrame, turns_per_section: int = TUR
 
     Of ``n_copies`` identical conversations the largest ``conv_id`` stays.
     """
-    return _maximal(_hashed_turns(_turns(conversations, turns_per_section)))
+    return _maximal(_hashed_turns(conversations, turns_per_section)[0])
 
 
 def _later_parts(hashed: DataFrame, turns_per_section: int) -> Stored:
@@ -125,12 +143,12 @@ def collapse_snapshots(
     row, however they are numbered. A longer one is ``n_parts`` rows of about that many, with ``part`` ascending from 0.
     """
     logged = conversations.select("conv_id", "turn", "role", "text")
-    hashed = _hashed_turns(_turns(logged, turns_per_section))
+    hashed, crowded = _hashed_turns(logged, turns_per_section)
     maximal = Stored(_maximal(hashed), "maximal-conversations")
     _, wanted = BloomFilter.of(maximal.rows, _CONVERSATION, maximal.count).split(logged, _CONVERSATION)
     later = _later_parts(hashed, turns_per_section)
-    turns = attach_by_size(_turns(wanted, turns_per_section), later.rows, _SECTION, later.count, "digest")
-    turns = turns.fillna({"part": 0})
+    turns = _cut_again(_turns(wanted, turns_per_section), crowded)
+    turns = attach_by_size(turns, later.rows, _SECTION, later.count, "digest").fillna({"part": 0})
     listed = aggregate(turns, _PART, {"turns": "sort_array(collect_set(struct(turn, role, hex(digest), text)))"})
     long = aggregate(later.rows, ["conv_id"], {"n_parts": "int(count(DISTINCT part)) + 1"})
     counted = attach_by_size(maximal.rows, long, ["conv_id"], later.count, "conv_id").fillna({"n_parts": 1})
