@@ -9,7 +9,7 @@ from wattloom.jobs.backtest import backtest_transforms
 from wattloom.jobs.cleaning import clean_sources
 from wattloom.jobs.forecasting import forecast_delivery, train_forecaster
 from wattloom.jobs.loading import load_source_files, parse_source_files
-from wattloom.jobs.training_sets import build_training_sets, extend_training_sets
+from wattloom.jobs.training_sets import build_training_sets, extend_training_sets, update_training_sets
 from wattloom.jobs.weather_forecasting import predict_weather, train_weather_network
 from wattloom.plans.blocks import newest_blocks
 from wattloom.queries.catalogue import QUERIES
@@ -56,6 +56,7 @@ def _predict_weather(spark: SparkSession, input_folder: str, output_folder: str,
 _JOBS = {
     "build": build_training_sets,
     "extend": extend_training_sets,
+    "update": update_training_sets,
     "load": load_source_files,
     "clean": _clean_source_files,
     "train": _train,
@@ -81,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output_folder", help="the folder under which the tables are saved")
     for name, trainer in (("forecast", "train"), ("predict-weather", "train-weather")):
         commands.choices[name].add_argument("--model", required=True, help=f"the output folder of '{trainer}'")
+    commands.choices["update"].add_argument("--since", type=int, metavar="BLOCK", help="leave earlier blocks alone")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet feeds.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("input_folder", help="the folder that holds the Parquet feeds")
@@ -97,8 +99,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = build_session(options.master)
     if options.command in _JOBS:
-        model = [options.model] if "model" in options else []
-        result = _JOBS[options.command](spark, options.input_folder, options.output_folder, *model)
+        further = {name: value for name, value in vars(options).items() if name in ("model", "since")}
+        result = _JOBS[options.command](spark, options.input_folder, options.output_folder, **further)
     else:
         result = QUERIES[options.name](spark, options.input_folder)
         if options.save:
