@@ -1,8 +1,9 @@
 """Feeds as headered CSV."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.sql import array, literal, quote
+from wattloom.functions.sql import literal, quote
 from wattloom.operators.columns import project, require_columns
 from wattloom.operators.joins import broadcast_if_bounded
 from wattloom.sources.files import Folder
@@ -49,9 +50,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
     split += f" WHEN {start} div {length} < {last} THEN {start} div {length} ELSE {too_many} END"
     within = f"shiftleft(bigint({split}), {_ROW_BITS}) + monotonically_increasing_id() % {2**_ROW_BITS}"
     placed = lines.selectExpr("*", "_metadata.file_name AS _file", f"{within} AS _within")
-    ranks = lines.sparkSession.sql(f"SELECT posexplode({array(map(literal, names))}) AS (_rank, _file)")
-    ranked = placed.join(broadcast_if_bounded(ranks, len(names)), "_file", "left")
-    return project(ranked, lines.columns, {LINE_NO: f"shiftleft(bigint(_rank), {split_bits + _ROW_BITS}) + _within"})
+    ranks = pa.table({"_rank": pa.array(range(len(names)), pa.int64()), "_file": pa.array(names, pa.string())})
+    ranked = placed.join(broadcast_if_bounded(lines.sparkSession.createDataFrame(ranks), len(names)), "_file", "left")
+    return project(ranked, lines.columns, {LINE_NO: f"shiftleft(_rank, {split_bits + _ROW_BITS}) + _within"})
 
 
 def read_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
