@@ -11,12 +11,14 @@ from wattloom.jobs.forecasting import forecast_delivery, train_forecaster
 from wattloom.jobs.loading import load_source_files, parse_source_files
 from wattloom.jobs.training_sets import build_training_sets, extend_training_sets, update_training_sets
 from wattloom.jobs.weather_forecasting import predict_weather, train_weather_network
+from wattloom.keys import BLOCK
 from wattloom.plans.blocks import newest_blocks
 from wattloom.queries.catalogue import QUERIES
 from wattloom.session import build_session
 from wattloom.sources.csv_files import read_csv
 from wattloom.sources.saved_tables import SavedTable
 from wattloom.sources.schemas import NEW_READINGS
+from wattloom.streaming.readings import track_deliveries
 
 
 def _clean_source_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -53,6 +55,13 @@ def _predict_weather(spark: SparkSession, input_folder: str, output_folder: str,
     return predict_weather(data.only(newest), model, output_folder)
 
 
+def _follow(spark: SparkSession, landing_folder: str, output_folder: str) -> DataFrame:
+    """Carry the Parquet files that have landed since the last call into the saved feature table."""
+    job = track_deliveries(spark, landing_folder, output_folder)
+    job.catch_up()
+    return job.table.read().groupBy(BLOCK).count().orderBy(BLOCK, ascending=False)
+
+
 _JOBS = {
     "build": build_training_sets,
     "extend": extend_training_sets,
@@ -83,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, trainer in (("forecast", "train"), ("predict-weather", "train-weather")):
         commands.choices[name].add_argument("--model", required=True, help=f"the output folder of '{trainer}'")
     commands.choices["update"].add_argument("--since", type=int, metavar="BLOCK", help="leave earlier blocks alone")
+    follow = commands.add_parser("follow", help=_summary(_follow))
+    follow.add_argument("landing_folder", help="the folder that has a subfolder for each feed and for the stations")
+    follow.add_argument("output_folder", help="the folder under which the table and the stream's progress are saved")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet feeds.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("input_folder", help="the folder that holds the Parquet feeds")
@@ -101,6 +113,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command in _JOBS:
         further = {name: value for name, value in vars(options).items() if name in ("model", "since")}
         result = _JOBS[options.command](spark, options.input_folder, options.output_folder, **further)
+    elif options.command == "follow":
+        result = _follow(spark, options.landing_folder, options.output_folder)
     else:
         result = QUERIES[options.name](spark, options.input_folder)
         if options.save:
