@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattloom import SavedTable
+
 
 def table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
@@ -32,6 +34,12 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def leave_unmoved(saved: SavedTable, rows: DataFrame, key: str, *, is_complete: bool = True) -> None:
+    """Make up what a killed dynamic overwrite leaves behind: partitions in Spark's staging folder."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_complete)
+    writer.parquet(f"{saved.versions[-1].path}/.spark-staging-killed", partitionBy=key)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some settings of the shared session for a while."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import file_stamps, rows_of, table
+from tests.support import file_stamps, leave_unmoved, rows_of, table
 from wattloom import SavedTable
 from wattloom.parallel import for_each
 from wattloom.sources.files import Folder, scratch_folder, scratch_scope
-from wattloom.sources.saved_tables import SavedLog
+from wattloom.sources.saved_tables import SavedLog, UnfinishedWriteError
 from wattloom.sources.versions import Versions
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -116,6 +117,37 @@ def test_one_run_overwrites_partitions_within_its_own_plain_folder(spark, saved,
     assert rows_of(spark.table(saved.name), "day", "value") == expected
 
 
+def test_an_overwrite_that_was_killed_in_its_commit_is_an_error_until_the_rest_is_written(spark, saved, rows):
+    saved.overwrite_partitions(rows((1, 11)))
+    leave_unmoved(saved, rows((2, 21), (3, 40)), "day")
+    later = SavedTable(spark, saved.path, "day")
+    for usable, repair in (({1, 11}, (2, 21)), ({1, 2, 11}, (3, 40))):
+        with pytest.raises(UnfinishedWriteError):
+            later.read()
+        assert later.partitions() == usable and not spark.catalog.tableExists(saved.name)
+        later.overwrite_partitions(rows(repair))
+    assert rows_of(spark.table(saved.name), "day", "value") == [(1, 11), (2, 21), (3, 40), (11, 30)]
+
+
+def test_a_plain_read_is_an_error_after_a_stop_within_an_overwrite(spark, saved, rows, monkeypatch):
+    def commit_one_partition(*_, **__) -> None:
+        pq.write_table(pa.table({"value": pa.array([11], "int32")}), next(Path(saved.path).rglob("day=1/*.parquet")))
+        raise Stop
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", commit_one_partition)
+    with pytest.raises(Stop):
+        saved.overwrite_partitions(rows((1, 11), (2, 21)))
+    with pytest.raises(SPARK_ERRORS):
+        spark.read.parquet(saved.path).where("day = 2").collect()
+    with pytest.raises(pa.ArrowInvalid):
+        pq.read_table(saved.path)
+
+
+def test_an_overwrite_that_was_killed_before_its_commit_leaves_the_old_rows(spark, saved, rows):
+    leave_unmoved(saved, rows((2, 21)), "day", is_complete=False)
+    assert rows_of(SavedTable(spark, saved.path).read()) == OLD
+
+
 def test_a_new_catalog_is_restored_from_the_folders(spark, saved, rows):
     SavedTable(spark, saved.path, "day").replace_partitions(rows((3, 40)), [1, 3])
     spark.sql(f"DROP TABLE {saved.name}")

@@ -40,7 +40,7 @@ def _update(
     """Rewrite the blocks from ``since`` on that were not made from ``inputs``, and list them."""
     spark, inputs = inputs.sparkSession, pin_if_small(inputs)[0]
     record, saved = SavedTable(spark, f"{table.path}/_inputs/checksums"), table.partitions()
-    known, open_blocks = inputs.limit(0), _open_blocks(saved, since)
+    known, open_blocks = inputs.limit(0), _open_blocks(saved | table.unfinished(), since)
     if record.exists():
         untouched = saved - table.changed_since(record.properties["version"])
         known = pin_if_small(record.read().where(is_in(BLOCK, untouched)))[0]

@@ -1,9 +1,9 @@
 """Parquet outputs that a rerun can replace, whole or by partition, without deleting or moving an earlier run's files.
 
 Spark writes and commits the rows in a new version folder, and an external table in Spark's catalog is then pointed
-at it: the whole table, or only the partitions that were written. ``spark.table(name)`` therefore gives whole old rows
-or whole new rows, wherever a run stops. A catalog that is behind, or does not outlive its session, catches up when the
-table is next opened.
+at it: the whole table, or only the partitions that were written. ``spark.table(name)`` therefore gives whole old rows,
+whole new rows or an error, wherever a run stops. A catalog that is behind, or does not outlive its session, catches up
+when the table is next opened.
 
 As long as it has one version, the table's path is also a plain Parquet folder. From the second on, reading it as one
 is an error.
@@ -14,25 +14,47 @@ import re
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wattloom.functions.sql import is_in, literal, quote
 from wattloom.operators.columns import derive
+from wattloom.sources.files import Folder
 from wattloom.sources.versions import Version, Versions
 
 # Options for rows of a megabyte. Readers decode a whole row group at once, so small groups keep any reader within
 # its memory, whatever its batch size.
 LARGE_ROWS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
 
-# Parquet readers that take all versions for one table trip over this file, instead of mixing old and new rows.
+# Plain Parquet readers trip over this file wherever they would otherwise mix old and new rows.
 _WARNING_FILE = "README.txt"
 _WARNING = "This folder holds several versions of a table. Read it with wattloom.SavedTable or through the catalog.\n"
+_OVERWRITE_WARNING = "Partitions beside this folder are being overwritten, or the job that did so has stopped.\n"
 
 _COMMENT = "Saved by wattloom"
 _CATALOG_LOCK = threading.RLock()
 
+# Once this file exists, Spark's dynamic overwrite moves the partitions beside it into place, one after the other.
+_OVERWRITE_MARK = ".spark-staging-*/_SUCCESS"
+
+
+class UnfinishedWriteError(RuntimeError):
+    """An overwrite has put only some of its partitions in place. Running its job again completes the table."""
+
+
+class _Write(NamedTuple):
+    """The version that last wrote a partition, and its folder unless that left it empty or unfinished."""
+
+    version: Version
+    folder: str | None = None
+    is_unfinished: bool = False
+
+
+def _partitions_in(version: Version, pattern: str) -> dict[int, str]:
+    return {int(name.rpartition("=")[2]): f"{version.name}/{name}" for name in version.names(pattern)}
+
 
 class SavedTable:
     """A table under ``path`` with one writer at a time, known to the catalog as ``name``.
@@ -81,17 +103,22 @@ class SavedTable:
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. The files of the others are not even listed."""
         with _CATALOG_LOCK:
-            notes = self._publish()
+            if (notes := self._publish()) is None:
+                raise UnfinishedWriteError(f"an overwrite of {self.path} is unfinished; rerun its job if that stopped")
             rows = self._spark.table(self.name).selectExpr(*map(quote, notes["columns"]))
         return rows if partitions is None else rows.where(is_in(quote(notes["partition_by"]), partitions))
 
     def partitions(self) -> set[int]:
-        """The partitions that hold rows."""
-        return {value for value, (_, folder) in self._last_writes(self.versions).items() if folder}
+        """The partitions that hold rows. Those of an unfinished overwrite count as missing, so jobs rebuild them."""
+        return {value for value, write in self._last_writes(self.versions).items() if write.folder}
+
+    def unfinished(self) -> set[int]:
+        """The partitions that an overwrite has yet to put in place."""
+        return {value for value, write in self._last_writes(self.versions).items() if write.is_unfinished}
 
     def changed_since(self, number: int) -> set[int]:
         """The partitions that the versions after the given one have written or emptied."""
-        return {value for value, (version, _) in self._last_writes(self.versions).items() if version.number > number}
+        return {value for value, write in self._last_writes(self.versions).items() if write.version.number > number}
 
     def superseded_folders(self) -> list[str]:
         """What earlier and interrupted runs left behind. Removing it, while nothing writes, is up to the owner."""
@@ -121,12 +148,16 @@ class SavedTable:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has. A run does so in one folder of its own, however often it calls.
 
-        This is Spark's dynamic overwrite, which commits one partition after the other. It suits rows that a stopped
-        job can compute again from other tables.
+        This is Spark's dynamic overwrite, which commits one partition after the other. A run that is killed in between
+        leaves the table unreadable until the rest are written again, so it suits rows that can be computed again.
         """
         notes, newest = self._notes(rows.schema, [], {}, {}), self._versions.newest()
         if newest.is_own and newest.notes["columns"] == notes["columns"]:
+            warning = Folder(self._spark, f"{newest.path}/overwriting-{uuid.uuid4().hex[:8]}")
+            warning.create()
+            warning.write_text(_WARNING_FILE, _OVERWRITE_WARNING)
             self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(newest.path, mode="overwrite")
+            warning.remove()
             self._publish()
         else:
             self._write(rows, notes)
@@ -153,10 +184,11 @@ class SavedTable:
         return layout | {"replaces": replaces, "defaults": defaults, "properties": properties}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = self._options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if not self._partition_by:
-            return rows.write.options(**self._options)
+            return rows.write.options(**options)
         arranged = rows.hint("rebalance", self._partition_by) if self._rebalance else rows
-        return arranged.write.options(**self._options).partitionBy(self._partition_by)
+        return arranged.write.options(**options).partitionBy(self._partition_by)
 
     def _begin(self) -> Version:
         """Spark finds partitions at any depth below a path, but the files of an unpartitioned table only in it."""
@@ -167,37 +199,45 @@ class SavedTable:
     def _write(self, rows: DataFrame, notes: dict) -> None:
         version = self._begin()
         version.describe(notes)
-        marking = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.parquet(version.path, mode="append")
+        self._writer(rows).parquet(version.path, mode="append")
         with _CATALOG_LOCK:
             self._publish()
             for old in self._superseded():
                 if old.is_own:
                     old.remove()
 
-    def _last_writes(self, versions: list[Version]) -> dict[int, tuple[Version, str | None]]:
-        """For each partition, the version that last wrote it, and its folder unless that left it empty."""
+    def _last_writes(self, versions: list[Version]) -> dict[int, _Write]:
         writes = {}
         for version in versions:
-            writes |= {value: (version, None) for value in version.notes["replaces"] or ()}
-            writes |= {int(name.split("=")[1]): (version, f"{version.name}/{name}") for name in version.names("*=*")}
+            writes |= dict.fromkeys(version.notes["replaces"] or (), _Write(version))
+            writes |= {value: _Write(version, folder) for value, folder in _partitions_in(version, "*=*").items()}
+            for mark in version.names(_OVERWRITE_MARK):
+                unmoved = _partitions_in(version, f"{mark.partition('/')[0]}/*=*")
+                writes |= dict.fromkeys(unmoved, _Write(version, is_unfinished=True))
         return writes
 
     def _superseded(self) -> list[Version]:
         versions = self.versions
-        needed = {versions[0], versions[-1], *(version for version, _ in self._last_writes(versions).values())}
+        needed = {versions[0], versions[-1], *(write.version for write in self._last_writes(versions).values())}
         return [version for version in self._versions.begun() if version not in needed]
 
-    def _publish(self) -> dict:
-        """Point the catalog at the versions in force, unless it does so already. Returns the newest one's notes."""
+    def _publish(self) -> dict | None:
+        """Point the catalog at the versions in force, unless it does so already. Returns the newest one's notes.
+
+        While an overwrite is unfinished the table is taken out of the catalog instead, and there are no notes.
+        """
         with _CATALOG_LOCK:
             versions, catalog = self.versions, self._spark.catalog
-            folders = {value: folder for value, (_, folder) in self._last_writes(versions).items() if folder}
+            writes = self._last_writes(versions)
+            folders = {value: write.folder for value, write in writes.items() if write.folder}
             state = repr([self._uri, versions[-1].name, versions[-1].notes["ddl"], sorted(folders.items())])
             comment = f"{_COMMENT} ({hashlib.sha256(state.encode()).hexdigest()[:16]})"
             entry = catalog.getTable(self.name) if catalog.tableExists(self.name) else None
             if entry and not (entry.tableType == "EXTERNAL" and (entry.description or "").startswith(_COMMENT)):
                 raise ValueError(f"the catalog has another table named {self.name}")
+            if any(write.is_unfinished for write in writes.values()):
+                self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+                return None
             if not entry or entry.description != comment:
                 self._register(versions[-1], folders, comment)
             catalog.refreshTable(self.name)
