@@ -8,7 +8,7 @@ from wattloom.jobs.refresh import CorrectedFeatures
 from wattloom.jobs.saved_features import SavedFeatures
 from wattloom.jobs.saved_samples import SavedSamples
 from wattloom.keys import BLOCK, STEP
-from wattloom.operators.encoding import declared_levels, one_hot_array, vocabulary_levels
+from wattloom.operators.encoding import declared_levels, one_hot_array
 from wattloom.operators.profiles import column_means, count_values
 from wattloom.plans import features, tensors
 from wattloom.plans.blocks import block_ids
@@ -36,9 +36,10 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_readings(spark: SparkSession, folder: str, vocabulary: DataFrame | None = None) -> DataFrame:
     """Every reading's categories as indicators, by a saved vocabulary or else by one learned on the spot."""
     data = Deliveries.from_parquet(spark, folder)
-    levels = vocabulary_levels(features.category_vocabulary(data) if vocabulary is None else vocabulary)
-    encoded = one_hot_array(features.with_categories(data.raw(READINGS)), levels, "indicators")
-    return encoded.select("row_id", "indicators")
+    vocabulary = features.category_vocabulary(data) if vocabulary is None else vocabulary
+    categories = list(data.settings.categories)
+    readings = features.with_categories(data.raw(READINGS)).select("row_id", *categories)
+    return one_hot_array(readings, vocabulary, categories, "indicators").select("row_id", "indicators")
 
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
