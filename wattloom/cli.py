@@ -19,6 +19,7 @@ from wattloom.sources.csv_files import read_csv
 from wattloom.sources.saved_tables import SavedTable
 from wattloom.sources.schemas import NEW_READINGS
 from wattloom.streaming.readings import track_deliveries
+from wattloom.streaming.samples import track_samples
 
 
 def _clean_source_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -56,10 +57,12 @@ def _predict_weather(spark: SparkSession, input_folder: str, output_folder: str,
 
 
 def _follow(spark: SparkSession, landing_folder: str, output_folder: str) -> DataFrame:
-    """Carry the Parquet files that have landed since the last call into the saved feature table."""
-    job = track_deliveries(spark, landing_folder, output_folder)
-    job.catch_up()
-    return job.table.read().groupBy(BLOCK).count().orderBy(BLOCK, ascending=False)
+    """Carry the Parquet files that have landed since the last call into both training sets."""
+    jobs = [track(spark, landing_folder, output_folder) for track in (track_deliveries, track_samples)]
+    for job in jobs:
+        job.catch_up()
+    rows, samples = (job.table.read().groupBy(BLOCK).count() for job in jobs)
+    return rows.join(samples, BLOCK, "left").toDF(BLOCK, "feature_rows", "samples").orderBy(BLOCK, ascending=False)
 
 
 _JOBS = {
@@ -94,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["update"].add_argument("--since", type=int, metavar="BLOCK", help="leave earlier blocks alone")
     follow = commands.add_parser("follow", help=_summary(_follow))
     follow.add_argument("landing_folder", help="the folder that has a subfolder for each feed and for the stations")
-    follow.add_argument("output_folder", help="the folder under which the table and the stream's progress are saved")
+    follow.add_argument("output_folder", help="the folder under which the sets and the streams' progress are saved")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet feeds.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("input_folder", help="the folder that holds the Parquet feeds")

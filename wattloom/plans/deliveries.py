@@ -61,6 +61,12 @@ class Deliveries:
                 vars(changed).pop(derived, None)
         return changed
 
+    def with_blocks(self, blocks: Blocks) -> "Deliveries":
+        """The same deliveries with blocks that are known already, so that the readings are not scanned for them."""
+        known = copy(self)
+        known.blocks = blocks
+        return known
+
     def only(self, block_ids: Collection[int]) -> "Deliveries":
         """The same deliveries, for plans that are to produce just some blocks. Lags still reach the others."""
         narrowed = copy(self)
