@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -159,3 +159,29 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, encoder):
     Path(tmp_path, "b", "frequencies").symlink_to(tmp_path / "a" / "frequencies")
     with pytest.raises(PythonException, match="fails its checksum"):
         TokenArchive(spark, f"{tmp_path}/b").documents().collect()
+
+
+def test_faults_are_located_and_everything_between_them_can_still_be_read(spark, tmp_path, encoder, ids_of):
+    texts = [" ".join(prose(doc_id, 300)) for doc_id in range(8)]
+    docs, stream = documents(spark, list(enumerate(texts))), [i for text in texts for i in ids_of(text)]
+    sound = TokenArchive.write(docs, f"{tmp_path}/a", encoder, END, Layout(2, 50), frame_bytes=1)
+    places = rows_of(sound.frames, "start", "stop")
+    assert len(places) == 8 and sound.n_tokens == len(stream) and sound.faults().isEmpty()
+
+    # The copy is corrupted on purpose: one frame in its second block, another in its checkpoints.
+    frames = (written := sound.frames.orderBy("start").toArrow()).to_pylist()
+    words = 24 + 24 * -(-len(ids_of(texts[4])) // 100) + 4
+    for number, byte in ((4, words + 4 * int.from_bytes(frames[4]["frame"][48:52], "little")), (5, 40)):
+        frames[number]["frame"] = bytes(own ^ (at == byte) for at, own in enumerate(frames[number]["frame"]))
+    Path(tmp_path, "b", "frames").mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist([*frames[1:7], frames[2]], written.schema), f"{tmp_path}/b/frames/all.parquet")
+    Path(tmp_path, "b", "frequencies").symlink_to(tmp_path / "a" / "frequencies")
+
+    copy, block = TokenArchive(spark, f"{tmp_path}/b"), (places[4][0] + 100, places[4][0] + 200)
+    faults = {places[0]: "lost", places[2]: "repeated", block: "damaged", places[5]: "damaged", places[7]: "lost"}
+    assert rows_of(copy.faults()) == [(*place, fault) for place, fault in faults.items()]
+    for (_, start), (stop, _) in pairwise(faults):
+        assert [i for _, ids in rows_of(copy.span(start, stop)) for i in ids] == stream[start:stop]
+    for read, fault in ((copy.documents, "lost"), (lambda: copy.span(*places[2]), "repeated")):
+        with pytest.raises(CorruptFrameError, match=fault):
+            read()

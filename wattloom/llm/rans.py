@@ -33,7 +33,7 @@ _SPARE_BITS = 5
 
 
 class CorruptFrameError(ValueError):
-    """A frame fails a checksum, or was coded with another frequency table."""
+    """A frame is lost or repeated, fails a checksum, or was coded with another frequency table."""
 
 
 class Layout(NamedTuple):
@@ -59,6 +59,11 @@ def _checksum(values: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(values, "<u4"))
 
 
+def _failing_blocks(ids: np.ndarray, checkpoints: np.ndarray, size: int) -> list[int]:
+    expected = enumerate(checkpoints["checksum"])
+    return [number for number, checksum in expected if _checksum(ids[number * size : (number + 1) * size]) != checksum]
+
+
 class Codec:
     """Codes frames with one table of ``frequencies`` by id, as ``normalise`` gives them."""
 
@@ -95,11 +100,16 @@ class Codec:
         first = start // size
         needed = checkpoints[first : -(-stop // size)]
         ids = self._pop(needed, words, size)[: n_ids - first * size]
-        for number, expected in enumerate(needed["checksum"]):
-            if _checksum(ids[number * size : (number + 1) * size]) != expected:
-                raise CorruptFrameError(f"block {first + number} of a frame fails its checksum")
+        if failing := _failing_blocks(ids, needed, size):
+            raise CorruptFrameError(f"block {first + failing[0]} of a frame fails its checksum")
         return ids[start - first * size : stop - first * size]
 
+    def damaged_spans(self, frame: bytes) -> list[tuple[int, int]]:
+        """The start and stop of every block that fails its checksum. All other ids of the frame can be decoded."""
+        size, n_ids, checkpoints, words = self._open(frame)
+        failing = _failing_blocks(self._pop(checkpoints, words, size)[:n_ids], checkpoints, size)
+        return [(number * size, min((number + 1) * size, n_ids)) for number in failing]
+
     def _open(self, frame: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
         """The ids per block, the number of ids, the checkpoints and the words of a frame whose seal is intact."""
         try:

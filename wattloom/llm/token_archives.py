@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm.batches import VALID_TEXT, bounds_of, broadcast_object, slices, to_lists
-from wattloom.llm.rans import Codec, Layout, normalise
+from wattloom.llm.rans import Codec, CorruptFrameError, Layout, normalise
 from wattloom.llm.tables import Stored
 from wattloom.llm.tokenizing import TextEncoder
 from wattloom.operators.aggregates import aggregate
@@ -88,13 +88,28 @@ def _compress(plain: DataFrame, frequencies: np.ndarray, layout: Layout) -> Data
     return plain.drop("seen", "counts").mapInArrow(run, schema)
 
 
+def _gaps_and_overlaps(frames: DataFrame, start: int, stop: int) -> DataFrame:
+    """The stretches from ``start`` to before ``stop`` that not exactly one of the frames touching them covers.
+
+    One frame's end cancels the next one's start, so only two rows per lost or repeated file are left to put in order.
+    """
+    inside = frames.selectExpr(f"stack(2, greatest(start, {start:d}L), 1, least(stop, {stop:d}L), -1) AS (start, step)")
+    outside = frames.sparkSession.sql(f"VALUES ({start:d}L, -1), ({stop:d}L, 1)")
+    edges = aggregate(inside.union(outside), ["start"], {"step": "sum(step)"}).where("step != 0")
+    order = "OVER (ORDER BY start)"
+    stretches = edges.selectExpr("start", f"lead(start) {order} AS stop", f"sum(step) {order} AS excess")
+    return stretches.where("excess != 0").selectExpr("start", "stop", "if(excess < 0, 'lost', 'repeated') AS fault")
+
+
 class TokenArchive:
-    """The archive in a folder. Reading a damaged block fails with ``CorruptFrameError``."""
+    """The archive of ``n_tokens`` ids in a folder. Reading a lost or damaged part fails with ``CorruptFrameError``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         table = spark.read.parquet(f"{folder}/{_FREQUENCIES}")
         self.frames = spark.read.schema(table.schema["id"].metadata[_FRAMES]).parquet(f"{folder}/{_FRAMES}")
-        self._codec = broadcast_object(spark, Codec(_sums(table.select("id", "frequency"))))
+        by_id = table.toArrow().sort_by("id")
+        self.n_tokens = int(by_id["count"].to_numpy().sum())
+        self._codec = broadcast_object(spark, Codec(by_id["frequency"].to_numpy()))
 
     @classmethod
     def write(
@@ -125,6 +140,15 @@ class TokenArchive:
         described.coalesce(1).write.parquet(f"{folder}/{_FREQUENCIES}")
         return cls(spark, folder)
 
+    def _frames_of(self, start: int, stop: int) -> DataFrame:
+        """The frames that hold a part of the stream, once their places alone have shown that they hold all of it."""
+        start = max(start, 0)
+        stop = max(min(stop, self.n_tokens), start)
+        touched = self.frames.where(f"stop > {start:d} AND start < {stop:d} AND {start < stop}")
+        if first := _gaps_and_overlaps(touched, start, stop).first():
+            raise CorruptFrameError(f"the ids from {first.start} to before {first.stop} are {first.fault}")
+        return touched
+
     def documents(self, *, packed: bool = False) -> DataFrame:
         """One row per document: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids``, with the end id.
 
@@ -145,7 +169,7 @@ class TokenArchive:
 
         id_type = self.frames.schema["doc_ids"].dataType.elementType.simpleString()
         schema = f"doc_id {id_type}, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-        return self.frames.select("doc_ids", "lengths", "start", "frame").mapInArrow(run, schema)
+        return self._frames_of(0, self.n_tokens).select("doc_ids", "lengths", "start", "frame").mapInArrow(run, schema)
 
     def span(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` to before ``stop``, as one row of ``start`` and ``ids`` per frame that it touches.
@@ -159,5 +183,25 @@ class TokenArchive:
                 ids = codec.value.decode(frame, max(start - first, 0), stop - first)
                 yield pa.record_batch({"start": [max(start, first)], "ids": [ids.astype(np.int32)]})
 
-        touched = self.frames.where(f"stop > {start:d} AND start < {stop:d} AND {start < stop}")
-        return touched.select("start", "frame").mapInArrow(run, "start bigint, ids array<int>")
+        return self._frames_of(start, stop).select("start", "frame").mapInArrow(run, "start bigint, ids array<int>")
+
+    def faults(self) -> DataFrame:
+        """Every stretch that cannot be read: ``start``, ``stop`` and ``fault``. ``span`` still reads all the others.
+
+        A stretch is ``lost`` or ``repeated`` with its file, or ``damaged``: a single block that fails its checksum, or
+        a whole frame if its checkpoints do. A sound archive gives no rows. A file that is no longer Parquet is an
+        error; once it is taken away, its stretch is listed as lost.
+        """
+        codec = self._codec
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in zip(*batch.columns)):
+                start, stop, frame = (value.as_py() for value in row)
+                try:
+                    spans = codec.value.damaged_spans(frame)
+                except CorruptFrameError:
+                    spans = [(0, stop - start)]
+                yield pa.record_batch(list(start + np.array(spans, np.int64).reshape(-1, 2).T), ["start", "stop"])
+
+        damaged = self.frames.select("start", "stop", "frame").mapInArrow(run, "start bigint, stop bigint")
+        return _gaps_and_overlaps(self.frames, 0, self.n_tokens).union(damaged.selectExpr("*", "'damaged'"))
