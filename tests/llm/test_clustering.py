@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.support import rows_of, table
 from wattloom.llm import queries
 from wattloom.llm.clustering import Clustering, Clusters
 from wattloom.llm.vantage_tree import VantageTree
+from wattloom.sources.files import shared_folder
 
 POINTS = st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=1, max_size=40)
 
@@ -83,6 +85,16 @@ def test_means_are_rounded_down_also_below_zero(spark):
     assert clusters.centroids.tolist() == [[-2, 1]]
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_a_later_run_assigns_with_the_saved_centroids_and_scale(spark, tmp_path, count):
+    rows = embeddings(spark, [(key, [key / 7, key % 4 / 3]) for key in range(count)])
+    (fitted := Clusters.fit(rows, Clustering(12, 2, iterations=1, scale=10))).save(str(tmp_path))
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("wattloom/integer-vectors-*"))
+    loaded = Clusters.load(spark, str(tmp_path))
+    assert (loaded.how, loaded.centroids.tolist()) == (fitted.how, fitted.centroids.tolist())
+    assert rows_of(loaded.assign(rows)) == rows_of(loaded.members) == rows_of(fitted.members)
+
+
 def test_an_empty_table(spark):
     clusters = Clusters.fit(embeddings(spark, []), Clustering(3, 2))
     assert clusters.with_clusters(clusters.summary()).isEmpty()

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from wattloom.llm.tables import Stored
 from wattloom.llm.vantage_tree import VantageTree
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.joins import broadcast_if_bounded
+from wattloom.sources.files import Folder, materialize, scratch_folder, scratch_scope
 
 # The most components of all centroids together: 128 MB to broadcast.
 _MOST_COMPONENTS = 1 << 24
@@ -119,13 +120,30 @@ class Clusters:
         """Cluster all usable vectors by Lloyd's iteration, and assign them to the final centroids."""
         if not 0 < how.n_clusters * how.dimensions <= _MOST_COMPONENTS:
             raise ValueError(f"the centroids must have between 1 and {_MOST_COMPONENTS} components in all")
-        vectors = Stored(_quantize(embeddings, how), "integer-vectors").rows
-        centroids = _first_centroids(vectors, how)
-        for _ in range(how.iterations if len(centroids) else 0):
-            before, centroids = centroids, _moved(vectors, centroids, how)
-            if np.array_equal(before, centroids):
-                break
-        return cls(how, centroids, Stored(_assign(vectors, centroids, how), "cluster-members").rows)
+        members = scratch_folder(embeddings.sparkSession, "cluster-members")
+        with scratch_scope():
+            vectors = Stored(_quantize(embeddings, how), "integer-vectors").rows
+            centroids = _first_centroids(vectors, how)
+            for _ in range(how.iterations if len(centroids) else 0):
+                before, centroids = centroids, _moved(vectors, centroids, how)
+                if np.array_equal(before, centroids):
+                    break
+            return cls(how, centroids, materialize(_assign(vectors, centroids, how), members))
+
+    def save(self, folder: str) -> None:
+        """Write the members and then the centroids to a new folder, so a job that stops midway leaves none to load."""
+        self.members.write.parquet(f"{folder}/members")
+        self.summary().withMetadata("centroid", self.how._asdict()).write.parquet(f"{folder}/centroids")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Clusters":
+        """The clusters that an earlier run has saved, for example to assign new vectors to them."""
+        saved = spark.read.parquet(f"{folder}/centroids")
+        if not Folder(spark, f"{folder}/centroids").holds("_SUCCESS"):
+            raise FileNotFoundError(f"the centroids in {folder} were not written to their end")
+        how = Clustering(**saved.schema["centroid"].metadata)
+        centroids = _matrix(saved.toArrow().sort_by("cluster")["centroid"], how.dimensions)
+        return cls(how, centroids, spark.read.parquet(f"{folder}/members"))
 
     def assign(self, embeddings: DataFrame) -> DataFrame:
         """The ``cluster`` and ``distance`` of other vectors; both are null if there are no centroids."""
