@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns, without_broadcasts
 from tests.support import assert_same_rows, rows_of, run_sql, table
 from wattloom.llm import divergence, queries, statements
-from wattloom.llm.divergence import Audit, audit_sources
+from wattloom.llm.divergence import Audit, audit_counts, audit_sources, count_terms
 from wattloom.llm.term_counts import partial_term_counts
 
 
@@ -58,6 +58,12 @@ def test_odd_rows_match_dictionaries_however_the_work_is_cut(spark, audit):
         assert rows_of(audit_sources(corpus(spark, odd_rows()), audit)) == plain_audit(odd_rows(), audit.top_terms)
 
 
+def test_saved_counts_of_separate_crawls_give_the_audit_of_all_their_documents(spark, tmp_path):
+    for crawl in range(3):
+        count_terms(corpus(spark, odd_rows()[crawl::3])).write.parquet(f"{tmp_path}/crawl={crawl}")
+    assert rows_of(audit_counts(spark.read.parquet(str(tmp_path)))) == plain_audit(odd_rows(), 200)
+
+
 def test_counts_of_trillions_stay_exact(spark, monkeypatch):
     def inflated(docs):
         return partial_term_counts(docs).selectExpr("* EXCEPT (count)", f"count * {10**12 + 1} AS count")

@@ -24,6 +24,7 @@ from wattloom.operators.joins import attach_by_size
 
 _GROUP = ["lang", "source"]
 _SHARD = ["lang", "shard", "low_block", "high_block"]
+_SUMS = {"count": "sum(count)", "documents": "sum(documents)"}
 
 
 class Audit(NamedTuple):
@@ -47,18 +48,17 @@ def _share(count: str, total: str) -> str:
     return f"1 + CAST({count} + 1 AS decimal(19, 0)) * 1000000000 DIV greatest({total} + n_terms, 1)"
 
 
-def _kept_counts(docs: DataFrame, audit: Audit) -> DataFrame:
+def _kept_counts(partial: DataFrame, audit: Audit) -> DataFrame:
     """Each group's ``count`` of every kept term that it has, and the ``lang_count``. One row per term ``is_first``."""
-    partial = partial_term_counts(docs).repartition("term", "lang")
-    merged = aggregate(partial, ["term", *_GROUP], {"count": "sum(count)", "documents": "sum(documents)"})
+    merged = aggregate(partial.repartition("term", "lang"), ["term", *_GROUP], _SUMS)
     in_lang = {"lang_count": "sum(count)", "documents": "sum(documents)", "is_first": "source = min(source)"}
     totalled = derive(merged, {name: f"{total} OVER (PARTITION BY term, lang)" for name, total in in_lang.items()})
     return Stored(totalled.where(f"documents >= {audit.min_documents:d}").drop("documents"), "term-counts").rows
 
 
-def _groups(docs: DataFrame, counts: DataFrame, audit: Audit) -> Stored:
+def _groups(listed: DataFrame, counts: DataFrame, audit: Audit) -> Stored:
     """Every group that has documents, with its own and its language's totals, and how that language is sharded."""
-    rows = counts.select(*_GROUP, "count", "is_first").union(docs.selectExpr(*GROUP_NAMES, "0L", "false"))
+    rows = counts.select(*_GROUP, "count", "is_first").union(listed.selectExpr(*GROUP_NAMES, "0L", "false"))
     sums = Stored(aggregate(rows, _GROUP, {"total": "sum(count)", "firsts": "count_if(is_first)"}), "group-totals")
     per_lang = {
         "lang_total": "sum(total)",
@@ -111,6 +111,17 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
     return rows.selectExpr(*_GROUP, f"'{part}' AS part", "item", "value", f"{rank} AS rank")
 
 
+def _report(partial: DataFrame, listed: DataFrame, audit: Audit) -> DataFrame:
+    """Both rankings from partial term counts, for every group that has a row in ``listed``."""
+    counts = _kept_counts(partial, audit)
+    groups = _groups(listed, counts, audit)
+    sized = attach_by_size(counts, groups.rows, _GROUP, 2 * groups.count, "term", "inner")
+    shares = derive(sized, {"p": _share("count", "total"), "q": _share("lang_count", "lang_total")})
+    terms = shares.where("p > q").selectExpr(*_GROUP, "term AS item", "(p - q) * (p - q) DIV q AS value")
+    top_terms = _ranked(terms, "term").where(f"rank <= {audit.top_terms:d}")
+    return _ranked(_between_sources(shares, groups.rows), "pair").union(top_terms)
+
+
 def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """Two rankings for every ``lang`` and ``source`` of the documents: ``part``, ``item``, ``value`` and ``rank``.
 
@@ -122,10 +133,19 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     empty, a text of any length is read whole, and repeated rows are separate documents. ``doc_id`` and further columns
     are ignored, and an empty table gives no rows.
     """
-    counts = _kept_counts(docs, audit)
-    groups = _groups(docs, counts, audit)
-    sized = attach_by_size(counts, groups.rows, _GROUP, 2 * groups.count, "term", "inner")
-    shares = derive(sized, {"p": _share("count", "total"), "q": _share("lang_count", "lang_total")})
-    terms = shares.where("p > q").selectExpr(*_GROUP, "term AS item", "(p - q) * (p - q) DIV q AS value")
-    top_terms = _ranked(terms, "term").where(f"rank <= {audit.top_terms:d}")
-    return _ranked(_between_sources(shares, groups.rows), "pair").union(top_terms)
+    return _report(partial_term_counts(docs), docs, audit)
+
+
+def count_terms(docs: DataFrame) -> DataFrame:
+    """All that an audit needs of some documents: ``lang``, ``source``, ``term``, its ``count`` and its ``documents``.
+
+    Every term is listed, since one that is rare here may be kept once more documents have come. Each group also has a
+    row with a null term and the number of all its documents. Odd rows are read as by ``audit_sources``.
+    """
+    rows = partial_term_counts(docs).union(docs.selectExpr(*GROUP_NAMES, "NULL", "0L", "1L"))
+    return aggregate(rows, [*_GROUP, "term"], _SUMS)
+
+
+def audit_counts(counts: DataFrame, audit: Audit = Audit()) -> DataFrame:
+    """``audit_sources`` from the union of any tables of ``count_terms``, so a growing corpus reads each text once."""
+    return _report(counts.where("term IS NOT NULL"), counts.where("term IS NULL"), audit)
