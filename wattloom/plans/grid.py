@@ -9,7 +9,7 @@ from wattloom.functions.sql import array, is_in
 from wattloom.keys import CELL, POINT, TILE
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
-from wattloom.operators.joins import broadcast_if_bounded
+from wattloom.operators.joins import broadcast_if_bounded, fits_broadcast
 from wattloom.operators.spines import extend_spine
 from wattloom.operators.tensors import pack_grid
 
@@ -27,11 +27,13 @@ class Grid:
         points: One row per point with its coordinates, county, position on both axes and tile.
         axes: The latitudes and the longitudes, in tenths and ascending.
         tile_shape: The number of each in a full tile. Tiles at the far edges may be smaller.
+        is_whole: Whether ``points`` still has every pair of the axes.
     """
 
     points: DataFrame
     axes: tuple[list[int], list[int]]
     tile_shape: tuple[int, int]
+    is_whole: bool = True
 
     @classmethod
     def from_stations(cls, stations: DataFrame, tile_shape: tuple[int, int]) -> "Grid":
@@ -89,6 +91,12 @@ class Grid:
         """
         return df.join(self.lookup(self.points.drop(*TILE)), list(POINT))
 
+    def thin_out(self, df: DataFrame) -> DataFrame:
+        """Drop the rows at sea that ``locate`` would drop later, if that takes no shuffle."""
+        if self.is_whole or not fits_broadcast(df, self.size):
+            return df
+        return df.join(self.lookup(self.points.select(*POINT)), list(POINT), "left_semi")
+
     def spread(self, spine: DataFrame) -> DataFrame:
         """Add the grid's coordinates to a spine as two further axes."""
         for axis, values in zip(POINT, self.axes):
@@ -97,7 +105,7 @@ class Grid:
 
     def on_land(self) -> "Grid":
         """The same grid, but only with the points that have a county."""
-        return Grid(self.points.where("county IS NOT NULL"), self.axes, self.tile_shape)
+        return Grid(self.points.where("county IS NOT NULL"), self.axes, self.tile_shape, is_whole=False)
 
 
 def _tile_of_cell(tile_shape: tuple[int, int]) -> dict[str, str]:

@@ -1,8 +1,8 @@
 """Observed and forecast weather in one shared form, placed on the grid and on each block's hours.
 
-Cleaning takes two shuffles. The first removes repeats and combines them on the way, so a point that is
-delivered millions of times is no hot spot; only then are rows joined to the grid. The second gathers a block's tile,
-which has a fixed number of rows. Filling gaps, packing frames and stacking samples all run within that partitioning.
+Cleaning shuffles a feed once, by block and patch of the map, with its measures as they were delivered. Removing
+repeats, converting and filling gaps all run within that partitioning. A task keeps one row per point and hour, so
+a point that is delivered millions of times costs it time but no memory.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from wattloom.functions import weather as convert
 from wattloom.functions.sql import is_in, quote
 from wattloom.functions.times import add_hours
-from wattloom.keys import BLOCK, CELL, POINT, STEP, TILE
+from wattloom.keys import BLOCK, CELL, POINT, STEP
 from wattloom.operators.aggregates import keep_first
 from wattloom.operators.columns import derive, drop_columns, floating_columns, project, select_matching, sort_columns
 from wattloom.operators.donors import donor_overwrite
 from wattloom.operators.fills import Direction, complete_series, in_place
 from wattloom.operators.joins import union_by_name
+from wattloom.operators.partitions import ROWS_PER_TASK, gather
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import quantize_coordinates
 from wattloom.settings import TARGET_DAY, HourSpan, Settings
@@ -43,6 +44,10 @@ SHARED_MEASURES = (
 NOT_AN_ANGLE = r"^(?!(sin|cos)_)"
 POINT_HOUR = (BLOCK, *POINT, "datetime")
 
+# The column that names a row's share of its block. A task gets only a few lots, and so writes to only a few blocks.
+LOT = "_lot"
+_LOTS_PER_TASK = 16
+
 _AFTER_ALL_LINES = f"{2**63 - 1}L"
 
 
@@ -51,12 +56,18 @@ def hours_of(source: Source, settings: Settings) -> HourSpan:
     return {OBSERVED: settings.observed_hours, FORECAST: settings.forecast_hours}[source]
 
 
+def grid_rows(data: Deliveries, source: Source) -> int:
+    """The most rows that a weather feed has once it is clean."""
+    return data.blocks.count * data.grid.size * len(hours_of(source, data.settings))
+
+
 def with_exact_keys(rows: DataFrame, source: Source) -> DataFrame:
     """A weather feed with its coordinates in tenths and the time that a row is about in ``datetime``."""
     return quantize_coordinates(rows).withColumnRenamed(source.time_column, "datetime").drop("origin_datetime")
 
 
-def _with_shared_measures(rows: DataFrame, source: Source) -> DataFrame:
+def with_shared_measures(rows: DataFrame, source: Source) -> DataFrame:
+    """Convert the wind and the precipitation of a feed that has its exact keys."""
     if source is OBSERVED:
         replaced = ["winddirection_10m"]
         wind = convert.wind_from_polar("windspeed_10m", *replaced)
@@ -72,12 +83,26 @@ def _with_shared_measures(rows: DataFrame, source: Source) -> DataFrame:
 
 def unify(rows: DataFrame, source: Source) -> DataFrame:
     """Every row of a weather feed in the shared form, with all five wind and three precipitation measures."""
-    return _with_shared_measures(with_exact_keys(rows, source), source)
+    return with_shared_measures(with_exact_keys(rows, source), source)
 
 
-def first_deliveries(unified: DataFrame) -> DataFrame:
-    """The row that was delivered first for each block, point and time."""
-    return keep_first(unified, POINT_HOUR, LINE_NO)
+def in_lots(rows: DataFrame, n_rows: int, n_blocks: int, split_by: Sequence[str] = ()) -> DataFrame:
+    """Partition about ``n_rows`` rows with exact keys by block and ``LOT``.
+
+    A lot holds whole patches of the map, of up to 16 by 16 points, for each value of ``split_by``. Most counties lie
+    within one patch, and finding it takes no join.
+    """
+    lots = 1 + _LOTS_PER_TASK * n_rows // (ROWS_PER_TASK * max(n_blocks, 1))
+    patch = ", ".join([*(f"shiftright({axis}, 4)" for axis in POINT), *split_by])
+    return gather(derive(rows, {LOT: f"pmod(hash({patch}), {lots})"}), [BLOCK, LOT], n_rows)
+
+
+def first_deliveries(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The row that was delivered first for each block, point and time.
+
+    ``within`` names columns that follow from those and by which the rows are partitioned, which saves a shuffle.
+    """
+    return keep_first(rows, [*POINT_HOUR, *within], LINE_NO)
 
 
 def stacked_weather(data: Deliveries) -> DataFrame:
@@ -108,8 +133,10 @@ def usable_rows(data: Deliveries, source: Source) -> DataFrame:
     return on_grid.join(hours, [BLOCK, "datetime"]).drop("datetime", "hours_ahead")
 
 
-def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures: Sequence[str] | None) -> DataFrame:
-    first = _with_shared_measures(data.grid.locate(keep_first(rows, [BLOCK, *POINT, STEP], LINE_NO)), source)
+def first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures: Sequence[str] | None) -> DataFrame:
+    """The first of the ``usable_rows`` of each point and hour, unified, and partitioned by block and ``LOT``."""
+    lots = in_lots(data.grid.thin_out(rows), grid_rows(data, source), data.blocks.count)
+    first = with_shared_measures(data.grid.locate(keep_first(lots, [BLOCK, LOT, *POINT, STEP], LINE_NO)), source)
     if source is OBSERVED and data.settings.repair_stations:
         first = repair_stations(first, data.settings, time=STEP).drop("repaired")
     unwanted = [] if measures is None else floating_columns(first, exclude=measures)
@@ -118,23 +145,27 @@ def _first_per_cell(rows: DataFrame, data: Deliveries, source: Source, measures:
 
 def delivered_observations(data: Deliveries, measures: Sequence[str] | None = None) -> DataFrame:
     """The clean observations that exist. Means and comparisons need no rows for those that do not."""
-    return _first_per_cell(usable_rows(data, OBSERVED), data, OBSERVED, measures)
+    return first_per_cell(usable_rows(data, OBSERVED), data, OBSERVED, measures).drop(LOT)
 
 
 def weather_grid(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
-    """One row per block, grid point and hour that the block should hold, partitioned by block and tile.
+    """One row per block, grid point and hour that the block should hold, with the point's tile.
 
     Gaps in forecasts are filled from the point's nearest hours. Gaps in observations stay null.
     ``measures`` limits the result to some measures.
     """
+    return data.grid.with_tile(weather_patches(data, source, measures).drop(LOT))
+
+
+def weather_patches(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``weather_grid``, with the ``LOT`` by which they are partitioned in place of the tile."""
     # An empty row at the first hour, which loses to any real one, gives every point a series to complete.
     openers = project(data.blocks.table, [BLOCK], {STEP: "0", LINE_NO: _AFTER_ALL_LINES})
     rows = union_by_name([usable_rows(data, source), data.grid.spread(openers)])
-    rows = _first_per_cell(rows, data, source, measures)
+    rows = first_per_cell(rows, data, source, measures)
     fills = in_place(floating_columns(rows), Direction.NEAREST if source is FORECAST else Direction.NOWHERE)
-    tiles = data.grid.with_tile(rows).repartition(BLOCK, *TILE)
     last_step = len(hours_of(source, data.settings)) - 1
-    return complete_series(tiles, [BLOCK, *TILE, *CELL], STEP, fills, str(last_step))
+    return complete_series(rows, [*CELL, BLOCK, LOT], STEP, fills, str(last_step))
 
 
 def with_datetime(rows: DataFrame, data: Deliveries, source: Source) -> DataFrame:
