@@ -12,18 +12,30 @@ from wattloom.operators.columns import floating_columns, nullify_non_finite
 from wattloom.plans.blocks import block_ids
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import Grid
-from wattloom.plans.weather import first_deliveries, unify
+from wattloom.plans.weather import LOT, first_deliveries, in_lots, with_exact_keys, with_shared_measures
 from wattloom.sources.saved_tables import SavedTable
-from wattloom.sources.schemas import FORECAST, OBSERVED, Source
+from wattloom.sources.schemas import FORECAST, LINE_NO, OBSERVED, Source
 from wattloom.streaming.runner import History, StreamJob
 
 
-def _track_by_block(stream: DataFrame, source: Source, path: str, plan: Callable[[DataFrame], DataFrame]) -> StreamJob:
+def _first_lines(rows: DataFrame, source: Source, n_blocks: int) -> DataFrame:
+    """The earliest line of each point and time in the shared form, from one shuffle of the measures as delivered.
+
+    The hours of a point go to different tasks, which spreads a point that is delivered very often.
+    """
+    lots = in_lots(with_exact_keys(rows, source), rows.count() if n_blocks else 0, n_blocks, ["datetime"])
+    return with_shared_measures(first_deliveries(lots, within=[LOT]).drop(LOT), source)
+
+
+def _track_by_block(
+    stream: DataFrame, source: Source, path: str, plan: Callable[[DataFrame], DataFrame], *, rebalance: bool = True
+) -> StreamJob:
     """Keep what ``plan`` makes, block by block, of the earliest line of each point and time in the shared form."""
-    history, result = History(stream, f"{path}_deliveries"), SavedTable(stream.sparkSession, path, BLOCK)
+    history = History(stream, f"{path}_deliveries")
+    result = SavedTable(stream.sparkSession, path, BLOCK, rebalance=rebalance)
 
     def rows_of(blocks: set[int]) -> DataFrame:
-        return plan(first_deliveries(unify(nullify_non_finite(history.read(blocks)), source)))
+        return plan(_first_lines(nullify_non_finite(history.read(blocks)), source, len(blocks)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         result.overwrite_partitions(rows_of(block_ids(batch)))
@@ -34,7 +46,11 @@ def _track_by_block(stream: DataFrame, source: Source, path: str, plan: Callable
 
 def track_first_forecasts(forecasts: DataFrame, folder: str) -> StreamJob:
     """Keep the unified forecasts free of repeats. An earlier line wins even if it arrives later."""
-    return _track_by_block(forecasts, FORECAST, f"{folder}/first_forecasts", lambda first: first)
+
+    def in_order(first: DataFrame) -> DataFrame:
+        return first.sortWithinPartitions(BLOCK, LINE_NO)
+
+    return _track_by_block(forecasts, FORECAST, f"{folder}/first_forecasts", in_order, rebalance=False)
 
 
 def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> StreamJob:
