@@ -9,7 +9,8 @@ from wattloom.functions.times import add_hours, on_the_hour
 from wattloom.keys import BLOCK, POINT, SEGMENT, STEP
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import derive, project
-from wattloom.operators.joins import Salting, attach, shift, union_by_name
+from wattloom.operators.joins import PIECE, Salting, attach, shift, union_by_name
+from wattloom.operators.partitions import gather
 from wattloom.operators.spines import key_spine
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import points_per_county
@@ -65,8 +66,10 @@ def spine_coverage(data: Deliveries) -> DataFrame:
 
 def _rejected_rows(data: Deliveries, source: Source) -> DataFrame:
     rows = with_exact_keys(data.raw(source), source).select(LINE_NO, *POINT_HOUR)
-    copies = aggregate(rows, POINT_HOUR, {"first_line": f"min({LINE_NO})", "n_copies": "count(*)"})
-    rows = attach(rows, copies.where("n_copies > 1"), POINT_HOUR, Salting.of(rows, [BLOCK, *POINT], LINE_NO))
+    n_rows, salting = rows.count(), Salting.of(rows, [BLOCK, *POINT], LINE_NO)
+    counts = {"first_line": f"min({LINE_NO})", "n_copies": "count(*)"}
+    copies = aggregate(gather(rows, POINT_HOUR, n_rows), POINT_HOUR, counts)
+    rows = attach(gather(salting.deal(rows), [PIECE], n_rows), copies.where("n_copies > 1"), POINT_HOUR, salting)
     rows = data.blocks.annotate(rows, "anchor", how="left")
 
     span = hours_of(source, data.settings)
