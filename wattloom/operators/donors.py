@@ -1,13 +1,13 @@
 """Taking measures from a named stand-in: another region or another station."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wattloom.functions import vectors
 from wattloom.functions.sql import array, literal, quote
 from wattloom.operators.aggregates import aggregate
-from wattloom.operators.columns import prefix_columns, project
+from wattloom.operators.columns import derive, prefix_columns, project
 from wattloom.operators.spines import extend_spine
 
 
@@ -19,6 +19,7 @@ def pack_with_donors(
     columns: Sequence[str],
     donors: Mapping[int, int],
     may_lend: str = "true",
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Pack each member's short series into one row, and fill what a recipient lacks from its donor's.
 
@@ -26,11 +27,16 @@ def pack_with_donors(
     null. ``donors`` maps recipients to donors, both values of ``member``. Only donor rows for which ``may_lend``
     holds are used. A recipient without rows gets one, and borrowed values are not lent on. Copies of the donors'
     rows travel in the shuffle that packing needs anyway.
+
+    If ``df`` holds only parts of the vectors, ``combine`` makes one row with ``columns`` of them for each value of the
+    keys that it is given. It can share that same shuffle.
     """
     own = quote(member)
     lent_to = [f"if({own} = {literal(d)} AND {may_lend}, {literal(r)}, NULL)" for r, d in donors.items() if r != d]
     offers = extend_spine(df, "_to", array([own, *lent_to])).where("_to IS NOT NULL")
-    offers = project(offers, [*within, time, *columns], {member: "_to", "_lent": f"_to <> {own}"})
+    offers = derive(offers, {member: "_to", "_lent": f"_to <> {own}"})
+    if combine:
+        offers = combine(offers, [*within, member, "_lent", time])
 
     def series(name: str, origin: str) -> str:
         return vectors.pack(quote(time), quote(name), f"{origin} AND {quote(name)} IS NOT NULL")

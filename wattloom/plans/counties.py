@@ -1,8 +1,8 @@
 """Weather by county: hourly means over the county's grid points, and their daily statistics.
 
-A large county is averaged piecewise in every task, which leaves one row per hour. Those few rows are then
-packed into one per county and block. Borrowing works within that row, and the readings are joined to it while
-they are still narrow.
+A county is summed up within each lot of its points, which leaves one row per hour. One shuffle of those few rows
+gives the means and packs them into one row per county and block. Borrowing works within that row, and the readings
+are joined to it while they are still narrow.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,9 +19,10 @@ from wattloom.operators.aggregates import aggregate, mean_by, statistics
 from wattloom.operators.columns import derive, derive_once, floating_columns, project
 from wattloom.operators.donors import pack_with_donors
 from wattloom.operators.joins import attach, union_by_name
+from wattloom.operators.partitions import gather
 from wattloom.operators.spines import extend_spine, key_spine, time_spine
 from wattloom.plans.deliveries import Deliveries
-from wattloom.plans.weather import NOT_AN_ANGLE, delivered_observations, hours_of, weather_grid
+from wattloom.plans.weather import LOT, NOT_AN_ANGLE, first_per_cell, grid_rows, hours_of, usable_rows, weather_patches
 from wattloom.sources.schemas import FORECAST, OBSERVED, READINGS, Source
 
 COUNTY_DAY = (BLOCK, "county")
@@ -37,8 +38,16 @@ _MAY_LEND = "array_contains(donors, county)"
 def clean_points(data: Deliveries, source: Source, measures: Sequence[str] | None = None) -> DataFrame:
     """A feed's clean rows, without those that no county mean could depend on."""
     if source is FORECAST:
-        return weather_grid(data.on_land(), FORECAST, measures)
-    return delivered_observations(data if data.settings.repair_stations else data.on_land(), measures)
+        return weather_patches(data.on_land(), FORECAST, measures)
+    data = data if data.settings.repair_stations else data.on_land()
+    return first_per_cell(usable_rows(data, OBSERVED), data, OBSERVED, measures)
+
+
+def _partial_sums(points: DataFrame, measures: Sequence[str], feed: int) -> DataFrame:
+    """The sum and the count of each measure, by its position, per county, hour and, if the points have one, lot."""
+    sums = {f"{kind}_{i}": f"{kind}({quote(name)})" for kind in ("sum", "count") for i, name in enumerate(measures)}
+    keys = [name for name in (*COUNTY_DAY, STEP, LOT) if name in points.columns]
+    return derive(aggregate(points.where("county IS NOT NULL"), keys, sums).drop(LOT), {"feed": str(feed)})
 
 
 def counties_with_readings(data: Deliveries) -> DataFrame:
@@ -69,22 +78,27 @@ class CountyWeather:
     def from_points(cls, data: Deliveries, points: Mapping[Source, DataFrame]) -> "CountyWeather":
         """Average clean weather by county. A county borrows from its donor if that has readings in the block."""
         measures = {source: floating_columns(rows) for source, rows in points.items()}
-        hourly = union_by_name(
-            project(
-                mean_by(rows.where("county IS NOT NULL"), [*COUNTY_DAY, STEP], measures[source]),
-                [*COUNTY_DAY, STEP],
-                {source.name: array(map(quote, measures[source]))},
-            )
-            for source, rows in points.items()
-        )
+        sums = union_by_name(_partial_sums(points[s], measures[s], feed) for feed, s in enumerate(points))
+
+        def means(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+            width = max(map(len, measures.values()))
+            ratios = {f"mean_{i}": f"try_divide(sum(sum_{i}), sum(count_{i}))" for i in range(width)}
+            counties = gather(parts, COUNTY_DAY, max(grid_rows(data, source) for source in points))
+            own = {
+                source.name: f"if(feed = {feed}, {array(list(ratios)[: len(names)])}, NULL)"
+                for feed, (source, names) in enumerate(measures.items())
+            }
+            return project(aggregate(counties, [*keys, "feed"], ratios), keys, own)
+
         days = pack_with_donors(
-            data.blocks.annotate(hourly, "donors"),
+            data.blocks.annotate(sums, "donors"),
             "county",
             [BLOCK],
             STEP,
             [source.name for source in points],
             data.settings.county_donors,
             may_lend=_MAY_LEND,
+            combine=means,
         )
 
         def by_time(source: Source) -> str:
