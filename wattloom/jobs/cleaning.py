@@ -12,7 +12,7 @@ from wattloom.plans.clients import aligned_clients
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.prices import POWER_PRICE, hourly_power_prices
 from wattloom.plans.readings import revealed_targets, with_calendar
-from wattloom.plans.weather import clean_weather
+from wattloom.plans.weather import clean_weather, grid_rows
 from wattloom.quality.feeds import repeated_keys, with_source
 from wattloom.sources.saved_tables import SavedTable
 from wattloom.sources.schemas import CLIENTS, ELECTRICITY, FORECAST, GAS, OBSERVED, READINGS, REVEALED_TARGETS
@@ -49,10 +49,15 @@ def clean_sources(data: Deliveries, output_folder: str) -> DataFrame:
     Returns the saved rows, and the values that are still missing, per kept block and source.
     """
     tables = clean_tables(data)
+    sizes = {source.name: grid_rows(data, source) for source in (OBSERVED, FORECAST)}
+    sizes |= dict.fromkeys([READINGS.name, REVEALED_TARGETS], data.kept(READINGS).count())
 
     def save(name: str) -> DataFrame:
-        rows, partition = (tables[name], BLOCK) if name in tables else (repeated_keys(data), None)
-        return SavedTable(data.spark, f"{output_folder}/{name}", partition).replace(rows)
+        path = f"{output_folder}/{name}"
+        if name not in tables:
+            return SavedTable(data.spark, path).replace(repeated_keys(data))
+        rows = data.blocks.for_writing(tables[name], sizes.get(name, 0))
+        return SavedTable(data.spark, path, BLOCK, rebalance=False).replace(rows)
 
     saved = for_each(data.spark, [*tables, REPEATED_KEYS], save)
     counts = union_by_name(_count_missing(name, saved[name]) for name in tables)
