@@ -48,6 +48,9 @@ POINT_HOUR = (BLOCK, *POINT, "datetime")
 LOT = "_lot"
 _LOTS_PER_TASK = 16
 
+# A patch of the map has up to 16 by 16 points. Most counties lie within one, and finding it takes no join.
+PATCH = tuple(f"shiftright({axis}, 4)" for axis in POINT)
+
 _AFTER_ALL_LINES = f"{2**63 - 1}L"
 
 
@@ -86,15 +89,13 @@ def unify(rows: DataFrame, source: Source) -> DataFrame:
     return with_shared_measures(with_exact_keys(rows, source), source)
 
 
-def in_lots(rows: DataFrame, n_rows: int, n_blocks: int, split_by: Sequence[str] = ()) -> DataFrame:
+def in_lots(rows: DataFrame, n_rows: int, n_blocks: int, together: Sequence[str] = PATCH) -> DataFrame:
     """Partition about ``n_rows`` rows with exact keys by block and ``LOT``.
 
-    A lot holds whole patches of the map, of up to 16 by 16 points, for each value of ``split_by``. Most counties lie
-    within one patch, and finding it takes no join.
+    A lot holds all rows of its block that agree in the expressions ``together``.
     """
     lots = 1 + _LOTS_PER_TASK * n_rows // (ROWS_PER_TASK * max(n_blocks, 1))
-    patch = ", ".join([*(f"shiftright({axis}, 4)" for axis in POINT), *split_by])
-    return gather(derive(rows, {LOT: f"pmod(hash({patch}), {lots})"}), [BLOCK, LOT], n_rows)
+    return gather(derive(rows, {LOT: f"pmod(hash({', '.join(together)}), {lots})"}), [BLOCK, LOT], n_rows)
 
 
 def first_deliveries(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -9,33 +9,26 @@ from wattloom.jobs.saved_samples import SavedSamples
 from wattloom.keys import BLOCK, POINT
 from wattloom.operators.aggregates import aggregate
 from wattloom.operators.columns import floating_columns, nullify_non_finite
+from wattloom.operators.joins import attach_by_size
 from wattloom.plans.blocks import block_ids
 from wattloom.plans.deliveries import Deliveries
 from wattloom.plans.grid import Grid
-from wattloom.plans.weather import LOT, first_deliveries, in_lots, with_exact_keys, with_shared_measures
+from wattloom.plans.weather import LOT, PATCH, first_deliveries, in_lots, with_exact_keys, with_shared_measures
 from wattloom.sources.saved_tables import SavedTable
 from wattloom.sources.schemas import FORECAST, LINE_NO, OBSERVED, Source
 from wattloom.streaming.runner import History, StreamJob
 
 
-def _first_lines(rows: DataFrame, source: Source, n_blocks: int) -> DataFrame:
-    """The earliest line of each point and time in the shared form, from one shuffle of the measures as delivered.
-
-    The hours of a point go to different tasks, which spreads a point that is delivered very often.
-    """
-    lots = in_lots(with_exact_keys(rows, source), rows.count() if n_blocks else 0, n_blocks, ["datetime"])
-    return with_shared_measures(first_deliveries(lots, within=[LOT]).drop(LOT), source)
-
-
 def _track_by_block(
-    stream: DataFrame, source: Source, path: str, plan: Callable[[DataFrame], DataFrame], *, rebalance: bool = True
+    stream: DataFrame, source: Source, path: str, plan: Callable[[DataFrame, int, int], DataFrame]
 ) -> StreamJob:
-    """Keep what ``plan`` makes, block by block, of the earliest line of each point and time in the shared form."""
+    """Keep what ``plan`` makes of whole blocks, given their rows with exact keys and the numbers of rows and blocks."""
     history = History(stream, f"{path}_deliveries")
-    result = SavedTable(stream.sparkSession, path, BLOCK, rebalance=rebalance)
+    result = SavedTable(stream.sparkSession, path, BLOCK, rebalance=False)
 
     def rows_of(blocks: set[int]) -> DataFrame:
-        return plan(_first_lines(nullify_non_finite(history.read(blocks)), source, len(blocks)))
+        rows = with_exact_keys(nullify_non_finite(history.read(blocks)), source)
+        return plan(rows, rows.count() if blocks else 0, len(blocks))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         result.overwrite_partitions(rows_of(block_ids(batch)))
@@ -47,18 +40,28 @@ def _track_by_block(
 def track_first_forecasts(forecasts: DataFrame, folder: str) -> StreamJob:
     """Keep the unified forecasts free of repeats. An earlier line wins even if it arrives later."""
 
-    def in_order(first: DataFrame) -> DataFrame:
+    def first_lines(rows: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+        # The hours of a point go to different tasks, which spreads a point that is delivered very often.
+        lots = in_lots(rows, n_rows, n_blocks, [*PATCH, "datetime"])
+        first = with_shared_measures(first_deliveries(lots, within=[LOT]).drop(LOT), FORECAST)
         return first.sortWithinPartitions(BLOCK, LINE_NO)
 
-    return _track_by_block(forecasts, FORECAST, f"{folder}/first_forecasts", in_order, rebalance=False)
+    return _track_by_block(forecasts, FORECAST, f"{folder}/first_forecasts", first_lines)
 
 
 def track_county_weather(observations: DataFrame, grid: Grid, folder: str) -> StreamJob:
-    """Keep each county's mean observations, for exactly the times that were reported."""
+    """Keep each county's mean observations, for exactly the times that were reported.
+
+    One shuffle by county and time, into as many tasks as the rows need, serves to remove repeats, average and write.
+    """
+    counties = grid.on_land().points.select(*POINT, "county")
 
-    def county_means(first: DataFrame) -> DataFrame:
+    def county_means(rows: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+        on_land = attach_by_size(rows, counties, POINT, grid.size, LINE_NO, "inner")
+        lots = in_lots(on_land, n_rows, n_blocks, ["county", "datetime"])
+        first = with_shared_measures(first_deliveries(lots, within=[LOT, "county"]), OBSERVED)
         means = {name: f"avg({quote(name)})" for name in floating_columns(first, POINT)}
-        return aggregate(grid.on_land().locate(first), [BLOCK, "county", "datetime"], {"n_points": "count(*)"} | means)
+        return aggregate(first, [BLOCK, LOT, "county", "datetime"], {"n_points": "count(*)"} | means).drop(LOT)
 
     return _track_by_block(observations, OBSERVED, f"{folder}/county_weather", county_means)
 
