@@ -2,15 +2,21 @@
 
 Which block labels which depends on every block's target day, and that is known only from its readings. The stream
 therefore keeps a calendar with one row per block. A batch renews the rows of its own blocks and rebuilds the samples
-that draw on them, so it asks each feed for a few blocks only, however long the history has become.
+that draw on them, so it asks each feed for a few blocks only, however long the history has become. A sample
+takes only its time from the readings, so further readings rebuild nothing unless they are their block's earliest.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.sql import literal
 from wattloom.jobs.saved_samples import SavedSamples
 from wattloom.keys import BLOCK
+from wattloom.operators.aggregates import aggregate
+from wattloom.operators.columns import project
 from wattloom.operators.joins import pin_if_small, union_by_name
-from wattloom.plans.blocks import Blocks, block_ids
+from wattloom.plans.blocks import Blocks
 from wattloom.plans.deliveries import Deliveries, exclude_blocks
 from wattloom.settings import Settings
 from wattloom.sources.saved_tables import SavedTable
@@ -23,7 +29,11 @@ SAMPLE_FEEDS = (READINGS, OBSERVED, FORECAST)
 def _renewed(calendar: SavedTable, data: Deliveries, arrived: set[int]) -> Blocks:
     """All blocks so far, of which those that have just arrived are summarised again from all their readings."""
     blocks = exclude_blocks(calendar.read(), arrived).unionByName(data.only(arrived).blocks.table)
-    return Blocks(*pin_if_small(calendar.replace(blocks.hint("rebalance"))))
+    return Blocks(*pin_if_small(blocks))
+
+
+def _first_times(blocks: Blocks) -> dict[int, datetime]:
+    return dict(blocks.table.select(BLOCK, "first_time").collect())
 
 
 def track_samples(
@@ -48,13 +58,25 @@ def track_samples(
     saved.create_if_absent()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived, data = block_ids(batch), landed(spark, landing, settings)
-        samples = saved.with_data(data.with_blocks(_renewed(calendar, data, arrived)))
-        affected = sorted(samples.drawing_on(arrived) | samples.missing())
+        has_weather = dict(aggregate(batch, [BLOCK], {"has_weather": "bool_or(is_weather)"}).collect())
+        data, earlier = landed(spark, landing, settings), Blocks(*pin_if_small(calendar.read()))
+        blocks, known = _renewed(calendar, data, set(has_weather)), _first_times(earlier)
+        moved = {block for block, _ in _first_times(blocks).items() - known.items()}
+        changed = moved.union(filter(has_weather.get, has_weather))
+        if moved & known.keys():
+            # The samples that such a block used to label may now take their labels from another.
+            changed |= saved.with_data(data.with_blocks(earlier)).drawing_on(moved)
+        samples = saved.with_data(data.with_blocks(blocks))
+        affected = sorted(samples.drawing_on(changed) | samples.missing())
         for start in range(0, len(affected), blocks_per_write):
             samples.rebuild(affected[start : start + blocks_per_write])
         if unlabelled := samples.unlabelled():
             samples.rewrite(unlabelled)
+        # Saved last, so that a batch that is repeated after a stop still finds the blocks that have moved.
+        calendar.replace(blocks.table.hint("rebalance"))
 
-    arrivals = (follow(spark, f"{landing}/{feed.name}", feed).select(BLOCK) for feed in SAMPLE_FEEDS)
+    arrivals = (
+        project(follow(spark, f"{landing}/{feed.name}", feed), [BLOCK], {"is_weather": literal(feed is not READINGS)})
+        for feed in SAMPLE_FEEDS
+    )
     return StreamJob(union_by_name(arrivals), apply_batch, saved.table)
