@@ -190,12 +190,13 @@ class CountyWeather:
         return project(needed, COUNTY_DAY, _elements("statistics", names))
 
     def lookup(self, *, with_daily: bool, kind: str = "double") -> WeatherLookup:
-        """What the readings need of each day: its hours, and if asked its statistics.
+        """What the readings need of each day: the hours at which they were taken, and if asked its statistics.
 
         ``kind`` is the type of the values; casting before the join halves what is shuffled.
         """
+        hours = {OBSERVED: OBSERVED.name, FORECAST: vectors.at_times(FORECAST.name, "target_times")}
         series = {
-            source.name: f"transform_values({source.name}, (time, vector) -> CAST(vector AS array<{kind}>))"
+            source.name: f"transform_values({hours[source]}, (time, vector) -> CAST(vector AS array<{kind}>))"
             for source in self.measures
         }
         days, names = project(self.days, COUNTY_DAY, series), []
