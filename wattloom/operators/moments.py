@@ -25,6 +25,35 @@ _FIELDS = (*_COUNTS, "mean_x", "mean_y", "min_x", "max_x", "min_y", "max_y", *_P
 _ROWS_AT_ONCE = 512
 
 
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The arrays in a batch's column ``x`` as the rows of a matrix, with NaN for null."""
+    return batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+
+
+def _ranges_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n, n_known, low, high = 0, 0, np.nan, np.nan
+    for x in map(_matrix, batches):
+        is_known = np.isfinite(x)
+        known = np.where(is_known, x, np.nan)
+        n, n_known = n + len(x), n_known + is_known.sum(0)
+        low, high = np.fmin(low, np.fmin.reduce(known)), np.fmax(high, np.fmax.reduce(known))
+    if n:
+        counts = {"position": np.arange(len(n_known)), "n": np.full_like(n_known, n), "n_known": n_known}
+        ends = {name: pa.array(end.astype(float), from_pandas=True) for name, end in (("low", low), ("high", high))}
+        yield pa.RecordBatch.from_pydict(counts | ends)
+
+
+def finite_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``position`` in ``columns``, unless the table is empty.
+
+    Of the column's ``n`` cells, ``n_known`` are finite, and those lie from ``low`` to ``high``.
+    """
+    matrix = project(df, [], {"x": array(map(quote, columns))})
+    tasks = matrix.mapInArrow(_ranges_of_partition, "position long, n long, n_known long, low double, high double")
+    totals = {"n": "sum(n)", "n_known": "sum(n_known)", "low": "min(low)", "high": "max(high)"}
+    return aggregate(tasks, ["position"], totals)
+
+
 def _summarise(x: np.ndarray, y: np.ndarray) -> _Summary:
     """Each column of the matrix ``x`` against the vector ``y``, over the rows in which both are finite."""
     paired = np.isfinite(x) & np.isfinite(y)[:, None]
@@ -53,7 +82,7 @@ def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     summaries: dict[int, _Summary] = {}
     for batch in batches:
         groups, y = (batch[name].to_numpy(zero_copy_only=False) for name in ("group", "y"))
-        x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        x = _matrix(batch)
         for group in np.unique(groups).tolist():
             members = np.flatnonzero(groups == group)
             for rows in np.split(members, range(_ROWS_AT_ONCE, len(members), _ROWS_AT_ONCE)):
