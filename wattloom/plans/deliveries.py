@@ -17,11 +17,15 @@ from wattloom.plans.blocks import Blocks
 from wattloom.plans.grid import Grid
 from wattloom.settings import Settings
 from wattloom.sources.csv_files import read_csv
-from wattloom.sources.schemas import READINGS, STATIONS, Source
+from wattloom.sources.schemas import FORECAST, OBSERVED, READINGS, STATIONS, Source
+from wattloom.sources.splits import read_in_splits
 
 # So many narrow readings are sorted, together with their lookups, within about 300 MB.
 READINGS_PER_TASK = 1_000_000
 
+# The feeds that have a row for every hour of every series or point.
+_LARGE_FEEDS = (READINGS, OBSERVED, FORECAST)
+
 
 def exclude_blocks(df: DataFrame, block_ids: Collection[int]) -> DataFrame:
     """The rows of all other blocks."""
@@ -42,7 +46,12 @@ class Deliveries:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Deliveries":
         """The feeds in a folder that holds ``<name>.parquet`` for each."""
-        return cls(spark, lambda source: spark.read.parquet(f"{folder}/{source.name}.parquet"), settings)
+
+        def load(source: Source) -> DataFrame:
+            path = f"{folder}/{source.name}.parquet"
+            return read_in_splits(spark, path) if source in _LARGE_FEEDS else spark.read.parquet(path)
+
+        return cls(spark, load, settings)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Deliveries":
